@@ -1,0 +1,49 @@
+"""A landing folder of delivered files, ``<source table>/<delivery day>/<file>``, line by line."""
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from smelthouse.operators.joins import lookup
+from smelthouse.storage.files import Location
+from smelthouse.storage.scratch import materialize
+
+
+def read_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """All lines of all files below ``folder``, as ``file_path``, ``line_no`` and ``line_text``."""
+    text = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True)
+    return number_lines(_with_origin(text, folder))
+
+
+def watch_landing_folder(spark: SparkSession, folder: str, files_per_batch: int = 1000) -> DataFrame:
+    """A stream of the lines of new files, each file whole; pass its batches to ``number_lines``."""
+    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+    return _with_origin(reader.text(folder, lineSep="\n", recursiveFileLookup=True), folder)
+
+
+def number_lines(lines: DataFrame) -> DataFrame:
+    """Number freshly read lines from 1 within their file, although many tasks read a large file.
+
+    Each split of a file counts its own lines and starts after the splits before it.
+    """
+    split = ["file_path", "split_start"]
+    counted = materialize(lines.withColumn("place", F.monotonically_increasing_id()))
+    up_to_here = Window.partitionBy("file_path").orderBy("split_start")
+    shifts = (
+        counted.groupBy(split)
+        .agg(F.count("*").alias("lines"), F.max("place").alias("last_place"))
+        .select(*split, (F.sum("lines").over(up_to_here) - F.col("last_place")).alias("shift"))
+    )
+    numbered = lookup(counted, materialize(shifts), split, "inner")
+    return numbered.selectExpr("file_path", "place + shift AS line_no", "line_text")
+
+
+def _with_origin(text: DataFrame, folder: str) -> DataFrame:
+    root = Location(text.sparkSession, folder).absolute().rstrip("/")
+    address = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+    return text.select(
+        F.substr(F.regexp_replace(address, "^(\\w+):///", "$1:/"), F.lit(len(root) + 2)).alias(
+            "file_path"
+        ),
+        F.col("_metadata.file_block_start").alias("split_start"),
+        F.col("value").alias("line_text"),
+    )
