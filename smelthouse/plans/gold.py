@@ -143,11 +143,14 @@ def fact_rows(
 
 
 def load_dimensions(
-    warehouse: Warehouse, silver: Silver, dimensions: Collection[Dimension] = DIMENSIONS
+    warehouse: Warehouse,
+    silver: Silver,
+    dimensions: Collection[Dimension] = DIMENSIONS,
+    run_id: str | None = None,
 ) -> list[TableLoad]:
     """Replace dimensions, which reassigns all their surrogate keys."""
     builders = {dimension.table: partial(dimension.build, silver) for dimension in dimensions}
-    return replace_tables(warehouse, "gold", builders)
+    return replace_tables(warehouse, "gold", builders, run_id)
 
 
 def stored_dimensions(warehouse: Warehouse) -> list[DataFrame]:
@@ -155,11 +158,11 @@ def stored_dimensions(warehouse: Warehouse) -> list[DataFrame]:
     return [warehouse.read("gold", dimension.table) for dimension in DIMENSIONS]
 
 
-def load_gold(warehouse: Warehouse, silver: Silver) -> list[TableLoad]:
+def load_gold(warehouse: Warehouse, silver: Silver, run_id: str | None = None) -> list[TableLoad]:
     """Replace both dimensions, and then the fact with the keys that they were stored under."""
 
     def build_fact() -> DataFrame:
         return fact_rows(silver[schemas.SALES], *stored_dimensions(warehouse))
 
-    dimension_loads = load_dimensions(warehouse, silver)
-    return dimension_loads + replace_tables(warehouse, "gold", {schemas.FACT_SALES: build_fact})
+    loads = load_dimensions(warehouse, silver, run_id=run_id)
+    return loads + replace_tables(warehouse, "gold", {schemas.FACT_SALES: build_fact}, run_id)

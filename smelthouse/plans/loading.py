@@ -34,14 +34,24 @@ class LoadError(RuntimeError):
 
 
 def replace_tables(
-    warehouse: Warehouse, layer: str, builders: Mapping[str, Callable[[], DataFrame]]
+    warehouse: Warehouse,
+    layer: str,
+    builders: Mapping[str, Callable[[], DataFrame]],
+    run_id: str | None = None,
 ) -> list[TableLoad]:
-    """Build and store independent tables side by side, stopping at the first failure."""
+    """Build and store independent tables side by side, stopping at the first failure.
+
+    A table that an earlier attempt of the run ``run_id`` has completed is left as it is.
+    """
 
     def replace(name: str) -> TableLoad:
         started = perf_counter()
+        table = warehouse.table(layer, name)
+        if run_id is not None and table.run_id() == run_id:
+            log.info("kept %s.%s from an earlier attempt", layer, name)
+            return TableLoad(layer, name, 0.0)
         try:
-            warehouse.table(layer, name).replace(builders[name]())
+            table.replace(builders[name](), run_id=run_id)
         except Exception as error:
             raise LoadError(layer, name, error) from error
         load = TableLoad(layer, name, perf_counter() - started)

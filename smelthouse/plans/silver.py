@@ -115,10 +115,12 @@ def load_silver(
     bronze: Mapping[str, DataFrame],
     run_date: date,
     strict_dates: bool = False,
+    run_id: str | None = None,
 ) -> list[TableLoad]:
     """Replace the silver table of each given bronze table by its cleaned rows."""
 
     def build(name: str) -> DataFrame:
         return stamp_create_date(to_silver(name, bronze[name], run_date, strict_dates))
 
-    return replace_tables(warehouse, "silver", {name: partial(build, name) for name in bronze})
+    builders = {name: partial(build, name) for name in bronze}
+    return replace_tables(warehouse, "silver", builders, run_id)

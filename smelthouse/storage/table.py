@@ -35,6 +35,7 @@ class _Version:
     """A completed write, and the folders that make up the table after it."""
 
     folder: str
+    run_id: str | None
     last_full_write: str
     schema: StructType
     partition_by: str | None
@@ -63,9 +64,16 @@ class Table:
         """The folders that hold the current rows; all others under ``path`` can be expired."""
         return self._required_version().data_folders
 
-    def replace(self, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+    def run_id(self) -> str | None:
+        """The run that the last completed write was made for, if it named one."""
+        version = self._current_version()
+        return version and version.run_id
+
+    def replace(
+        self, rows: DataFrame, partition_by: str | None = None, run_id: str | None = None
+    ) -> DataFrame:
         """Replace the whole table by ``rows``, which may be computed from it, and read it back."""
-        return self._rows_of(self._write(rows, partition_by, partitions=None))
+        return self._rows_of(self._write(rows, partition_by, run_id=run_id))
 
     def replace_partitions(
         self, rows: DataFrame, partition_by: str, partitions: Iterable[PartitionValue]
@@ -86,7 +94,11 @@ class Table:
         )
 
     def _write(
-        self, rows: DataFrame, partition_by: str | None, partitions: list[PartitionValue] | None
+        self,
+        rows: DataFrame,
+        partition_by: str | None,
+        partitions: list[PartitionValue] | None = None,
+        run_id: str | None = None,
     ) -> _Version:
         before = self._current_version()
         same_layout = (
@@ -102,6 +114,7 @@ class Table:
         layout = {
             "schema": rows.schema.jsonValue(),
             "partition_by": partition_by,
+            "run_id": run_id,
             "last_full_write": before.last_full_write if is_partial else basename(folder),
         }
         Location(self.spark, f"{folder}/_layout.json").create(json.dumps(layout))
@@ -170,4 +183,4 @@ class Table:
             latest = {basename(path): path for path in written if dirname(path) in counted}
             data_folders = list(latest.values())
         schema = StructType.fromJson(layout["schema"])
-        return _Version(newest, last_full_write, schema, column, data_folders)
+        return _Version(newest, layout["run_id"], last_full_write, schema, column, data_folders)

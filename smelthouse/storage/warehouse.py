@@ -57,18 +57,18 @@ class Warehouse:
         """The current rows of a table, audit columns included."""
         return self.table(layer, name).read()
 
-    def stored_tables(self) -> list[Table]:
-        """Every table that has been loaded, by this session or an earlier one."""
-        tables = [
-            self.table(layer, basename(folder))
+    def stored_tables(self) -> dict[tuple[str, str], Table]:
+        """Every table that this session or an earlier one has loaded, by layer and name."""
+        names = [
+            (layer, basename(folder))
             for layer in LAYERS
             for folder in Location(self.spark, f"{self.root}/{layer}/*").matches()
         ]
-        return [table for table in tables if table.exists()]
+        return {name: self.table(*name) for name in names if self.table(*name).exists()}
 
     def attach(self) -> None:
         """Make the stored tables known to a catalog that doesn't list them yet."""
-        for table in self.stored_tables():
+        for table in self.stored_tables().values():
             if not self.spark.catalog.tableExists(table.name):
                 table.register()
 
