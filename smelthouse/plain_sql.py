@@ -28,6 +28,11 @@ def statement(name: str, *more_folders: Path) -> str:
     return f"WITH {definitions}\nSELECT * FROM {name}"
 
 
+def statement_names(*more_folders: Path) -> set[str]:
+    """The names of all statements."""
+    return set(_texts(more_folders))
+
+
 @cache
 def _texts(more_folders: tuple[Path, ...]) -> dict[str, str]:
     folders = [*Path(__file__).parent.glob("*/sql"), *more_folders]
