@@ -43,11 +43,14 @@ def split_by_detected_dialect(lines: DataFrame) -> DataFrame:
             for number, dialect in enumerate(DIALECTS)
         )
     )
-    marks = F.array(*(F.lit([dialect.delimiter, dialect.quote]) for dialect in DIALECTS))
+    marks = {
+        "delimiter": F.get(F.lit([dialect.delimiter for dialect in DIALECTS]), "dialect"),
+        "quote": F.get(F.lit([dialect.quote for dialect in DIALECTS]), "dialect"),
+    }
     return (
         lookup(contents, materialize(_best_dialects(contents)), "file_path")
         .withColumn("fields", F.when(content != "", fields))
-        .withColumns({"delimiter": marks[F.col("dialect")][0], "quote": marks[F.col("dialect")][1]})
+        .withColumns(marks)
         .drop("dialect")
     )
 

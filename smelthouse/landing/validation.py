@@ -13,6 +13,7 @@ from smelthouse.landing.lines import (
     lower_cased,
     source_table,
 )
+from smelthouse.operators.frames import evaluated_once
 from smelthouse.operators.joins import lookup
 from smelthouse.storage.scratch import materialize
 
@@ -52,7 +53,8 @@ def validate_lines(lines: DataFrame) -> DataFrame:
         .withColumn("content", line_content())
         .withColumn("fields", Dialect().split(F.col("content")))
         .withColumn("values", F.transform("positions", field_at))
-        .select(*lines.columns, source_table().alias("source_table"), verdict.alias("verdict"), "values")
+        .withColumn("verdict", evaluated_once(verdict))
+        .select(*lines.columns, source_table().alias("source_table"), "verdict", "values")
     )
 
 

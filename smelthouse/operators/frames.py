@@ -3,9 +3,9 @@
 from collections.abc import Iterable
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DoubleType, LongType, StructType
 
 from smelthouse.schemas import AUDIT_PREFIX
 
@@ -20,9 +20,24 @@ def labelled(rows: DataFrame, **labels: object) -> DataFrame:
     return rows.select(*(F.lit(value).alias(name) for name, value in labels.items()), "*")
 
 
+def evaluated_once(costly: Column) -> Column:
+    """The same column, but later filters read its result instead of each computing it again.
+
+    Spark copies a plain expression into every filter that it moves below it. It can't move a filter
+    below the generator that makes the filtered column.
+    """
+    return F.explode(F.array(costly))
+
+
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
-    """Keep the columns of ``schema``, in its order and types; a missing column is an error."""
-    return rows.selectExpr(*schema.names).to(schema)
+    """Keep the columns of ``schema``, in its order and types; a missing column is an error.
+
+    Fractions in a whole-number column are rounded half to even, where a cast would cut them off.
+    """
+    fractional = {column.name for column in rows.schema if column.dataType == DoubleType()}
+    whole = {column.name for column in schema if column.dataType == LongType()}
+    columns = [f"rint({name}) AS {name}" if name in fractional & whole else name for name in schema.names]
+    return rows.selectExpr(*columns).to(schema)
 
 
 def without_audit_columns(rows: DataFrame) -> DataFrame:

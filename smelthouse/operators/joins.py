@@ -3,7 +3,8 @@
 The right side is broadcast only if its size is within ``spark.sql.autoBroadcastJoinThreshold``.
 Spark knows that size for a stored or materialized table and overestimates it after a join, so
 pass the former where a broadcast is likely. Beyond the threshold both sides are shuffled and the
-rows of each hot key are spread over all shuffle partitions.
+rows of each hot key are spread over all shuffle partitions. Spreading reads every column, so select
+the needed ones first.
 """
 
 from collections.abc import Collection, Sequence
@@ -21,6 +22,9 @@ _HOT_KEYS_SPREAD = 1000
 # How often a key at the threshold turns up in the sample that looks for hot keys.
 _SAMPLE_HITS = 50
 
+# Salts are hashed to partitions, so it takes several for each to fill them evenly.
+_SALTS_PER_PARTITION = 4
+
 Key = tuple
 
 
@@ -97,7 +101,10 @@ def _hot_keys(rows: DataFrame, keys: list[str]) -> dict[Key, int]:
     fraction = min(1.0, _SAMPLE_HITS / threshold)
     hits = rows.select(keys).sample(fraction, seed=0).dropna().groupBy(keys).count()
     heavy = hits.where(F.col("count") >= threshold * fraction).orderBy(F.desc("count"))
-    return {tuple(key): size for *key, size in heavy.take(_HOT_KEYS_SPREAD)}
+    return {
+        tuple(tuple(part) if isinstance(part, list) else part for part in key): size
+        for *key, size in heavy.take(_HOT_KEYS_SPREAD)
+    }
 
 
 def _salted_join(
@@ -111,11 +118,12 @@ def _salted_join(
 ) -> DataFrame:
     """Spread a key on the side where it is hot, and repeat it for every salt on the other side.
 
-    The salt is the row's input split. That separates identical rows too and, unlike a random
-    number, comes out the same when a task is retried.
+    The salt is a hash of the row and its input split. That separates identical rows too and, unlike
+    a random number, comes out the same when a task is retried.
     """
-    salt_count = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    own_salt = F.array(F.pmod(F.spark_partition_id(), F.lit(salt_count)))
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salt_count = _SALTS_PER_PARTITION * partitions
+    own_salt = F.expr(f"array(pmod(hash(*, spark_partition_id()), {salt_count}))")
     every_salt = F.sequence(F.lit(0), F.lit(salt_count - 1))
 
     def salted(side: DataFrame, spread: Column, repeated: Column) -> DataFrame:
@@ -145,11 +153,12 @@ def _join(
 
 
 def _is_one_of(keys: list[str], values: Collection[Key]) -> Column:
-    if not values:
-        return F.lit(False)
-    if len(keys) == 1:
-        return F.col(keys[0]).isin([value for (value,) in values])
-    literals = [
-        F.struct(*(F.lit(part).alias(key) for key, part in zip(keys, value))) for value in values
-    ]
-    return F.struct(*keys).isin(literals)
+    def packed(parts: Sequence[Column]) -> Column:
+        named = (part.alias(key) for part, key in zip(parts, keys))
+        return parts[0] if len(parts) == 1 else F.struct(*named)
+
+    def literal(part: object) -> Column:
+        return F.lit(list(part) if isinstance(part, tuple) else part)
+
+    literals = [packed([literal(part) for part in value]) for value in values]
+    return packed([F.col(key) for key in keys]).isin(literals) if values else F.lit(False)

@@ -47,16 +47,23 @@ class Star(ABC):
 
 
 class StoredStar(Star):
-    """The gold tables of a warehouse. A dimension is only joined if one of its columns is used."""
+    """The gold tables of a warehouse. A dimension is only joined if one of its columns is used.
 
-    def __init__(self, warehouse: Warehouse):
+    Unless the surrogate keys are ``trusted``, one row is kept of each, so that a damaged dimension
+    can't multiply the fact rows.
+    """
+
+    def __init__(self, warehouse: Warehouse, trusted: bool = True):
         self._tables = {name: warehouse.read("gold", name) for name in schemas.GOLD}
+        self._trusted = trusted
 
     def dimension(self, dimension: Dimension) -> DataFrame:
-        return self._tables[dimension.table].selectExpr(*dimension.columns)
+        rows = self._tables[dimension.table].selectExpr(*dimension.columns)
+        return rows if self._trusted else rows.dropDuplicates([dimension.surrogate_key])
 
     def lines(self, *columns: str) -> DataFrame:
-        fact = lines = self._tables[schemas.FACT_SALES]
+        keys = [dimension.surrogate_key for dimension in DIMENSIONS]
+        fact = lines = _only(self._tables[schemas.FACT_SALES], [*keys, *columns])
         for dimension in DIMENSIONS:
             key = dimension.surrogate_key
             attributes = _attributes(dimension, self.dimension(dimension), key, columns)
@@ -87,7 +94,8 @@ class LiveStar(Star):
         return self._numbered[dimension]
 
     def lines(self, *columns: str) -> DataFrame:
-        sales = lines = gold.order_lines(self._silver[schemas.SALES])
+        keys = [dimension.business_key for dimension in DIMENSIONS]
+        sales = lines = _only(gold.order_lines(self._silver[schemas.SALES]), [*keys, *columns])
         steps = [partial(self._lookup_table, dimension, columns) for dimension in DIMENSIONS]
         for dimension, attributes in zip(DIMENSIONS, run_together(sales.sparkSession, steps)):
             lines = lookup(lines, attributes, dimension.business_key, keys_like=sales)
@@ -108,5 +116,8 @@ class LiveStar(Star):
 def _attributes(
     dimension: Dimension, rows: DataFrame, key: str, wanted: Collection[str]
 ) -> DataFrame:
-    marked = rows.withColumn(_FOUND[dimension], F.lit(True))
-    return marked.selectExpr(*(name for name in marked.columns if name == key or name in wanted))
+    return _only(rows.withColumn(_FOUND[dimension], F.lit(True)), [key, *wanted])
+
+
+def _only(rows: DataFrame, wanted: Collection[str]) -> DataFrame:
+    return rows.selectExpr(*(name for name in rows.columns if name in wanted))

@@ -54,14 +54,18 @@ class Scope:
     silver: Mapping[str, DataFrame]
     run_date: date
 
-    def rows(self, table: str) -> DataFrame:
-        """A table's rows in all examined layers, with silver values in the types of bronze."""
-        return union_all(
-            labelled(_as_raw_types(table, tables[table]), layer=layer)
-            if layer == "silver"
-            else labelled(tables[table], layer=layer)
-            for layer, tables in self.layers.items()
-        )
+    def rows(self, table: str, **where: Column) -> DataFrame:
+        """A table's rows in all examined layers, with silver values in the types of bronze.
+
+        ``where`` may give a condition for each layer, which sees that layer's own types.
+        """
+
+        def of_layer(layer: str) -> DataFrame:
+            rows = self.layers[layer][table]
+            rows = rows.where(where[layer]) if where else rows
+            return labelled(_as_raw_types(table, rows) if layer == "silver" else rows, layer=layer)
+
+        return union_all(map(of_layer, self.layers))
 
     def values(self, columns: Mapping[str, Sequence[str]]) -> DataFrame:
         """One row per value in the given columns of each table."""
@@ -135,10 +139,8 @@ def sales_unknown_customers(scope: Scope) -> DataFrame:
 
 def sales_order_dates(scope: Scope) -> DataFrame:
     """Raw order lines with an implausible order date, and cleaned ones left without any."""
-    offends = _by_layer(bronze=has_implausible_order_date(), silver=F.isnull("sls_order_dt"))
     return (
-        scope.rows(SALES)
-        .where(offends)
+        scope.rows(SALES, bronze=has_implausible_order_date(), silver=F.isnull("sls_order_dt"))
         .select("layer", "sls_ord_num", "sls_prd_key", "sls_order_dt")
         .withColumn("sls_order_dt", F.nullifzero("sls_order_dt"))
     )
@@ -146,7 +148,7 @@ def sales_order_dates(scope: Scope) -> DataFrame:
 
 def sales_date_sequence(scope: Scope) -> DataFrame:
     """Order lines that were ordered after they were shipped or due."""
-    return scope.rows(SALES).where(is_out_of_sequence())
+    return scope.rows(SALES, bronze=is_out_of_sequence(), silver=is_out_of_sequence())
 
 
 def sales_amounts(scope: Scope) -> DataFrame:
@@ -175,8 +177,8 @@ def birth_dates(scope: Scope) -> DataFrame:
     """Birth dates in the future and, before cleaning only, implausibly old ones."""
     in_future = F.col("bdate") > scope.run_date
     too_old = F.col("bdate") < EARLIEST_BIRTH_DATE
-    offends = _by_layer(bronze=in_future | too_old, silver=in_future)
-    return scope.rows(DEMOGRAPHICS).where(offends).select("layer", "bdate").distinct()
+    offending = scope.rows(DEMOGRAPHICS, bronze=in_future | too_old, silver=in_future)
+    return offending.select("layer", "bdate").distinct()
 
 
 def location_orphans(scope: Scope) -> DataFrame:
@@ -227,14 +229,10 @@ def product_derivations(scope: Scope) -> DataFrame:
 
 
 def category_list(scope: Scope) -> DataFrame:
-    """The whole category table, which is short enough to be reviewed by eye."""
+    """The whole category table, which is short enough to be read through."""
     return scope.rows(CATEGORIES)
 
 
-def _by_layer(bronze: Column, silver: Column) -> Column:
-    return F.when(F.col("layer") == "bronze", bronze).otherwise(silver)
-
-
 @dataclass(frozen=True)
 class Check:
     """A query whose rows are issues, and the tables that it examines."""

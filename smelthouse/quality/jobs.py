@@ -14,7 +14,7 @@ from smelthouse.plans.gold import load_gold
 from smelthouse.plans.layers import cleaned_layer, raw_layer, stored_layer
 from smelthouse.plans.silver import load_silver
 from smelthouse.plans.star import LiveStar
-from smelthouse.quality import checks, profiling, reconciliation, star_checks
+from smelthouse.quality import checks, linkage, profiling, reconciliation, star_checks
 from smelthouse.quality.checks import Scope
 from smelthouse.quality.suites import run_gold_suite, run_layer_suite
 from smelthouse.schemas import CUSTOMERS, PRODUCTS, SALES
@@ -155,6 +155,21 @@ def check_price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconciliation.price_outliers(cleaned_layer(spark, data_dir)[SALES])
 
 
+def check_unmatched_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The keys of all five lookups that find no partner, each with the key it probably meant."""
+    return linkage.unmatched_keys(cleaned_layer(spark, data_dir))
+
+
+def check_category_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Category ids with their rows in the ERP's list and their product versions in the CRM."""
+    return linkage.category_coverage(cleaned_layer(spark, data_dir))
+
+
+def check_order_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders whose lines disagree on the customer or the order date."""
+    return linkage.inconsistent_orders(cleaned_layer(spark, data_dir)[SALES])
+
+
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Line counts and sales by month in bronze, silver and gold."""
     silver = cleaned_layer(spark, data_dir)

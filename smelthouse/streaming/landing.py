@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from smelthouse.landing.ingest import ingest_files
-from smelthouse.sources.landing_zone import number_lines, watch_landing_folder
+from smelthouse.sources.text_lines import number_lines, watch_landing_folder
 from smelthouse.storage.warehouse import Warehouse
 from smelthouse.streaming.runtime import start_job
 
