@@ -8,10 +8,12 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
+from pyspark.sql.types import StructType
 
 from smelthouse.schemas import DELIVERIES, SOURCES
+from smelthouse.storage.table import Table
 
 TABLES = SOURCES | DELIVERIES
 
@@ -21,16 +23,49 @@ def sample_folder(scale: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
+def frame(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
+    """Rows under a DDL schema, or under the schema of the source or delivery table of that name."""
+    declared = TABLES.get(schema) or StructType.fromDDL(schema)
+    return spark.createDataFrame(_arrow_table(rows, declared), declared)
+
+
 def write_folder(folder: Path, rows: Mapping[str, Sequence[tuple]]) -> str:
     """Write a data folder with the given rows; all other tables are empty."""
     folder.mkdir(parents=True, exist_ok=True)
     for name, schema in TABLES.items():
-        records = [dict(zip(schema.names, row, strict=True)) for row in rows.get(name, ())]
-        table = pa.Table.from_pylist(records, to_arrow_schema(schema))
-        pq.write_table(table, folder / f"{name}.parquet", row_group_size=max(len(records) // 4, 1))
+        table = _arrow_table(rows.get(name, ()), schema)
+        pq.write_table(table, folder / f"{name}.parquet", row_group_size=max(len(table) // 4, 1))
     return str(folder)
 
 
+def _arrow_table(rows: Iterable[tuple], schema: StructType) -> pa.Table:
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return pa.Table.from_pylist(records, to_arrow_schema(schema))
+
+
+def file_lines(**files: str) -> list[tuple]:
+    """Landing lines from the text of one file per source table."""
+    return [
+        (f"{table}/2025-03-01/part.csv", number, line)
+        for table, text in files.items()
+        for number, line in enumerate(text.split("\n"), 1)
+    ]
+
+
+def fail_writes(monkeypatch, table_name: str, after_writing: bool = False) -> None:
+    """Make writes to a table fail, as if the process had ended just before or after one."""
+    write = Table._write
+
+    def failing(table: Table, *arguments, **options):
+        if not table.name.endswith(f".{table_name}"):
+            return write(table, *arguments, **options)
+        if after_writing:
+            write(table, *arguments, **options)
+        raise OSError("made-up outage")
+
+    monkeypatch.setattr(Table, "_write", failing)
+
+
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     """Run plain SQL in this process over the tables of a data folder."""
     with duckdb.connect() as connection:
