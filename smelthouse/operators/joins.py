@@ -2,30 +2,16 @@
 
 The right side is broadcast only if its size is within ``spark.sql.autoBroadcastJoinThreshold``.
 Spark knows that size for a stored or materialized table and overestimates it after a join, so
-pass the former where a broadcast is likely. Beyond the threshold both sides are shuffled and the
-rows of each hot key are spread over all shuffle partitions. Spreading reads every column, so select
-the needed ones first.
+pass the former where a broadcast is likely. Beyond the threshold both sides are shuffled, and the
+rows of each hot key are salted. Salting reads every column, so select the needed ones first.
 """
 
-from collections.abc import Collection, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A key is hot from this many rows on; the session can say otherwise under this name.
-HOT_KEY_ROWS_SETTING = "spark.smelthouse.hotKeyRows"
-DEFAULT_HOT_KEY_ROWS = 100_000
-
-# A key that is not among this many heaviest holds at most a thousandth of the rows.
-_HOT_KEYS_SPREAD = 1000
-
-# How often a key at the threshold turns up in the sample that looks for hot keys.
-_SAMPLE_HITS = 50
-
-# Salts are hashed to partitions, so it takes several for each to fill them evenly.
-_SALTS_PER_PARTITION = 4
-
-Key = tuple
+from smelthouse.operators.salting import every_salt, own_salt, salt_counts
 
 
 def lookup(
@@ -39,27 +25,35 @@ def lookup(
     """Pair each row with every matching row of ``table``; ``how`` is ``left`` or ``inner``.
 
     Rows match if their keys are equal and ``where``, if given, holds. Keys may be hot on either
-    side. ``keys_like`` is a cheaper source of the same keys as ``rows``, such as the input of an
-    earlier lookup, in which to search for the hot ones.
+    side or both. ``keys_like`` is a cheaper source of the same keys as ``rows``, such as the input
+    of an earlier lookup, in which to search for the hot ones.
     """
-    keys = [on] if isinstance(on, str) else list(on)
+    keys = _names(on)
     if fits_broadcast(table):
         return _join(rows, F.broadcast(table), keys, how, where)
-    in_rows = _hot_keys(rows if keys_like is None else keys_like, keys)
-    # A row that is repeated for every salt cannot tell that ``where`` failed under all of them.
-    in_table = _hot_keys(table, keys) if where is None or how == "inner" else {}
-    hot_in_table = {key for key, size in in_table.items() if size > in_rows.get(key, 0)}
-    return _salted_join(rows, table, keys, how, in_rows.keys() - hot_in_table, hot_in_table, where)
+
+    row_salts = salt_counts(rows if keys_like is None else keys_like, keys)
+    left, right = _spread_rows(rows, table, keys, row_salts)
+    if where is not None and how == "left":
+        # The copies of a row could not tell that ``where`` has failed for all of them.
+        return _join(left, right, [*keys, "_row_salt"], how, where).drop("_row_salt")
+
+    table_salts = salt_counts(table, keys)
+    left = left.withColumn("_copies", table_salts).withColumn("_table_salt", every_salt("_copies"))
+    right = right.withColumns({"_table_salt": own_salt(table, table_salts), "_found": F.lit(True)})
+    joined = _join(left, right, [*keys, "_row_salt", "_table_salt"], how, where)
+    # A row is only copied for a key that the table has, so a copy without a match is no outer row.
+    return joined.where("_found OR _copies = 1").drop("_row_salt", "_table_salt", "_copies", "_found")
 
 
 def with_match(rows: DataFrame, table: DataFrame, on: str | Sequence[str]) -> DataFrame:
     """The rows whose key occurs in ``table``."""
-    return _filter_by_keys(rows, table, on, "left_semi")
+    return _filter_by_keys(rows, table, _names(on), "left_semi")
 
 
 def without_match(rows: DataFrame, table: DataFrame, on: str | Sequence[str]) -> DataFrame:
     """The rows whose key is null or doesn't occur in ``table``."""
-    return _filter_by_keys(rows, table, on, "left_anti")
+    return _filter_by_keys(rows, table, _names(on), "left_anti")
 
 
 def not_in(rows: DataFrame, column: str, known: DataFrame) -> DataFrame:
@@ -83,62 +77,26 @@ def fits_broadcast(table: DataFrame) -> bool:
     return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= threshold
 
 
-def _filter_by_keys(
-    rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
-) -> DataFrame:
-    keys = [on] if isinstance(on, str) else list(on)
-    known = table.select(keys).distinct()
+def _filter_by_keys(rows: DataFrame, table: DataFrame, keys: list[str], how: str) -> DataFrame:
+    known = table.selectExpr(*keys).distinct()
     if fits_broadcast(known):
         kept = rows.join(F.broadcast(known), keys, how)
     else:
-        kept = _salted_join(rows, known, keys, how, _hot_keys(rows, keys))
+        left, right = _spread_rows(rows, known, keys, salt_counts(rows, keys))
+        kept = left.join(right, [*keys, "_row_salt"], how)
     return kept.selectExpr(*(f"`{name}`" for name in rows.columns))
 
 
-def _hot_keys(rows: DataFrame, keys: list[str]) -> dict[Key, int]:
-    """Hot keys and their weights. The sample only steers the salting, never the result."""
-    threshold = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
-    fraction = min(1.0, _SAMPLE_HITS / threshold)
-    hits = rows.select(keys).sample(fraction, seed=0).dropna().groupBy(keys).count()
-    heavy = hits.where(F.col("count") >= threshold * fraction).orderBy(F.desc("count"))
-    return {
-        tuple(tuple(part) if isinstance(part, list) else part for part in key): size
-        for *key, size in heavy.take(_HOT_KEYS_SPREAD)
-    }
+def _spread_rows(
+    rows: DataFrame, table: DataFrame, keys: list[str], salts: Column
+) -> tuple[DataFrame, DataFrame]:
+    """Deal the rows of each key to its salts, and repeat its table rows for all of them.
 
-
-def _salted_join(
-    rows: DataFrame,
-    table: DataFrame,
-    keys: list[str],
-    how: str,
-    hot_in_rows: Collection[Key],
-    hot_in_table: Collection[Key] = (),
-    where: Column | None = None,
-) -> DataFrame:
-    """Spread a key on the side where it is hot, and repeat it for every salt on the other side.
-
-    The salt is a hash of the row and its input split. That separates identical rows too and, unlike
-    a random number, comes out the same when a task is retried.
+    Null keys match nothing, so they can be dealt to any number of salts for free.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salt_count = _SALTS_PER_PARTITION * partitions
-    own_salt = F.expr(f"array(pmod(hash(*, spark_partition_id()), {salt_count}))")
-    every_salt = F.sequence(F.lit(0), F.lit(salt_count - 1))
-
-    def salted(side: DataFrame, spread: Column, repeated: Column) -> DataFrame:
-        salts = F.when(spread, own_salt).when(repeated, every_salt).otherwise(F.array(F.lit(0)))
-        return side.withColumn("_salt", salts).withColumn("_salt", F.explode("_salt"))
-
-    rows_hot, table_hot = _is_one_of(keys, hot_in_rows), _is_one_of(keys, hot_in_table)
     has_null_key = F.expr(" OR ".join(f"`{key}` IS NULL" for key in keys))
-    left = salted(rows, spread=has_null_key | rows_hot, repeated=table_hot)
-    right = salted(table, spread=table_hot, repeated=rows_hot).withColumn("_found", F.lit(True))
-    joined = _join(left, right, [*keys, "_salt"], how, where)
-    if hot_in_table:
-        # These keys do have matches, so a copy that found none under its salt is no outer row.
-        joined = joined.where(F.col("_found") | has_null_key | ~table_hot)
-    return joined.drop("_salt", "_found")
+    dealt = own_salt(rows, F.when(has_null_key, 2**31 - 1).otherwise(salts))
+    return rows.withColumn("_row_salt", dealt), table.withColumn("_row_salt", every_salt(salts))
 
 
 def _join(
@@ -152,13 +110,5 @@ def _join(
     return joined.drop(*right_keys.values())
 
 
-def _is_one_of(keys: list[str], values: Collection[Key]) -> Column:
-    def packed(parts: Sequence[Column]) -> Column:
-        named = (part.alias(key) for part, key in zip(parts, keys))
-        return parts[0] if len(parts) == 1 else F.struct(*named)
-
-    def literal(part: object) -> Column:
-        return F.lit(list(part) if isinstance(part, tuple) else part)
-
-    literals = [packed([literal(part) for part in value]) for value in values]
-    return packed([F.col(key) for key in keys]).isin(literals) if values else F.lit(False)
+def _names(on: str | Sequence[str]) -> list[str]:
+    return [on] if isinstance(on, str) else list(on)

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import SparkSession
 
-from smelthouse.operators.joins import HOT_KEY_ROWS_SETTING
+from smelthouse.operators.salting import HOT_KEY_ROWS_SETTING
 from smelthouse.session import build_session
 from smelthouse.storage.warehouse import Warehouse
 from tests.odd_rows import odd_tables
