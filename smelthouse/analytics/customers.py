@@ -40,7 +40,8 @@ def value_report(star: Star, run_date: date) -> DataFrame:
     ranks = with_running_totals(spends, [F.desc("total_sales")], ["customers"]).selectExpr(
         "total_sales", "running_customers - customers + 1 AS sales_rank"
     )
-    return lookup(report, ranks, "total_sales", "inner").select(*report.columns, "sales_rank")
+    ranked = lookup(report, ranks, "total_sales", "inner", hot_in="rows")
+    return ranked.select(*report.columns, "sales_rank")
 
 
 def cohort_retention(sales: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from smelthouse.analytics import baskets, customers, identity, orders, products, sales
-from smelthouse.plans.layers import cleaned_layer
+from smelthouse.plans.layers import cleaned_layer, joinable_layer
 from smelthouse.plans.star import LiveStar
 from smelthouse.schemas import CUSTOMERS, DEMOGRAPHICS, PRODUCTS, SALES
 from smelthouse.sources.tables import DEFAULT_RUN_DATE, read_table
@@ -55,7 +55,7 @@ def customer_value_report(
     spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE
 ) -> DataFrame:
     """Every customer's lifetime orders, spend and recency, with their rank by spend."""
-    return customers.value_report(LiveStar(cleaned_layer(spark, data_dir, run_date)), run_date)
+    return customers.value_report(LiveStar.of_folder(spark, data_dir, run_date), run_date)
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,5 +111,5 @@ def customer_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_duplicate_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers who probably signed up twice: the same birth date and nearly the same name."""
-    silver = cleaned_layer(spark, data_dir)
+    silver = joinable_layer(spark, data_dir)
     return identity.duplicate_candidates(silver[CUSTOMERS], silver[DEMOGRAPHICS])

@@ -3,31 +3,36 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from smelthouse.functions.dates import month_index, month_of
+from smelthouse.functions.dates import month_index
 from smelthouse.functions.totals import sum_or_zero
 from smelthouse.plans.star import Star
 
 
 def by_country(star: Star) -> DataFrame:
     """Total sales per customer country, largest first. Lines without a customer are left out."""
-    lines = star.lines("country", "sales_amount", "has_customer").where("has_customer")
-    totals = lines.groupBy("country").agg(F.sum("sales_amount").alias("total_sales"))
-    return totals.orderBy(F.desc_nulls_last("total_sales"))
+    return (
+        star.sums("sales_amount", "country", "has_customer")
+        .where("has_customer")
+        .selectExpr("country", "sales_amount AS total_sales")
+        .orderBy(F.desc_nulls_last("total_sales"))
+    )
 
 
 def by_category(star: Star) -> DataFrame:
     """Total revenue per product category, largest first. Lines without a product are left out."""
-    lines = star.lines("category", "sales_amount", "has_product").where("has_product")
-    totals = lines.groupBy("category").agg(F.sum("sales_amount").alias("total_revenue"))
-    return totals.orderBy(F.desc_nulls_last("total_revenue"))
+    return (
+        star.sums("sales_amount", "category", "has_product")
+        .where("has_product")
+        .selectExpr("category", "sales_amount AS total_revenue")
+        .orderBy(F.desc_nulls_last("total_revenue"))
+    )
 
 
 def by_month(star: Star) -> DataFrame:
     """Total sales per order month; lines without an order date form a last, null month."""
     return (
-        star.lines("order_date", "sales_amount")
-        .groupBy(month_of("order_date").alias("month"))
-        .agg(F.sum("sales_amount").alias("total_sales"))
+        star.sums("sales_amount", "order_month")
+        .selectExpr("order_month AS month", "sales_amount AS total_sales")
         .orderBy(F.asc_nulls_last("month"))
     )
 
@@ -59,10 +64,9 @@ def summary_cube(star: Star) -> DataFrame:
 def category_growth(star: Star) -> DataFrame:
     """Each category's monthly sales beside the month before, the year before and the year so far."""
     monthly = (
-        star.lines("category", "order_date", "sales_amount", "has_product")
-        .where("has_product AND order_date IS NOT NULL")
-        .groupBy("category", month_of("order_date").alias("month"))
-        .agg(sum_or_zero("sales_amount").alias("total_sales"))
+        star.sums("sales_amount", "category", "order_month", "has_product")
+        .where("has_product AND order_month IS NOT NULL")
+        .selectExpr("category", "order_month AS month", "coalesce(sales_amount, 0) AS total_sales")
         .withColumn("index", month_index("month"))
     )
 

@@ -96,7 +96,7 @@ def _check(warehouse: Warehouse, options: argparse.Namespace) -> None:
 
 def _report(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """compute a report from the stored gold tables"""
-    _deliver(REPORTS[options.name](StoredStar(warehouse)), options)
+    _deliver(REPORTS[options.name](StoredStar.of_warehouse(warehouse)), options)
 
 
 def _sql(warehouse: Warehouse, options: argparse.Namespace) -> None:

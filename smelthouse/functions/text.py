@@ -51,3 +51,8 @@ def decode(code: Column, meanings: Mapping[str, object], otherwise: object = Non
 def without_prefix(text: Column, prefix: str) -> Column:
     """Remove one leading ``prefix``, matched in exact case."""
     return F.when(text.startswith(prefix), F.substr(text, F.lit(len(prefix) + 1))).otherwise(text)
+
+
+def sql_text(value: str) -> str:
+    """Text as a literal of Spark SQL."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"

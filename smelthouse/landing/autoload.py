@@ -87,7 +87,7 @@ def _validate(split: DataFrame, layouts: DataFrame) -> DataFrame:
         .otherwise(ACCEPTED)
     )
     return (
-        lookup(split, layouts, "file_path")
+        lookup(split, layouts, "file_path", hot_in="rows")
         .withColumn("texts", F.transform("positions", field_at))
         .withColumn("values", F.zip_with("texts", "readings", _standardised))
         .select(

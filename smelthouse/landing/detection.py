@@ -48,7 +48,7 @@ def split_by_detected_dialect(lines: DataFrame) -> DataFrame:
         "quote": F.get(F.lit([dialect.quote for dialect in DIALECTS]), "dialect"),
     }
     return (
-        lookup(contents, materialize(_best_dialects(contents)), "file_path")
+        lookup(contents, materialize(_best_dialects(contents)), "file_path", hot_in="rows")
         .withColumn("fields", F.when(content != "", fields))
         .withColumns(marks)
         .drop("dialect")

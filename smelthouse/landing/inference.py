@@ -20,7 +20,7 @@ def column_types(lines: DataFrame) -> DataFrame:
     widths = materialize(headers(lines).select("file_path", F.size("names").alias("width")))
     fields = F.when(F.col("content") != "", Dialect().split(F.col("content")))
     cells = (
-        lookup(lines, widths, "file_path", "inner")
+        lookup(lines, widths, "file_path", "inner", hot_in="rows")
         .withColumn("content", line_content())
         .withColumn("fields", fields)
         .selectExpr("file_path", "line_no", "posexplode(IF(size(fields) = width, fields, NULL))")

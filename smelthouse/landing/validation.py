@@ -49,7 +49,7 @@ def validate_lines(lines: DataFrame) -> DataFrame:
         .otherwise(ACCEPTED)
     )
     return (
-        lookup(lines, materialize(layouts), "file_path")
+        lookup(lines, materialize(layouts), "file_path", hot_in="rows")
         .withColumn("content", line_content())
         .withColumn("fields", Dialect().split(F.col("content")))
         .withColumn("values", F.transform("positions", field_at))

@@ -24,11 +24,10 @@ def forecast_demand(star: Star, history_start: date, cutoff: date, months: int =
 
     # Months count from 0 at the cutoff, and so do the years; history is negative.
     monthly = (
-        star.lines("category", "order_date", "quantity")
-        .withColumn("step", month_index("order_date") - month_index(F.lit(cutoff)))
+        star.sums("quantity", "category", "order_month")
+        .withColumn("step", month_index("order_month") - month_index(F.lit(cutoff)))
         .where(F.isnotnull("category") & F.col("step").between(-history_months, months - 1))
-        .groupBy("category", "step")
-        .agg(sum_or_zero("quantity").alias("units"))
+        .selectExpr("category", "step", "coalesce(quantity, 0) AS units")
     )
     step = F.col("step")
     learned = F.when(step.between(-12 * years, -1), F.greatest("units", F.lit(0)))
@@ -39,13 +38,14 @@ def forecast_demand(star: Star, history_start: date, cutoff: date, months: int =
     share = F.try_divide(
         F.sum(F.when(F.pmod(step, F.lit(12)) == F.col("ahead"), learned)), F.sum(learned)
     )
+    last_year = sum_or_zero(F.when(step.between(-12, -1), F.col("units")))
     return (
         monthly.withColumn("ahead", F.explode(F.sequence(F.lit(0), F.lit(months - 1))))
         .groupBy("category", "ahead")
         .agg(
             F.bool_or(step < 0).alias("has_history"),
             sum_or_zero(F.when(step == F.col("ahead"), F.col("units"))).alias("actual_units"),
-            (sum_or_zero(F.when(step.between(-12, -1), F.col("units"))) / 12).alias("baseline_units"),
+            (last_year / 12).alias("baseline_units"),
             F.coalesce(next_year * share, F.lit(0.0)).alias("forecast_units"),
         )
         .where("has_history")

@@ -33,15 +33,14 @@ def _smallest_parents(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hand each node's children over to its smallest parent."""
     grandparents = _smallest_parents(edges).withColumnRenamed("node", "parent")
-    raised = lookup(edges, grandparents, "parent")
+    raised = lookup(edges, grandparents, "parent", hot_in="rows")
     return raised.selectExpr("node", "coalesce(smallest, parent) AS parent")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Leave each node with its smallest parent, and hang its other parents below that one."""
-    return lookup(edges, _smallest_parents(edges), "node", "inner").selectExpr(
-        "IF(parent = smallest, node, parent) AS node", "smallest AS parent"
-    )
+    paired = lookup(edges, _smallest_parents(edges), "node", "inner", hot_in="rows")
+    return paired.selectExpr("IF(parent = smallest, node, parent) AS node", "smallest AS parent")
 
 
 def _are_stars(edges: DataFrame) -> bool:

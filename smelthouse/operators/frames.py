@@ -1,23 +1,51 @@
 """Small helpers for shaping DataFrames."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructType
 
+from smelthouse.functions.text import sql_text
 from smelthouse.schemas import AUDIT_PREFIX
 
+Label = str | tuple[str, ...]
+
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of DataFrames that have the same columns."""
     return reduce(lambda rows, more: rows.unionByName(more), parts)
 
 
-def labelled(rows: DataFrame, **labels: object) -> DataFrame:
+def labelled(rows: DataFrame, **labels: str) -> DataFrame:
     """Put constant columns in front, to tell rows apart after a union."""
-    return rows.select(*(F.lit(value).alias(name) for name, value in labels.items()), "*")
+    return rows.selectExpr(*(f"{sql_text(value)} AS {name}" for name, value in labels.items()), "*")
+
+
+def row_counts(labels: Sequence[str], **counted: Mapping[Label, DataFrame]) -> DataFrame:
+    """Count the rows of many tables with one shuffle; an empty table counts 0.
+
+    Each keyword names a column of counts and gives its tables by label. The result has one row per
+    label, which is spread over the columns ``labels``.
+    """
+
+    def entry(label: Label, column: str) -> str:
+        parts = (label,) if isinstance(label, str) else label
+        fields = [f"{sql_text(part)} AS {name}" for part, name in zip(parts, labels, strict=True)]
+        return f"struct({', '.join(fields)}, {sql_text(column)} AS counted_in)"
+
+    tables = [
+        (entry(label, column), rows)
+        for column, by_label in counted.items()
+        for label, rows in by_label.items()
+    ]
+    every_label = ", ".join(entry(label, "") for each in counted.values() for label in each)
+    spark = tables[0][1].sparkSession
+    entries = [spark.sql(f"SELECT explode(array({every_label})) AS entry")]
+    entries += [rows.selectExpr(f"{own_entry} AS entry") for own_entry, rows in tables]
+    counts = [F.expr(f"count_if(counted_in = {sql_text(name)}) AS {name}") for name in counted]
+    return union_all(entries).selectExpr("entry.*").groupBy(*labels).agg(*counts)
 
 
 def evaluated_once(costly: Column) -> Column:
@@ -35,8 +63,8 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     Fractions in a whole-number column are rounded half to even, where a cast would cut them off.
     """
     fractional = {column.name for column in rows.schema if column.dataType == DoubleType()}
-    whole = {column.name for column in schema if column.dataType == LongType()}
-    columns = [f"rint({name}) AS {name}" if name in fractional & whole else name for name in schema.names]
+    rounded = fractional & {column.name for column in schema if column.dataType == LongType()}
+    columns = [f"rint({name}) AS {name}" if name in rounded else name for name in schema.names]
     return rows.selectExpr(*columns).to(schema)
 
 

@@ -3,47 +3,54 @@
 The right side is broadcast only if its size is within ``spark.sql.autoBroadcastJoinThreshold``.
 Spark knows that size for a stored or materialized table and overestimates it after a join, so
 pass the former where a broadcast is likely. Beyond the threshold both sides are shuffled, and the
-rows of each hot key are salted. Salting reads every column, so select the needed ones first.
+rows of each hot key are salted. The search for hot keys computes a side once more, and salting
+reads every column, so pass inputs that are cheap to compute and select the needed columns first.
 """
 
 from collections.abc import Sequence
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from smelthouse.operators.salting import every_salt, own_salt, salt_counts
+from smelthouse.storage.scratch import materialize
 
 
 def lookup(
     rows: DataFrame,
     table: DataFrame,
     on: str | Sequence[str],
-    how: str = "left",
+    how: Literal["left", "inner"] = "left",
     where: Column | None = None,
     keys_like: DataFrame | None = None,
+    hot_in: Literal["rows", "table", "both"] = "both",
 ) -> DataFrame:
-    """Pair each row with every matching row of ``table``; ``how`` is ``left`` or ``inner``.
+    """Pair each row with every row of ``table`` that has the same key and meets ``where``.
 
-    Rows match if their keys are equal and ``where``, if given, holds. Keys may be hot on either
-    side or both. ``keys_like`` is a cheaper source of the same keys as ``rows``, such as the input
-    of an earlier lookup, in which to search for the hot ones.
+    ``hot_in`` names the sides on which a key can be hot; one that is unique or aggregated by the
+    key needn't be searched. ``keys_like`` is a cheaper source of the same keys as ``rows``, such as
+    the input of an earlier lookup.
     """
     keys = _names(on)
     if fits_broadcast(table):
         return _join(rows, F.broadcast(table), keys, how, where)
 
-    row_salts = salt_counts(rows if keys_like is None else keys_like, keys)
-    left, right = _spread_rows(rows, table, keys, row_salts)
-    if where is not None and how == "left":
-        # The copies of a row could not tell that ``where`` has failed for all of them.
-        return _join(left, right, [*keys, "_row_salt"], how, where).drop("_row_salt")
+    table = table.dropna(subset=keys)
+    left, right, salts = rows, table, []
+    if hot_in != "table":
+        left, right, salts = _spread_rows(rows, table, keys, keys_like)
+    # The copies of an outer row could not tell that ``where`` has failed for all of them.
+    can_copy_rows = hot_in != "rows" and (where is None or how == "inner")
+    copies = salt_counts(table, keys) if can_copy_rows else None
+    if copies is None:
+        return _join(left, right, [*keys, *salts], how, where).drop(*salts)
 
-    table_salts = salt_counts(table, keys)
-    left = left.withColumn("_copies", table_salts).withColumn("_table_salt", every_salt("_copies"))
-    right = right.withColumns({"_table_salt": own_salt(table, table_salts), "_found": F.lit(True)})
-    joined = _join(left, right, [*keys, "_row_salt", "_table_salt"], how, where)
-    # A row is only copied for a key that the table has, so a copy without a match is no outer row.
-    return joined.where("_found OR _copies = 1").drop("_row_salt", "_table_salt", "_copies", "_found")
+    left = left.withColumn("_copies", copies).withColumn("_copy", every_salt(F.col("_copies")))
+    right = right.withColumns({"_copy": own_salt(table, copies), "_found": F.lit(True)})
+    joined = _join(left, right, [*keys, *salts, "_copy"], how, where)
+    # A row is only copied for a key that the table has, so an unmatched copy is no outer row.
+    return joined.where("_found OR _copies = 1").drop(*salts, "_copy", "_copies", "_found")
 
 
 def with_match(rows: DataFrame, table: DataFrame, on: str | Sequence[str]) -> DataFrame:
@@ -56,6 +63,16 @@ def without_match(rows: DataFrame, table: DataFrame, on: str | Sequence[str]) ->
     return _filter_by_keys(rows, table, _names(on), "left_anti")
 
 
+def unknown_keys(rows: DataFrame, table: DataFrame, column: str) -> DataFrame:
+    """The distinct non-null values of a column that ``table`` doesn't have, materialized.
+
+    Only distinct keys are shuffled. Unknown keys are the exception, so their rows can mostly be
+    fetched by a broadcast even where ``table`` is far too large for one.
+    """
+    used, known = (side.select(column).dropna().distinct() for side in (rows, table))
+    return materialize(used.join(known, column, "left_anti"))
+
+
 def not_in(rows: DataFrame, column: str, known: DataFrame) -> DataFrame:
     """The rows for which ``column NOT IN known`` holds in SQL; ``known`` has one column.
 
@@ -68,7 +85,9 @@ def not_in(rows: DataFrame, column: str, known: DataFrame) -> DataFrame:
         return rows
     if non_null < size:
         return rows.where(F.lit(False))
-    return without_match(rows.where(F.col(column).isNotNull()), known, column)
+    if fits_broadcast(known):
+        return without_match(rows.where(F.isnotnull(column)), known, column)
+    return with_match(rows, unknown_keys(rows, known, column), column)
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -78,25 +97,27 @@ def fits_broadcast(table: DataFrame) -> bool:
 
 
 def _filter_by_keys(rows: DataFrame, table: DataFrame, keys: list[str], how: str) -> DataFrame:
-    known = table.selectExpr(*keys).distinct()
+    known = table.selectExpr(*keys).dropna().distinct()
     if fits_broadcast(known):
         kept = rows.join(F.broadcast(known), keys, how)
     else:
-        left, right = _spread_rows(rows, known, keys, salt_counts(rows, keys))
-        kept = left.join(right, [*keys, "_row_salt"], how)
+        left, right, salts = _spread_rows(rows, known, keys)
+        kept = left.join(right, [*keys, *salts], how)
     return kept.selectExpr(*(f"`{name}`" for name in rows.columns))
 
 
 def _spread_rows(
-    rows: DataFrame, table: DataFrame, keys: list[str], salts: Column
-) -> tuple[DataFrame, DataFrame]:
-    """Deal the rows of each key to its salts, and repeat its table rows for all of them.
+    rows: DataFrame, table: DataFrame, keys: list[str], keys_like: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Deal the rows of each hot key to its salts, and repeat its table rows for all of them.
 
-    Null keys match nothing, so they can be dealt to any number of salts for free.
+    Returns both sides and the columns that they must now be joined on besides the keys.
     """
-    has_null_key = F.expr(" OR ".join(f"`{key}` IS NULL" for key in keys))
-    dealt = own_salt(rows, F.when(has_null_key, 2**31 - 1).otherwise(salts))
-    return rows.withColumn("_row_salt", dealt), table.withColumn("_row_salt", every_salt(salts))
+    salts = salt_counts(rows if keys_like is None else keys_like, keys)
+    if salts is None:
+        return rows, table, []
+    dealt = rows.withColumn("_salt", own_salt(rows, salts))
+    return dealt, table.withColumn("_salt", every_salt(salts)), ["_salt"]
 
 
 def _join(

@@ -41,7 +41,7 @@ def exact_percentile(
         .drop("count")
     )
     return (
-        lookup(counts, chosen, [*keys, "_band"], "inner")
+        lookup(counts, chosen, [*keys, "_band"], "inner", hot_in="rows")
         .withColumn("_reached", _rows_up_to(keys, value, "count") >= F.col("_rank_in_band"))
         .where("_reached")
         .groupBy(*keys)

@@ -6,44 +6,56 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A key is hot from this many rows on; the session can say otherwise under this name.
+# No key with fewer rows is hot; the session can say otherwise under this name.
 HOT_KEY_ROWS_SETTING = "spark.smelthouse.hotKeyRows"
-DEFAULT_HOT_KEY_ROWS = 100_000
+DEFAULT_HOT_KEY_ROWS = 50_000
 
 # A key that is not among this many heaviest holds at most a thousandth of the rows.
 _SALTED_KEYS = 1000
 
-# How often a key at the threshold turns up in the sample that looks for hot keys.
+# How often a key with the least rows to be hot turns up in the sample.
 _SAMPLE_HITS = 50
 
 # Salts are hashed to partitions, so it takes this many per partition to fill them evenly.
 _SALTS_PER_PARTITION = 16
 
 
-def salt_counts(rows: DataFrame, keys: Sequence[str]) -> Column:
-    """An expression for the number of salts that a key needs in ``rows``; 1 for all but hot keys.
+def salt_counts(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+    """An expression for the number of salts that each key needs, or None if no key is hot.
+
+    A key is hot if it would fill half a shuffle partition alone; all keys with a null count as one.
+    Hot keys get salts by their share of the rows, so the number of all salts depends on the number
+    of partitions and not on the data. Other keys get one.
 
     The keys are weighed on a sample, which only steers how rows are spread and never the result.
     """
     settings = rows.sparkSession.conf
-    threshold = int(settings.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+    least_rows = int(settings.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+    least_hits = min(least_rows, _SAMPLE_HITS)
     partitions = int(settings.get("spark.sql.shuffle.partitions"))
-    hot_hits = min(threshold, _SAMPLE_HITS)
-    hits = rows.select(*keys).sample(hot_hits / threshold, seed=0).dropna().groupBy(*keys).count()
-    hot = hits.where(F.col("count") >= hot_hits).orderBy(F.desc("count")).take(_SALTED_KEYS)
-    if not hot:
-        return F.lit(1)
 
-    def packed(parts: Sequence[Column]) -> Column:
-        named = (part.alias(key) for part, key in zip(parts, keys))
-        return parts[0] if len(keys) == 1 else F.struct(*named)
+    is_complete = F.expr(" AND ".join(f"`{name}` IS NOT NULL" for name in keys))
+    key = F.when(is_complete, F.struct(*keys))
+    sample = rows.select(key.alias("key")).sample(least_hits / least_rows, seed=0)
+    heaviest = (
+        sample.rollup("key")
+        .agg(F.count("*").alias("hits"), F.grouping("key").alias("is_total"))
+        .where(F.col("hits") >= least_hits)
+        .orderBy(F.desc("is_total"), F.desc("hits"))
+        .take(1 + _SALTED_KEYS)
+    )
+    filled = [(row.key, row.hits / heaviest[0].hits * partitions) for row in heaviest[1:]]
+    hot = [(value, math.ceil(n * _SALTS_PER_PARTITION)) for value, n in filled if n >= 0.5]
+    if not hot:
+        return None
 
-    types = [rows.schema[key].dataType for key in keys]
-    hot_keys = [packed([F.lit(part).cast(t) for part, t in zip(row, types)]) for row in hot]
-    salts = [math.ceil(min(row["count"] / hot_hits, partitions) * _SALTS_PER_PARTITION) for row in hot]
-    key = packed([F.col(name) for name in keys])
-    by_key = F.map_from_arrays(F.array(*hot_keys), F.lit(salts))
-    return F.when(key.isin(hot_keys), by_key[key]).otherwise(1)
+    counts = F.when(~is_complete, next((salts for value, salts in hot if value is None), 1))
+    if complete := [(value, salts) for value, salts in hot if value is not None]:
+        key_type = sample.schema["key"].dataType
+        values = [F.struct(*map(F.lit, value)).cast(key_type) for value, _ in complete]
+        by_key = F.map_from_arrays(F.array(*values), F.lit([salts for _, salts in complete]))
+        counts = counts.when(key.isin(values), by_key[key])
+    return counts.otherwise(1)
 
 
 def own_salt(rows: DataFrame, salts: Column) -> Column:
@@ -55,7 +67,6 @@ def own_salt(rows: DataFrame, salts: Column) -> Column:
     return F.pmod(F.hash(*rows.columns, F.spark_partition_id()), salts)
 
 
-def every_salt(salts: Column | str) -> Column:
+def every_salt(salts: Column) -> Column:
     """Repeat a row once for each of ``salts`` salts."""
-    count = F.col(salts) if isinstance(salts, str) else salts
-    return F.explode(F.sequence(F.lit(0), count - 1))
+    return F.explode(F.sequence(F.lit(0), salts - 1))

@@ -63,11 +63,17 @@ def product_rows(silver: Silver) -> DataFrame:
 
 @dataclass(frozen=True)
 class Dimension:
-    """How a dimension is built, numbered and found from an order line."""
+    """How a dimension is built, numbered and found from an order line.
+
+    An order line names the ``business_key`` in its column ``line_key``. Queries can ask for
+    ``found_flag``, which is true where a line resolves to the dimension and null elsewhere.
+    """
 
     table: str
     surrogate_key: str
     business_key: str
+    line_key: str
+    found_flag: str
     rows: Callable[[Silver], DataFrame]
     numbered_by: tuple[str, ...]
 
@@ -86,6 +92,8 @@ CUSTOMER_DIMENSION = Dimension(
     table=schemas.DIM_CUSTOMERS,
     surrogate_key="customer_key",
     business_key="customer_id",
+    line_key="sls_cust_id",
+    found_flag="has_customer",
     rows=customer_rows,
     numbered_by=("customer_id", "country", "gender", "birth_date"),
 )
@@ -93,6 +101,8 @@ PRODUCT_DIMENSION = Dimension(
     table=schemas.DIM_PRODUCTS,
     surrogate_key="product_key",
     business_key="product_number",
+    line_key="sls_prd_key",
+    found_flag="has_product",
     rows=product_rows,
     numbered_by=(
         "start_date",
@@ -111,8 +121,6 @@ DIMENSIONS = (CUSTOMER_DIMENSION, PRODUCT_DIMENSION)
 
 _ORDER_LINE_NAMES = {
     "sls_ord_num": "order_number",
-    "sls_prd_key": "product_number",
-    "sls_cust_id": "customer_id",
     "sls_order_dt": "order_date",
     "sls_ship_dt": "shipping_date",
     "sls_due_dt": "due_date",
@@ -124,7 +132,7 @@ FACT_COLUMNS = tuple(schemas.GOLD[schemas.FACT_SALES].names)
 
 
 def order_lines(sales: DataFrame) -> DataFrame:
-    """Silver sales under their gold column names, still with business keys."""
+    """Silver sales under the fact's column names, still with their own customer and product."""
     return sales.withColumnsRenamed(_ORDER_LINE_NAMES)
 
 
@@ -135,10 +143,13 @@ def fact_rows(
 
     A line without a match stays, with a null key. ``keep`` names further columns to pass on.
     """
-    lines = keyed = order_lines(sales)
+    passed_on = {*FACT_COLUMNS, *keep, *(dimension.line_key for dimension in DIMENSIONS)}
+    lines = order_lines(sales)
+    lines = keyed = lines.selectExpr(*(name for name in lines.columns if name in passed_on))
     for dimension, rows in zip(DIMENSIONS, (customers, products)):
-        keys = rows.select(dimension.business_key, dimension.surrogate_key)
-        keyed = lookup(keyed, keys, dimension.business_key, keys_like=lines)
+        key = dimension.line_key
+        keys = rows.selectExpr(f"{dimension.business_key} AS {key}", dimension.surrogate_key)
+        keyed = lookup(keyed, keys, key, keys_like=lines)
     return keyed.selectExpr(*FACT_COLUMNS, *keep)
 
 

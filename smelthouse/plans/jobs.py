@@ -9,9 +9,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from smelthouse import schemas
+from smelthouse.operators.frames import row_counts
 from smelthouse.plans import gold
-from smelthouse.plans.inventory import column_inventory, row_counts
-from smelthouse.plans.layers import cleaned_layer, raw_layer, stored_layer
+from smelthouse.plans.inventory import column_inventory
+from smelthouse.plans.layers import joinable_layer, raw_layer, stored_layer
 from smelthouse.plans.silver import load_silver
 from smelthouse.sources.tables import DEFAULT_RUN_DATE, read_table
 from smelthouse.storage.warehouse import Warehouse
@@ -76,7 +77,7 @@ def silver_layer_load(
     bronze = raw_layer(spark, data_dir)
     load_silver(warehouse, bronze, run_date)
     stored = column_inventory(stored_layer(warehouse, "silver"))
-    return stored.join(row_counts(bronze, "rows_in"), "table_name").selectExpr(
+    return stored.join(row_counts(["table_name"], rows_in=bronze), "table_name").selectExpr(
         "table_name", "column_name", "data_type", "rows_in", "row_count AS rows_out", "null_count"
     )
 
@@ -89,7 +90,7 @@ def gold_dim_customers(
 ) -> DataFrame:
     """Store the customer dimension, which merges CRM and ERP under a dense surrogate key."""
     warehouse = warehouse or Warehouse.scratch(spark)
-    silver = cleaned_layer(spark, data_dir, run_date)
+    silver = joinable_layer(spark, data_dir, run_date)
     gold.load_dimensions(warehouse, silver, [gold.CUSTOMER_DIMENSION])
     return warehouse.read("gold", schemas.DIM_CUSTOMERS)
 
@@ -99,7 +100,7 @@ def gold_dim_products(
 ) -> DataFrame:
     """Store the dimension of current products and their categories under a dense surrogate key."""
     warehouse = warehouse or Warehouse.scratch(spark)
-    gold.load_dimensions(warehouse, cleaned_layer(spark, data_dir), [gold.PRODUCT_DIMENSION])
+    gold.load_dimensions(warehouse, joinable_layer(spark, data_dir), [gold.PRODUCT_DIMENSION])
     return warehouse.read("gold", schemas.DIM_PRODUCTS)
 
 
@@ -111,7 +112,7 @@ def gold_fact_sales(
 ) -> DataFrame:
     """Store both dimensions and the sales fact that refers to them, and return the fact."""
     warehouse = warehouse or Warehouse.scratch(spark)
-    gold.load_gold(warehouse, cleaned_layer(spark, data_dir, run_date))
+    gold.load_gold(warehouse, joinable_layer(spark, data_dir, run_date))
     return warehouse.read("gold", schemas.FACT_SALES)
 
 
@@ -123,7 +124,7 @@ def gold_layer_load(
 ) -> DataFrame:
     """Rebuild the star schema and list each column's type, rows and nulls."""
     warehouse = warehouse or Warehouse.scratch(spark)
-    gold.load_gold(warehouse, cleaned_layer(spark, data_dir, run_date))
+    gold.load_gold(warehouse, joinable_layer(spark, data_dir, run_date))
     return column_inventory({name: warehouse.read("gold", name) for name in schemas.GOLD})
 
 

@@ -7,9 +7,11 @@ from functools import cache, partial
 from pyspark.sql import DataFrame, SparkSession
 
 from smelthouse.operators.frames import without_audit_columns
+from smelthouse.operators.joins import fits_broadcast
 from smelthouse.plans.silver import to_silver
-from smelthouse.schemas import SOURCES
+from smelthouse.schemas import CUSTOMERS, SOURCES
 from smelthouse.sources.tables import DEFAULT_RUN_DATE, read_table
+from smelthouse.storage.scratch import materialize
 from smelthouse.storage.warehouse import Warehouse
 
 
@@ -44,3 +46,17 @@ def raw_layer(spark: SparkSession, data_dir: str) -> Layer:
 def cleaned_layer(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> Layer:
     """The silver tables of a data folder, computed on the fly."""
     return Layer(lambda name: to_silver(name, read_table(spark, data_dir, name), run_date))
+
+
+def joinable_layer(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> Layer:
+    """Like :func:`cleaned_layer`, but a large customer table is deduplicated only once.
+
+    Joins that can't broadcast read their input again to find its hot keys.
+    """
+    silver = cleaned_layer(spark, data_dir, run_date)
+
+    def open_table(name: str) -> DataFrame:
+        is_costly = name == CUSTOMERS and not fits_broadcast(silver[name])
+        return materialize(silver[name]) if is_costly else silver[name]
+
+    return Layer(open_table)

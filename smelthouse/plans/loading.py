@@ -16,10 +16,11 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class TableLoad:
-    """How long it took to build and store a table."""
+    """The rows that a load stored in a table, and how long it took to build and store them."""
 
     layer: str
     table: str
+    rows: DataFrame
     seconds: float
 
 
@@ -49,12 +50,12 @@ def replace_tables(
         table = warehouse.table(layer, name)
         if run_id is not None and table.run_id() == run_id:
             log.info("kept %s.%s from an earlier attempt", layer, name)
-            return TableLoad(layer, name, 0.0)
+            return TableLoad(layer, name, table.read(), 0.0)
         try:
-            table.replace(builders[name](), run_id=run_id)
+            stored = table.replace(builders[name](), run_id=run_id)
         except Exception as error:
             raise LoadError(layer, name, error) from error
-        load = TableLoad(layer, name, perf_counter() - started)
+        load = TableLoad(layer, name, stored, perf_counter() - started)
         log.info("loaded %s.%s in %.2f s", layer, name, load.seconds)
         return load
 

@@ -1,23 +1,34 @@
 """The star schema as reports, checks and models see it."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
+from datetime import date
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smelthouse import schemas
 from smelthouse.concurrency import run_together
-from smelthouse.operators.joins import lookup
+from smelthouse.functions.dates import month_of
+from smelthouse.operators.joins import fits_broadcast, lookup
 from smelthouse.plans import gold
 from smelthouse.plans.gold import CUSTOMER_DIMENSION, DIMENSIONS, PRODUCT_DIMENSION, Dimension
-from smelthouse.plans.layers import cleaned_layer
+from smelthouse.plans.layers import joinable_layer
+from smelthouse.sources.tables import DEFAULT_RUN_DATE
 from smelthouse.storage.scratch import materialize
 from smelthouse.storage.warehouse import Warehouse
 
-# Columns that say whether a fact row resolves to a dimension: true, or else null.
-_FOUND = {CUSTOMER_DIMENSION: "has_customer", PRODUCT_DIMENSION: "has_product"}
+# How many equal dimension rows one row of a link's table stands for.
+_COPIES = "_copies_in_dimension"
+
+
+class _Link(NamedTuple):
+    """A table that the fact rows are joined to, and the column that they are joined on."""
+
+    key: str
+    table: DataFrame
 
 
 class Star(ABC):
@@ -27,14 +38,6 @@ class Star(ABC):
     def dimension(self, dimension: Dimension) -> DataFrame:
         """All rows and columns of a dimension."""
 
-    @abstractmethod
-    def lines(self, *columns: str) -> DataFrame:
-        """One row per fact row, with the named columns of the fact and of both dimensions.
-
-        A dimension's columns are null where the row doesn't resolve to it. ``has_customer`` and
-        ``has_product`` may be named too; they are true where it does.
-        """
-
     @property
     def customers(self) -> DataFrame:
         """The customer dimension."""
@@ -45,38 +48,85 @@ class Star(ABC):
         """The product dimension."""
         return self.dimension(PRODUCT_DIMENSION)
 
+    def lines(self, *columns: str) -> DataFrame:
+        """One row per fact row, with the named columns of the fact and of both dimensions.
+
+        A dimension's columns are null where the row doesn't resolve to it. ``has_customer`` and
+        ``has_product`` are true where it does, and ``order_month`` may be named too.
+        """
+        links = self._links(columns, counted=False)
+        fact = lines = self._narrow_fact(columns, links)
+        for key, table in links:
+            lines = lookup(lines, table, key, keys_like=fact)
+        return lines.selectExpr(*columns)
+
+    def sums(self, measure: str, *by: str) -> DataFrame:
+        """The sum of a fact column for each combination of ``by``, named as for :meth:`lines`.
+
+        Rather than shuffle every line to a dimension that is too large to broadcast, this adds the
+        lines up by that dimension's key first.
+        """
+        links = self._links(by, counted=True)
+        links.sort(key=lambda link: (not fits_broadcast(link.table), len(link.table.columns)))
+        fact = lines = self._narrow_fact([measure, *by], links)
+        total = F.sum(measure).alias(measure)
+        for link in links:
+            if link is links[-1] and not fits_broadcast(link.table):
+                per_key = lines.groupBy(_among(lines, [link.key, *by])).agg(total)
+                lines = per_key.join(link.table, link.key, "left")
+            else:
+                lines = lookup(lines, link.table, link.key, keys_like=fact, hot_in="rows")
+            if _COPIES in link.table.columns:
+                counted = F.expr(f"{measure} * coalesce({_COPIES}, 1)")
+                lines = lines.withColumn(measure, counted).drop(_COPIES)
+        return lines.groupBy(*by).agg(total)
+
+    @abstractmethod
+    def _fact(self) -> DataFrame:
+        """The rows that the dimensions are joined to."""
+
+    @abstractmethod
+    def _links(self, columns: Collection[str], counted: bool) -> list[_Link]:
+        """The joins that ``columns`` take. If ``counted``, equal rows may be merged and counted."""
+
+    def _narrow_fact(self, columns: Collection[str], links: list[_Link]) -> DataFrame:
+        fact = self._fact().withColumn("order_month", month_of("order_date"))
+        return fact.selectExpr(*_among(fact, [*columns, *(link.key for link in links)]))
+
 
 class StoredStar(Star):
-    """The gold tables of a warehouse. A dimension is only joined if one of its columns is used.
+    """The gold tables as they are stored. A dimension is only joined if its columns are used."""
 
-    Unless the surrogate keys are ``trusted``, one row is kept of each, so that a damaged dimension
-    can't multiply the fact rows.
-    """
+    def __init__(self, tables: Mapping[str, DataFrame]):
+        self._tables = tables
 
-    def __init__(self, warehouse: Warehouse, trusted: bool = True):
-        self._tables = {name: warehouse.read("gold", name) for name in schemas.GOLD}
-        self._trusted = trusted
+    @classmethod
+    def of_warehouse(cls, warehouse: Warehouse) -> "StoredStar":
+        """The star that a warehouse holds at this moment."""
+        return cls({name: warehouse.read("gold", name) for name in schemas.GOLD})
 
     def dimension(self, dimension: Dimension) -> DataFrame:
-        rows = self._tables[dimension.table].selectExpr(*dimension.columns)
-        return rows if self._trusted else rows.dropDuplicates([dimension.surrogate_key])
+        return self._tables[dimension.table].selectExpr(*dimension.columns)
 
-    def lines(self, *columns: str) -> DataFrame:
-        keys = [dimension.surrogate_key for dimension in DIMENSIONS]
-        fact = lines = _only(self._tables[schemas.FACT_SALES], [*keys, *columns])
+    def _fact(self) -> DataFrame:
+        return self._tables[schemas.FACT_SALES]
+
+    def _links(self, columns: Collection[str], counted: bool) -> list[_Link]:
+        links = []
         for dimension in DIMENSIONS:
             key = dimension.surrogate_key
-            attributes = _attributes(dimension, self.dimension(dimension), key, columns)
-            if attributes.columns != [key]:
-                lines = lookup(lines, attributes, key, keys_like=fact)
-        return lines.selectExpr(*columns)
+            if attributes := [name for name in _attributes(dimension, columns) if name != key]:
+                rows = self.dimension(dimension).withColumn(dimension.found_flag, F.lit(True))
+                links.append(_Link(key, rows.selectExpr(key, *attributes)))
+        return links
 
 
 class LiveStar(Star):
     """The same rows straight from silver, for a question that doesn't need gold to be stored.
 
     Order lines pick up attributes by their business keys, so they are joined once per dimension
-    instead of twice. A dimension is only sorted and numbered if its surrogate key is used.
+    instead of twice. A dimension is only sorted and numbered if its surrogate key is used, but it
+    is always joined, because a repeated business key multiplies the lines.
     """
 
     def __init__(self, silver: gold.Silver):
@@ -84,40 +134,41 @@ class LiveStar(Star):
         self._numbered: dict[Dimension, DataFrame] = {}
 
     @classmethod
-    def of_folder(cls, spark: SparkSession, data_dir: str) -> "LiveStar":
+    def of_folder(
+        cls, spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE
+    ) -> "LiveStar":
         """The star that a full load of a data folder would store."""
-        return cls(cleaned_layer(spark, data_dir))
+        return cls(joinable_layer(spark, data_dir, run_date))
 
     def dimension(self, dimension: Dimension) -> DataFrame:
         if dimension not in self._numbered:
             self._numbered[dimension] = dimension.build(self._silver)
         return self._numbered[dimension]
 
-    def lines(self, *columns: str) -> DataFrame:
-        keys = [dimension.business_key for dimension in DIMENSIONS]
-        sales = lines = _only(gold.order_lines(self._silver[schemas.SALES]), [*keys, *columns])
-        steps = [partial(self._lookup_table, dimension, columns) for dimension in DIMENSIONS]
-        for dimension, attributes in zip(DIMENSIONS, run_together(sales.sparkSession, steps)):
-            lines = lookup(lines, attributes, dimension.business_key, keys_like=sales)
-        resolved = {
-            dimension.business_key: F.when(F.col(_FOUND[dimension]), F.col(dimension.business_key))
-            for dimension in DIMENSIONS
-            if dimension.business_key in columns
-        }
-        return lines.withColumns(resolved).selectExpr(*columns)
-
-    def _lookup_table(self, dimension: Dimension, columns: Collection[str]) -> DataFrame:
-        key, wanted = dimension.business_key, [*columns, _FOUND[dimension]]
-        if dimension.surrogate_key in columns or dimension in self._numbered:
-            return _attributes(dimension, self.dimension(dimension), key, wanted)
-        return materialize(_attributes(dimension, dimension.rows(self._silver), key, wanted))
-
-
-def _attributes(
-    dimension: Dimension, rows: DataFrame, key: str, wanted: Collection[str]
-) -> DataFrame:
-    return _only(rows.withColumn(_FOUND[dimension], F.lit(True)), [key, *wanted])
-
-
-def _only(rows: DataFrame, wanted: Collection[str]) -> DataFrame:
-    return rows.selectExpr(*(name for name in rows.columns if name in wanted))
+    def _fact(self) -> DataFrame:
+        return gold.order_lines(self._silver[schemas.SALES])
+
+    def _links(self, columns: Collection[str], counted: bool) -> list[_Link]:
+        steps = [partial(self._link, dimension, columns, counted) for dimension in DIMENSIONS]
+        return run_together(self._silver[schemas.SALES].sparkSession, steps)
+
+    def _link(self, dimension: Dimension, columns: Collection[str], counted: bool) -> _Link:
+        key, attributes = dimension.line_key, _attributes(dimension, columns)
+        is_numbered = dimension.surrogate_key in attributes or dimension in self._numbered
+        rows = self.dimension(dimension) if is_numbered else dimension.rows(self._silver)
+        table = rows.withColumn(dimension.found_flag, F.lit(True)).selectExpr(
+            f"{dimension.business_key} AS {key}", *attributes
+        )
+        if counted:
+            table = table.groupBy(key, *attributes).agg(F.count("*").alias(_COPIES))
+            # Without attributes, only the few keys that multiply a line make a difference.
+            table = table if attributes else table.where(f"{_COPIES} > 1")
+        return _Link(key, table if is_numbered and not counted else materialize(table))
+
+
+def _attributes(dimension: Dimension, wanted: Collection[str]) -> list[str]:
+    return [name for name in (*dimension.columns, dimension.found_flag) if name in wanted]
+
+
+def _among(rows: DataFrame, wanted: Collection[str]) -> list[str]:
+    return [name for name in rows.columns if name in wanted]

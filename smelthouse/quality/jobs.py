@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from smelthouse.concurrency import run_together
 from smelthouse.operators.frames import labelled, union_all
 from smelthouse.plans.gold import load_gold
-from smelthouse.plans.layers import cleaned_layer, raw_layer, stored_layer
+from smelthouse.plans.layers import cleaned_layer, joinable_layer, raw_layer, stored_layer
 from smelthouse.plans.silver import load_silver
 from smelthouse.plans.star import LiveStar
 from smelthouse.quality import checks, linkage, profiling, reconciliation, star_checks
@@ -54,7 +54,7 @@ def gold_quality_suite(
 ) -> DataFrame:
     """Load gold and check that its surrogate keys are unique and that its facts resolve."""
     warehouse = warehouse or Warehouse.scratch(spark)
-    load_gold(warehouse, cleaned_layer(spark, data_dir))
+    load_gold(warehouse, joinable_layer(spark, data_dir))
     return run_gold_suite(warehouse)
 
 
@@ -147,7 +147,7 @@ def check_fact_grain(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_dimension_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Business keys that repeat in a dimension and so multiply order lines in the fact."""
-    return star_checks.dimension_fanout(cleaned_layer(spark, data_dir))
+    return star_checks.dimension_fanout(joinable_layer(spark, data_dir))
 
 
 def check_price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -157,7 +157,7 @@ def check_price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_unmatched_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys of all five lookups that find no partner, each with the key it probably meant."""
-    return linkage.unmatched_keys(cleaned_layer(spark, data_dir))
+    return linkage.unmatched_keys(joinable_layer(spark, data_dir))
 
 
 def check_category_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -172,7 +172,7 @@ def check_order_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Line counts and sales by month in bronze, silver and gold."""
-    silver = cleaned_layer(spark, data_dir)
+    silver = joinable_layer(spark, data_dir)
     raw_sales = read_table(spark, data_dir, SALES)
     return reconciliation.monthly_layer_totals(raw_sales, silver[SALES], LiveStar(silver))
 
@@ -188,7 +188,7 @@ def sales_repair_audit(
 
 def gender_source_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often CRM and ERP disagree on gender, and which value the dimension takes."""
-    return reconciliation.gender_conflicts(cleaned_layer(spark, data_dir))
+    return reconciliation.gender_conflicts(joinable_layer(spark, data_dir))
 
 
 def customer_source_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from smelthouse.operators.quantiles import exact_percentile
 from smelthouse.plans.gold import Silver
 from smelthouse.plans.star import Star
 from smelthouse.schemas import CUSTOMERS, DEMOGRAPHICS, LOCATIONS, SALES_DATES
+from smelthouse.storage.scratch import materialize
 
 
 def monthly_layer_totals(bronze_sales: DataFrame, silver_sales: DataFrame, star: Star) -> DataFrame:
@@ -87,7 +88,8 @@ def price_outliers(sales: DataFrame, factor: int = 10) -> DataFrame:
     priced = sales.select(shown).where("sls_prd_key IS NOT NULL AND sls_price > 0")
     medians = exact_percentile(priced, ["sls_prd_key"], "sls_price", 50, "median_price")
     is_far = f"greatest(sls_price, median_price) div {factor:d} >= least(sls_price, median_price)"
-    return lookup(priced, medians, "sls_prd_key", "inner").where(is_far).select(*shown, "median_price")
+    compared = lookup(priced, materialize(medians), "sls_prd_key", "inner", hot_in="rows")
+    return compared.where(is_far).select(*shown, "median_price")
 
 
 def gender_conflicts(silver: Silver) -> DataFrame:
@@ -97,7 +99,7 @@ def gender_conflicts(silver: Silver) -> DataFrame:
     both_known = (F.col("crm_gender") != rules.UNKNOWN) & (F.col("erp_gender") != rules.UNKNOWN)
     disagree = both_known & (F.col("crm_gender") != F.col("erp_gender"))
     return (
-        lookup(crm, erp, "cst_key")
+        lookup(crm, erp, "cst_key", hot_in="rows")
         .groupBy("crm_gender", "erp_gender")
         .agg(F.count("*").alias("customers"))
         .withColumn("gender", rules.mastered_gender("crm_gender", "erp_gender"))

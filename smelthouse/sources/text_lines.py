@@ -47,7 +47,7 @@ def number_lines(lines: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("lines"), F.max("place").alias("last_place"))
         .select(*split, (F.sum("lines").over(up_to_here) - F.col("last_place")).alias("shift"))
     )
-    numbered = lookup(counted, materialize(shifts), split, "inner")
+    numbered = lookup(counted, materialize(shifts), split, "inner", hot_in="rows")
     return numbered.selectExpr("file_path", "place + shift AS line_no", "line_text")
 
 

@@ -9,6 +9,8 @@ from posixpath import basename
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
+from smelthouse.functions.text import sql_text
+
 # How Spark spells null in the name of a partition's folder.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -20,7 +22,7 @@ def partition_folder(column: str, value: object) -> str:
 
 def create_namespace(spark: SparkSession, name: str, path: str) -> None:
     """Create a namespace unless it exists."""
-    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {name} LOCATION {_quoted(path)}")
+    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {name} LOCATION {sql_text(path)}")
 
 
 def define_table(
@@ -34,7 +36,7 @@ def define_table(
     """Create or replace a table's entry, which takes its name only once it is complete."""
     columns = schema.toNullable().toDDL()
     partitioning = f"PARTITIONED BY ({partition_by})" if partition_by else ""
-    definition = f"({columns}) USING parquet {partitioning} LOCATION {_quoted(path)}"
+    definition = f"({columns}) USING parquet {partitioning} LOCATION {sql_text(path)}"
     if partition_by is None and not spark.catalog.tableExists(name):
         spark.sql(f"CREATE TABLE {name} {definition}")
         return
@@ -49,7 +51,7 @@ def define_table(
 
 def move_table(spark: SparkSession, name: str, path: str) -> None:
     """Point an unpartitioned table at another folder, in one step."""
-    spark.sql(f"ALTER TABLE {name} SET LOCATION {_quoted(path)}")
+    spark.sql(f"ALTER TABLE {name} SET LOCATION {sql_text(path)}")
 
 
 def add_partitions(spark: SparkSession, name: str, paths: Sequence[str]) -> None:
@@ -57,11 +59,7 @@ def add_partitions(spark: SparkSession, name: str, paths: Sequence[str]) -> None
     clauses = []
     for path in paths:
         column, _, value = basename(path).partition("=")
-        literal = "null" if value == _NULL_PARTITION else _quoted(value)
-        clauses.append(f"PARTITION ({column} = {literal}) LOCATION {_quoted(path)}")
+        literal = "null" if value == _NULL_PARTITION else sql_text(value)
+        clauses.append(f"PARTITION ({column} = {literal}) LOCATION {sql_text(path)}")
     if clauses:
         spark.sql(f"ALTER TABLE {name} ADD {' '.join(clauses)}")
-
-
-def _quoted(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -15,10 +15,15 @@ class Location:
         """The full address, with its scheme."""
         return self._files.makeQualified(self._path).toString()
 
-    def matches(self) -> list[str]:
-        """The sorted addresses that this location stands for when read as a glob pattern."""
-        found = self._files.globStatus(self._path) or ()
-        return sorted(status.getPath().toString() for status in found)
+    def exists(self) -> bool:
+        """Whether there is a file or folder here."""
+        return self._files.exists(self._path)
+
+    def children(self, prefix: str = "") -> list[str]:
+        """The sorted names in this folder that begin with ``prefix``; none if it is missing."""
+        found = self._files.listStatus(self._path) if self.exists() else ()
+        names = (status.getPath().getName() for status in found)
+        return sorted(name for name in names if name.startswith(prefix))
 
     def make_folder(self) -> None:
         """Create the folder and its parents, if they are missing."""

@@ -1,28 +1,38 @@
 """Intermediate results on shared storage, where they outlive any executor."""
 
 import tempfile
+import threading
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from smelthouse.storage.files import Location
 
+# The folder that this process has made inside each shared folder.
+_own_folders: dict[str, str] = {}
+_lock = threading.Lock()
+
 
 def new_scratch_path(spark: SparkSession, label: str) -> str:
-    """An unused path inside the shared folder that ``spark.checkpoint.dir`` names."""
-    return f"{_shared_folder(spark).rstrip('/')}/smelthouse/{label}-{uuid4().hex}"
+    """An unused path below ``spark.checkpoint.dir``, which lasts until the application ends."""
+    with _lock:
+        shared = _shared_folder(spark)
+        if shared not in _own_folders:
+            folder = Location(spark, f"{shared}/smelthouse-{uuid4().hex}")
+            folder.make_folder()
+            folder.remove_on_exit()
+            _own_folders[shared] = folder.absolute()
+    return f"{_own_folders[shared]}/{label}-{uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once into a scratch table and read them from there.
 
     This cuts the lineage and gives the rows a measured size, on which broadcasts can be decided.
-    The table lasts until the application ends.
     """
     spark = rows.sparkSession
     path = new_scratch_path(spark, "step")
     rows.write.parquet(path)
-    Location(spark, path).remove_on_exit()
     return spark.read.schema(rows.schema).parquet(path)
 
 

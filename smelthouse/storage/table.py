@@ -1,7 +1,7 @@
 """Parquet tables that readers never see half-written.
 
-Overwriting in place destroys the old rows before the new ones are safe, and a merge has no other
-copy of them. So every write goes to a new folder, and counts once Spark has marked it with
+Spark's overwrite destroys the old rows before the new ones are safe, and a merge has no other copy
+of them. So every write goes to a new folder, and counts once Spark has marked it with
 ``_SUCCESS``::
 
     crm_sales_details/dwh_version=00000001/order_month=2024-11-01/
@@ -25,6 +25,11 @@ from smelthouse.storage.files import Location
 
 PartitionValue = date | int | None
 
+_VERSION = "dwh_version="
+
+# The note in a write's folder that gives its columns, its run and the partitions that it left be.
+_LAYOUT = "_layout.json"
+
 
 class TableNotFound(LookupError):
     """No write to the table has been completed."""
@@ -36,7 +41,6 @@ class _Version:
 
     folder: str
     run_id: str | None
-    last_full_write: str
     schema: StructType
     partition_by: str | None
     data_folders: list[str]
@@ -54,19 +58,32 @@ class Table:
 
     def exists(self) -> bool:
         """Whether any write has been completed."""
-        return bool(self._completed_folders())
+        return self._newest_completed(self._started_folders()) is not None
 
     def read(self) -> DataFrame:
         """The rows as of now. The result stays valid until the second write from here."""
         return self._rows_of(self._required_version())
 
     def data_folders(self) -> list[str]:
-        """The folders that hold the current rows; all others under ``path`` can be expired."""
+        """The folders that hold the current rows."""
         return self._required_version().data_folders
 
+    def superseded_folders(self) -> list[str]:
+        """The folders of earlier writes that no new reader needs, for an operator to delete."""
+        current = self._required_version()
+        in_use = {dirname(folder) for folder in current.data_folders}
+        superseded = []
+        for folder in self._started_folders():
+            if folder in in_use:
+                partitions = self._partitions_in(folder, current.partition_by)
+                superseded += sorted(set(partitions) - set(current.data_folders))
+            elif folder < current.folder:
+                superseded.append(folder)
+        return superseded
+
     def run_id(self) -> str | None:
         """The run that the last completed write was made for, if it named one."""
-        version = self._current_version()
+        version = self._current_version(self._started_folders())
         return version and version.run_id
 
     def replace(
@@ -83,15 +100,7 @@ class Table:
 
     def register(self) -> None:
         """Enter the stored table in the session's catalog."""
-        version = self._required_version()
-        catalog.define_table(
-            self.spark,
-            self.name,
-            version.schema,
-            version.folder,
-            version.partition_by,
-            version.data_folders,
-        )
+        self._define(self._required_version())
 
     def _write(
         self,
@@ -100,45 +109,57 @@ class Table:
         partitions: list[PartitionValue] | None = None,
         run_id: str | None = None,
     ) -> _Version:
-        before = self._current_version()
+        started = self._started_folders()
+        before = self._current_version(started)
         same_layout = (
             before is not None
             and before.partition_by == partition_by
             and before.schema.simpleString() == rows.schema.simpleString()
         )
-        is_partial = before is not None and partitions is not None
-        if is_partial and not same_layout:
-            raise ValueError(f"{self.name} is stored with other columns or partitions")
+        kept = []
+        if before is not None and partitions is not None:
+            if not same_layout:
+                raise ValueError(f"{self.name} is stored with other columns or partitions")
+            replaced = {catalog.partition_folder(partition_by, value) for value in partitions}
+            kept = [folder for folder in before.data_folders if basename(folder) not in replaced]
 
-        folder = self._next_folder()
+        number = int(started[-1].rpartition("=")[2]) + 1 if started else 1
+        folder = f"{self.path}/{_VERSION}{number:08d}"
         layout = {
             "schema": rows.schema.jsonValue(),
             "partition_by": partition_by,
             "run_id": run_id,
-            "last_full_write": before.last_full_write if is_partial else basename(folder),
+            "kept": [partition.removeprefix(f"{self.path}/") for partition in kept],
         }
-        Location(self.spark, f"{folder}/_layout.json").create(json.dumps(layout))
+        Location(self.spark, f"{folder}/{_LAYOUT}").create(json.dumps(layout))
         self._own_versions.add(folder)
-        for value in partitions or ():
-            name = catalog.partition_folder(partition_by, value)
-            Location(self.spark, f"{folder}/{name}").make_folder()
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.parquet(folder, mode="append", partitionBy=partition_by)
 
-        after = self._required_version()
+        after = self._version(folder, layout)
         superseded = set(before.data_folders if before else ()) - set(after.data_folders)
         if not same_layout or not self.spark.catalog.tableExists(self.name):
-            self.register()
+            self._define(after)
         elif partition_by is None:
             catalog.move_table(self.spark, self.name, folder)
         elif superseded:
-            self.register()
+            self._define(after)
         else:
             added = [path for path in after.data_folders if dirname(path) == folder]
             catalog.add_partitions(self.spark, self.name, added)
         self._expire(superseded)
         return after
 
+    def _define(self, version: _Version) -> None:
+        catalog.define_table(
+            self.spark,
+            self.name,
+            version.schema,
+            version.folder,
+            version.partition_by,
+            version.data_folders,
+        )
+
     def _expire(self, superseded: Iterable[str]) -> None:
         """Free the space of this run's own writes, one write after they were superseded."""
         for folder in self._own_superseded:
@@ -152,35 +173,36 @@ class Table:
         if version.partition_by is None or not version.data_folders:
             return reader.parquet(version.folder)
         rows = reader.option("basePath", self.path).parquet(*version.data_folders)
-        return rows.select(version.schema.names)
+        return rows.selectExpr(*version.schema.names)
 
-    def _next_folder(self) -> str:
-        started = Location(self.spark, f"{self.path}/dwh_version=*").matches()
-        number = int(started[-1].rpartition("=")[2]) + 1 if started else 1
-        return f"{self.path}/dwh_version={number:08d}"
+    def _started_folders(self) -> list[str]:
+        names = Location(self.spark, self.path).children(_VERSION)
+        return [f"{self.path}/{name}" for name in names]
+
+    def _partitions_in(self, folder: str, column: str) -> list[str]:
+        return [f"{folder}/{name}" for name in Location(self.spark, folder).children(f"{column}=")]
 
-    def _completed_folders(self) -> list[str]:
-        marks = Location(self.spark, f"{self.path}/dwh_version=*/_SUCCESS").matches()
-        return [dirname(mark) for mark in marks]
+    def _newest_completed(self, started: list[str]) -> str | None:
+        completed = (f for f in reversed(started) if Location(self.spark, f"{f}/_SUCCESS").exists())
+        return next(completed, None)
 
     def _required_version(self) -> _Version:
-        version = self._current_version()
+        version = self._current_version(self._started_folders())
         if version is None:
             raise TableNotFound(f"{self.name} has not been loaded into {self.path}")
         return version
 
-    def _current_version(self) -> _Version | None:
-        completed = self._completed_folders()
-        if not completed:
+    def _current_version(self, started: list[str]) -> _Version | None:
+        folder = self._newest_completed(started)
+        if folder is None:
             return None
-        newest = completed[-1]
-        layout = json.loads(Location(self.spark, f"{newest}/_layout.json").text())
-        column, last_full_write = layout["partition_by"], layout["last_full_write"]
-        data_folders = [newest]
+        return self._version(folder, json.loads(Location(self.spark, f"{folder}/{_LAYOUT}").text()))
+
+    def _version(self, folder: str, layout: dict) -> _Version:
+        column, data_folders = layout["partition_by"], [folder]
         if column is not None:
-            counted = {folder for folder in completed if basename(folder) >= last_full_write}
-            written = Location(self.spark, f"{self.path}/dwh_version=*/{column}=*").matches()
-            latest = {basename(path): path for path in written if dirname(path) in counted}
+            kept = [f"{self.path}/{partition}" for partition in layout["kept"]]
+            latest = {basename(path): path for path in kept + self._partitions_in(folder, column)}
             data_folders = list(latest.values())
         schema = StructType.fromJson(layout["schema"])
-        return _Version(newest, layout["run_id"], last_full_write, schema, column, data_folders)
+        return _Version(folder, layout["run_id"], schema, column, data_folders)

@@ -1,7 +1,6 @@
 """A warehouse: one root folder, with a folder and a catalog namespace for each layer."""
 
 import threading
-from posixpath import basename
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +22,7 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, root: str, namespace_prefix: str = ""):
         self.spark = spark
-        self.root = Location(spark, root).absolute()
+        self.root = Location(spark, root).absolute().rstrip("/")
         self.namespace_prefix = namespace_prefix
         self._tables: dict[tuple[str, str], Table] = {}
         self._created_layers: set[str] = set()
@@ -31,7 +30,7 @@ class Warehouse:
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
-        """An empty warehouse in the shared scratch folder, with namespaces of its own."""
+        """An empty warehouse with namespaces of its own, which lasts as long as the application."""
         return cls(spark, new_scratch_path(spark, "warehouse"), f"scratch_{uuid4().hex[:12]}_")
 
     def namespace(self, layer: str) -> str:
@@ -60,9 +59,9 @@ class Warehouse:
     def stored_tables(self) -> dict[tuple[str, str], Table]:
         """Every table that this session or an earlier one has loaded, by layer and name."""
         names = [
-            (layer, basename(folder))
+            (layer, name)
             for layer in LAYERS
-            for folder in Location(self.spark, f"{self.root}/{layer}/*").matches()
+            for name in Location(self.spark, f"{self.root}/{layer}").children()
         ]
         return {name: self.table(*name) for name in names if self.table(*name).exists()}
 

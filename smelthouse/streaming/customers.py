@@ -69,7 +69,8 @@ def start_late_customer_match(
             was_waiting = f"{BATCH} < {number} AND coalesce({RELEASED_IN}, {number}) = {number}"
             waiting = held.read().where(was_waiting).drop(RELEASED_IN).unionByName(waiting)
         released_in = F.when(F.isnotnull("arrived_at"), this_batch).alias(RELEASED_IN)
-        rows = lookup(waiting, arrived, "sls_cust_id").select(*lines.columns, released_in)
+        matched = lookup(waiting, arrived, "sls_cust_id", hot_in="rows")
+        rows = matched.select(*lines.columns, released_in)
         held.replace_partitions(rows, RELEASED_IN, [number, None])
 
     events = sales.withColumn("is_line", F.lit(True)).unionByName(
@@ -91,7 +92,8 @@ def held_line_status(warehouse: Warehouse) -> DataFrame:
         .when(F.col("arrived_at") <= F.col(LOAD_DATE), "ready")
         .otherwise("released")
     )
-    return lookup(warehouse.read(*HELD_LINES), warehouse.read(*ARRIVALS), "sls_cust_id").select(
+    held, arrivals = warehouse.read(*HELD_LINES), warehouse.read(*ARRIVALS)
+    return lookup(held, arrivals, "sls_cust_id", hot_in="rows").select(
         "sls_ord_num",
         "sls_prd_key",
         "sls_cust_id",
