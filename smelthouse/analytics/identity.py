@@ -22,10 +22,10 @@ def identity_groups(records: DataFrame) -> DataFrame:
         .where("smallest < largest")
         .drop("largest")
     )
-    links = lookup(numbered, shared, "cst_key", "inner").select("cst_id", "smallest")
-    followers = connected_components(links).toDF("cst_id", "group_id")
+    links = lookup(numbered, shared, "cst_key", "inner", hot_in="rows")
+    followers = connected_components(links.select("cst_id", "smallest")).toDF("cst_id", "group_id")
     sizes = followers.groupBy("group_id").agg((F.count("*") + 1).alias("group_size"))
-    members = lookup(followers, sizes, "group_id", "inner").unionByName(
+    members = lookup(followers, sizes, "group_id", "inner", hot_in="rows").unionByName(
         sizes.withColumn("cst_id", F.col("group_id"))
     )
     return (
@@ -33,7 +33,9 @@ def identity_groups(records: DataFrame) -> DataFrame:
         .distinct()
         .join(members, "cst_id", "left")
         .selectExpr(
-            "cst_id", "coalesce(group_id, cst_id) AS group_id", "coalesce(group_size, 1) AS group_size"
+            "cst_id",
+            "coalesce(group_id, cst_id) AS group_id",
+            "coalesce(group_size, 1) AS group_size",
         )
     )
 
@@ -48,15 +50,15 @@ def duplicate_candidates(customers: DataFrame, demographics: DataFrame) -> DataF
         "cst_id", "cst_key", "lower(concat(cst_firstname, ' ', cst_lastname)) AS text"
     )
     births = demographics.selectExpr("cid AS cst_key", "bdate AS block").dropna().distinct()
-    people = materialize(lookup(named, births, "cst_key", "inner").select("block", "text", "cst_id"))
-    spellings = materialize(
-        people.groupBy("block", "text").agg(F.min("cst_id").alias("id"), F.count("*").alias("people"))
-    )
+    born = lookup(named, births, "cst_key", "inner", hot_in="rows")
+    people = materialize(born.select("block", "text", "cst_id"))
+    per_spelling = [F.min("cst_id").alias("id"), F.count("*").alias("people")]
+    spellings = materialize(people.groupBy("block", "text").agg(*per_spelling))
     same = spellings.where("people > 1").selectExpr("block", "text AS text_a", "text AS text_b")
-    pairs = materialize(one_edit_pairs(spellings.drop("people")).unionByName(same))
+    pairs = similar = materialize(one_edit_pairs(spellings.drop("people")).unionByName(same))
     for side in ("a", "b"):
         bearers = people.toDF("block", f"text_{side}", side)
-        pairs = lookup(pairs, bearers, ["block", f"text_{side}"], "inner")
+        pairs = lookup(pairs, bearers, ["block", f"text_{side}"], "inner", keys_like=similar)
     return (
         pairs.where("text_a != text_b OR a < b")
         .groupBy(F.least("a", "b").alias("cst_id_a"), F.greatest("a", "b").alias("cst_id_b"))

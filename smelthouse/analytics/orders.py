@@ -39,7 +39,7 @@ def delivery_performance(star: Star) -> DataFrame:
 
 
 def open_backlog(sales: DataFrame) -> DataFrame:
-    """For every day, the silver lines that are placed but not yet shipped, and how many are overdue.
+    """For every day, the silver lines that are placed but not yet shipped, and those overdue.
 
     A line is not repeated for each day that it is open. It is booked in on its order date and out
     on its ship date, and only the daily net changes are added up.

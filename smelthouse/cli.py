@@ -9,6 +9,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from smelthouse.analytics import customers, orders, products, sales
+from smelthouse.incremental.deliveries import FEEDS, merge_deliveries
 from smelthouse.landing.autoload import load_detected
 from smelthouse.landing.ingest import LEDGER, ingest_files
 from smelthouse.plans.layers import stored_layer
@@ -19,10 +20,13 @@ from smelthouse.quality.checks import Scope
 from smelthouse.quality.suites import run_gold_suite, run_layer_suite
 from smelthouse.schemas import SOURCES
 from smelthouse.session import build_session
-from smelthouse.sources.extracts import extract_paths, read_extracts
+from smelthouse.sources.extracts import find_extracts, read_extracts
+from smelthouse.sources.tables import read_table
 from smelthouse.sources.text_lines import read_landing_folder, read_lines
+from smelthouse.storage.files import Location
 from smelthouse.storage.table import TableNotFound
 from smelthouse.storage.warehouse import Warehouse
+from smelthouse.streaming.landing import start_folder_ingest
 
 log = logging.getLogger(__name__)
 
@@ -63,7 +67,8 @@ def _load(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """reload bronze from CSV extracts, then silver, then gold"""
     layers, sources = set(options.layer or DATA_LAYERS), None
     if "bronze" in layers:
-        paths = (extract_paths(options.extracts) if options.extracts else {}) | dict(options.extract)
+        found = find_extracts(warehouse.spark, options.extracts) if options.extracts else {}
+        paths = found | dict(options.extract)
         if missing := SOURCES.keys() - paths.keys():
             raise ValueError(f"no extract given for {', '.join(sorted(missing))}")
         if options.detect:
@@ -78,9 +83,23 @@ def _load(warehouse: Warehouse, options: argparse.Namespace) -> None:
         _show(report.to_frame(), options)
 
 
+def _merge(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    """merge later CRM deliveries into silver; load gold afterwards to see them in reports"""
+    spark, folder = warehouse.spark, options.deliveries
+    names = [name for name in FEEDS if Location(spark, f"{folder}/{name}.parquet").exists()]
+    if not names:
+        raise ValueError(f"{folder} holds none of {', '.join(FEEDS)}")
+    deliveries = {name: read_table(spark, folder, name) for name in names}
+    merge_deliveries(warehouse, stored_layer(warehouse, "bronze"), deliveries)
+    log.info("merged %s", ", ".join(names))
+
+
 def _ingest(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """append the new files of a landing folder to bronze"""
-    ingest_files(warehouse, read_landing_folder(warehouse.spark, options.landing))
+    if options.follow:
+        start_folder_ingest(warehouse, options.landing).awaitTermination()
+    else:
+        ingest_files(warehouse, read_landing_folder(warehouse.spark, options.landing))
     _show(warehouse.read("audit", LEDGER), options)
 
 
@@ -105,6 +124,13 @@ def _sql(warehouse: Warehouse, options: argparse.Namespace) -> None:
     _deliver(warehouse.spark.sql(options.query), options)
 
 
+def _superseded(warehouse: Warehouse, _: argparse.Namespace) -> None:
+    """list the folders of earlier loads, which can be deleted once no query is reading them"""
+    for table in warehouse.stored_tables().values():
+        for folder in table.superseded_folders():
+            print(folder)
+
+
 def _deliver(rows: DataFrame, options: argparse.Namespace) -> None:
     if options.output:
         rows.write.parquet(options.output)
@@ -148,7 +174,11 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--detect", action="store_true", help="detect the layout of the extracts")
     load.add_argument("--strict-dates", action="store_true", help="fail on impossible dates")
     load.add_argument("--run-id", help="resume the stopped run of this name")
-    command("ingest", _ingest).add_argument("landing", help="folder with <table>/.../<file>.csv")
+    command("merge", _merge).add_argument("deliveries", help="folder with <table>.parquet")
+    ingest = command("ingest", _ingest)
+    ingest.add_argument("landing", help="folder with <table>/.../<file>.csv")
+    ingest.add_argument("--follow", action="store_true", help="keep running as files arrive")
+    command("superseded", _superseded)
     report, sql = command("report", _report), command("sql", _sql)
     report.add_argument("name", choices=REPORTS)
     sql.add_argument("query")

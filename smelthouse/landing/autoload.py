@@ -14,7 +14,7 @@ from smelthouse.concurrency import run_together
 from smelthouse.functions.csv_fields import BIGINT, ISO_DATE
 from smelthouse.landing.detection import NOTATIONS, detect_layouts, split_by_detected_dialect
 from smelthouse.landing.ingest import typed_rows
-from smelthouse.landing.lines import expected_names, expected_types, field_at, source_table
+from smelthouse.landing.lines import expected_positions, expected_types, field_at, source_table
 from smelthouse.landing.validation import (
     ACCEPTED,
     EMPTY,
@@ -39,7 +39,7 @@ def load_detected(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
 
     No value of an accepted line is lost: a whole-number column becomes a double if a file has
     fractions in it, and undeclared columns are kept, typed, in a variant. Lines that don't fit
-    their own file's layout go to ``audit.detected_rejects``, the report to ``audit.detected_files``.
+    their file's layout go to ``audit.detected_rejects``, the report to ``audit.detected_files``.
     """
     split = materialize(split_by_detected_dialect(lines))
     layouts = materialize(_with_source_columns(detect_layouts(split)))
@@ -52,11 +52,10 @@ def load_detected(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     }
     unknown = validated.where(~source.isin(*SOURCES))
     tables[UNKNOWN_SOURCES] = typed_rows(unknown, StructType(), OTHER_FIELDS)
-    rejects = warehouse.table("audit", "detected_rejects")
-    run_together(
-        warehouse.spark,
-        [partial(load_bronze, warehouse, tables), partial(rejects.replace, rejected_lines(validated))],
+    quarantine = partial(
+        warehouse.table("audit", "detected_rejects").replace, rejected_lines(validated)
     )
+    run_together(warehouse.spark, [partial(load_bronze, warehouse, tables), quarantine])
     return warehouse.table("audit", "detected_files").replace(_report(validated, layouts))
 
 
@@ -69,8 +68,7 @@ def _with_source_columns(layouts: DataFrame) -> DataFrame:
         as_date = F.when(detected.isin(_names_of("date")), detected).otherwise(ISO_DATE.name)
         return F.when(declared == "bigint", as_number).when(declared == "date", as_date)
 
-    positions = F.transform(expected_names(), lambda name: F.array_position("names", name).cast("int"))
-    return layouts.withColumn("positions", positions).withColumn(
+    return layouts.withColumn("positions", expected_positions()).withColumn(
         "readings", F.zip_with("positions", expected_types(), reading)
     )
 
@@ -121,7 +119,8 @@ def _other_fields() -> Column:
         return F.struct(F.get("names", position - 1), F.coalesce(*typed, text.cast("variant")))
 
     unused = F.array_except(F.sequence(F.lit(1), F.size("names")), "positions")
-    return F.when(F.size(unused) > 0, F.to_variant_object(F.map_from_entries(F.transform(unused, entry))))
+    by_name = F.map_from_entries(F.transform(unused, entry))
+    return F.when(F.size(unused) > 0, F.to_variant_object(by_name))
 
 
 def _widened_schemas(layouts: DataFrame) -> dict[str, StructType]:
@@ -141,7 +140,7 @@ def _widened_schemas(layouts: DataFrame) -> dict[str, StructType]:
 
 
 def _report(validated: DataFrame, layouts: DataFrame) -> DataFrame:
-    columns = F.zip_with("names", "types", lambda name, data_type: F.concat_ws(" ", name, data_type))
+    columns = F.expr("zip_with(names, types, (name, type) -> concat_ws(' ', name, type))")
     date_formats = F.array_intersect("notations", F.lit(_names_of("date")))
     return (
         line_counts(validated)

@@ -67,7 +67,7 @@ def _best_dialects(contents: DataFrame) -> DataFrame:
     ]
     votes = (
         contents.where(content != "")
-        .select("file_path", "line_no", F.posexplode(F.array(*readings)).alias("dialect", "reading"))
+        .select("*", F.posexplode(F.array(*readings)).alias("dialect", "reading"))
         .groupBy("file_path", "dialect", "reading.width")
         .agg(
             F.count("*").alias("lines"),
@@ -83,7 +83,8 @@ def _best_dialects(contents: DataFrame) -> DataFrame:
         "struct(usual.has_first OR 2 * usual.lines > lines, usual.width, usual.quoted, -dialect)"
     )
     return dialects.groupBy("file_path").agg(
-        F.max_by("dialect", merit).alias("dialect"), F.max_by("usual.width", merit).alias("usual_width")
+        F.max_by("dialect", merit).alias("dialect"),
+        F.max_by("usual.width", merit).alias("usual_width"),
     )
 
 
@@ -122,33 +123,28 @@ def detect_layouts(split: DataFrame) -> DataFrame:
 def _column_evidence(split: DataFrame) -> DataFrame:
     """Per file and position: the field of line 1, and the commonest notation on the other lines."""
     group = ["file_path", "delimiter", "quote", "usual_width", "position"]
-    value = F.col("value")
-    cells = (
-        split.where("line_no = 1 OR size(fields) = usual_width")
-        .selectExpr("*", "posexplode(fields) AS (position, field)")
-        .selectExpr(
-            *group,
-            "IF(line_no = 1, field, NULL) AS first",
-            "IF(line_no = 1, NULL, nullif(field, '')) AS value",
-        )
-    )
+    cells = split.selectExpr("*", "posexplode(fields) AS (position, field)")
+    first = cells.where("line_no = 1").selectExpr(*group, "field AS first")
     support = [
         F.struct(
-            F.count_if(notation.fits(value)).alias("values"),
+            F.count_if(notation.fits(F.col("field"))).alias("values"),
             F.lit(-number).alias("preference"),
             F.lit(notation.name).alias("notation"),
             F.lit(notation.data_type).alias("data_type"),
         )
         for number, notation in enumerate(NOTATIONS)
     ]
-    counted = cells.groupBy(group).agg(
-        F.max("first").alias("first"), F.count(value).alias("values"), F.greatest(*support).alias("best")
+    counted = (
+        cells.where("line_no != 1 AND size(fields) = usual_width")
+        .groupBy(group)
+        .agg(F.expr("count_if(field != '') AS values"), F.greatest(*support).alias("best"))
     )
-    return counted.selectExpr(
+    is_typed = f"best.values >= greatest({TYPE_SHARE} * values, 1)"
+    return counted.join(first, group, "full").selectExpr(
         *group,
         "first",
         "IF(best.values > 0, best.notation, NULL) AS notation",
-        f"IF(best.values >= greatest({TYPE_SHARE} * values, 1), best.data_type, 'string') AS data_type",
+        f"IF({is_typed}, best.data_type, 'string') AS data_type",
     )
 
 
@@ -160,7 +156,8 @@ def _first_line_is_header() -> Column:
     """
 
     def is_word(field: Column) -> Column:
-        return (field != "") & F.coalesce(*(each.standardised(field) for each in NOTATIONS)).isNull()
+        as_value = F.coalesce(*(notation.standardised(field) for notation in NOTATIONS))
+        return (field != "") & as_value.isNull()
 
     all_words = (F.col("first_width") > 0) & F.forall("first_line", is_word)
     has_typed_column = F.exists("columns.data_type", lambda data_type: data_type != "string")
@@ -171,12 +168,13 @@ def _first_line_is_header() -> Column:
 
 def _column_names() -> Column:
     written = lower_cased("first_line")
+    has_expected_width = F.size("columns") == F.size("expected")
 
     def name(_: Column, index: Column) -> Column:
-        is_usable = (written[index] != "") & (F.array_position(written, written[index]) == index + 1)
+        is_first_use = F.array_position(written, written[index]) == index + 1
         return (
-            F.when(F.col("has_header") & is_usable, written[index])
-            .when(~F.col("has_header") & (F.size("columns") == F.size("expected")), F.get("expected", index))
+            F.when(F.col("has_header") & (written[index] != "") & is_first_use, written[index])
+            .when(~F.col("has_header") & has_expected_width, F.get("expected", index))
             .otherwise(F.concat(F.lit("COLUMN_"), (index + 1).cast("string")))
         )
 

@@ -17,27 +17,31 @@ def column_types(lines: DataFrame) -> DataFrame:
     Lines that are ill-quoted or have another number of fields than the header are no evidence.
     Files without a readable header give no rows.
     """
-    widths = materialize(headers(lines).select("file_path", F.size("names").alias("width")))
+    names = materialize(headers(lines))
+    widths = names.selectExpr("file_path", "size(names) AS width")
     fields = F.when(F.col("content") != "", Dialect().split(F.col("content")))
     cells = (
-        lookup(lines, widths, "file_path", "inner", hot_in="rows")
+        lookup(lines.where("line_no != 1"), widths, "file_path", "inner", hot_in="rows")
         .withColumn("content", line_content())
         .withColumn("fields", fields)
-        .selectExpr("file_path", "line_no", "posexplode(IF(size(fields) = width, fields, NULL))")
+        .selectExpr("file_path", "posexplode(IF(size(fields) = width, fields, NULL))")
+        .where("col != ''")
+    )
+    fitting = [
+        F.when(F.bool_and(notation.fits(F.col("col"))), notation.data_type)
+        for notation in _NARROWEST_FIRST
+    ]
+    evidence = cells.groupBy("file_path", "pos").agg(
+        F.coalesce(*fitting).alias("data_type"), F.count("*").alias("value_count")
+    )
+    return (
+        names.selectExpr("file_path", "posexplode(names)")
+        .join(evidence, ["file_path", "pos"], "left")
         .selectExpr(
             "file_path",
             "pos + 1 AS position",
-            "IF(line_no = 1, nullif(col, ''), NULL) AS name",
-            "IF(line_no = 1, NULL, nullif(col, '')) AS value",
+            "nullif(col, '') AS column_name",
+            "coalesce(data_type, 'string') AS data_type",
+            "coalesce(value_count, 0) AS value_count",
         )
     )
-    value_count = F.count("value")
-    data_type = F.when(value_count == 0, "string")
-    for notation in _NARROWEST_FIRST:
-        fits_all = F.count_if(notation.fits(F.col("value"))) == value_count
-        data_type = data_type.when(fits_all, notation.data_type)
-    return cells.groupBy("file_path", "position").agg(
-        F.max("name").alias("column_name"),
-        data_type.otherwise("string").alias("data_type"),
-        value_count.alias("value_count"),
-    )

@@ -46,7 +46,8 @@ def ingest_files(warehouse: Warehouse, lines: DataFrame, tables: Collection[str]
         append(warehouse.table("bronze", name), stamp_load_date(rows))
 
     quarantine = partial(append, warehouse.table("audit", QUARANTINE), rejected_lines(validated))
-    run_together(warehouse.spark, [quarantine, *(partial(append_to_bronze, name) for name in tables)])
+    loads = [partial(append_to_bronze, name) for name in tables]
+    run_together(warehouse.spark, [quarantine, *loads])
     append(ledger, line_counts(validated))
 
 

@@ -49,6 +49,11 @@ def expected_types() -> Column:
     return _per_source_column(lambda column: column.dataType.simpleString())
 
 
+def expected_positions() -> Column:
+    """Where each of :func:`expected_names` first stands in ``names``, from 1; 0 if it doesn't."""
+    return F.transform(expected_names(), lambda name: F.array_position("names", name).cast("int"))
+
+
 def field_at(position: Column) -> Column:
     """The field of ``fields`` at a position from 1; null if it is empty or the position is 0."""
     return F.nullif(F.get("fields", position - 1), F.lit(""))

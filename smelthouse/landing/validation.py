@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from smelthouse.functions.csv_fields import BIGINT, ISO_DATE, Dialect
 from smelthouse.landing.lines import (
     expected_names,
+    expected_positions,
     expected_types,
     field_at,
     headers,
@@ -32,11 +33,11 @@ def validate_lines(lines: DataFrame) -> DataFrame:
     * ``field_count``: the line has more or fewer fields than the header;
     * ``type``: a number or a date is none.
     """
-    positions = F.transform(expected_names(), lambda name: F.array_position("names", name).cast("int"))
     layouts = (
         headers(lines)
         .withColumn("names", lower_cased("names"))
-        .select("file_path", F.size("names").alias("width"), positions.alias("positions"))
+        .withColumn("positions", expected_positions())
+        .select("file_path", F.size("names").alias("width"), "positions")
         .where(F.array_max("positions") > 0)
     )
     verdict = (
@@ -86,7 +87,9 @@ def header_drift(lines: DataFrame) -> DataFrame:
         .distinct()
         .join(headers(lines), "file_path", "left")
         .select(
-            "file_path", F.coalesce(found, F.array()).alias("found"), expected_names().alias("expected")
+            "file_path",
+            F.coalesce(found, F.array()).alias("found"),
+            expected_names().alias("expected"),
         )
     )
     changes = """

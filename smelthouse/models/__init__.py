@@ -1 +1 @@
-"""Models learned from the warehouse. Those that predict are trained on data before a cutoff date."""
+"""Models learned from the warehouse. Those that predict are trained on data before a cutoff."""

@@ -43,9 +43,8 @@ def late_shipment_probability(star: Star, cutoff: date, months: int = 6) -> Data
         .groupBy(*_TRAITS, F.col("is_late").cast("int").alias("label"))
         .agg(F.count("*").alias("weight"))
     )
-    upcoming = lines.where(
-        (F.col("order_date") >= cutoff) & (F.col("order_date") < F.add_months(F.lit(cutoff), months))
-    )
+    horizon = F.add_months(F.lit(cutoff), months)
+    upcoming = lines.where((F.col("order_date") >= cutoff) & (F.col("order_date") < horizon))
     hasher = FeatureHasher(inputCols=_TRAITS, outputCol="features", numFeatures=1 << 14)
     classifier = LogisticRegression(weightCol="weight", regParam=1e-3, maxIter=20)
     scored = with_probability(hasher.transform(upcoming), hasher.transform(examples), classifier)

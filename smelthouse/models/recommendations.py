@@ -1,9 +1,9 @@
-"""Products to offer each customer, by item-to-item collaborative filtering.
+"""Products to offer each customer, learned from everyone's purchases.
 
-Every product learns how strongly its buyers also go for each of the best sellers, and a customer's
-taste is the sum over the products that they bought. A customer's best sellers are a bit mask and
-tastes are a fixed row of sums, so purchases are never paired up: an account that has bought
-everything costs no more than its number of products.
+The catalog is first sorted into shelves of products that have the same buyers. A product's score
+for a customer is then the customer's interest in its shelf times its share of that shelf's
+purchases. Within a shelf every customer ranks the products alike, so the best ones of the whole
+catalog can be found exactly without pairing customers with products, or purchases with each other.
 """
 
 from datetime import date
@@ -11,84 +11,135 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from smelthouse.operators.joins import lookup, with_match
+from smelthouse.operators.joins import lookup
 from smelthouse.operators.sequence import with_row_numbers
 from smelthouse.storage.scratch import materialize
 
-# The best sellers, which are ranked for each customer anew: one per bit of a bigint.
-_BEST_SELLERS = range(64)
+# How often all products choose their shelf anew.
+_PASSES = 2
 
-# Weights are whole numbers of this fraction, so that sums don't depend on the order of adding.
-_UNIT = 1_000_000
+# Everyone is taken to have made this many more purchases, spread like those of all customers.
+TYPICAL_PURCHASES = 8
 
+# Votes are whole numbers of this fraction, so that sums don't depend on the order of adding.
+_UNIT = 1_000_000
 
-def recommend_products(sales: DataFrame, cutoff: date, places: int = 5) -> DataFrame:
-    """For each buyer before ``cutoff``, the ``places`` best products that they haven't bought.
 
-    The best sellers come first, in the order of the customer's taste. All other products follow by
-    their number of buyers, so a list is only short if the customer has nearly everything.
-    """
+def recommend_products(
+    sales: DataFrame, cutoff: date, places: int = 5, shelves: int = 32
+) -> DataFrame:
+    """For each buyer before ``cutoff``, the ``places`` best products that they haven't bought."""
     purchases = materialize(
         sales.where(F.col("sls_order_dt") < cutoff)
         .selectExpr("sls_cust_id AS customer_id", "sls_prd_key AS product_number")
         .dropna()
         .distinct()
     )
-    buyers = purchases.groupBy("product_number").agg((-F.count("*")).alias("fewer_buyers"))
-    catalog = with_row_numbers(buyers, ["fewer_buyers", "product_number"], "rank", first=0).select(
-        "rank", "product_number"
-    )
-    bought = lookup(purchases, catalog, "product_number", "inner").drop("product_number")
+    return best_offers(purchases, learn_shelves(purchases, shelves), places)
+
 
-    shortlists = materialize(_shortlists(bought, places))
-    by_taste = shortlists.selectExpr("customer_id", "posexplode(ranks) AS (place, rank)")
-    offers = by_taste.unionByName(_fill_up(shortlists, bought, places))
-    return lookup(offers, catalog, "rank", "inner", keys_like=by_taste).selectExpr(
-        "customer_id", "place + 1 AS position", "product_number"
+def learn_shelves(purchases: DataFrame, shelves: int) -> DataFrame:
+    """Each product of distinct ``purchases`` with its number of ``buyers`` and its ``shelf``.
+
+    The shelves start from one best seller each.
+    """
+    buyers = purchases.groupBy("product_number").count()
+    best_sellers = buyers.orderBy(F.desc("count"), "product_number").limit(shelves)
+    in_order = "sort_array(collect_list(struct(-count, product_number))).product_number"
+    catalog = materialize(
+        best_sellers.selectExpr(f"{in_order} AS seeds").selectExpr(
+            "posexplode(seeds) AS (shelf, product_number)"
+        )
     )
+    for _ in range(_PASSES):
+        catalog = _reshelved(purchases, catalog, range(shelves))
+    return catalog
 
 
-def _shortlists(bought: DataFrame, places: int) -> DataFrame:
-    """Each customer's favourite best sellers among those that they lack, as ``ranks``."""
-    bit = F.expr(f"IF(rank < {len(_BEST_SELLERS)}, shiftleft(1L, int(rank)), 0L)")
-    owned = F.bit_or(bit).alias("owned")
+def _reshelved(purchases: DataFrame, catalog: DataFrame, shelves: range) -> DataFrame:
+    """Move each product to the shelf that its buyers' other purchases favour most beyond chance."""
+    shelf_of = catalog.select("product_number", "shelf")
+    placed = materialize(lookup(purchases, shelf_of, "product_number", hot_in="rows"))
     # Someone who buys many products says little about any two of them.
-    voice = F.expr(f"{_UNIT} div greatest(count(*) - 1, 1) AS voice")
-    customers = materialize(bought.groupBy("customer_id").agg(owned, voice))
+    tastes = placed.groupBy("customer_id").agg(
+        F.expr(f"{_UNIT} div greatest(count(*) - 1, 1) AS voice"),
+        *(F.expr(f"count_if(shelf = {n}) AS on_{n}") for n in shelves),
+    )
+    votes = materialize(
+        lookup(placed, materialize(tastes), "customer_id", "inner", hot_in="rows")
+        .groupBy("product_number")
+        .agg(
+            F.count("*").alias("buyers"),
+            *(F.expr(f"sum((on_{n} - int(shelf <=> {n})) * voice) AS for_{n}") for n in shelves),
+        )
+    )
+    totals = votes.selectExpr(*(f"coalesce(sum(for_{n}), 0)" for n in shelves)).first()
+    by_chance = [f"(all_votes * {total / max(sum(totals), 1)!r}D)" for total in totals]
+    surprises = ", ".join(f"(for_{n} - {by_chance[n]}) / sqrt({by_chance[n]} + 1)" for n in shelves)
+    return (
+        votes.selectExpr("*", " + ".join(f"for_{n}" for n in shelves) + " AS all_votes")
+        .selectExpr("product_number", "buyers", f"array({surprises}) AS surprises")
+        .withColumn("shelf", F.expr("int(array_position(surprises, array_max(surprises))) - 1"))
+        .drop("surprises")
+    )
+
+
+def best_offers(purchases: DataFrame, catalog: DataFrame, places: int) -> DataFrame:
+    """Each customer's highest-scoring unbought products; ties go by buyers and then by number."""
+    by_buyers = catalog.withColumn("fewer_buyers", -F.col("buyers"))
+    slots = with_row_numbers(by_buyers, ["shelf", "fewer_buyers", "product_number"], "slot")
+    shelves = (
+        slots.groupBy("shelf")
+        .agg(
+            F.min("slot").alias("first_slot"),
+            F.sum("buyers").alias("purchases"),
+            F.min(F.struct("fewer_buyers", "product_number")).alias("leader"),
+        )
+        .orderBy("leader")
+        .collect()
+    )
+
+    def of_shelf(field: str) -> str:
+        entries = ", ".join(f"{shelf.shelf}, {shelf[field]}L" for shelf in shelves)
+        return f"map({entries or '0, 0L'})[shelf]"
 
-    affinities = [
-        F.expr(f"sum(getbit(owned, {rank}) * voice) div count(*) AS for_{rank}")
-        for rank in _BEST_SELLERS
-    ]
-    products = lookup(bought, customers, "customer_id", "inner").groupBy("rank").agg(*affinities)
+    slots = slots.withColumn("place", F.expr(f"slot - {of_shelf('first_slot')}"))
+    place_of = slots.select("product_number", "shelf", "place")
+    owned = lookup(purchases, place_of, "product_number", "inner", hot_in="rows")
+    candidates = materialize(_open_places(owned, [shelf.shelf for shelf in shelves], places))
 
-    tastes = ", ".join(f"struct(-sum(for_{rank}) AS dislike, {rank} AS rank)" for rank in _BEST_SELLERS)
-    lacking = "filter(sort_array(tastes).rank, rank -> getbit(owned, rank) = 0)"
+    typical = TYPICAL_PURCHASES / max(sum(shelf.purchases for shelf in shelves), 1)
+    score = F.expr(f"buyers * (owned / {of_shelf('purchases')} + {typical!r}D)")
+    best_first = Window.partitionBy("customer_id").orderBy(
+        score.desc(), F.desc("buyers"), "product_number"
+    )
+    product_at = slots.select("shelf", "place", "product_number", "buyers")
     return (
-        lookup(bought, materialize(products), "rank", "inner")
-        .groupBy("customer_id")
-        .agg(owned, F.expr(f"array({tastes}) AS tastes"))
-        .selectExpr("customer_id", f"slice({lacking}, 1, {places}) AS ranks")
+        lookup(candidates, product_at, ["shelf", "place"], "inner", hot_in="rows")
+        .select("customer_id", F.row_number().over(best_first).alias("position"), "product_number")
+        .where(F.col("position") <= places)
     )
 
 
-def _fill_up(shortlists: DataFrame, bought: DataFrame, places: int) -> DataFrame:
-    """Complete short lists with the most bought other products that the customer lacks.
+def _open_places(owned: DataFrame, shelves_by_leader: list[int], places: int) -> DataFrame:
+    """The only places that can hold a customer's best products, with what they own of that shelf.
 
-    The first gaps in a customer's ranks lie just after the best sellers or just after a rank that
-    they have, so only those ranks are tried.
+    These are the first places that they lack on each shelf they have bought from. Products of the
+    other shelves all score by their buyers, so the shelves with the best leaders are enough there.
     """
-    short = shortlists.selectExpr("customer_id", "size(ranks) AS taken").where(f"taken < {places}")
-    last_best_seller = _BEST_SELLERS[-1]
-    others = with_match(bought, short, "customer_id").where(F.col("rank") > last_best_seller)
-    starts = others.unionByName(short.selectExpr("customer_id", f"{last_best_seller}L AS rank"))
-    gaps = (
-        starts.withColumn("distance", F.explode(F.sequence(F.lit(0), F.lit(places))))
-        .groupBy("customer_id", F.expr("rank + distance AS rank"))
-        .agg(F.min("distance").alias("distance"))
-        .where("distance > 0")
-        .withColumn("nth", F.row_number().over(Window.partitionBy("customer_id").orderBy("rank")))
-        .where(F.col("nth") <= places)
+    on_shelf = Window.partitionBy("customer_id", "shelf").orderBy("place")
+    gaps = ", ".join(f"{n} + count_if(lacked_before <= {n})" for n in range(places))
+    others = f"array_except(array({', '.join(map(str, shelves_by_leader))}), touched.shelf)"
+    from_the_top = f"struct(shelf, 0L AS owned, sequence(0L, {places - 1}L) AS open)"
+    return (
+        owned.withColumn("lacked_before", F.col("place") + 1 - F.row_number().over(on_shelf))
+        .groupBy("customer_id", "shelf")
+        .agg(F.count("*").alias("owned"), F.expr(f"array({gaps}) AS open"))
+        .groupBy("customer_id")
+        .agg(F.collect_list(F.struct("shelf", "owned", "open")).alias("touched"))
+        .selectExpr(
+            "customer_id",
+            f"inline(touched || transform(slice({others}, 1, {places}), shelf -> {from_the_top}))",
+        )
+        .selectExpr("customer_id", "shelf", "owned", "explode(open) AS place")
     )
-    placed = gaps.join(short, "customer_id").selectExpr("customer_id", "taken + nth - 1 AS place", "rank")
-    return placed.where(F.col("place") < places)

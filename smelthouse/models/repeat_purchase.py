@@ -18,7 +18,7 @@ def repeat_purchase_probability(sales: DataFrame, cutoff: date, months: int = 6)
 
     The model learns from the two periods of that length before the cutoff, so that one season
     doesn't set its level: each time, from what was known of a customer at the start of the period
-    and whether they bought in it. ``bought_again`` is what really happened, and is not learned from.
+    and whether they bought in it. ``bought_again`` is what really happened, never learned from.
     """
     order_days = (
         sales.selectExpr("sls_cust_id AS customer_id", "sls_order_dt AS day").dropna().distinct()

@@ -20,7 +20,8 @@ def connected_components(links: DataFrame, chunk_links: int = 1_000_000) -> Data
     holds about ``chunk_links`` links in memory at a time.
     """
     links = links.toDF("a", "b").where("a != b")
-    edges = _shortcut(links.selectExpr("greatest(a, b) AS node", "least(a, b) AS parent"), chunk_links)
+    directed = links.selectExpr("greatest(a, b) AS node", "least(a, b) AS parent")
+    edges = _shortcut(directed, chunk_links)
     while not _are_stars(edges):
         edges = _shortcut(_small_star(materialize(_large_star(edges))), chunk_links)
     return edges
@@ -46,7 +47,9 @@ def _small_star(edges: DataFrame) -> DataFrame:
 def _are_stars(edges: DataFrame) -> bool:
     """Whether every node that has a parent is on no other edge."""
     ends = edges.selectExpr("stack(2, node, true, parent, false) AS (id, has_parent)")
-    degrees = ends.groupBy("id").agg(F.count("*").alias("edges"), F.max("has_parent").alias("child"))
+    degrees = ends.groupBy("id").agg(
+        F.count("*").alias("edges"), F.max("has_parent").alias("child")
+    )
     return degrees.where("child AND edges > 1").isEmpty()
 
 
@@ -83,5 +86,6 @@ def _shortcut(edges: DataFrame, chunk_links: int) -> DataFrame:
         if chunk:
             yield shortcut_chunk(chunk)
 
-    neighbouring = edges.distinct().repartitionByRange("node", "parent").sortWithinPartitions("node")
+    in_ranges = edges.distinct().repartitionByRange("node", "parent")
+    neighbouring = in_ranges.sortWithinPartitions("node")
     return materialize(neighbouring.mapInArrow(shortcut_partition, "node bigint, parent bigint"))

@@ -2,11 +2,13 @@
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from smelthouse.concurrency import run_together
+from smelthouse.functions.totals import sum_or_zero
 from smelthouse.operators.joins import lookup, with_match, without_match
 from smelthouse.storage.scratch import materialize
 
@@ -29,16 +31,18 @@ class Baskets:
     def of(cls, rows: DataFrame, small_basket: int = SMALL_BASKET) -> "Baskets":
         """From rows of a basket and an item. Repeats and rows with a null don't count."""
         members = materialize(rows.toDF("basket", "item").dropna().distinct())
-        sizes = members.groupBy("basket").agg(F.count("*").alias("size"))
-        item_counts, (count, largest) = run_together(
-            rows.sparkSession,
-            [
-                lambda: materialize(members.groupBy("item").agg(F.count("*").alias("baskets"))),
-                sizes.agg(F.count("*"), F.max("size")).first,
-            ],
+        # One row for each large basket, and one with a null basket for all small ones together.
+        by_size = (
+            members.groupBy("basket")
+            .agg(F.count("*").alias("size"))
+            .groupBy(F.when(F.col("size") > small_basket, F.col("basket")).alias("basket"))
+            .agg(F.max("size").alias("size"), F.count("*").alias("baskets"))
         )
-        has_large = count > 0 and largest > small_basket
-        large = materialize(sizes.where(F.col("size") > small_basket)) if has_large else None
+        by_item = members.groupBy("item").agg(F.count("*").alias("baskets"))
+        steps = [partial(materialize, by_size), partial(materialize, by_item)]
+        sizes, item_counts = run_together(rows.sparkSession, steps)
+        count, large_count = sizes.agg(sum_or_zero("baskets"), F.count("basket")).first()
+        large = sizes.dropna().drop("baskets") if large_count else None
         return cls(members, item_counts, count, large)
 
 
@@ -53,8 +57,8 @@ def frequent_pairs(baskets: Baskets, min_baskets: int) -> DataFrame:
         pairs = _count_pairs(members)
     else:
         in_small = _count_pairs(without_match(members, baskets.large, "basket"))
-        large_members = materialize(lookup(members, baskets.large, "basket", "inner"))
-        pairs = _add_large_baskets(in_small, large_members, min_baskets)
+        in_large = materialize(lookup(members, baskets.large, "basket", "inner", hot_in="rows"))
+        pairs = _add_large_baskets(in_small, in_large, min_baskets)
     return _with_item_counts(materialize(pairs.where(F.col("together") >= min_baskets)), frequent)
 
 
@@ -74,10 +78,12 @@ def frequent_sets(baskets: Baskets, min_baskets: int, max_size: int) -> Iterator
     if max_size == 2:
         return
     followers = sets.selectExpr("items[0] AS last", "items[1] AS item")
-    singles = baskets.members.selectExpr("basket", "array(item) AS items")
-    occurrences = _extended(singles, _split_off_last(sets), baskets)
+    paired_items = sets.selectExpr("explode(items) AS item")
+    members = materialize(with_match(baskets.members, paired_items, "item"))
+    singles = members.selectExpr("basket", "array(item) AS items")
+    occurrences = _extended(singles, _split_off_last(sets), members)
     for _ in range(2, max_size):
-        occurrences = _extended(occurrences, _candidates(sets, followers), baskets)
+        occurrences = _extended(occurrences, _candidates(sets, followers), members)
         counted = occurrences.groupBy("items").agg(F.count("*").alias("together"))
         sets = materialize(counted.where(F.col("together") >= min_baskets))
         yield sets
@@ -95,11 +101,11 @@ def _candidates(sets: DataFrame, followers: DataFrame) -> DataFrame:
     return materialize(allowed.select("items", "item"))
 
 
-def _extended(occurrences: DataFrame, candidates: DataFrame, baskets: Baskets) -> DataFrame:
+def _extended(occurrences: DataFrame, candidates: DataFrame, members: DataFrame) -> DataFrame:
     """From the baskets that hold ``items``, those that hold a candidate's further ``item`` too."""
     asked = lookup(occurrences, candidates, "items", "inner")
     # A basket and an item meet at most once per candidate, so this key is never hot.
-    found = asked.join(baskets.members, ["basket", "item"], "left_semi")
+    found = asked.join(members, ["basket", "item"], "left_semi")
     return materialize(found.selectExpr("basket", "array_append(items, item) AS items"))
 
 
@@ -161,5 +167,8 @@ def _add_large_baskets(in_small: DataFrame, members: DataFrame, min_baskets: int
 
 
 def _with_item_counts(pairs: DataFrame, item_counts: DataFrame) -> DataFrame:
-    with_a = lookup(pairs, item_counts.toDF("item_a", "baskets_a"), "item_a")
-    return lookup(with_a, item_counts.toDF("item_b", "baskets_b"), "item_b", keys_like=pairs)
+    counted = pairs
+    for side in ("a", "b"):
+        counts = item_counts.toDF(f"item_{side}", f"baskets_{side}")
+        counted = lookup(counted, counts, f"item_{side}", keys_like=pairs, hot_in="rows")
+    return counted

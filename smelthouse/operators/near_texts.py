@@ -30,8 +30,7 @@ def one_edit_pairs(texts: DataFrame) -> DataFrame:
     are only cut into the few texts that share a half with another one.
     """
     halves = texts.selectExpr("block", "id", f"explode({_HALVES}) AS half")
-    shared_halves = materialize(halves.groupBy("half").count().where("count > 1").select("half"))
-    suspects = with_match(texts, with_match(halves, shared_halves, "half"), ["block", "id"])
+    suspects = with_match(texts, _sharing(halves, "half"), ["block", "id"])
     holes = materialize(
         suspects.selectExpr("*", "explode(sequence(0, length(text))) AS kept")
         .selectExpr("*", "explode(IF(kept < length(text), array(0, 1), array(0))) AS dropped")
@@ -41,7 +40,8 @@ def one_edit_pairs(texts: DataFrame) -> DataFrame:
     def side(rows: DataFrame, suffix: str) -> DataFrame:
         return rows.withColumnsRenamed({"id": f"id_{suffix}", "text": f"text_{suffix}"})
 
-    matches = lookup(side(holes, "a"), side(holes, "b"), ["block", "hole"], "inner")
+    shared = materialize(_sharing(holes, "hole"))
+    matches = lookup(side(shared, "a"), side(shared, "b"), ["block", "hole"], "inner")
     pairs = matches.where("id_a < id_b").select("block", "id_a", "id_b").distinct()
     # Holes are compared by their hash, so the texts themselves have the last word.
     return (
@@ -50,3 +50,9 @@ def one_edit_pairs(texts: DataFrame) -> DataFrame:
         .where(F.levenshtein("text_a", "text_b", 1) == 1)
         .select("block", "text_a", "text_b")
     )
+
+
+def _sharing(rows: DataFrame, column: str) -> DataFrame:
+    """The rows that have their value of ``column`` in common with another row."""
+    repeated = rows.groupBy(column).count().where("count > 1").select(column)
+    return with_match(rows, materialize(repeated), column)

@@ -31,7 +31,8 @@ def exact_percentile(
     Keys and values must not be null. The percentile is first narrowed down to one band of similar
     values, and only that band's values are put in order.
     """
-    band = F.signum(value) * F.floor(F.log1p(F.abs(F.col(value).cast("double"))) * _BANDS_PER_E_FOLD)
+    magnitude = F.log1p(F.abs(F.col(value).cast("double")))
+    band = F.signum(value) * F.floor(magnitude * _BANDS_PER_E_FOLD)
     counts = materialize(rows.groupBy(*keys, value).count().withColumn("_band", band.cast("int")))
     bands = counts.groupBy(*keys, "_band").agg(F.sum("count").alias("count"))
     rows_before = _rows_up_to(keys, "_band", "count") - F.col("count")

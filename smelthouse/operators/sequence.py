@@ -36,7 +36,8 @@ def with_running_totals(
     """
     blocks = _sorted_blocks(rows, order_by)
     block_sums = blocks.groupBy("_block").agg(*(F.sum(m).alias(m) for m in measures)).collect()
-    so_far = Window.partitionBy("_block").orderBy("_place").rowsBetween(Window.unboundedPreceding, 0)
+    in_block = Window.partitionBy("_block").orderBy("_place")
+    so_far = in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     totals = {}
     for measure in measures:
         sums = {block["_block"]: block[measure] for block in block_sums}

@@ -12,7 +12,9 @@ def distinct_sketch(column: str) -> Column:
     return F.hll_sketch_agg(F.when(F.col(column).isNotNull(), F.xxhash64(column)), _REGISTER_BITS)
 
 
-def with_trailing_distinct(daily: DataFrame, day: str, sketch: str, days: int, name: str) -> DataFrame:
+def with_trailing_distinct(
+    daily: DataFrame, day: str, sketch: str, days: int, name: str
+) -> DataFrame:
     """Estimate the distinct values of the ``days`` calendar days that end with each row's day.
 
     ``daily`` has one row and sketch per day. The calendar is cut into blocks of ``days`` days, so

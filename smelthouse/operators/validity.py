@@ -21,11 +21,12 @@ def with_validity_end(
     order = [start, *tie_breakers]
     same_day = Window.partitionBy(key, start, "_split").orderBy(*map(F.desc_nulls_first, order))
     history = Window.partitionBy(key, "_settled_in").orderBy(*map(F.asc_nulls_last, order))
+    has_same_day_successor = F.row_number().over(same_day) > 1
     is_settled = F.col("_settled_in").isNotNull()
     next_start = F.when(is_settled, F.col(start)).otherwise(F.lead(start).over(history))
     return (
         versions.withColumn("_split", F.spark_partition_id())
-        .withColumn("_settled_in", F.when(F.row_number().over(same_day) > 1, F.hash(start, "_split")))
+        .withColumn("_settled_in", F.when(has_same_day_successor, F.hash(start, "_split")))
         .withColumn(end, F.date_sub(next_start, 1))
         .drop("_split", "_settled_in")
     )

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from smelthouse import schemas
 from smelthouse.functions.rules import mastered_gender
+from smelthouse.operators.frames import conform
 from smelthouse.operators.joins import lookup
 from smelthouse.operators.sequence import with_row_numbers
 from smelthouse.plans.loading import TableLoad, replace_tables
@@ -84,7 +85,8 @@ class Dimension:
 
     def build(self, silver: Silver, first_key: int = 1) -> DataFrame:
         """The dimension's rows with consecutive surrogate keys."""
-        return with_row_numbers(self.rows(silver), self.numbered_by, self.surrogate_key, first_key)
+        rows = with_row_numbers(self.rows(silver), self.numbered_by, self.surrogate_key, first_key)
+        return conform(rows, schemas.GOLD[self.table])
 
 
 # Each is numbered by enough columns to tell its rows apart, so keys never depend on input order.
@@ -173,7 +175,8 @@ def load_gold(warehouse: Warehouse, silver: Silver, run_id: str | None = None) -
     """Replace both dimensions, and then the fact with the keys that they were stored under."""
 
     def build_fact() -> DataFrame:
-        return fact_rows(silver[schemas.SALES], *stored_dimensions(warehouse))
+        rows = fact_rows(silver[schemas.SALES], *stored_dimensions(warehouse))
+        return conform(rows, schemas.GOLD[schemas.FACT_SALES])
 
     loads = load_dimensions(warehouse, silver, run_id=run_id)
     return loads + replace_tables(warehouse, "gold", {schemas.FACT_SALES: build_fact}, run_id)

@@ -1,8 +1,11 @@
 """Why keys fail to link the tables, and what could be done about it."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from smelthouse.concurrency import run_together
 from smelthouse.functions.rules import DEMOGRAPHICS_PREFIX
 from smelthouse.functions.text import as_code
 from smelthouse.functions.totals import sum_or_zero
@@ -10,6 +13,7 @@ from smelthouse.operators.frames import labelled, union_all
 from smelthouse.operators.joins import lookup
 from smelthouse.plans.gold import Silver
 from smelthouse.schemas import CATEGORIES, CUSTOMERS, DEMOGRAPHICS, LOCATIONS, PRODUCTS, SALES
+from smelthouse.storage.scratch import materialize
 
 # Each silver column that gold looks up, and the column in which it is looked up.
 LINKS = {
@@ -31,23 +35,25 @@ def unmatched_keys(silver: Silver) -> DataFrame:
 
     def keys_of(table: str, column: str) -> DataFrame:
         letters_and_digits = F.regexp_replace(as_code("key_value"), r"[^\p{L}\p{N}]", "")
+        core = F.regexp_replace(letters_and_digits, f"^(?:{DEMOGRAPHICS_PREFIX})++", "")
         return (
             silver[table]
             .groupBy(F.col(column).cast("string").alias("key_value"))
             .agg(F.count("*").alias("row_count"))
             .dropna()
-            .withColumn("core", F.regexp_replace(letters_and_digits, f"^(?:{DEMOGRAPHICS_PREFIX})++", ""))
+            .withColumn("core", core)
         )
 
-    def unmatched(used: DataFrame, known: DataFrame) -> DataFrame:
+    def unmatched(table: str, column: str) -> DataFrame:
+        used, known = keys_of(table, column), keys_of(*LINKS[table, column])
         only_one = F.when(F.count("*") == 1, F.min("key_value"))
         suggestions = known.groupBy("core").agg(only_one.alias("suggested_key"))
-        return lookup(used.join(known, "key_value", "left_anti"), suggestions, "core").drop("core")
+        strays = materialize(used.join(known, "key_value", "left_anti"))
+        suggested = lookup(strays, suggestions, "core", hot_in="rows").drop("core")
+        return labelled(suggested, table_name=table, column_name=column)
 
-    return union_all(
-        labelled(unmatched(keys_of(table, column), keys_of(*known)), table_name=table, column_name=column)
-        for (table, column), known in LINKS.items()
-    )
+    searches = [partial(unmatched, *link) for link in LINKS]
+    return union_all(run_together(silver[SALES].sparkSession, searches))
 
 
 def category_coverage(silver: Silver) -> DataFrame:
@@ -58,7 +64,9 @@ def category_coverage(silver: Silver) -> DataFrame:
     """
     listed = silver[CATEGORIES].selectExpr("id AS category_id", "1 AS listed_rows")
     used = silver[PRODUCTS].selectExpr(
-        "cat_id AS category_id", "1 AS product_versions", "int(prd_end_dt IS NULL) AS current_products"
+        "cat_id AS category_id",
+        "1 AS product_versions",
+        "int(prd_end_dt IS NULL) AS current_products",
     )
     mentions = listed.unionByName(used, allowMissingColumns=True).dropna(subset=["category_id"])
     counts = [sum_or_zero(name).alias(name) for name in mentions.columns if name != "category_id"]

@@ -26,7 +26,7 @@ def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
         profiles = F.array(*map(profile, rows.columns)).alias("profiles")
         return rows.agg(profiles).select(F.inline("profiles"))
 
-    return union_all(labelled(profile_table(rows), table_name=name) for name, rows in tables.items())
+    return union_all(labelled(profile_table(tables[name]), table_name=name) for name in tables)
 
 
 def dominant_values(rows: DataFrame, column: str, percent: int = 1) -> DataFrame:

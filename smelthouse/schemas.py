@@ -39,6 +39,15 @@ def _table(**columns: DataType) -> StructType:
     return StructType([StructField(name, data_type) for name, data_type in columns.items()])
 
 
+def _described(**columns: tuple[DataType, str]) -> StructType:
+    return StructType(
+        [
+            StructField(name, data_type, metadata={"comment": description})
+            for name, (data_type, description) in columns.items()
+        ]
+    )
+
+
 def _retyped(schema: StructType, **changes: DataType) -> StructType:
     return _table(**({field.name: field.dataType for field in schema} | changes))
 
@@ -105,41 +114,42 @@ SILVER = {
     CATEGORIES: _retyped(SOURCES[CATEGORIES], maintenance=FLAG),
 }
 
+# Gold is what analysts query, so its columns carry descriptions, which DESCRIBE shows them.
 GOLD = {
-    DIM_CUSTOMERS: _table(
-        customer_key=BIGINT,
-        customer_id=BIGINT,
-        customer_number=TEXT,
-        first_name=TEXT,
-        last_name=TEXT,
-        country=TEXT,
-        marital_status=TEXT,
-        gender=TEXT,
-        birth_date=DATE,
-        create_date=DATE,
+    DIM_CUSTOMERS: _described(
+        customer_key=(BIGINT, "Surrogate key; a full load assigns it anew"),
+        customer_id=(BIGINT, "The CRM's id; repeats if the ERP lists the customer twice"),
+        customer_number=(TEXT, "The number that links CRM and ERP"),
+        first_name=(TEXT, "From the latest CRM record, trimmed"),
+        last_name=(TEXT, "From the latest CRM record, trimmed"),
+        country=(TEXT, "From the ERP; n/a if blank there, null if the ERP lacks the customer"),
+        marital_status=(TEXT, "Single, Married or n/a"),
+        gender=(TEXT, "Female, Male or n/a; the ERP only fills in what the CRM doesn't know"),
+        birth_date=(DATE, "From the ERP; null if unknown or in the future"),
+        create_date=(DATE, "The day of the latest CRM record"),
     ),
-    DIM_PRODUCTS: _table(
-        product_key=BIGINT,
-        product_id=BIGINT,
-        product_number=TEXT,
-        product_name=TEXT,
-        category_id=TEXT,
-        category=TEXT,
-        subcategory=TEXT,
-        maintenance=FLAG,
-        product_cost=BIGINT,
-        product_line=TEXT,
-        start_date=DATE,
+    DIM_PRODUCTS: _described(
+        product_key=(BIGINT, "Surrogate key; a full load assigns it anew"),
+        product_id=(BIGINT, "The CRM's id of the current version"),
+        product_number=(TEXT, "The number by which order lines name the product"),
+        product_name=(TEXT, "As the CRM has it"),
+        category_id=(TEXT, "The start of the CRM's product key, spelled as in the ERP"),
+        category=(TEXT, "From the ERP; null if it doesn't list the category id"),
+        subcategory=(TEXT, "From the ERP; null if it doesn't list the category id"),
+        maintenance=(FLAG, "Whether products of the subcategory need servicing"),
+        product_cost=(BIGINT, "Unit cost of the current version; 0 if unknown"),
+        product_line=(TEXT, "Mountain, Road, Sport, Touring or n/a"),
+        start_date=(DATE, "The first day of the current version"),
     ),
-    FACT_SALES: _table(
-        order_number=TEXT,
-        product_key=BIGINT,
-        customer_key=BIGINT,
-        order_date=DATE,
-        shipping_date=DATE,
-        due_date=DATE,
-        sales_amount=BIGINT,
-        quantity=BIGINT,
-        price=BIGINT,
+    FACT_SALES: _described(
+        order_number=(TEXT, "Shared by all lines of an order"),
+        product_key=(BIGINT, "Refers to dim_products; null if no current product matches"),
+        customer_key=(BIGINT, "Refers to dim_customers; null if the CRM lacks the customer"),
+        order_date=(DATE, "Null if the CRM sent no valid date"),
+        shipping_date=(DATE, "Null if not yet shipped or not valid"),
+        due_date=(DATE, "Null if the CRM sent no valid date"),
+        sales_amount=(BIGINT, "Quantity times absolute price, or else the positive amount sent"),
+        quantity=(BIGINT, "Units ordered, as sent"),
+        price=(BIGINT, "Unit price; the amount sent per unit where no positive price came"),
     ),
 }

@@ -1,5 +1,6 @@
 """The Spark session that the command line uses."""
 
+import os
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -9,8 +10,13 @@ TUNING = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.session.timeZone": "UTC",
+    # Where a dimension's shuffled partitions prove small, the fact needn't be sorted to meet them.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # A load runs many short queries, which would push each other's code out of a small cache.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
@@ -20,5 +26,19 @@ def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start a session or join the running one. Leave ``master`` out under ``spark-submit``."""
-    builder = SparkSession.builder.appName("smelthouse").config(map={**TUNING, **(settings or {})})
+    chosen = TUNING | _one_machine_tuning(master) | dict(settings or {})
+    builder = SparkSession.builder.appName("smelthouse").config(map=chosen)
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def _one_machine_tuning(master: str | None) -> dict[str, str]:
+    """Spark's defaults suit a cluster. One machine wants a task per core, even for small files."""
+    kind, _, threads = (master or "").removesuffix("]").partition("[")
+    if kind != "local":
+        return {}
+    return {
+        "spark.sql.shuffle.partitions": threads if threads.isdigit() else str(os.cpu_count()),
+        "spark.sql.files.openCostInBytes": "256k",
+        "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+    }

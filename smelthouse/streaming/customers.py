@@ -57,7 +57,8 @@ def start_late_customer_match(
         seen = records.select("sls_cust_id", F.col(LOAD_DATE).alias("arrived_at"))
         if arrivals.exists():
             seen = arrivals.read().unionByName(seen)
-        return arrivals.replace(seen.groupBy("sls_cust_id").agg(F.min("arrived_at").alias("arrived_at")))
+        earliest = seen.groupBy("sls_cust_id").agg(F.min("arrived_at").alias("arrived_at"))
+        return arrivals.replace(earliest)
 
     def write_batch(events: DataFrame, number: int) -> None:
         arrived = note_arrivals(events.where("NOT is_line"))

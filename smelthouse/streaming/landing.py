@@ -15,7 +15,7 @@ def start_line_ingest(warehouse: Warehouse, lines: DataFrame) -> StreamingQuery:
 
 
 def start_folder_ingest(warehouse: Warehouse, folder: str) -> StreamingQuery:
-    """Ingest each file that appears in a landing folder. Move files there once they are complete."""
+    """Ingest each file that appears in a landing folder. Move files there when complete."""
     lines = watch_landing_folder(warehouse.spark, folder)
     return start_job(
         warehouse, "folder_ingest", lines, lambda new, _: ingest_files(warehouse, number_lines(new))

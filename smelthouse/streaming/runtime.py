@@ -24,7 +24,7 @@ _STATE_ON_DISK = {
 
 
 def watch_deliveries(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """A stream of the Parquet files that appear below ``folder``, as the delivery table ``table``."""
+    """A stream of the Parquet files that appear below ``folder``, under the schema of ``table``."""
     reader = spark.readStream.schema(DELIVERIES[table])
     return reader.option("recursiveFileLookup", True).parquet(folder)
 

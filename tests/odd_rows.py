@@ -51,7 +51,8 @@ def odd_tables(seed: int = 0) -> dict[str, list[tuple]]:
         [None, "", "F", " f", "M", "Male"],
         DAYS,
     )
-    product_keys = [f"{prefix}-{n}" for prefix in ("AB-CD", "AB_CD", "EF-GH") for n in PRODUCT_NUMBERS]
+    categories = ("AB-CD", "AB_CD", "EF-GH")
+    product_keys = [f"{category}-{n}" for category in categories for n in PRODUCT_NUMBERS]
     product = (
         [None, *range(30)],
         ["AB", "XY-ZZ-P-7", *product_keys[:20], *[product_keys[0]] * 10, *[None] * (seed % 2)],
@@ -93,7 +94,9 @@ def odd_tables(seed: int = 0) -> dict[str, list[tuple]]:
             [None, " Mats", "Tents"],
             [None, "Yes", " no", "T", "0", "maybe", "y\t"],
         ),
-        schemas.CUSTOMER_DELIVERIES: rows(60, [*CUSTOMER_IDS, *[0, 26, 27] * 3], *customer, LOAD_TIMES),
+        schemas.CUSTOMER_DELIVERIES: rows(
+            60, [*CUSTOMER_IDS, *[0, 26, 27] * 3], *customer, LOAD_TIMES
+        ),
         schemas.PRODUCT_DELIVERIES: rows(30, *product, LOAD_TIMES),
         schemas.SALES_DELIVERIES: [
             *rows(120, *line, LOAD_TIMES),

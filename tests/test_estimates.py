@@ -28,7 +28,8 @@ def test_source_profile(spark, folder):
     profiles = approx_source_profile(spark, folder).collect()
     assert len({profile[:2] for profile in profiles}) == 32
     for profile in profiles:
-        (column,) = run_sql(folder, f"SELECT {profile.column_name} FROM {profile.table_name}").columns
+        selected = f"SELECT {profile.column_name} FROM {profile.table_name}"
+        (column,) = run_sql(folder, selected).columns
         values = set(column.drop_null().to_pylist())
         assert profile[2:6] == (len(column), column.null_count, str(min(values)), str(max(values)))
         assert profile.distinct_estimate == near(len(values))
@@ -37,7 +38,11 @@ def test_source_profile(spark, folder):
 def test_profile_of_empty_tables(spark, empty_folder):
     assert_same_rows(
         approx_source_profile(spark, empty_folder),
-        [(t, name, 0, 0, None, None, 0) for t, schema in schemas.SOURCES.items() for name in schema.names],
+        [
+            (table, name, 0, 0, None, None, 0)
+            for table, schema in schemas.SOURCES.items()
+            for name in schema.names
+        ],
     )
 
 
@@ -47,7 +52,7 @@ def test_dominant_keys(spark, folder):
         (values,) = run_sql(folder, f"SELECT CAST({column} AS TEXT) FROM {schemas.SALES}").columns
         counts = values.to_pandas().value_counts()
         total = counts.sum()
-        expected += [(column, key, count, total) for key, count in counts.items() if count * 100 >= total]
+        expected += [(column, key, n, total) for key, n in counts.items() if n * 100 >= total]
     assert_same_rows(approx_dominant_sales_keys(spark, folder), expected)
 
 

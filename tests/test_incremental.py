@@ -2,14 +2,13 @@
 
 from datetime import date, datetime
 
-import pytest
 from pyspark.sql import functions as F
 
 from smelthouse import plain_sql, schemas
 from smelthouse.incremental import customers, jobs, late_customers, products, sales
 from smelthouse.incremental.date_gate import load_strictly
+from smelthouse.incremental.deliveries import merge_deliveries
 from smelthouse.operators.frames import without_audit_columns
-from smelthouse.plans.jobs import silver_crm_cust_info
 from smelthouse.plans.layers import cleaned_layer
 from smelthouse.sources.tables import read_table
 from tests.odd_rows import odd_tables
@@ -27,8 +26,8 @@ def line(order, day, amount, *loaded):
 
 
 def test_customer_merges_ignore_batch_order_and_replays(spark, warehouse, odd_folder):
-    silver_crm_cust_info(spark, odd_folder, warehouse)
     table = warehouse.table("silver", schemas.CUSTOMERS)
+    customers.store_customers(table, read_table(spark, odd_folder, schemas.CUSTOMERS))
     for batch in scrambled_batches(spark, schemas.CUSTOMER_DELIVERIES):
         customers.merge_customers(table, batch)
     merged = without_audit_columns(customers.with_outcome(table.read()))
@@ -72,7 +71,8 @@ def test_a_correction_rewrites_its_two_months_and_leaves_the_others(spark, wareh
     sales.store_sales_by_month(table, frame(spark, [*stored, line("O3", 0, 5)], schemas.SALES))
     untouched = {folder for folder in table.data_folders() if "2024-01" not in folder}
 
-    correction = frame(spark, [line("O1", 20240305, 12, datetime(2025, 1, 1))], schemas.SALES_DELIVERIES)
+    moved = line("O1", 20240305, 12, datetime(2025, 1, 1))
+    correction = frame(spark, [moved], schemas.SALES_DELIVERIES)
     assert sorted(sales.merge_sales(table, correction)) == [date(2024, 1, 1), date(2024, 3, 1)]
     assert len(untouched) == 2 and untouched <= set(table.data_folders())
     assert_same_rows(
@@ -87,7 +87,21 @@ def test_deliveries_without_a_key_are_quarantined_once(spark, warehouse, odd_fol
     deliveries = read_table(spark, odd_folder, schemas.CUSTOMER_DELIVERIES)
     keyless = deliveries.where(F.isnull("cst_id")).collect()
     assert keyless
-    assert_same_rows(warehouse.read("audit", "customers_without_id").select(deliveries.columns), keyless)
+    quarantined = warehouse.read("audit", "customers_without_id")
+    assert_same_rows(quarantined.select(deliveries.columns), keyless)
+
+
+def test_a_later_load_of_the_same_month_adds_to_the_table_and_its_quarantine(spark, warehouse):
+    bronze = {schemas.SALES: frame(spark, [line("O1", 20240105, 1)], schemas.SALES)}
+    for day in (2, 3):
+        loaded = datetime(2025, 1, day)
+        rows = [line(f"O{day}", 20240105, day, loaded), line(None, 20240105, day, loaded)]
+        delivery = frame(spark, rows, schemas.SALES_DELIVERIES)
+        merge_deliveries(warehouse, bronze, {schemas.SALES_DELIVERIES: delivery})
+    merged = warehouse.read("silver", schemas.SALES)
+    assert_same_rows(merged.select("sls_ord_num"), [("O1",), ("O2",), ("O3",)])
+    quarantined = warehouse.read("audit", "sales_without_key")
+    assert_same_rows(quarantined.select("sls_sales"), [(2,), (3,)])
 
 
 def test_a_refused_day_leaves_the_table_as_it_was(spark, warehouse):
@@ -115,6 +129,7 @@ def test_repairing_the_fact_keeps_its_totals_and_a_second_run_writes_nothing(
 
     folders = {name: table.data_folders() for name, table in warehouse.stored_tables().items()}
     deliveries = read_table(spark, odd_folder, schemas.CUSTOMER_DELIVERIES)
-    late_customers.extend_customer_dimension(warehouse, cleaned_layer(spark, odd_folder), deliveries)
+    silver = cleaned_layer(spark, odd_folder)
+    late_customers.extend_customer_dimension(warehouse, silver, deliveries)
     assert_same_rows(late_customers.repair_fact(warehouse), repaired)
     assert {name: warehouse.table(*name).data_folders() for name in folders} == folders

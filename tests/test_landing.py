@@ -83,7 +83,10 @@ def test_no_file_is_loaded_twice_even_after_a_stop(spark, warehouse, monkeypatch
 
 
 def test_detection_recovers_the_rows_of_any_layout(spark, warehouse):
-    rows = [(f"K{n}", date(1980 + n, n % 12 + 1, n + 1), "a,b;c|d\te" if n == 3 else "F") for n in range(20)]
+    rows = [
+        (f"K{n}", date(1980 + n, n % 12 + 1, n + 1), "a,b;c|d\te" if n == 3 else "F")
+        for n in range(20)
+    ]
     date_formats = {"yyyy-mm-dd": "%Y-%m-%d", "dd.mm.yyyy": "%d.%m.%Y", "mm/dd/yyyy": "%m/%d/%Y"}
     layouts = list(product(",;\t|", "\"'", [True, False], date_formats))
     lines = []
@@ -91,13 +94,16 @@ def test_detection_recovers_the_rows_of_any_layout(spark, warehouse):
         text = io.StringIO()
         writer = csv.writer(text, delimiter=delimiter, quotechar=quote)
         writer.writerows([("CID", "BDATE", "GEN")] * has_header)
-        writer.writerows((cid, day.strftime(date_formats[date_format]), gen) for cid, day, gen in rows)
+        for cid, day, gen in rows:
+            writer.writerow((cid, day.strftime(date_formats[date_format]), gen))
         path = f"{schemas.DEMOGRAPHICS}/{number}.csv"
         lines += [(path, n, line) for n, line in enumerate(text.getvalue().split("\n")[:-1], 1)]
 
     report = load_detected(warehouse, frame(spark, lines, schemas.LANDING_LINES))
     assert_same_rows(
-        report.select("file_path", "delimiter", "quote", "has_header", "date_format", "detected_columns"),
+        report.select(
+            "file_path", "delimiter", "quote", "has_header", "date_format", "detected_columns"
+        ),
         [
             (f"{schemas.DEMOGRAPHICS}/{number}.csv", *layout, "cid string, bdate date, gen string")
             for number, layout in enumerate(layouts)
@@ -110,7 +116,9 @@ def test_detection_keeps_fractions_and_undeclared_columns_and_rejects_damage(spa
     header = "prd_id;prd_cost;checked;checked"
     lines = landed(
         spark,
-        crm_prd_info="\n".join([header, "1;4,50;yes;x", "2;7;No;", "", header, "3;4", '4;"5', "x;5;no;"]),
+        crm_prd_info="\n".join(
+            [header, "1;4,50;yes;x", "2;7;No;", "", header, "3;4", '4;"5', "x;5;no;"]
+        ),
         returns="day,units\n2025-01-02,3",
         erp_loc_a101='CID\nK-1\n"K,2"',
         erp_px_cat_g1v2="",
@@ -125,13 +133,15 @@ def test_detection_keeps_fractions_and_undeclared_columns_and_rejects_damage(spa
             (schemas.CATEGORIES, 0, 0, 1),
         ],
     )
-    assert_same_rows(bronze(warehouse, schemas.PRODUCTS).select("prd_id", "prd_cost"), [(1, 4.5), (2, 7.0)])
+    costs = bronze(warehouse, schemas.PRODUCTS).select("prd_id", "prd_cost")
+    assert_same_rows(costs, [(1, 4.5), (2, 7.0)])
     assert_same_rows(bronze(warehouse, schemas.LOCATIONS), [("K-1", None), ("K,2", None)])
     assert_same_rows(
         warehouse.read("audit", "detected_rejects").select("line_no", "reason"),
         [(5, "repeated_header"), (6, "field_count"), (7, "quoting"), (8, "type")],
     )
-    ((others,),) = warehouse.read("bronze", UNKNOWN_SOURCES).select(F.to_json(OTHER_FIELDS)).collect()
+    unknown = warehouse.read("bronze", UNKNOWN_SOURCES)
+    ((others,),) = unknown.select(F.to_json(OTHER_FIELDS)).collect()
     assert json.loads(others) == {"day": "2025-01-02", "units": 3}
 
 

@@ -1,16 +1,20 @@
 """Each model must beat a simple rule on data that it has not seen."""
 
+from collections import Counter
 from datetime import date, timedelta
+from functools import partial
+from random import Random
 
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from smelthouse import plain_sql, schemas
 from smelthouse.models import jobs
 from smelthouse.models.jobs import DEFAULT_CUTOFF
-from smelthouse.models.recommendations import recommend_products
+from smelthouse.models.recommendations import TYPICAL_PURCHASES, best_offers, recommend_products
 from smelthouse.models.repeat_purchase import repeat_purchase_probability
 from smelthouse.models.segments import segment_customers
 from smelthouse.plans.layers import cleaned_layer
@@ -24,6 +28,10 @@ def stated(folder: str, name: str) -> pd.DataFrame:
     return run_sql(folder, plain_sql.statement(name)).to_pandas(date_as_object=False)
 
 
+def by_customer(rows: DataFrame) -> pd.DataFrame:
+    return rows.toPandas().set_index("customer_id").sort_index()
+
+
 def area_under_curve(score: pd.Series, outcome: pd.Series) -> float:
     positives, negatives = outcome.sum(), (~outcome).sum()
     return (score.rank()[outcome].sum() - positives * (positives + 1) / 2) / (positives * negatives)
@@ -56,12 +64,11 @@ def test_imputed_categories_halve_the_error_of_the_commonest_one(spark, folder):
 
 
 def test_segments_are_compact(spark, folder, sales):
-    segments = jobs.customer_segments(spark, folder).toPandas().set_index("customer_id").sort_index()
+    segments = by_customer(jobs.customer_segments(spark, folder))
     run_date = pd.Timestamp("2025-04-01")
     lines = sales[sales.sls_order_dt <= run_date].groupby("sls_cust_id")
-    measures = np.column_stack(
-        [(run_date - lines.sls_order_dt.max()).dt.days, lines.sls_ord_num.nunique(), lines.sls_sales.sum()]
-    )
+    recency = (run_date - lines.sls_order_dt.max()).dt.days
+    measures = np.column_stack([recency, lines.sls_ord_num.nunique(), lines.sls_sales.sum()])
     assert (segments.drop(columns="segment").to_numpy() == measures).all()
 
     logs = np.log1p(measures.clip(min=0))
@@ -81,7 +88,7 @@ def test_identical_customers_share_a_segment(spark):
 
 
 def test_repeat_purchases_are_ranked_as_well_as_by_recency_and_calibrated(spark, folder, sales):
-    customers = jobs.repeat_purchase_model(spark, folder).toPandas().set_index("customer_id").sort_index()
+    customers = by_customer(jobs.repeat_purchase_model(spark, folder))
     last_orders = sales[sales.sls_order_dt < CUTOFF].groupby("sls_cust_id").sls_order_dt.max()
     returning = sales[sales.sls_order_dt.between(CUTOFF, YEAR_END)].sls_cust_id
     assert list(customers.last_order) == list(last_orders.dt.date)
@@ -91,8 +98,9 @@ def test_repeat_purchases_are_ranked_as_well_as_by_recency_and_calibrated(spark,
     assert area_under_curve(customers.probability, customers.bought_again) >= by_recency - 0.02
     assert customers.probability.mean() == pytest.approx(customers.bought_again.mean(), abs=0.1)
 
-    history = cleaned_layer(spark, folder)[schemas.SALES].where(F.col("sls_order_dt") < DEFAULT_CUTOFF)
-    blind = repeat_purchase_probability(history, DEFAULT_CUTOFF).toPandas().sort_values("customer_id")
+    lines = cleaned_layer(spark, folder)[schemas.SALES]
+    history = lines.where(F.col("sls_order_dt") < DEFAULT_CUTOFF)
+    blind = by_customer(repeat_purchase_probability(history, DEFAULT_CUTOFF))
     assert list(blind.probability) == pytest.approx(list(customers.probability), abs=1e-9)
 
 
@@ -103,22 +111,26 @@ def test_late_shipments_are_ranked_better_than_by_time_allowed(spark, folder, st
     assert len(lines) == len(upcoming)
     assert lines.is_late.sum() == (upcoming.shipping_date > upcoming.due_date).sum()
     urgency = pd.to_datetime(lines.order_date) - pd.to_datetime(lines.due_date)
-    assert area_under_curve(lines.probability, lines.is_late) > area_under_curve(urgency, lines.is_late)
+    by_urgency = area_under_curve(urgency, lines.is_late)
+    assert area_under_curve(lines.probability, lines.is_late) > by_urgency
 
 
 def test_the_forecast_beats_last_years_average(spark, folder, star_lines):
     months = jobs.category_demand_forecast(spark, folder).toPandas()
     lines = star_lines.dropna(subset=["category"])
     last_year = lines[lines.order_date.between("2023-07-01", "2024-06-30")]
-    assert months.actual_units.sum() == lines[lines.order_date.between(CUTOFF, YEAR_END)].quantity.sum()
+    half_year = lines[lines.order_date.between(CUTOFF, YEAR_END)]
+    assert months.actual_units.sum() == half_year.quantity.sum()
     assert months.baseline_units.sum() == pytest.approx(last_year.quantity.sum() / 2)
-    errors = months[["forecast_units", "baseline_units"]].sub(months.actual_units, axis=0).abs().sum()
+    predictions = months[["forecast_units", "baseline_units"]]
+    errors = predictions.sub(months.actual_units, axis=0).abs().sum()
     assert errors.forecast_units < errors.baseline_units / 2
 
 
 def test_the_forecast_continues_season_and_growth_without_seeing_later_months(spark, tmp_path):
     sold = {20210715: 10, 20211215: 30, 20220715: 20, 20221215: 60, 20230715: 30, 20231215: 90}
-    lines = [("O", "P1", 1, day, 0, 0, 1, units, 1) for day, units in (sold | {20240815: 999}).items()]
+    sold[20240815] = 999
+    lines = [("O", "P1", 1, day, 0, 0, 1, units, 1) for day, units in sold.items()]
     rows = {
         schemas.SALES: lines,
         schemas.PRODUCTS: [(1, "AB-CD-P1", "Tent", 1, "M", date(2020, 1, 1), None)],
@@ -128,7 +140,10 @@ def test_the_forecast_continues_season_and_growth_without_seeing_later_months(sp
     expected = {7: (0, 40), 8: (999, 0), 9: (0, 0), 10: (0, 0), 11: (0, 0), 12: (0, 120)}
     assert_same_rows(
         forecast,
-        [("Camp", date(2024, month, 1), actual, 10, units) for month, (actual, units) in expected.items()],
+        [
+            ("Camp", date(2024, month, 1), actual, 10, units)
+            for month, (actual, units) in expected.items()
+        ],
     )
 
 
@@ -137,7 +152,8 @@ def test_recommendations_beat_the_best_sellers(spark, folder, sales):
     sales = sales.dropna(subset=["sls_prd_key"])
     history = sales[sales.sls_order_dt < CUTOFF]
     owned = history.groupby("sls_cust_id").sls_prd_key.agg(set)
-    later = sales[sales.sls_order_dt.between(CUTOFF, YEAR_END)].groupby("sls_cust_id").sls_prd_key.agg(set)
+    half_year = sales[sales.sls_order_dt.between(CUTOFF, YEAR_END)]
+    later = half_year.groupby("sls_cust_id").sls_prd_key.agg(set)
     buyers = history.groupby("sls_prd_key").sls_cust_id.nunique()
     best_sellers = sorted(buyers.index, key=lambda product: (-buyers[product], product))
 
@@ -153,16 +169,39 @@ def test_recommendations_beat_the_best_sellers(spark, folder, sales):
     assert hits > simple_hits
 
 
-def test_customers_who_have_nearly_everything_are_offered_the_rest(shuffling_spark):
+def test_customers_who_have_nearly_everything_are_offered_the_rest(spark):
     day = DEFAULT_CUTOFF - timedelta(days=1)
-    lacking = {1: [], 2: [99], 3: [70, 71, 72, 90, 91, 92, 93], 4: [3, 64, 80]}
+    lacking = {1: [], 2: [99], 3: [70, 71, 72, 90, 91], 4: [3, 64, 80]}
     rows = [(c, f"P{n:02}", day) for c in lacking for n in range(100) if n not in lacking[c]]
-    rows += [(c, f"P{n:02}", day) for c in (5, 6) for n in range(64)]
-    rows += [(1, "later", DEFAULT_CUTOFF), (None, "nobody's", day), (7, None, day)]
-    offers = recommend_products(frame(shuffling_spark, rows, PURCHASES), DEFAULT_CUTOFF)
-    lacking |= dict.fromkeys((5, 6), [65, 66, 67, 68, 69])
-    expected = [(c, place, f"P{n:02}") for c in lacking for place, n in enumerate(lacking[c][:5], 1)]
-    assert_same_rows(offers, expected)
+    rows += [(1, "later", DEFAULT_CUTOFF), (None, "nobody's", day), (7, None, day), *rows[:9]]
+    offers = recommend_products(frame(spark, rows, PURCHASES), DEFAULT_CUTOFF)
+    expected = [(c, f"P{n:02}") for c in lacking for n in lacking[c]]
+    assert_same_rows(offers.drop("position"), expected)
+
+
+def test_offers_equal_scoring_every_product_for_every_customer(shuffling_spark):
+    random = Random(1)
+    shelf_of = {f"P{n:02}": random.choice([0, 0, 0, *range(1, 9)]) for n in range(60)}
+    sizes = [60, 58, 40, *random.choices([1, 2, 3, 9], k=40)]
+    owned = {c: set(random.sample(sorted(shelf_of), size)) for c, size in enumerate(sizes)}
+    purchases = [(c, product) for c in owned for product in owned[c]]
+    buyers = Counter(product for _, product in purchases)
+    on_shelf = Counter(shelf_of[product] for _, product in purchases)
+
+    def merit(customer, product):
+        shelf = shelf_of[product]
+        own = sum(shelf_of[other] == shelf for other in owned[customer])
+        interest = own / on_shelf[shelf] + TYPICAL_PURCHASES / len(purchases)
+        return -buyers[product] * interest, -buyers[product], product
+
+    ranked = {c: sorted(shelf_of.keys() - owned[c], key=partial(merit, c)) for c in owned}
+    catalog = [(product, buyers[product], shelf) for product, shelf in shelf_of.items()]
+    offers = best_offers(
+        frame(shuffling_spark, purchases, "customer_id long, product_number string"),
+        frame(shuffling_spark, catalog, "product_number string, buyers long, shelf int"),
+        places=3,
+    )
+    assert_same_rows(offers, [(c, *offer) for c in owned for offer in enumerate(ranked[c][:3], 1)])
 
 
 @pytest.mark.parametrize(

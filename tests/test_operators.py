@@ -1,7 +1,7 @@
 """The operators against brute force, on random rows with hot keys, nulls and repeats."""
 
 from collections import Counter
-from datetime import date, timedelta
+from datetime import date
 from itertools import accumulate, combinations
 from random import Random
 
@@ -15,6 +15,7 @@ from smelthouse.operators.itemsets import Baskets, frequent_sets
 from smelthouse.operators.joins import lookup, not_in, with_match, without_match
 from smelthouse.operators.near_texts import one_edit_pairs
 from smelthouse.operators.quantiles import exact_percentile
+from smelthouse.operators.salting import salt_counts
 from smelthouse.operators.sequence import with_row_numbers, with_running_totals
 from smelthouse.operators.validity import with_validity_end
 from tests.support import assert_same_rows, frame
@@ -57,6 +58,14 @@ def test_joins_spread_a_key_that_holds_most_rows(shuffling_spark, hot_key, conte
     assert largest_share(without_match(skewed, unique.where("k != 7"), "k")) < 0.35
 
 
+def test_only_hot_keys_get_salts_and_only_by_their_share(shuffling_spark):
+    keys = "CASE WHEN id < 2000 THEN 0 WHEN id < 3000 THEN NULL ELSE id div 10 END AS k"
+    rows = shuffling_spark.range(4000).selectExpr(keys)
+    salted = rows.select("k", salt_counts(rows, ["k"]).alias("salts")).where("salts > 1")
+    assert_same_rows(salted.distinct(), [(0, 32), (None, 16)])
+    assert salt_counts(rows.where("k > 0"), ["k"]) is None
+
+
 @pytest.mark.parametrize("known", [[1, 1, 2], [1, None], []])
 def test_not_in_follows_sql(shuffling_spark, known):
     rows = frame(shuffling_spark, [(1,), (3,), (3,), (None,)], "k long")
@@ -67,7 +76,9 @@ def test_not_in_follows_sql(shuffling_spark, known):
 
 def test_row_numbers_are_dense_and_in_order_across_blocks(shuffling_spark):
     random = Random(2)
-    pairs = [random.choice([(5, "x"), (None, "x"), (n % 40, None), (n % 7, "é")]) for n in range(900)]
+    pairs = [
+        random.choice([(5, "x"), (None, "x"), (n % 40, None), (n % 7, "é")]) for n in range(900)
+    ]
     rows = frame(shuffling_spark, pairs, "a long, b string")
     order = Window.orderBy(F.asc_nulls_last("a"), F.asc_nulls_last("b"))
     expected = rows.select(F.row_number().over(order) + 9, "*")
@@ -114,7 +125,8 @@ def test_components_of_a_shuffled_chain_a_star_and_a_cycle(spark):
     session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "4")
     nodes = Random(6).sample(range(-50, 10_000), 400)
     chain, star, cycle = nodes[:250], nodes[250:390], nodes[390:]
-    links = [*zip(chain, chain[1:]), *((max(star), n) for n in star), *zip(cycle, cycle[1:] + cycle)]
+    links = [*zip(chain, chain[1:]), *zip(cycle, cycle[1:] + cycle)]
+    links += [(max(star), n) for n in star]
     found = connected_components(frame(session, links + links[:9], "a long, b long"), chunk_links=4)
     expected = [(n, min(part)) for part in (chain, star, cycle) for n in part if n != min(part)]
     assert_same_rows(found, expected)
@@ -132,7 +144,9 @@ def test_one_edit_pairs_equal_comparing_all_pairs(shuffling_spark):
     texts |= {"ab" * 400, "ab" * 400 + "c", "b" + "ab" * 399, "ab" * 200 + "xb" + "ab" * 199}
     rows = [(n % 3 == 0, text, n) for n, text in enumerate(sorted(texts))]
     expected = [
-        (a[0], a[1], b[1]) for a, b in combinations(rows, 2) if a[0] == b[0] and one_edit_apart(a[1], b[1])
+        (a[0], a[1], b[1])
+        for a, b in combinations(rows, 2)
+        if a[0] == b[0] and one_edit_apart(a[1], b[1])
     ]
     found = one_edit_pairs(frame(shuffling_spark, rows, "block boolean, text string, id long"))
     assert_same_rows(found, expected)
@@ -145,7 +159,7 @@ def test_frequent_sets_equal_counting_all_subsets(spark, small_basket):
     baskets += ["abcdefghijklmnop", "ijklmno", "ijklm", "kmop", "nopa"]
     rows = [(number, item) for number, basket in enumerate(baskets) for item in basket]
     members = frame(spark, [*rows, *rows[:20], (None, "a"), (0, None)], "basket long, item string")
-    counts = Counter(s for b in baskets for size in (2, 3, 4) for s in combinations(sorted(b), size))
+    counts = Counter(s for b in baskets for n in (2, 3, 4) for s in combinations(sorted(b), n))
     found = union_all(frequent_sets(Baskets.of(members, small_basket), min_baskets=3, max_size=4))
     expected = [(items, count) for items, count in counts.items() if count >= 3]
     assert_same_rows(found.select(F.sort_array("items"), "together"), expected)

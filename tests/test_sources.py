@@ -6,14 +6,15 @@ from datetime import date
 import pytest
 from pyspark.errors import AnalysisException
 
-from smelthouse.schemas import DEMOGRAPHICS, SOURCES
-from smelthouse.sources.extracts import extract_paths, read_extract, read_extracts
+from smelthouse.schemas import CUSTOMERS, DEMOGRAPHICS, LOCATIONS, SOURCES
+from smelthouse.sources.extracts import extract_paths, find_extracts, read_extract, read_extracts
 from smelthouse.sources.text_lines import read_landing_folder
 from tests.support import assert_same_rows
 
 SCHEMA = SOURCES[DEMOGRAPHICS]
 ONE_LINE_TEXTS = ["a,b", '"', '""', 'x"y', "\\", 'a\\"b', " a ", "\t", "#x", "null", "\\N", "é𠮷"]
 BROKEN_TEXTS = ["a\nb", "a\r\nb", "a\rb", "\n", "\r\n\r\n", '"\r\n"', 'a\r\n,"x",\r\nb']
+ALL_TEXTS = ONE_LINE_TEXTS + BROKEN_TEXTS
 
 
 @pytest.fixture(scope="module")
@@ -27,7 +28,7 @@ def splitting_spark(spark):
 @pytest.mark.parametrize("line_end", ["\r\n", "\n"])
 @pytest.mark.parametrize(
     "texts, small_file_bytes",
-    [(ONE_LINE_TEXTS + BROKEN_TEXTS, 10_000), (ONE_LINE_TEXTS + BROKEN_TEXTS, 0), (ONE_LINE_TEXTS, 0)],
+    [(ALL_TEXTS, 10_000), (ALL_TEXTS, 0), (ONE_LINE_TEXTS, 0)],
 )
 def test_values_survive_an_extract(splitting_spark, tmp_path, line_end, texts, small_file_bytes):
     rows = [(text, date(1000 + 50 * n, 1, 2), text) for n, text in enumerate(texts)]
@@ -62,6 +63,15 @@ def test_a_missing_extract_fails_when_it_is_opened(spark, tmp_path):
         read_extracts(spark, extract_paths(str(tmp_path)))
 
 
+def test_extracts_are_found_by_system_and_name_in_any_case(spark, tmp_path):
+    expected = {CUSTOMERS: "crm/crm_cust_info.csv", LOCATIONS: "From_ERP/Loc_A101.csv"}
+    for name in [*expected.values(), "crm/cust_az12.csv", "crm/notes.txt", "readme.txt"]:
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).touch()
+    found = find_extracts(spark, str(tmp_path))
+    assert found == {table: f"{tmp_path}/{name}" for table, name in expected.items()}
+
+
 def test_lines_are_numbered_across_the_splits_of_a_file(splitting_spark, tmp_path):
     files = {
         "a/day 1/x+y%.csv": [f"line {n}\r" if n % 5 else "" for n in range(1, 120)],

@@ -81,6 +81,22 @@ def test_a_run_frees_its_own_superseded_writes_and_no_others(spark, tmp_path):
     assert versions == [1, 4, 5]
 
 
+def test_the_superseded_folders_are_all_that_readers_no_longer_need(spark, tmp_path):
+    def next_run():
+        return Warehouse(spark, str(tmp_path), "listed_").table("silver", "by_month")
+
+    def rows(*values):
+        return frame(spark, values, "n long, month date")
+
+    next_run().replace(rows((0, JANUARY)), "month")
+    next_run().replace(rows((1, JANUARY), (2, FEBRUARY)), "month")
+    next_run().replace_partitions(rows((3, FEBRUARY)), "month", [FEBRUARY])
+    table = next_run()
+    superseded = [folder.removeprefix(table.path) for folder in table.superseded_folders()]
+    assert superseded == ["/dwh_version=00000001", f"/dwh_version=00000002/month={FEBRUARY}"]
+    assert_holds(table, [(1, JANUARY), (3, FEBRUARY)])
+
+
 def test_stored_tables_can_be_attached_to_another_catalog(spark, tmp_path):
     root = str(tmp_path / "it's a warehouse")
     rows = spark.range(3).withColumn("part", F.col("id") % 2)

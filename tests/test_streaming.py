@@ -35,7 +35,8 @@ def feed(spark, warehouse, tmp_path, monkeypatch):
     def run(start, failing_table, **batches):
         def deliver(number):
             for table, parts in batches.items():
-                frame(spark, parts[number], table).write.parquet(str(tmp_path / table / str(number)))
+                folder = tmp_path / table / str(number)
+                frame(spark, parts[number], table).write.parquet(str(folder))
 
         def catch_up():
             streams = [watch_deliveries(spark, str(tmp_path / table), table) for table in batches]
@@ -80,7 +81,8 @@ def test_every_delivered_line_is_appended_to_the_fact_with_its_keys(spark, wareh
     stored = feed(sales.start_fact_load, sales.STREAMED_FACT, crm_sales_delta=batches)
     assert_same_rows(
         stored.select("order_number", "product_key", "customer_key", "load_day"),
-        [("O1", 7, 1, FRIDAY.date()), ("O1", 7, 2, FRIDAY.date()), *[("O2", 7, None, MONDAY.date())] * 2],
+        [("O1", 7, 1, FRIDAY.date()), ("O1", 7, 2, FRIDAY.date())]
+        + [("O2", 7, None, MONDAY.date())] * 2,
     )
 
 
@@ -90,8 +92,8 @@ def test_a_correction_withdraws_its_earlier_amount_from_another_month(feed):
         [line("O1", TUESDAY, 20241205, 12), line("O2", MONDAY), line("O3", MONDAY, 20241206, 9)],
         [line("O3", MONDAY, 20241206, 5), line("O1", MONDAY, 20241105)],
     ]
-    feed_totals = partial(feed, sales.start_monthly_totals, crm_sales_delta=batches)
-    assert_same_rows(feed_totals(sales.MONTHLY_TOTALS), [(date(2024, 12, 1), 2, 17), (None, 1, None)])
+    stored = feed(sales.start_monthly_totals, sales.MONTHLY_TOTALS, crm_sales_delta=batches)
+    assert_same_rows(stored, [(date(2024, 12, 1), 2, 17), (None, 1, None)])
 
 
 def test_faults_are_counted_per_load_day(feed):
@@ -101,17 +103,27 @@ def test_faults_are_counted_per_load_day(feed):
         [line("O4", FRIDAY, day=20990101, amount=None), line("O5", FRIDAY, day=None)],
     ]
     stored = feed(sales.start_quality_monitor, sales.DAILY_FAULTS, crm_sales_delta=batches)
-    assert_same_rows(stored, [(MONDAY.date(), 10, 0, 0, 1, False), (FRIDAY.date(), 3, 2, 1, 1, True)])
+    expected = [(MONDAY.date(), 10, 0, 0, 1, False), (FRIDAY.date(), 3, 2, 1, 1, True)]
+    assert_same_rows(stored, expected)
 
 
 def test_the_latest_customer_record_wins_whenever_it_arrives(feed):
     old, new = date(2020, 1, 1), date(2024, 1, 1)
     batches = [
-        [record(1, " Ada", new, MONDAY), record(2, "Ida", None, FRIDAY), record(3, "Ola", old, MONDAY)],
-        [record(1, "Stale", old, FRIDAY), record(2, "Early", None, MONDAY), record(None, "", new, MONDAY)],
+        [
+            record(1, " Ada", new, MONDAY),
+            record(2, "Ida", None, FRIDAY),
+            record(3, "Ola", old, MONDAY),
+        ],
+        [
+            record(1, "Stale", old, FRIDAY),
+            record(2, "Early", None, MONDAY),
+            record(None, "", new, MONDAY),
+        ],
         [record(2, "Eva", None, FRIDAY)],
     ]
-    stored = feed(customers.start_customer_upsert, customers.CURRENT_CUSTOMERS, crm_cust_delta=batches)
+    table = customers.CURRENT_CUSTOMERS
+    stored = feed(customers.start_customer_upsert, table, crm_cust_delta=batches)
     assert_same_rows(
         stored.select("cst_id", "cst_firstname", "cst_marital_status", "records_seen"),
         [(1, "Ada", "Single", 2), (2, "Eva", "Single", 3), (3, "Ola", "Single", 1)],
@@ -164,7 +176,8 @@ def test_files_are_picked_up_from_a_landing_folder(warehouse, tmp_path):
         query = landing.start_folder_ingest(warehouse, str(tmp_path))
         query.processAllAvailable()
         query.stop()
+    stored = warehouse.read("bronze", schemas.LOCATIONS)
     assert_same_rows(
-        warehouse.read("bronze", schemas.LOCATIONS).select("cid", "cntry", "dwh_file_path", "dwh_line_no"),
+        stored.select("cid", "cntry", "dwh_file_path", "dwh_line_no"),
         [(day, "DE", f"{schemas.LOCATIONS}/{day}/a.csv", 2) for day in ("day 1", "day 2")],
     )
