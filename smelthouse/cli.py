@@ -8,16 +8,15 @@ from datetime import date
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
-from smelthouse.analytics import customers, orders, products, sales
 from smelthouse.incremental.deliveries import FEEDS, merge_deliveries
 from smelthouse.landing.autoload import load_detected
 from smelthouse.landing.ingest import LEDGER, ingest_files
 from smelthouse.plans.layers import stored_layer
 from smelthouse.plans.loading import LoadError
 from smelthouse.plans.refresh import DATA_LAYERS, refresh
-from smelthouse.plans.star import Star, StoredStar
 from smelthouse.quality.checks import Scope
 from smelthouse.quality.suites import run_gold_suite, run_layer_suite
+from smelthouse.reports import REPORTS, Stored
 from smelthouse.schemas import SOURCES
 from smelthouse.session import build_session
 from smelthouse.sources.extracts import find_extracts, read_extracts
@@ -26,23 +25,10 @@ from smelthouse.sources.text_lines import read_landing_folder, read_lines
 from smelthouse.storage.files import Location
 from smelthouse.storage.table import TableNotFound
 from smelthouse.storage.warehouse import Warehouse
-from smelthouse.streaming.landing import start_folder_ingest
+from smelthouse.streaming.folders import STREAMS
 
 log = logging.getLogger(__name__)
 
-REPORTS: dict[str, Callable[[Star], DataFrame]] = {
-    "sales-by-country": sales.by_country,
-    "revenue-by-category": sales.by_category,
-    "monthly-sales": sales.by_month,
-    "sales-summary": sales.summary_cube,
-    "category-growth": sales.category_growth,
-    "top-products": sales.top_products_by_country,
-    "sales-by-demographics": sales.by_demographics,
-    "customer-value": lambda star: customers.value_report(star, date.today()),
-    "product-performance": products.performance_report,
-    "delivery-performance": orders.delivery_performance,
-}
-
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run one command and return the exit status."""
@@ -70,7 +56,7 @@ def _load(warehouse: Warehouse, options: argparse.Namespace) -> None:
         found = find_extracts(warehouse.spark, options.extracts) if options.extracts else {}
         paths = found | dict(options.extract)
         if missing := SOURCES.keys() - paths.keys():
-            raise ValueError(f"no extract given for {', '.join(sorted(missing))}")
+            raise ValueError(f"found no extract for {', '.join(sorted(missing))}")
         if options.detect:
             _show(load_detected(warehouse, read_lines(warehouse.spark, paths)), options)
             layers.remove("bronze")
@@ -80,7 +66,7 @@ def _load(warehouse: Warehouse, options: argparse.Namespace) -> None:
         report = refresh(
             warehouse, sources, layers, options.run_date, options.strict_dates, options.run_id
         )
-        _show(report.to_frame(), options)
+        _show(report.to_frame().orderBy("layer", "table_name"), options)
 
 
 def _merge(warehouse: Warehouse, options: argparse.Namespace) -> None:
@@ -96,13 +82,22 @@ def _merge(warehouse: Warehouse, options: argparse.Namespace) -> None:
 
 def _ingest(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """append the new files of a landing folder to bronze"""
-    if options.follow:
-        start_folder_ingest(warehouse, options.landing).awaitTermination()
-    else:
-        ingest_files(warehouse, read_landing_folder(warehouse.spark, options.landing))
+    ingest_files(warehouse, read_landing_folder(warehouse.spark, options.landing))
     _show(warehouse.read("audit", LEDGER), options)
 
 
+def _stream(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    """keep tables current from the files that arrive in a folder"""
+    query = STREAMS[options.name](warehouse, options.folder)
+    try:
+        if options.once:
+            query.processAllAvailable()
+        else:
+            query.awaitTermination()
+    finally:
+        query.stop()
+
+
 def _check(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """run the quality checks and store their findings in the audit namespace"""
     silver = stored_layer(warehouse, "silver")
@@ -110,12 +105,12 @@ def _check(warehouse: Warehouse, options: argparse.Namespace) -> None:
         scope = Scope({layer: stored_layer(warehouse, layer)}, silver, options.run_date)
         counts = run_gold_suite(warehouse) if layer == "gold" else run_layer_suite(warehouse, scope)
         print(f"Checks of {layer}")
-        _show(counts, options)
+        _show(counts.orderBy("passed", "check_name"), options)
 
 
 def _report(warehouse: Warehouse, options: argparse.Namespace) -> None:
-    """compute a report from the stored gold tables"""
-    _deliver(REPORTS[options.name](StoredStar.of_warehouse(warehouse)), options)
+    """compute a report or a model's predictions from the stored tables"""
+    _deliver(REPORTS[options.name](Stored(warehouse, options.run_date)), options)
 
 
 def _sql(warehouse: Warehouse, options: argparse.Namespace) -> None:
@@ -154,7 +149,7 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def command(name: str, run: Callable) -> argparse.ArgumentParser:
-        added = commands.add_parser(name, help=run.__doc__)
+        added = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         added.set_defaults(run=run)
         added.add_argument("--warehouse", required=True, help="root folder of the stored tables")
         added.add_argument("--namespace-prefix", default="", help="for sharing a catalog")
@@ -163,10 +158,7 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     command("init", _init)
-    load, check = command("load", _load), command("check", _check)
-    for layered in (load, check):
-        layered.add_argument("--layer", action="append", choices=DATA_LAYERS, help="default: all")
-        layered.add_argument("--run-date", type=date.fromisoformat, default=date.today())
+    load = command("load", _load)
     load.add_argument("--extracts", help="folder with crm/<table>.csv and erp/<table>.csv")
     load.add_argument(
         "--extract", action="append", default=[], type=_table_and_path, metavar="TABLE=PATH"
@@ -175,13 +167,22 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--strict-dates", action="store_true", help="fail on impossible dates")
     load.add_argument("--run-id", help="resume the stopped run of this name")
     command("merge", _merge).add_argument("deliveries", help="folder with <table>.parquet")
-    ingest = command("ingest", _ingest)
-    ingest.add_argument("landing", help="folder with <table>/.../<file>.csv")
-    ingest.add_argument("--follow", action="store_true", help="keep running as files arrive")
-    command("superseded", _superseded)
-    report, sql = command("report", _report), command("sql", _sql)
-    report.add_argument("name", choices=REPORTS)
+    command("ingest", _ingest).add_argument("landing", help="folder with <table>/.../<file>.csv")
+    stream = command("stream", _stream)
+    stream.add_argument("name", choices=STREAMS)
+    stream.add_argument("folder", help="the landing folder, or one with <table>/<file>.parquet")
+    stream.add_argument("--once", action="store_true", help="stop when all files are loaded")
+    check, report, sql = command("check", _check), command("report", _report), command("sql", _sql)
+    report.add_argument("name", choices=REPORTS, metavar="name", help=", ".join(REPORTS))
     sql.add_argument("query")
+    command("superseded", _superseded)
+
+    for layered in (load, check):
+        layered.add_argument("--layer", action="append", choices=DATA_LAYERS, help="default: all")
+    for dated in (load, check, report):
+        dated.add_argument(
+            "--run-date", type=date.fromisoformat, default=date.today(), help="default: today"
+        )
     for answering in (report, sql):
         answering.add_argument("--output", help="write all rows to this new Parquet folder")
     return parser

@@ -10,7 +10,7 @@ import pytest
 from smelthouse import cli, schemas
 from smelthouse.sources.extracts import extract_paths
 from tests.shop import SHOP
-from tests.support import write_folder
+from tests.support import frame, write_folder
 
 
 @pytest.fixture
@@ -69,6 +69,16 @@ def test_merged_deliveries_reach_the_reports_with_the_next_gold_load(run, tmp_pa
     assert "/gold/fact_sales/dwh_version=00000001\n" in run("superseded")
 
 
+def test_a_stream_catches_up_with_its_folder_and_resumes_from_there(spark, run, tmp_path, prefix):
+    inbox = tmp_path / "inbox"
+    for day in (2, 3):
+        line = ("O1", "P1", 5, 20240105, 0, 0, 10, 1, 10, datetime(2025, 1, day))
+        files = inbox / schemas.SALES_DELIVERIES / str(day)
+        frame(spark, [line], schemas.SALES_DELIVERIES).write.parquet(str(files))
+        run("stream", "sales-faults", str(inbox), "--once")
+    assert "|2|" in run("sql", f"SELECT sum(row_count) FROM {prefix}audit.daily_sales_faults")
+
+
 def test_a_missing_extract_stops_the_load_before_anything_is_stored(run, tmp_path):
     (tmp_path / "extracts").mkdir()
     run("load", "--extracts", str(tmp_path / "extracts"), status=1)
