@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from smelthouse.analytics import baskets, customers, identity, orders, products, sales
+from smelthouse.analytics import baskets, cube, customers, identity, orders, products, sales
 from smelthouse.plans.layers import cleaned_layer, joinable_layer
 from smelthouse.plans.star import LiveStar
 from smelthouse.schemas import CUSTOMERS, DEMOGRAPHICS, PRODUCTS, SALES
@@ -32,7 +32,7 @@ def sales_summary_cube(
 ) -> DataFrame:
     """Store sales by year, country and category with all subtotals, as ``gold.sales_summary``."""
     warehouse = warehouse or Warehouse.scratch(spark)
-    summary = sales.summary_cube(LiveStar.of_folder(spark, data_dir))
+    summary = cube.summary_cube(LiveStar.of_folder(spark, data_dir))
     return warehouse.table("gold", "sales_summary").replace(summary)
 
 

@@ -37,41 +37,6 @@ def by_month(star: Star) -> DataFrame:
     )
 
 
-def summary_cube(star: Star) -> DataFrame:
-    """Sales by year, country and category, with all subtotals.
-
-    ``level`` tells a subtotal from a real null: it adds 4 if the row totals over the years, 2 for
-    the countries and 1 for the categories.
-
-    Counting distinct orders in Spark's own ``cube`` shuffles every order once per level. Here an
-    order's cells, which the size of the cube bounds, meet in one task and are rolled up there.
-    """
-    axes = {"order_year": 4, "country": 2, "category": 1}
-    measures = ("line_count", "total_quantity", "total_sales")
-    cells = (
-        star.lines("order_date", "country", "category", "order_number", "quantity", "sales_amount")
-        .withColumn("order_year", F.year("order_date"))
-        .groupBy("order_number", *axes)
-        .agg(
-            F.count("*").alias("line_count"),
-            sum_or_zero("quantity").alias("total_quantity"),
-            sum_or_zero("sales_amount").alias("total_sales"),
-        )
-    )
-    sums = [F.sum(name).alias(name) for name in measures]
-    shown = {axis: F.expr(f"IF(level & {bit} = 0, {axis}, NULL)") for axis, bit in axes.items()}
-    return (
-        cells.repartition("order_number")
-        .withColumn("level", F.expr(f"explode(sequence(0, {sum(axes.values())}))"))
-        .withColumns(shown)
-        .groupBy("order_number", "level", *axes)
-        .agg(*sums)
-        .groupBy("level", *axes)
-        .agg(F.count("order_number").alias("order_count"), *sums)
-        .select("level", *axes, "line_count", "order_count", "total_quantity", "total_sales")
-    )
-
-
 def category_growth(star: Star) -> DataFrame:
     """Each category's monthly sales beside the month before, the year before and year to date."""
     monthly = (

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor, as_completed
+from contextvars import copy_context
 from typing import TypeVar
 from uuid import uuid4
 
@@ -25,7 +26,10 @@ def run_together(spark: SparkSession, steps: Sequence[Callable[[], Result]]) ->
         return step()
 
     with ThreadPoolExecutor(max_workers=max(len(steps), 1)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(run_tagged), s) for s in steps]
+        running = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(run_tagged), step)
+            for step in steps
+        ]
         try:
             for finished in as_completed(running):
                 finished.result()

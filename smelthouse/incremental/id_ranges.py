@@ -1,0 +1,40 @@
+"""Customer tables in one folder per range of ids, so that an upsert rewrites only its own ranges.
+
+New customers get the highest ids and so touch few ranges. The ranges wrap around, which bounds the
+number of folders however sparse the ids are.
+"""
+
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from smelthouse.storage.table import Table
+
+ID_RANGE = "dwh_id_range"
+
+IDS_PER_RANGE = 10_000_000
+_RANGES = 1024
+
+
+def store_by_id_range(table: Table, customers: DataFrame) -> None:
+    """Replace the whole table by ``customers``."""
+    table.replace(_by_range(customers), ID_RANGE)
+
+
+def rewrite_id_ranges(
+    table: Table, batch: DataFrame, upsert: Callable[[DataFrame, DataFrame], DataFrame]
+) -> None:
+    """Replace the ranges that ``batch`` mentions by ``upsert`` of their stored rows and it."""
+    ranges = [number for (number,) in batch.select(_id_range()).dropna().distinct().collect()]
+    if ranges:
+        stored = table.read().where(F.col(ID_RANGE).isin(ranges)).drop(ID_RANGE)
+        table.replace_partitions(_by_range(upsert(stored, batch)), ID_RANGE, ranges)
+
+
+def _by_range(customers: DataFrame) -> DataFrame:
+    return customers.withColumn(ID_RANGE, _id_range()).hint("rebalance", ID_RANGE)
+
+
+def _id_range() -> Column:
+    return F.expr(f"int(pmod(cst_id div {IDS_PER_RANGE}, {_RANGES}))")

@@ -6,9 +6,10 @@ purchases. Within a shelf every customer ranks the products alike, so the best o
 catalog can be found exactly without pairing customers with products, or purchases with each other.
 """
 
+from collections.abc import Mapping
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from smelthouse.operators.joins import lookup
@@ -41,49 +42,55 @@ def recommend_products(
 def learn_shelves(purchases: DataFrame, shelves: int) -> DataFrame:
     """Each product of distinct ``purchases`` with its number of ``buyers`` and its ``shelf``.
 
-    The shelves start from one best seller each.
+    The shelves start from one best seller each. Products that no buyer connects with any of them
+    share one more.
     """
-    buyers = purchases.groupBy("product_number").count()
-    best_sellers = buyers.orderBy(F.desc("count"), "product_number").limit(shelves)
-    in_order = "sort_array(collect_list(struct(-count, product_number))).product_number"
-    catalog = materialize(
-        best_sellers.selectExpr(f"{in_order} AS seeds").selectExpr(
-            "posexplode(seeds) AS (shelf, product_number)"
-        )
-    )
+    products = materialize(purchases.groupBy("product_number").agg(F.count("*").alias("buyers")))
+    best_sellers = products.orderBy(F.desc("buyers"), "product_number").limit(shelves)
+    seeds = best_sellers.agg(F.sort_array(F.collect_list("product_number")).alias("seeds"))
+    shelf_of = seeds.select(F.posexplode("seeds").alias("shelf", "product_number"))
     for _ in range(_PASSES):
-        catalog = _reshelved(purchases, catalog, range(shelves))
-    return catalog
+        placed = lookup(purchases, shelf_of, "product_number", hot_in="rows")
+        shelf_of = materialize(_favourite_shelves(materialize(_votes(placed, purchases))))
+    return products.join(shelf_of, "product_number", "left").fillna(shelves, ["shelf"])
 
 
-def _reshelved(purchases: DataFrame, catalog: DataFrame, shelves: range) -> DataFrame:
-    """Move each product to the shelf that its buyers' other purchases favour most beyond chance."""
-    shelf_of = catalog.select("product_number", "shelf")
-    placed = materialize(lookup(purchases, shelf_of, "product_number", hot_in="rows"))
+def _votes(placed: DataFrame, purchases: DataFrame) -> DataFrame:
+    """For each product and shelf, how much else its buyers have bought from that shelf."""
     # Someone who buys many products says little about any two of them.
-    tastes = placed.groupBy("customer_id").agg(
-        F.expr(f"{_UNIT} div greatest(count(*) - 1, 1) AS voice"),
-        *(F.expr(f"count_if(shelf = {n}) AS on_{n}") for n in shelves),
+    voice = f"{_UNIT} div greatest(sum(owned) OVER (PARTITION BY customer_id) - 1, 1)"
+    tastes = materialize(
+        placed.groupBy("customer_id", F.col("shelf").alias("liked"))
+        .agg(F.count("*").alias("owned"))
+        .withColumn("voice", F.expr(voice))
+        .where(F.isnotnull("liked"))
     )
-    votes = materialize(
-        lookup(placed, materialize(tastes), "customer_id", "inner", hot_in="rows")
-        .groupBy("product_number")
-        .agg(
-            F.count("*").alias("buyers"),
-            *(F.expr(f"sum((on_{n} - int(shelf <=> {n})) * voice) AS for_{n}") for n in shelves),
-        )
+    return (
+        lookup(placed, tastes, "customer_id", "inner", keys_like=purchases, hot_in="rows")
+        .groupBy("product_number", "liked")
+        .agg(F.expr("sum((owned - int(shelf <=> liked)) * voice) AS votes"))
     )
-    totals = votes.selectExpr(*(f"coalesce(sum(for_{n}), 0)" for n in shelves)).first()
-    by_chance = [f"(all_votes * {total / max(sum(totals), 1)!r}D)" for total in totals]
-    surprises = ", ".join(f"(for_{n} - {by_chance[n]}) / sqrt({by_chance[n]} + 1)" for n in shelves)
+
+
+def _favourite_shelves(votes: DataFrame) -> DataFrame:
+    """Move each product to the shelf whose votes for it are furthest beyond chance."""
+    totals = dict(votes.groupBy("liked").sum("votes").collect())
+    shelf_share = _of_shelf("liked", totals) / max(sum(totals.values()), 1)
+    by_chance = F.sum("votes").over(Window.partitionBy("product_number")) * shelf_share
     return (
-        votes.selectExpr("*", " + ".join(f"for_{n}" for n in shelves) + " AS all_votes")
-        .selectExpr("product_number", "buyers", f"array({surprises}) AS surprises")
-        .withColumn("shelf", F.expr("int(array_position(surprises, array_max(surprises))) - 1"))
-        .drop("surprises")
+        votes.withColumn("by_chance", by_chance)
+        .withColumn("surprise", F.expr("(votes - by_chance) / sqrt(by_chance + 1)"))
+        .groupBy("product_number")
+        .agg(F.max_by("liked", F.struct("surprise", "liked")).alias("shelf"))
     )
 
 
+def _of_shelf(column: str, numbers: Mapping[int, int]) -> Column:
+    """The whole number that belongs to the shelf in ``column``."""
+    listed = (f"{numbers.get(shelf, 0)}L" for shelf in range(max(numbers, default=0) + 1))
+    return F.expr(f"array({', '.join(listed)})[{column}]")
+
+
 def best_offers(purchases: DataFrame, catalog: DataFrame, places: int) -> DataFrame:
     """Each customer's highest-scoring unbought products; ties go by buyers and then by number."""
     by_buyers = catalog.withColumn("fewer_buyers", -F.col("buyers"))
@@ -98,18 +105,16 @@ def best_offers(purchases: DataFrame, catalog: DataFrame, places: int) -> DataFr
         .orderBy("leader")
         .collect()
     )
+    first_slot = _of_shelf("shelf", {row.shelf: row.first_slot for row in shelves})
+    shelf_purchases = _of_shelf("shelf", {row.shelf: row.purchases for row in shelves})
 
-    def of_shelf(field: str) -> str:
-        entries = ", ".join(f"{shelf.shelf}, {shelf[field]}L" for shelf in shelves)
-        return f"map({entries or '0, 0L'})[shelf]"
-
-    slots = slots.withColumn("place", F.expr(f"slot - {of_shelf('first_slot')}"))
+    slots = slots.withColumn("place", F.col("slot") - first_slot)
     place_of = slots.select("product_number", "shelf", "place")
     owned = lookup(purchases, place_of, "product_number", "inner", hot_in="rows")
     candidates = materialize(_open_places(owned, [shelf.shelf for shelf in shelves], places))
 
     typical = TYPICAL_PURCHASES / max(sum(shelf.purchases for shelf in shelves), 1)
-    score = F.expr(f"buyers * (owned / {of_shelf('purchases')} + {typical!r}D)")
+    score = F.col("buyers") * (F.col("owned") / shelf_purchases + typical)
     best_first = Window.partitionBy("customer_id").orderBy(
         score.desc(), F.desc("buyers"), "product_number"
     )

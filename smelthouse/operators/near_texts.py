@@ -6,14 +6,8 @@ from pyspark.sql import functions as F
 from smelthouse.operators.joins import lookup, with_match
 from smelthouse.storage.scratch import materialize
 
-# One edit leaves the first or the last half of a text as it was. The halves are measured on the
-# shorter of the two texts, which is the text itself or one that is a character shorter.
-_HALVES = """
-    flatten(transform(array(length(text) - 1, length(text)), size -> array(
-        xxhash64(block, size, 'first', left(text, size div 2)),
-        xxhash64(block, size, 'last', right(text, size div 2))
-    )))
-"""
+# An edit falls into one of this many parts of a text, and leaves the rest as it was.
+_PARTS = 4
 
 # The text around a hole, which stands for one of its characters or for one more.
 _AROUND_HOLE = "xxhash64(block, left(text, kept), substr(text, kept + dropped + 1))"
@@ -27,12 +21,13 @@ def one_edit_pairs(texts: DataFrame) -> DataFrame:
 
     Two texts are one edit apart exactly if they agree around a hole, so the join on that finds
     nothing but results, however large a block is. Since a text has two holes per character, holes
-    are only cut into the few texts that share a half with another one.
+    are only cut into a part of it if another text agrees with all the rest.
     """
-    halves = texts.selectExpr("block", "id", f"explode({_HALVES}) AS half")
-    suspects = with_match(texts, _sharing(halves, "half"), ["block", "id"])
+    places = _sharing(_parts(texts), "rest").selectExpr(
+        "block", "id", "explode(sequence(start, stop)) AS kept"
+    )
     holes = materialize(
-        suspects.selectExpr("*", "explode(sequence(0, length(text))) AS kept")
+        texts.join(places.distinct(), ["block", "id"])
         .selectExpr("*", "explode(IF(kept < length(text), array(0, 1), array(0))) AS dropped")
         .selectExpr("block", "id", f"{_AROUND_HOLE} AS hole")
     )
@@ -52,6 +47,22 @@ def one_edit_pairs(texts: DataFrame) -> DataFrame:
     )
 
 
+def _parts(texts: DataFrame) -> DataFrame:
+    """Each part's ``start`` and ``stop``, with a hash of the ``rest`` of its text.
+
+    Parts are measured on the shorter of two texts: the text itself, or one that lacks a character.
+    """
+    rest = "xxhash64(block, size, part, left(text, start), right(text, size - stop))"
+    return (
+        texts.selectExpr("*", "explode(array(length(text) - 1, length(text))) AS size")
+        .selectExpr("*", f"explode(sequence(0, {_PARTS - 1})) AS part")
+        .where("size >= 0")
+        .withColumn("start", F.expr(f"size * part div {_PARTS}"))
+        .withColumn("stop", F.expr(f"size * (part + 1) div {_PARTS}"))
+        .selectExpr("block", "id", "start", "stop", f"{rest} AS rest")
+    )
+
+
 def _sharing(rows: DataFrame, column: str) -> DataFrame:
     """The rows that have their value of ``column`` in common with another row."""
     repeated = rows.groupBy(column).count().where("count > 1").select(column)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from smelthouse import schemas
 from smelthouse.concurrency import run_together
 from smelthouse.functions.dates import month_of
+from smelthouse.operators.frames import evaluated_once
 from smelthouse.operators.joins import fits_broadcast, lookup
 from smelthouse.plans import gold
 from smelthouse.plans.gold import CUSTOMER_DIMENSION, DIMENSIONS, PRODUCT_DIMENSION, Dimension
@@ -55,7 +56,8 @@ class Star(ABC):
         ``has_product`` are true where it does, and ``order_month`` may be named too.
         """
         links = self._links(columns, counted=False)
-        fact = lines = self._narrow_fact(columns, links)
+        fact = self._narrow_fact(columns, links)
+        lines = self._ready_to_filter(fact)
         for key, table in links:
             lines = lookup(lines, table, key, keys_like=fact)
         return lines.selectExpr(*columns)
@@ -68,7 +70,8 @@ class Star(ABC):
         """
         links = self._links(by, counted=True)
         links.sort(key=lambda link: (not fits_broadcast(link.table), len(link.table.columns)))
-        fact = lines = self._narrow_fact([measure, *by], links)
+        fact = self._narrow_fact([measure, *by], links)
+        lines = self._ready_to_filter(fact)
         total = F.sum(measure).alias(measure)
         for link in links:
             if link is links[-1] and not fits_broadcast(link.table):
@@ -93,6 +96,9 @@ class Star(ABC):
         fact = self._fact().withColumn("order_month", month_of("order_date"))
         return fact.selectExpr(*_among(fact, [*columns, *(link.key for link in links)]))
 
+    def _ready_to_filter(self, fact: DataFrame) -> DataFrame:
+        return fact
+
 
 class StoredStar(Star):
     """The gold tables as they are stored. A dimension is only joined if its columns are used."""
@@ -148,6 +154,13 @@ class LiveStar(Star):
     def _fact(self) -> DataFrame:
         return gold.order_lines(self._silver[schemas.SALES])
 
+    def _ready_to_filter(self, fact: DataFrame) -> DataFrame:
+        """Parsing a date anew in each filter would make a method too long for the JVM's JIT."""
+        for column in fact.schema:
+            if column.dataType == schemas.DATE:
+                fact = fact.withColumn(column.name, evaluated_once(F.col(column.name)))
+        return fact
+
     def _links(self, columns: Collection[str], counted: bool) -> list[_Link]:
         steps = [partial(self._link, dimension, columns, counted) for dimension in DIMENSIONS]
         return run_together(self._silver[schemas.SALES].sparkSession, steps)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from smelthouse.functions import rules
 from smelthouse.functions.dates import number_from_date
 from smelthouse.functions.text import is_padded
-from smelthouse.operators.frames import labelled, union_all
+from smelthouse.operators.frames import evaluated_once, labelled, union_all
 from smelthouse.operators.joins import not_in
 from smelthouse.operators.validity import with_validity_end
 from smelthouse.plans.silver import VERSION_TIE_BREAKERS
@@ -62,7 +62,8 @@ class Scope:
 
         def of_layer(layer: str) -> DataFrame:
             rows = self.layers[layer][table]
-            rows = rows.where(where[layer]) if where else rows
+            if where:
+                rows = rows.withColumn("offends", where[layer]).where("offends").drop("offends")
             return labelled(_as_raw_types(table, rows) if layer == "silver" else rows, layer=layer)
 
         return union_all(map(of_layer, self.layers))
@@ -148,7 +149,8 @@ def sales_order_dates(scope: Scope) -> DataFrame:
 
 def sales_date_sequence(scope: Scope) -> DataFrame:
     """Order lines that were ordered after they were shipped or due."""
-    return scope.rows(SALES, bronze=is_out_of_sequence(), silver=is_out_of_sequence())
+    offends = is_out_of_sequence()
+    return scope.rows(SALES, bronze=offends, silver=evaluated_once(offends))
 
 
 def sales_amounts(scope: Scope) -> DataFrame:

@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from smelthouse.analytics import baskets, customers, identity, orders, products, sales
+from smelthouse.analytics import baskets, cube, customers, identity, orders, products, sales
 from smelthouse.models.categories import impute_categories
 from smelthouse.models.demand import forecast_demand
 from smelthouse.models.late_shipment import late_shipment_probability
@@ -61,7 +61,7 @@ REPORTS: dict[str, Callable[[Stored], DataFrame]] = {
     "sales-by-country": lambda at: sales.by_country(at.star),
     "revenue-by-category": lambda at: sales.by_category(at.star),
     "monthly-sales": lambda at: sales.by_month(at.star),
-    "sales-summary": lambda at: sales.summary_cube(at.star),
+    "sales-summary": lambda at: cube.summary_cube(at.star),
     "category-growth": lambda at: sales.category_growth(at.star),
     "top-products": lambda at: sales.top_products_by_country(at.star),
     "sales-by-demographics": lambda at: sales.by_demographics(at.star),

@@ -25,6 +25,15 @@ def create_namespace(spark: SparkSession, name: str, path: str) -> None:
     spark.sql(f"CREATE SCHEMA IF NOT EXISTS {name} LOCATION {sql_text(path)}")
 
 
+def is_listed(spark: SparkSession, name: str) -> bool:
+    """Whether a table has an entry. Fails on a view or managed table, which is someone else's."""
+    if not spark.catalog.tableExists(name):
+        return False
+    if spark.catalog.getTable(name).tableType != "EXTERNAL":
+        raise ValueError(f"{name} is not a table of this warehouse; choose a namespace prefix")
+    return True
+
+
 def define_table(
     spark: SparkSession,
     name: str,
@@ -37,15 +46,15 @@ def define_table(
     columns = schema.toNullable().toDDL()
     partitioning = f"PARTITIONED BY ({partition_by})" if partition_by else ""
     definition = f"({columns}) USING parquet {partitioning} LOCATION {sql_text(path)}"
-    if partition_by is None and not spark.catalog.tableExists(name):
+    if partition_by is None and not is_listed(spark, name):
         spark.sql(f"CREATE TABLE {name} {definition}")
         return
     draft = f"{name}__draft"
-    spark.sql(f"DROP TABLE IF EXISTS {draft}")
+    _drop_entry(spark, draft)
     spark.sql(f"CREATE TABLE {draft} {definition}")
     if partition_by:
         add_partitions(spark, draft, partition_paths)
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    _drop_entry(spark, name)
     spark.sql(f"ALTER TABLE {draft} RENAME TO {name}")
 
 
@@ -63,3 +72,8 @@ def add_partitions(spark: SparkSession, name: str, paths: Sequence[str]) -> None
         clauses.append(f"PARTITION ({column} = {literal}) LOCATION {sql_text(path)}")
     if clauses:
         spark.sql(f"ALTER TABLE {name} ADD {' '.join(clauses)}")
+
+
+def _drop_entry(spark: SparkSession, name: str) -> None:
+    if is_listed(spark, name):
+        spark.sql(f"DROP TABLE {name}")

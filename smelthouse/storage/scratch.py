@@ -2,6 +2,9 @@
 
 import tempfile
 import threading
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,17 +15,7 @@ from smelthouse.storage.files import Location
 _own_folders: dict[str, str] = {}
 _lock = threading.Lock()
 
-
-def new_scratch_path(spark: SparkSession, label: str) -> str:
-    """An unused path below ``spark.checkpoint.dir``, which lasts until the application ends."""
-    with _lock:
-        shared = _shared_folder(spark)
-        if shared not in _own_folders:
-            folder = Location(spark, f"{shared}/smelthouse-{uuid4().hex}")
-            folder.make_folder()
-            folder.remove_on_exit()
-            _own_folders[shared] = folder.absolute()
-    return f"{_own_folders[shared]}/{label}-{uuid4().hex}"
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -36,6 +29,37 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def new_scratch_path(spark: SparkSession, label: str) -> str:
+    """An unused path below ``spark.checkpoint.dir``.
+
+    It lasts until the surrounding :func:`scratch_scope` ends, or else until the application does.
+    """
+    return f"{_scope_folder.get() or _own_folder(spark)}/{label}-{uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free the scratch tables made inside afterwards, so that a stream's don't pile up."""
+    folder = new_scratch_path(spark, "scope")
+    token = _scope_folder.set(folder)
+    try:
+        yield
+    finally:
+        _scope_folder.reset(token)
+        Location(spark, folder).remove()
+
+
+def _own_folder(spark: SparkSession) -> str:
+    with _lock:
+        shared = _shared_folder(spark)
+        if shared not in _own_folders:
+            folder = Location(spark, f"{shared}/smelthouse-{uuid4().hex}")
+            folder.make_folder()
+            folder.remove_on_exit()
+            _own_folders[shared] = folder.absolute()
+        return _own_folders[shared]
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

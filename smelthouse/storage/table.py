@@ -12,7 +12,7 @@ The catalog entry is then pointed at the new folders. A table has one writer at
 """
 
 import json
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from dataclasses import dataclass
 from datetime import date
 from posixpath import basename, dirname
@@ -45,6 +45,14 @@ class _Version:
     partition_by: str | None
     data_folders: list[str]
 
+    def has_layout(self, schema: StructType, partition_by: str | None) -> bool:
+        same_columns = self.schema.simpleString() == schema.simpleString()
+        return same_columns and self.partition_by == partition_by
+
+    def folders_other_than(self, partitions: Iterable[PartitionValue]) -> list[str]:
+        names = {catalog.partition_folder(self.partition_by, value) for value in partitions}
+        return [folder for folder in self.data_folders if basename(folder) not in names]
+
 
 class Table:
     """A stored table, known to the catalog as ``name`` and kept under ``path``."""
@@ -109,19 +117,15 @@ class Table:
         partitions: list[PartitionValue] | None = None,
         run_id: str | None = None,
     ) -> _Version:
+        is_listed = catalog.is_listed(self.spark, self.name)
         started = self._started_folders()
         before = self._current_version(started)
-        same_layout = (
-            before is not None
-            and before.partition_by == partition_by
-            and before.schema.simpleString() == rows.schema.simpleString()
-        )
+        same_layout = before is not None and before.has_layout(rows.schema, partition_by)
         kept = []
         if before is not None and partitions is not None:
             if not same_layout:
                 raise ValueError(f"{self.name} is stored with other columns or partitions")
-            replaced = {catalog.partition_folder(partition_by, value) for value in partitions}
-            kept = [folder for folder in before.data_folders if basename(folder) not in replaced]
+            kept = before.folders_other_than(partitions)
 
         number = int(started[-1].rpartition("=")[2]) + 1 if started else 1
         folder = f"{self.path}/{_VERSION}{number:08d}"
@@ -138,17 +142,22 @@ class Table:
 
         after = self._version(folder, layout)
         superseded = set(before.data_folders if before else ()) - set(after.data_folders)
-        if not same_layout or not self.spark.catalog.tableExists(self.name):
+        if is_listed and same_layout:
+            self._repoint(after, superseded)
+        else:
             self._define(after)
-        elif partition_by is None:
-            catalog.move_table(self.spark, self.name, folder)
+        self._expire(superseded)
+        return after
+
+    def _repoint(self, version: _Version, superseded: Collection[str]) -> None:
+        """Bring an existing catalog entry up to date, in a single statement where one will do."""
+        if version.partition_by is None:
+            catalog.move_table(self.spark, self.name, version.folder)
         elif superseded:
-            self._define(after)
+            self._define(version)
         else:
-            added = [path for path in after.data_folders if dirname(path) == folder]
+            added = [path for path in version.data_folders if dirname(path) == version.folder]
             catalog.add_partitions(self.spark, self.name, added)
-        self._expire(superseded)
-        return after
 
     def _define(self, version: _Version) -> None:
         catalog.define_table(

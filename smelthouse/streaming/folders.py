@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from smelthouse.schemas import CUSTOMER_DELIVERIES, CUSTOMERS, SALES_DELIVERIES
 from smelthouse.storage.warehouse import Warehouse
-from smelthouse.streaming import customers, landing, sales
+from smelthouse.streaming import customers, landing, sales, totals
 from smelthouse.streaming.runtime import watch_deliveries
 
 
@@ -42,7 +42,7 @@ STREAMS: dict[str, Callable[[Warehouse, str], StreamingQuery]] = {
     "landed-files": landing.start_folder_ingest,
     "distinct-sales": partial(_start, sales.start_deduplication, SALES_DELIVERIES),
     "sales-fact": partial(_start, sales.start_fact_load, SALES_DELIVERIES),
-    "monthly-sales": partial(_start, sales.start_monthly_totals, SALES_DELIVERIES),
+    "monthly-sales": partial(_start, totals.start_monthly_totals, SALES_DELIVERIES),
     "sales-faults": partial(_start, sales.start_quality_monitor, SALES_DELIVERIES),
     "customers": partial(_start, customers.start_customer_upsert, CUSTOMER_DELIVERIES),
     "late-customers": _start_late_customer_match,

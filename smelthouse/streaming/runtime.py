@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from smelthouse.schemas import DELIVERIES
+from smelthouse.storage.scratch import scratch_scope
 from smelthouse.storage.table import Table
 from smelthouse.storage.warehouse import Warehouse
 
@@ -40,7 +41,12 @@ def start_job(
 
     After a failure Spark hands the last batch to ``write_batch`` again, under the same number.
     """
-    writer = rows.writeStream.outputMode(output_mode).foreachBatch(write_batch)
+
+    def write_and_tidy_up(batch: DataFrame, number: int) -> None:
+        with scratch_scope(warehouse.spark):
+            write_batch(batch, number)
+
+    writer = rows.writeStream.outputMode(output_mode).foreachBatch(write_and_tidy_up)
     return writer.start(checkpointLocation=warehouse.checkpoint_path(name))
 
 

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from smelthouse.incremental.sales import ORDER_MONTH, merge_sales
 from smelthouse.plans import gold
 from smelthouse.plans.silver import clean_sales
 from smelthouse.quality import checks
@@ -15,9 +14,7 @@ from smelthouse.storage.warehouse import Warehouse
 from smelthouse.streaming.runtime import append_batch, start_job, state_on_disk
 
 DISTINCT_LINES = ("bronze", "distinct_sales_deliveries")
-CURRENT_LINES = ("silver", "delivered_sales")
 STREAMED_FACT = ("gold", "fact_delivered_sales")
-MONTHLY_TOTALS = ("gold", "monthly_delivered_sales")
 DAILY_FAULTS = ("audit", "daily_sales_faults")
 
 # A day raises an alert if more than one line in this many has an inconsistent amount.
@@ -59,24 +56,6 @@ def start_fact_load(warehouse: Warehouse, deliveries: DataFrame) -> StreamingQue
     return start_job(warehouse, "fact_load", cleaned, write_batch)
 
 
-def start_monthly_totals(warehouse: Warehouse, deliveries: DataFrame) -> StreamingQuery:
-    """Keep sales per order month current, counting only the latest delivery of each line.
-
-    A correction must withdraw an earlier amount, also from another month. So the lines are merged
-    into a stored table first, and the totals follow from that; a replay changes neither.
-    """
-    lines, totals = warehouse.table(*CURRENT_LINES), warehouse.table(*MONTHLY_TOTALS)
-
-    def write_batch(batch: DataFrame, _: int) -> None:
-        merge_sales(lines, batch)
-        by_month = lines.read().groupBy(F.col(ORDER_MONTH).alias("month"))
-        totals.replace(
-            by_month.agg(F.count("*").alias("line_count"), F.sum("sls_sales").alias("total_sales"))
-        )
-
-    return start_job(warehouse, "monthly_totals", deliveries, write_batch)
-
-
 def start_quality_monitor(warehouse: Warehouse, deliveries: DataFrame) -> StreamingQuery:
     """Count the faults of the raw lines per day of delivery, and flag the days with many."""
     faults = (

@@ -6,7 +6,7 @@ from datetime import date
 import pytest
 
 from smelthouse import schemas
-from smelthouse.analytics import sales
+from smelthouse.analytics import cube, sales
 from smelthouse.operators.joins import lookup, not_in
 from smelthouse.plans import gold
 from smelthouse.plans.layers import cleaned_layer, raw_layer
@@ -90,6 +90,6 @@ def test_lines_are_summed_before_they_meet_a_large_dimension(large_spark, folder
 
 
 def test_the_cube_is_not_expanded_before_a_shuffle(spark, folder, plan_of):
-    found = steps(plan_of(sales.summary_cube(LiveStar.of_folder(spark, folder))))
+    found = steps(plan_of(cube.summary_cube(LiveStar.of_folder(spark, folder))))
     assert "Expand" not in found
     assert found[found.index("Generate") :].count("Exchange") == 1

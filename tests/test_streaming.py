@@ -13,7 +13,7 @@ from pyspark.errors import StreamingQueryException
 from smelthouse import schemas
 from smelthouse.landing.ingest import LEDGER
 from smelthouse.operators.frames import without_audit_columns
-from smelthouse.streaming import customers, landing, sales
+from smelthouse.streaming import customers, landing, sales, totals
 from smelthouse.streaming.runtime import watch_deliveries
 from tests.support import assert_same_rows, fail_writes, file_lines, frame
 
@@ -86,16 +86,24 @@ def test_every_delivered_line_is_appended_to_the_fact_with_its_keys(spark, wareh
     )
 
 
-def test_a_correction_withdraws_its_earlier_amount_from_another_month(feed):
+@pytest.mark.parametrize("failing", [totals.JOURNAL, totals.MONTHLY_TOTALS])
+def test_a_correction_withdraws_its_earlier_amount_from_another_month(warehouse, feed, failing):
     batches = [
         [line("O1", MONDAY, 20241105), line("O2", FRIDAY, 0, None), line(None, MONDAY)],
         [line("O1", TUESDAY, 20241205, 12), line("O2", MONDAY), line("O3", MONDAY, 20241206, 9)],
         [line("O3", MONDAY, 20241206, 5), line("O1", MONDAY, 20241105)],
     ]
-    stored = feed(sales.start_monthly_totals, sales.MONTHLY_TOTALS, crm_sales_delta=batches)
+    feed(totals.start_monthly_totals, failing, crm_sales_delta=batches)
+    stored = without_audit_columns(warehouse.read(*totals.MONTHLY_TOTALS))
     assert_same_rows(stored, [(date(2024, 12, 1), 2, 17), (None, 1, None)])
 
 
+def test_a_month_whose_only_amount_is_withdrawn_has_no_total(feed):
+    batches = [[], [line("O1", MONDAY)], [line("O1", TUESDAY, amount=None)]]
+    stored = feed(totals.start_monthly_totals, totals.MONTHLY_TOTALS, crm_sales_delta=batches)
+    assert_same_rows(stored, [(date(2025, 1, 1), 1, None)])
+
+
 def test_faults_are_counted_per_load_day(feed):
     batches = [
         [line("O1", MONDAY)] * 9,
