@@ -1,9 +1,9 @@
 """What products earn."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from smelthouse.operators.joins import lookup
+from smelthouse.operators.as_of import lookup_as_of
 from smelthouse.operators.latest import latest_per_key
 from smelthouse.operators.sequence import with_running_totals
 from smelthouse.plans.star import Star
@@ -35,19 +35,14 @@ def performance_report(star: Star) -> DataFrame:
 def sales_with_version(sales: DataFrame, versions: DataFrame) -> DataFrame:
     """Give each silver order line the product version, cost and margin of its order date.
 
-    A product number can have overlapping histories under several categories. They are first
-    flattened into one timeline with at most one version per day, the latest start winning, so that
-    a line finds a single match and the lines need no window or second shuffle.
+    A product number can have overlapping histories under several categories, of which the latest
+    start wins. A version only ends where its successor starts, so the starts alone decide.
     """
+    key, start = "sls_prd_key", "prd_start_dt"
     ever_valid = versions.where("prd_start_dt <= coalesce(prd_end_dt, prd_start_dt)").selectExpr(
-        "prd_key AS sls_prd_key", "prd_start_dt", "prd_id", "cat_id", "prd_cost"
-    )
-    in_order = Window.partitionBy("sls_prd_key").orderBy("prd_start_dt")
-    timeline = latest_per_key(ever_valid, ["sls_prd_key", "prd_start_dt"], newest_by=[]).withColumn(
-        "next_start", F.lead("prd_start_dt").over(in_order)
-    )
-    applies = F.expr("sls_order_dt >= prd_start_dt AND (sls_order_dt >= next_start) IS NOT TRUE")
-    shown = ["sls_ord_num", "sls_prd_key", "sls_order_dt", "sls_quantity", "sls_sales"]
-    return lookup(sales.select(shown), timeline, "sls_prd_key", where=applies).selectExpr(
-        *shown, "prd_id", "cat_id", "prd_cost", "sls_sales - sls_quantity * prd_cost AS margin"
+        f"prd_key AS {key}", start, "prd_id", "cat_id", "prd_cost"
     )
+    one_per_day = latest_per_key(ever_valid, [key, start], newest_by=[])
+    lines = sales.select("sls_ord_num", key, "sls_order_dt", "sls_quantity", "sls_sales")
+    costed = lookup_as_of(lines, one_per_day, key, "sls_order_dt", start)
+    return costed.withColumn("margin", F.expr("sls_sales - sls_quantity * prd_cost"))

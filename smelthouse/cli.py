@@ -9,6 +9,8 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from smelthouse.incremental.deliveries import FEEDS, merge_deliveries
+from smelthouse.incremental.late_customers import admit_late_customers
+from smelthouse.jobs import JOBS, run_job
 from smelthouse.landing.autoload import load_detected
 from smelthouse.landing.ingest import LEDGER, ingest_files
 from smelthouse.plans.layers import stored_layer
@@ -17,7 +19,7 @@ from smelthouse.plans.refresh import DATA_LAYERS, refresh
 from smelthouse.quality.checks import Scope
 from smelthouse.quality.suites import run_gold_suite, run_layer_suite
 from smelthouse.reports import REPORTS, Stored
-from smelthouse.schemas import SOURCES
+from smelthouse.schemas import CUSTOMER_DELIVERIES, SOURCES
 from smelthouse.session import build_session
 from smelthouse.sources.extracts import find_extracts, read_extracts
 from smelthouse.sources.tables import read_table
@@ -80,6 +82,12 @@ def _merge(warehouse: Warehouse, options: argparse.Namespace) -> None:
     log.info("merged %s", ", ".join(names))
 
 
+def _admit(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    """add newly delivered customers to gold without changing any key, and repair their facts"""
+    deliveries = read_table(warehouse.spark, options.deliveries, CUSTOMER_DELIVERIES)
+    _show(admit_late_customers(warehouse, stored_layer(warehouse, "silver"), deliveries), options)
+
+
 def _ingest(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """append the new files of a landing folder to bronze"""
     ingest_files(warehouse, read_landing_folder(warehouse.spark, options.landing))
@@ -113,6 +121,11 @@ def _report(warehouse: Warehouse, options: argparse.Namespace) -> None:
     _deliver(REPORTS[options.name](Stored(warehouse, options.run_date)), options)
 
 
+def _job(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    """run one job straight from a folder of Parquet source tables"""
+    _deliver(run_job(options.name, warehouse, options.data, options.run_date), options)
+
+
 def _sql(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """run a Spark SQL query on the stored tables, such as gold.fact_sales"""
     warehouse.attach()
@@ -166,7 +179,8 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--detect", action="store_true", help="detect the layout of the extracts")
     load.add_argument("--strict-dates", action="store_true", help="fail on impossible dates")
     load.add_argument("--run-id", help="resume the stopped run of this name")
-    command("merge", _merge).add_argument("deliveries", help="folder with <table>.parquet")
+    for delivered in (command("merge", _merge), command("admit", _admit)):
+        delivered.add_argument("deliveries", help="folder with <table>.parquet")
     command("ingest", _ingest).add_argument("landing", help="folder with <table>/.../<file>.csv")
     stream = command("stream", _stream)
     stream.add_argument("name", choices=STREAMS)
@@ -175,14 +189,17 @@ def _parser() -> argparse.ArgumentParser:
     check, report, sql = command("check", _check), command("report", _report), command("sql", _sql)
     report.add_argument("name", choices=REPORTS, metavar="name", help=", ".join(REPORTS))
     sql.add_argument("query")
+    job = command("job", _job)
+    job.add_argument("name", choices=JOBS, metavar="name", help=", ".join(JOBS))
+    job.add_argument("data", help="folder with <table>.parquet")
     command("superseded", _superseded)
 
     for layered in (load, check):
         layered.add_argument("--layer", action="append", choices=DATA_LAYERS, help="default: all")
-    for dated in (load, check, report):
+    for dated in (load, check, report, job):
         dated.add_argument(
             "--run-date", type=date.fromisoformat, default=date.today(), help="default: today"
         )
-    for answering in (report, sql):
+    for answering in (report, sql, job):
         answering.add_argument("--output", help="write all rows to this new Parquet folder")
     return parser

@@ -60,7 +60,7 @@ def _best_dialects(contents: DataFrame) -> DataFrame:
     content = F.col("content")
     readings = [
         F.struct(
-            F.array_size(dialect.split(content)).alias("width"),
+            dialect.width(content).alias("width"),
             content.contains(dialect.quote).alias("is_quoted"),
         )
         for dialect in DIALECTS
@@ -127,7 +127,7 @@ def _column_evidence(split: DataFrame) -> DataFrame:
     first = cells.where("line_no = 1").selectExpr(*group, "field AS first")
     support = [
         F.struct(
-            F.count_if(notation.fits(F.col("field"))).alias("values"),
+            F.count_if(_fits(notation)).alias("values"),
             F.lit(-number).alias("preference"),
             F.lit(notation.name).alias("notation"),
             F.lit(notation.data_type).alias("data_type"),
@@ -136,6 +136,7 @@ def _column_evidence(split: DataFrame) -> DataFrame:
     ]
     counted = (
         cells.where("line_no != 1 AND size(fields) = usual_width")
+        .withColumn("kind", _kind_of_field())
         .groupBy(group)
         .agg(F.expr("count_if(field != '') AS values"), F.greatest(*support).alias("best"))
     )
@@ -148,6 +149,23 @@ def _column_evidence(split: DataFrame) -> DataFrame:
     )
 
 
+def _kind_of_field() -> Column:
+    """Tell whole numbers and words, which most fields are, from what needs a closer look."""
+    any_notation = "|".join(f"(?:{notation.pattern})" for notation in NOTATIONS)
+    return (
+        F.when(F.col("field").rlike(r"\A-?[0-9]{1,15}\z"), "whole number")
+        .when(F.col("field").rlike(rf"\A(?:{any_notation})\z"), "other value")
+        .otherwise("word")
+    )
+
+
+def _fits(notation: Notation) -> Column:
+    is_numeric = notation.data_type in ("bigint", "double")
+    return F.when(F.col("kind") == "whole number", is_numeric).when(
+        F.col("kind") == "other value", notation.fits(F.col("field"))
+    )
+
+
 def _first_line_is_header() -> Column:
     """It is if it names a known column, or if it is all words where data would not be.
 

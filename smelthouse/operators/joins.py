@@ -1,16 +1,20 @@
 """Equi-joins that neither broadcast blindly nor send a hot key to one task.
 
-The right side is broadcast only if its size is within ``spark.sql.autoBroadcastJoinThreshold``.
-Spark knows that size for a stored or materialized table and overestimates it after a join, so
-pass the former where a broadcast is likely. Beyond the threshold both sides are shuffled, and the
-rows of each hot key are salted. The search for hot keys computes a side once more, and salting
-reads every column, so pass inputs that are cheap to compute and select the needed columns first.
+A side counts as small if its size is within ``spark.sql.autoBroadcastJoinThreshold``:
+
+* A small table is broadcast.
+* If only the rows are small, as in a micro-batch, the table is first cut down to their keys.
+* Otherwise both sides are shuffled, and the rows of each hot key are salted.
+
+Spark knows the size of a stored or materialized table and overestimates it after a join, so pass
+the former where a broadcast is likely. The search for hot keys computes a side once more, and
+salting reads every column, so pass inputs that are cheap to compute and select their columns first.
 """
 
 from collections.abc import Sequence
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from smelthouse.operators.salting import every_salt, own_salt, salt_counts
@@ -22,33 +26,30 @@ def lookup(
     table: DataFrame,
     on: str | Sequence[str],
     how: Literal["left", "inner"] = "left",
-    where: Column | None = None,
     keys_like: DataFrame | None = None,
-    hot_in: Literal["rows", "table", "both"] = "both",
+    hot_in: Literal["rows", "both"] = "both",
 ) -> DataFrame:
-    """Pair each row with every row of ``table`` that has the same key and meets ``where``.
+    """Pair each row with every row of ``table`` that has the same key.
 
-    ``hot_in`` names the sides on which a key can be hot; one that is unique or aggregated by the
-    key needn't be searched. ``keys_like`` is a cheaper source of the same keys as ``rows``, such as
-    the input of an earlier lookup.
+    ``hot_in`` names the sides on which a key can be hot; a table that is unique or aggregated by
+    the key needn't be searched. ``keys_like`` is a cheaper source of all the keys of ``rows``, such
+    as the input of an earlier lookup.
     """
     keys = _names(on)
+    keys_like = rows if keys_like is None else keys_like
+    table = _needed_part(table, keys_like, keys)
     if fits_broadcast(table):
-        return _join(rows, F.broadcast(table), keys, how, where)
+        return rows.join(F.broadcast(table), keys, how)
 
     table = table.dropna(subset=keys)
-    left, right, salts = rows, table, []
-    if hot_in != "table":
-        left, right, salts = _spread_rows(rows, table, keys, keys_like)
-    # The copies of an outer row could not tell that ``where`` has failed for all of them.
-    can_copy_rows = hot_in != "rows" and (where is None or how == "inner")
-    copies = salt_counts(table, keys) if can_copy_rows else None
+    left, right, salts = _spread_rows(rows, table, keys, keys_like)
+    copies = salt_counts(table, keys) if hot_in == "both" else None
     if copies is None:
-        return _join(left, right, [*keys, *salts], how, where).drop(*salts)
+        return left.join(right, [*keys, *salts], how).drop(*salts)
 
     left = left.withColumn("_copies", copies).withColumn("_copy", every_salt(F.col("_copies")))
     right = right.withColumns({"_copy": own_salt(table, copies), "_found": F.lit(True)})
-    joined = _join(left, right, [*keys, *salts, "_copy"], how, where)
+    joined = left.join(right, [*keys, *salts, "_copy"], how)
     # A row is only copied for a key that the table has, so an unmatched copy is no outer row.
     return joined.where("_found OR _copies = 1").drop(*salts, "_copy", "_copies", "_found")
 
@@ -97,39 +98,36 @@ def fits_broadcast(table: DataFrame) -> bool:
 
 
 def _filter_by_keys(rows: DataFrame, table: DataFrame, keys: list[str], how: str) -> DataFrame:
-    known = table.selectExpr(*keys).dropna().distinct()
+    known = _needed_part(table.selectExpr(*keys), rows, keys).dropna().distinct()
     if fits_broadcast(known):
         kept = rows.join(F.broadcast(known), keys, how)
     else:
-        left, right, salts = _spread_rows(rows, known, keys)
+        left, right, salts = _spread_rows(rows, known, keys, keys_like=rows)
         kept = left.join(right, [*keys, *salts], how)
     return kept.selectExpr(*(f"`{name}`" for name in rows.columns))
 
 
+def _needed_part(table: DataFrame, rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Cut a large table down to the keys of a few rows, with one scan and no shuffle."""
+    if fits_broadcast(table) or not fits_broadcast(rows):
+        return table
+    wanted = rows.selectExpr(*keys).distinct()
+    return materialize(table.join(F.broadcast(wanted), keys, "left_semi"))
+
+
 def _spread_rows(
-    rows: DataFrame, table: DataFrame, keys: list[str], keys_like: DataFrame | None = None
+    rows: DataFrame, table: DataFrame, keys: list[str], keys_like: DataFrame
 ) -> tuple[DataFrame, DataFrame, list[str]]:
     """Deal the rows of each hot key to its salts, and repeat its table rows for all of them.
 
     Returns both sides and the columns that they must now be joined on besides the keys.
     """
-    salts = salt_counts(rows if keys_like is None else keys_like, keys)
+    salts = salt_counts(keys_like, keys)
     if salts is None:
         return rows, table, []
     dealt = rows.withColumn("_salt", own_salt(rows, salts))
     return dealt, table.withColumn("_salt", every_salt(salts)), ["_salt"]
 
 
-def _join(
-    left: DataFrame, right: DataFrame, keys: list[str], how: str, where: Column | None
-) -> DataFrame:
-    if where is None:
-        return left.join(right, keys, how)
-    right_keys = {key: f"_right_{key}" for key in keys}
-    equal = [F.col(key) == F.col(right_key) for key, right_key in right_keys.items()]
-    joined = left.join(right.withColumnsRenamed(right_keys), [*equal, where], how)
-    return joined.drop(*right_keys.values())
-
-
 def _names(on: str | Sequence[str]) -> list[str]:
     return [on] if isinstance(on, str) else list(on)

@@ -48,9 +48,7 @@ def replace_tables(
     def replace(name: str) -> TableLoad:
         started = perf_counter()
         table = warehouse.table(layer, name)
-        if run_id is not None and table.run_id() == run_id:
-            # That attempt may have ended between storing the rows and telling the catalog.
-            table.register()
+        if run_id is not None and table.resume(run_id):
             log.info("kept %s.%s from an earlier attempt", layer, name)
             return TableLoad(layer, name, table.read(), 0.0)
         try:

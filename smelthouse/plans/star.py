@@ -49,6 +49,11 @@ class Star(ABC):
         """The product dimension."""
         return self.dimension(PRODUCT_DIMENSION)
 
+    def tables(self) -> dict[str, DataFrame]:
+        """The three gold tables by name."""
+        dimensions = {dimension.table: self.dimension(dimension) for dimension in DIMENSIONS}
+        return dimensions | {schemas.FACT_SALES: self.lines(*gold.FACT_COLUMNS)}
+
     def lines(self, *columns: str) -> DataFrame:
         """One row per fact row, with the named columns of the fact and of both dimensions.
 

@@ -14,8 +14,9 @@ from smelthouse.plans.gold import load_gold
 from smelthouse.plans.layers import cleaned_layer, joinable_layer, raw_layer, stored_layer
 from smelthouse.plans.silver import load_silver
 from smelthouse.plans.star import LiveStar
-from smelthouse.quality import checks, linkage, profiling, reconciliation, star_checks
+from smelthouse.quality import checks, discards, linkage, profiling, reconciliation, star_checks
 from smelthouse.quality.checks import Scope
+from smelthouse.quality.fingerprints import fingerprints
 from smelthouse.quality.suites import run_gold_suite, run_layer_suite
 from smelthouse.schemas import CUSTOMERS, PRODUCTS, SALES
 from smelthouse.sources.tables import DEFAULT_RUN_DATE, read_table
@@ -170,6 +171,29 @@ def check_order_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     return linkage.inconsistent_orders(cleaned_layer(spark, data_dir)[SALES])
 
 
+def check_unknown_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw codes that no cleaning rule knows, with the rows that lose their value for it."""
+    return discards.unknown_codes(raw_layer(spark, data_dir))
+
+
+def customer_dedup_audit(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Store the CRM records that deduplication drops, and why, as ``audit.dropped_customers``."""
+    warehouse = warehouse or Warehouse.scratch(spark)
+    dropped = discards.dropped_customer_records(read_table(spark, data_dir, CUSTOMERS))
+    return warehouse.table("audit", "dropped_customers").replace(dropped)
+
+
+def table_fingerprints(
+    spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE
+) -> DataFrame:
+    """The row count and checksum that each of the fifteen tables must have after a full load."""
+    silver = joinable_layer(spark, data_dir, run_date)
+    gold = LiveStar(silver).tables()
+    return fingerprints(bronze=raw_layer(spark, data_dir), silver=silver, gold=gold)
+
+
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Line counts and sales by month in bronze, silver and gold."""
     silver = joinable_layer(spark, data_dir)

@@ -15,7 +15,8 @@ from smelthouse.models.repeat_purchase import repeat_purchase_probability
 from smelthouse.models.segments import segment_customers
 from smelthouse.plans.layers import Layer, stored_layer
 from smelthouse.plans.star import StoredStar
-from smelthouse.quality import linkage, profiling, reconciliation, star_checks
+from smelthouse.quality import discards, linkage, profiling, reconciliation, star_checks
+from smelthouse.quality.fingerprints import fingerprints
 from smelthouse.schemas import CUSTOMERS, DEMOGRAPHICS, PRODUCTS, SALES
 from smelthouse.storage.warehouse import Warehouse
 
@@ -83,6 +84,11 @@ REPORTS: dict[str, Callable[[Stored], DataFrame]] = {
     # The state of the data
     "source-profile": lambda at: profiling.column_profile(at.bronze),
     "sales-repairs": lambda at: reconciliation.repair_trail(at.bronze[SALES]),
+    "dropped-customers": lambda at: discards.dropped_customer_records(at.bronze[CUSTOMERS]),
+    "unknown-codes": lambda at: discards.unknown_codes(at.bronze),
+    "fingerprints": lambda at: fingerprints(
+        bronze=at.bronze, silver=at.silver, gold=at.star.tables()
+    ),
     "layer-totals": lambda at: reconciliation.monthly_layer_totals(
         at.bronze[SALES], at.sales, at.star
     ),

@@ -89,10 +89,16 @@ class Table:
                 superseded.append(folder)
         return superseded
 
-    def run_id(self) -> str | None:
-        """The run that the last completed write was made for, if it named one."""
+    def resume(self, run_id: str) -> bool:
+        """Whether the last write was made for this run, so that a new attempt can skip it.
+
+        That attempt may have ended before it told the catalog, which is made up for here.
+        """
         version = self._current_version(self._started_folders())
-        return version and version.run_id
+        is_done = version is not None and version.run_id == run_id
+        if is_done:
+            self._define(version)
+        return is_done
 
     def replace(
         self, rows: DataFrame, partition_by: str | None = None, run_id: str | None = None

@@ -12,7 +12,7 @@ from smelthouse.plans.silver import stamp_create_date, standardise_customers
 from smelthouse.schemas import LOAD_DATE
 from smelthouse.storage.scratch import materialize
 from smelthouse.storage.warehouse import Warehouse
-from smelthouse.streaming.runtime import BATCH, start_job, state_on_disk
+from smelthouse.streaming.runtime import BATCH, append_batch, start_job, state_on_disk
 
 CURRENT_CUSTOMERS = ("silver", "delivered_customers")
 ARRIVALS = ("audit", "customer_arrivals")
@@ -57,15 +57,9 @@ def start_late_customer_match(
     arrivals, held = warehouse.table(*ARRIVALS), warehouse.table(*HELD_LINES)
     known = known_customers.selectExpr("cst_id AS sls_cust_id")
 
-    def note_arrivals(records: DataFrame) -> DataFrame:
-        seen = records.select("sls_cust_id", F.col(LOAD_DATE).alias("arrived_at"))
-        if arrivals.exists():
-            seen = arrivals.read().unionByName(seen)
-        earliest = seen.groupBy("sls_cust_id").agg(F.min("arrived_at").alias("arrived_at"))
-        return arrivals.replace(earliest)
-
     def write_batch(events: DataFrame, number: int) -> None:
-        arrived = note_arrivals(events.where("NOT is_line"))
+        records = events.where("NOT is_line").withColumnRenamed(LOAD_DATE, "arrived_at")
+        append_batch(arrivals, _earliest(records), number)
         this_batch = F.lit(number).cast("bigint")
         lines = events.where("is_line").drop("is_line").withColumn(BATCH, this_batch)
         waiting = without_match(lines, known, "sls_cust_id")
@@ -74,7 +68,7 @@ def start_late_customer_match(
             was_waiting = f"{BATCH} < {number} AND coalesce({RELEASED_IN}, {number}) = {number}"
             waiting = held.read().where(was_waiting).drop(RELEASED_IN).unionByName(waiting)
         released_in = F.when(F.isnotnull("arrived_at"), this_batch).alias(RELEASED_IN)
-        matched = lookup(waiting, arrived, "sls_cust_id", hot_in="rows")
+        matched = lookup(waiting, _earliest(arrivals.read()), "sls_cust_id", hot_in="rows")
         rows = matched.select(*lines.columns, released_in)
         held.replace_partitions(rows, RELEASED_IN, [number, None])
 
@@ -97,7 +91,7 @@ def held_line_status(warehouse: Warehouse) -> DataFrame:
         .when(F.col("arrived_at") <= F.col(LOAD_DATE), "ready")
         .otherwise("released")
     )
-    held, arrivals = warehouse.read(*HELD_LINES), warehouse.read(*ARRIVALS)
+    held, arrivals = warehouse.read(*HELD_LINES), _earliest(warehouse.read(*ARRIVALS))
     return lookup(held, arrivals, "sls_cust_id", hot_in="rows").select(
         "sls_ord_num",
         "sls_prd_key",
@@ -106,3 +100,7 @@ def held_line_status(warehouse: Warehouse) -> DataFrame:
         F.to_date("arrived_at").alias("customer_day"),
         status.alias("status"),
     )
+
+
+def _earliest(arrivals: DataFrame) -> DataFrame:
+    return arrivals.groupBy("sls_cust_id").agg(F.min("arrived_at").alias("arrived_at"))

@@ -29,7 +29,7 @@ def start_monthly_totals(warehouse: Warehouse, deliveries: DataFrame) -> Streami
 
     def write_batch(batch: DataFrame, number: int) -> None:
         run_id = f"batch {number}"
-        if totals.run_id() == run_id:
+        if totals.resume(run_id):
             return
         offered = latest_lines(batch)
         earlier = offered.limit(0)

@@ -69,6 +69,24 @@ def test_merged_deliveries_reach_the_reports_with_the_next_gold_load(run, tmp_pa
     assert "/gold/fact_sales/dwh_version=00000001\n" in run("superseded")
 
 
+def test_admitted_customers_leave_the_issued_keys_alone(run, tmp_path, prefix):
+    run("load", "--extracts", write_extracts(tmp_path / "extracts"))
+    for customer in (2, 1):
+        record = (customer, "K", "Eva", "Berg", "S", "F", None, datetime(2025, 1, 2))
+        folder = write_folder(tmp_path / str(customer), {schemas.CUSTOMER_DELIVERIES: [record]})
+        assert "|O3|NULL|3|" in run("admit", folder)
+    keys = f"SELECT customer_key, customer_id FROM {prefix}gold.dim_customers ORDER BY 1"
+    assert "|1|5|\n|2|9|\n|3|2|\n|4|1|\n" in run("sql", keys)
+    assert "|NULL|17|" in run("report", "sales-by-country")
+
+
+def test_a_job_stores_its_tables_in_the_warehouse(run, tmp_path, prefix):
+    data = write_folder(tmp_path / "data", SHOP)
+    assert "|Camp|30|" in run("job", "revenue_by_category", data)
+    run("job", "silver_erp_cust_az12", data, "--run-date", "1980-01-01")
+    assert "|K5|NULL|Female|" in run("sql", f"SELECT * FROM {prefix}silver.erp_cust_az12")
+
+
 def test_a_stream_catches_up_with_its_folder_and_resumes_from_there(spark, run, tmp_path, prefix):
     inbox = tmp_path / "inbox"
     for day in (2, 3):

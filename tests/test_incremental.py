@@ -8,6 +8,7 @@ from smelthouse import plain_sql, schemas
 from smelthouse.incremental import customers, jobs, late_customers, products, sales
 from smelthouse.incremental.date_gate import load_strictly
 from smelthouse.incremental.deliveries import merge_deliveries
+from smelthouse.incremental.id_ranges import IDS_PER_RANGE
 from smelthouse.operators.frames import without_audit_columns
 from smelthouse.plans.layers import cleaned_layer
 from smelthouse.sources.tables import read_table
@@ -34,6 +35,23 @@ def test_customer_merges_ignore_batch_order_and_replays(spark, warehouse, odd_fo
     assert_matches_sql(merged, odd_folder, plain_sql.statement("merge_silver_customers"))
 
 
+def test_a_customer_merge_rewrites_only_the_id_ranges_of_its_batch(spark, warehouse):
+    def record(customer, number, *loaded):
+        return (customer, number, None, None, None, None, date(2024, 1, 1), *loaded)
+
+    table = warehouse.table("silver", schemas.CUSTOMERS)
+    lowest, near, far = -(2**63), 1, 3 * IDS_PER_RANGE
+    stored = [record(customer, "old") for customer in (lowest, near, far)]
+    customers.store_customers(table, frame(spark, stored, schemas.CUSTOMERS))
+    before = set(table.data_folders())
+
+    batch = [record(customer, "new", datetime(2025, 1, 1)) for customer in (far, far + 1)]
+    customers.merge_customers(table, frame(spark, batch, schemas.CUSTOMER_DELIVERIES))
+    assert len(before) == 3 and len(before & set(table.data_folders())) == 2
+    expected = [(lowest, "old"), (near, "old"), (far, "new"), (far + 1, "new")]
+    assert_same_rows(table.read().select("cst_id", "cst_key"), expected)
+
+
 def test_product_merges_ignore_batch_order_and_replays(spark, warehouse, odd_folder):
     table = warehouse.table("silver", schemas.PRODUCTS)
     products.store_product_history(table, read_table(spark, odd_folder, schemas.PRODUCTS))

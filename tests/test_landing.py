@@ -47,8 +47,9 @@ def test_splitting_agrees_with_a_character_by_character_reader(spark):
     lines = ["".join(line) for size in range(8) for line in product('a,"', repeat=size)]
     lines += ['"' + 'x""' * 30_000 + '"', '"a",' * 30_000, '"a\nb",c\r', '"a"\n']
     rows = frame(spark, [(line,) for line in lines], "line string")
-    split = rows.select("line", Dialect().split(F.col("line")))
-    assert_same_rows(split, [(line, read_fields(line)) for line in lines])
+    split = rows.select("line", Dialect().split(F.col("line")), Dialect().width(F.col("line")))
+    expected = zip(lines, map(read_fields, lines))
+    assert_same_rows(split, [(line, fields, fields and len(fields)) for line, fields in expected])
 
 
 def test_each_line_gets_the_first_reason_that_applies(spark):

@@ -1,7 +1,7 @@
 """The operators against brute force, on random rows with hot keys, nulls and repeats."""
 
 from collections import Counter
-from datetime import date
+from datetime import date, timedelta
 from itertools import accumulate, combinations
 from random import Random
 
@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from smelthouse.operators.as_of import lookup_as_of
 from smelthouse.operators.components import connected_components
 from smelthouse.operators.frames import union_all
 from smelthouse.operators.itemsets import Baskets, frequent_sets
@@ -39,10 +40,22 @@ def test_salted_lookup_equals_a_plain_join(shuffling_spark, how, keys):
         table = table.drop("j")
     assert_same_rows(lookup(rows, table, keys, how), rows.join(table, keys, how))
 
-    applies = F.col("l") < F.col("r")
-    plain = rows.join(table, [*(rows[key] == table[key] for key in keys), applies], how)
-    conditional = lookup(rows, table, keys, how, where=applies)
-    assert_same_rows(conditional.select("k", "l", "r"), plain.select(rows["k"], "l", "r"))
+
+@pytest.mark.parametrize("longest", [0, 1, 31, 32])
+def test_as_of_lookup_equals_searching_all_versions(shuffling_spark, longest):
+    random = Random(9)
+    days = [date(2024, 1, 1) + timedelta(days=n) for n in range(70)]
+    sizes = {"long": longest, "short": min(longest, 2), None: min(longest, 1)}
+    versions = [(k, day, day.day) for k in sizes for day in random.sample(days[3:], sizes[k])]
+    rows = [(k, day) for k in (*sizes, "long", "unknown") for day in (None, *days)]
+
+    def value_on(key, day):
+        started = [(s, v) for k, s, v in versions if key and day and k == key and s <= day]
+        return max(started)[1] if started else None
+
+    table = frame(shuffling_spark, versions, "k string, start date, v long")
+    found = lookup_as_of(frame(shuffling_spark, rows, "k string, d date"), table, "k", "d", "start")
+    assert_same_rows(found, [(*row, value_on(*row)) for row in rows])
 
 
 @pytest.mark.parametrize("hot_key", ["7", "NULL"])

@@ -7,12 +7,12 @@ import pytest
 
 from smelthouse import schemas
 from smelthouse.analytics import cube, sales
-from smelthouse.operators.joins import lookup, not_in
+from smelthouse.operators.joins import lookup, not_in, without_match
 from smelthouse.plans import gold
 from smelthouse.plans.layers import cleaned_layer, raw_layer
 from smelthouse.plans.star import LiveStar
 from smelthouse.quality import checks
-from tests.support import sample_folder
+from tests.support import assert_same_rows, frame, sample_folder
 
 
 @pytest.fixture
@@ -79,6 +79,25 @@ def test_nothing_beyond_the_threshold_is_broadcast(large_spark, folder, plan_of)
         assert "Broadcast" not in plan_of(rows)
 
 
+def test_a_large_table_is_not_shuffled_to_meet_a_small_batch(spark, plan_of):
+    table = spark.range(5_000_000).selectExpr("id", "-id AS value")
+    batch = frame(spark, [(7,), (7,), (-1,), (None,)], "id long")
+    expected = [(7, -7), (7, -7), (-1, None), (None, None)]
+    for rows, wanted in [
+        (lookup(batch, table, "id"), expected),
+        (without_match(batch, table, "id"), [(-1,), (None,)]),
+    ]:
+        found = steps(plan_of(rows))
+        assert "BroadcastHashJoin" in found and "Range" not in found
+        assert_same_rows(rows, wanted)
+
+
+def test_filters_on_a_cleaned_date_do_not_parse_it_again(spark, folder, plan_of):
+    lines = LiveStar.of_folder(spark, folder).lines("order_date", "due_date")
+    filtered = lines.where("order_date < due_date AND year(order_date) BETWEEN 2022 AND 2023")
+    assert plan_of(filtered).count("make_date") == 2
+
+
 def test_a_join_without_hot_keys_is_not_salted(large_spark, plan_of):
     numbers = large_spark.range(1000)
     assert "Generate" not in steps(plan_of(lookup(numbers, numbers.selectExpr("id", "1"), "id")))
@@ -92,4 +111,5 @@ def test_lines_are_summed_before_they_meet_a_large_dimension(large_spark, folder
 def test_the_cube_is_not_expanded_before_a_shuffle(spark, folder, plan_of):
     found = steps(plan_of(cube.summary_cube(LiveStar.of_folder(spark, folder))))
     assert "Expand" not in found
-    assert found[found.index("Generate") :].count("Exchange") == 1
+    after_the_expansion = found[len(found) - found[::-1].index("Generate") :]
+    assert after_the_expansion.count("Exchange") == 1 and "Window" not in after_the_expansion

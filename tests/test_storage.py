@@ -2,11 +2,13 @@
 
 from datetime import date
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
-from smelthouse.storage.scratch import materialize
+from smelthouse.concurrency import run_together
+from smelthouse.storage.scratch import materialize, scratch_scope
 from smelthouse.storage.table import TableNotFound
 from smelthouse.storage.warehouse import Warehouse
 from tests.support import assert_same_rows, frame
@@ -112,3 +114,22 @@ def test_intermediate_results_lie_in_the_shared_checkpoint_folder(spark):
     shared = Path(spark.conf.get("spark.checkpoint.dir")).as_uri()
     files = materialize(spark.range(3)).inputFiles()
     assert files and all(file.startswith(shared) for file in files)
+
+
+def test_a_scope_frees_the_scratch_tables_of_all_its_threads_and_no_others(spark):
+    def stored_file():
+        return Path(urlparse(materialize(spark.range(3)).inputFiles()[0]).path)
+
+    before = stored_file()
+    with scratch_scope(spark):
+        inside = [stored_file(), *run_together(spark, [stored_file])]
+        assert all(file.exists() for file in inside)
+    assert before.exists() and not any(file.exists() for file in inside)
+
+
+def test_a_managed_table_of_the_same_name_is_left_alone(spark, warehouse):
+    table = warehouse.table("gold", "taken")
+    spark.range(2).write.saveAsTable(table.name)
+    with pytest.raises(ValueError, match="not a table of this warehouse"):
+        table.replace(spark.range(5))
+    assert_same_rows(spark.table(table.name), [(0,), (1,)])
