@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from smelthouse.operators.frames import union_all
-from smelthouse.operators.itemsets import Baskets, frequent_pairs, frequent_sets
+from smelthouse.operators.item_pairs import Baskets, frequent_pairs
+from smelthouse.operators.itemsets import frequent_sets
 
 
 def bought_together(sales: DataFrame, min_orders: int = 3) -> DataFrame:
@@ -13,7 +14,7 @@ def bought_together(sales: DataFrame, min_orders: int = 3) -> DataFrame:
     ``lift`` says how many times more orders they share than chance would give them.
     """
     orders = Baskets.of(sales.select("sls_ord_num", "sls_prd_key"))
-    return frequent_pairs(orders, min_orders).selectExpr(
+    return frequent_pairs(orders.contents(min_orders)).selectExpr(
         "item_a AS product_a",
         "item_b AS product_b",
         "together AS pair_orders",

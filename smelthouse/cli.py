@@ -66,7 +66,13 @@ def _load(warehouse: Warehouse, options: argparse.Namespace) -> None:
             sources = read_extracts(warehouse.spark, paths)
     if layers:
         report = refresh(
-            warehouse, sources, layers, options.run_date, options.strict_dates, options.run_id
+            warehouse,
+            sources,
+            layers,
+            run_date=options.run_date,
+            strict_dates=options.strict_dates,
+            run_id=options.run_id,
+            track_keys=options.key_changes,
         )
         _show(report.to_frame().orderBy("layer", "table_name"), options)
 
@@ -179,6 +185,7 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--detect", action="store_true", help="detect the layout of the extracts")
     load.add_argument("--strict-dates", action="store_true", help="fail on impossible dates")
     load.add_argument("--run-id", help="resume the stopped run of this name")
+    load.add_argument("--key-changes", action="store_true", help="store audit.key_changes")
     for delivered in (command("merge", _merge), command("admit", _admit)):
         delivered.add_argument("deliveries", help="folder with <table>.parquet")
     command("ingest", _ingest).add_argument("landing", help="folder with <table>/.../<file>.csv")

@@ -1,67 +1,21 @@
-"""Exact counts of the items that share baskets, when some baskets are huge."""
+"""Exact counts of the sets of items that share baskets, when some baskets are huge.
+
+MLlib's FPGrowth needs each basket in one array and can't stop at a set size, so a few orders with
+the same hundred products would never let it finish.
+"""
 
 from collections.abc import Iterator
-from dataclasses import dataclass
-from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from smelthouse.concurrency import run_together
-from smelthouse.functions.totals import sum_or_zero
-from smelthouse.operators.joins import lookup, with_match, without_match
+from smelthouse.operators.item_pairs import Baskets, frequent_pairs
+from smelthouse.operators.joins import lookup, with_match
 from smelthouse.storage.scratch import materialize
 
-# Up to this many items, a basket lists its own pairs. Larger ones are only asked about candidates.
-SMALL_BASKET = 256
-
 _ALL_BUT_LAST = "slice(items, 1, size(items) - 1)"
 
 
-@dataclass(frozen=True)
-class Baskets:
-    """Which items lie in which baskets, stored once together with the counts that mining needs."""
-
-    members: DataFrame
-    item_counts: DataFrame
-    count: int
-    large: DataFrame | None
-
-    @classmethod
-    def of(cls, rows: DataFrame, small_basket: int = SMALL_BASKET) -> "Baskets":
-        """From rows of a basket and an item. Repeats and rows with a null don't count."""
-        members = materialize(rows.toDF("basket", "item").dropna().distinct())
-        # One row for each large basket, and one with a null basket for all small ones together.
-        by_size = (
-            members.groupBy("basket")
-            .agg(F.count("*").alias("size"))
-            .groupBy(F.when(F.col("size") > small_basket, F.col("basket")).alias("basket"))
-            .agg(F.max("size").alias("size"), F.count("*").alias("baskets"))
-        )
-        by_item = members.groupBy("item").agg(F.count("*").alias("baskets"))
-        steps = [partial(materialize, by_size), partial(materialize, by_item)]
-        sizes, item_counts = run_together(rows.sparkSession, steps)
-        count, large_count = sizes.agg(sum_or_zero("baskets"), F.count("basket")).first()
-        large = sizes.dropna().drop("baskets") if large_count else None
-        return cls(members, item_counts, count, large)
-
-
-def frequent_pairs(baskets: Baskets, min_baskets: int) -> DataFrame:
-    """The pairs ``item_a`` < ``item_b`` that are ``together`` in at least ``min_baskets`` baskets.
-
-    ``baskets_a`` and ``baskets_b`` count all baskets that hold each of the two.
-    """
-    frequent = baskets.item_counts.where(F.col("baskets") >= min_baskets)
-    members = with_match(baskets.members, frequent, "item")
-    if baskets.large is None:
-        pairs = _count_pairs(members)
-    else:
-        in_small = _count_pairs(without_match(members, baskets.large, "basket"))
-        in_large = materialize(lookup(members, baskets.large, "basket", "inner", hot_in="rows"))
-        pairs = _add_large_baskets(in_small, in_large, min_baskets)
-    return _with_item_counts(materialize(pairs.where(F.col("together") >= min_baskets)), frequent)
-
-
 def frequent_sets(baskets: Baskets, min_baskets: int, max_size: int) -> Iterator[DataFrame]:
     """For each size from 2 on, the sets of ``items`` that are ``together`` often enough.
 
@@ -69,7 +23,8 @@ def frequent_sets(baskets: Baskets, min_baskets: int, max_size: int) -> Iterator
     from the fewest baskets. A basket is only asked for extensions that the frequent smaller sets
     allow; it never lists its own subsets.
     """
-    pairs = frequent_pairs(baskets, min_baskets).selectExpr(
+    contents = baskets.contents(min_baskets)
+    pairs = frequent_pairs(contents).selectExpr(
         "IF(baskets_a <= baskets_b, array(item_a, item_b), array(item_b, item_a)) AS items",
         "together",
     )
@@ -79,7 +34,7 @@ def frequent_sets(baskets: Baskets, min_baskets: int, max_size: int) -> Iterator
         return
     followers = sets.selectExpr("items[0] AS last", "items[1] AS item")
     paired_items = sets.selectExpr("explode(items) AS item")
-    members = materialize(with_match(baskets.members, paired_items, "item"))
+    members = materialize(with_match(contents.members(min_items=3), paired_items, "item"))
     singles = members.selectExpr("basket", "array(item) AS items")
     occurrences = _extended(singles, _split_off_last(sets), members)
     for _ in range(2, max_size):
@@ -107,68 +62,3 @@ def _extended(occurrences: DataFrame, candidates: DataFrame, members: DataFrame)
     # A basket and an item meet at most once per candidate, so this key is never hot.
     found = asked.join(members, ["basket", "item"], "left_semi")
     return materialize(found.selectExpr("basket", "array_append(items, item) AS items"))
-
-
-def _count_pairs(members: DataFrame) -> DataFrame:
-    """Count pairs in baskets of a bounded size."""
-    return (
-        members.groupBy("basket")
-        .agg(F.collect_list("item").alias("items"))
-        .selectExpr("items", "explode(items) AS item_a")
-        .selectExpr("item_a", "explode(items) AS item_b")
-        .where("item_a < item_b")
-        .groupBy("item_a", "item_b")
-        .agg(F.count("*").alias("together"))
-    )
-
-
-def _add_large_baskets(in_small: DataFrame, members: DataFrame, min_baskets: int) -> DataFrame:
-    """Complete the counts of small baskets by those of the large ones that ``members`` lists.
-
-    A frequent pair that is in no small basket shares ``min_baskets`` large ones. The smallest of
-    those is not among the ``min_baskets - 1`` largest baskets of either item (prefix filtering,
-    Chaudhuri et al., 2006). So items never look for partners in their largest baskets, and a
-    catch-all basket is only asked whether it holds pairs that were found elsewhere.
-    """
-    largest_first = Window.partitionBy("item").orderBy(F.desc("size"), "basket")
-    largest = members.withColumn("place", F.row_number().over(largest_first)).where(
-        F.col("place") < min_baskets
-    )
-    searching = materialize(without_match(members, largest, ["basket", "item"]).drop("size"))
-    met = lookup(
-        searching.withColumnRenamed("item", "item_a"),
-        searching.withColumnRenamed("item", "item_b"),
-        "basket",
-        "inner",
-    )
-    in_large = met.where("item_a < item_b").selectExpr("item_a", "item_b", "0L AS together")
-    seen = in_small.unionByName(in_large).groupBy("item_a", "item_b").agg(F.sum("together"))
-    large_counts = members.groupBy("item").agg(F.count("*").alias("baskets"))
-    candidates = materialize(
-        _with_item_counts(materialize(seen.toDF("item_a", "item_b", "together")), large_counts)
-        .fillna(0, ["baskets_a", "baskets_b"])
-        .where(F.expr("together + least(baskets_a, baskets_b)") >= min_baskets)
-    )
-
-    probes = candidates.selectExpr(
-        "item_a",
-        "item_b",
-        "IF(baskets_a <= baskets_b, item_a, item_b) AS rarer",
-        "IF(baskets_a <= baskets_b, item_b, item_a) AS item",
-    )
-    asked = lookup(probes, members.selectExpr("item AS rarer", "basket"), "rarer", "inner")
-    hits = asked.join(members, ["basket", "item"], "left_semi")
-    return (
-        candidates.select("item_a", "item_b", "together")
-        .unionByName(hits.selectExpr("item_a", "item_b", "1L AS together"))
-        .groupBy("item_a", "item_b")
-        .agg(F.sum("together").alias("together"))
-    )
-
-
-def _with_item_counts(pairs: DataFrame, item_counts: DataFrame) -> DataFrame:
-    counted = pairs
-    for side in ("a", "b"):
-        counts = item_counts.toDF(f"item_{side}", f"baskets_{side}")
-        counted = lookup(counted, counts, f"item_{side}", keys_like=pairs, hot_in="rows")
-    return counted

@@ -4,12 +4,9 @@ The checks of keys follow SQL's ``NOT IN``: a null among the known keys silences
 """
 
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from smelthouse.concurrency import run_together
-from smelthouse.operators.frames import labelled, union_all
 from smelthouse.plans.gold import load_gold
 from smelthouse.plans.layers import cleaned_layer, joinable_layer, raw_layer, stored_layer
 from smelthouse.plans.silver import load_silver
@@ -227,13 +224,7 @@ def approx_source_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_dominant_sales_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers and products with at least 1 percent of all lines, such as catch-all accounts."""
-    sales = read_table(spark, data_dir, SALES)
-
-    def dominant(column: str) -> DataFrame:
-        return labelled(profiling.dominant_values(sales, column), column_name=column)
-
-    searches = [partial(dominant, column) for column in ("sls_cust_id", "sls_prd_key")]
-    return union_all(run_together(spark, searches))
+    return profiling.dominant_sales_keys(read_table(spark, data_dir, SALES))
 
 
 def _both_layers(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> Scope:

@@ -1,10 +1,12 @@
 """Cheap first looks at raw data, which never shuffle its distinct values."""
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from smelthouse.concurrency import run_together
 from smelthouse.operators.frames import labelled, union_all
 from smelthouse.operators.sketches import distinct_sketch, frequent_value_candidates
 
@@ -29,6 +31,16 @@ def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     return union_all(labelled(profile_table(tables[name]), table_name=name) for name in tables)
 
 
+def dominant_sales_keys(sales: DataFrame) -> DataFrame:
+    """The dominant customers and products of order lines."""
+
+    def dominant(column: str) -> DataFrame:
+        return labelled(dominant_values(sales, column), column_name=column)
+
+    searches = [partial(dominant, column) for column in ("sls_cust_id", "sls_prd_key")]
+    return union_all(run_together(sales.sparkSession, searches))
+
+
 def dominant_values(rows: DataFrame, column: str, percent: int = 1) -> DataFrame:
     """The values that make up at least ``percent`` of a column's non-null values.
 

@@ -1,4 +1,4 @@
-"""Every report and model by name, computed from the stored tables of a warehouse."""
+"""The reports and models on the stored tables of a warehouse, under the names of their jobs."""
 
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -59,52 +59,55 @@ def _demand_forecast(stored: Stored) -> DataFrame:
 
 REPORTS: dict[str, Callable[[Stored], DataFrame]] = {
     # Sales
-    "sales-by-country": lambda at: sales.by_country(at.star),
-    "revenue-by-category": lambda at: sales.by_category(at.star),
-    "monthly-sales": lambda at: sales.by_month(at.star),
-    "sales-summary": lambda at: cube.summary_cube(at.star),
-    "category-growth": lambda at: sales.category_growth(at.star),
-    "top-products": lambda at: sales.top_products_by_country(at.star),
-    "sales-by-demographics": lambda at: sales.by_demographics(at.star),
+    "sales_by_country": lambda at: sales.by_country(at.star),
+    "revenue_by_category": lambda at: sales.by_category(at.star),
+    "monthly_sales": lambda at: sales.by_month(at.star),
+    "sales_summary_cube": lambda at: cube.summary_cube(at.star),
+    "category_sales_growth": lambda at: sales.category_growth(at.star),
+    "top_products_by_country": lambda at: sales.top_products_by_country(at.star),
+    "sales_by_demographics": lambda at: sales.by_demographics(at.star),
     # Customers, products and orders
-    "customer-value": lambda at: customers.value_report(at.star, at.run_date),
-    "cohort-retention": lambda at: customers.cohort_retention(at.sales),
-    "active-customers": lambda at: customers.active_customers(at.sales),
-    "identity-groups": lambda at: identity.identity_groups(at.bronze[CUSTOMERS]),
-    "duplicate-customers": lambda at: identity.duplicate_candidates(
+    "customer_value_report": lambda at: customers.value_report(at.star, at.run_date),
+    "cohort_retention": lambda at: customers.cohort_retention(at.sales),
+    "approx_active_customers": lambda at: customers.active_customers(at.sales),
+    "customer_identity_groups": lambda at: identity.identity_groups(at.bronze[CUSTOMERS]),
+    "customer_duplicate_candidates": lambda at: identity.duplicate_candidates(
         at.silver[CUSTOMERS], at.silver[DEMOGRAPHICS]
     ),
-    "product-performance": lambda at: products.performance_report(at.star),
-    "sales-margins": lambda at: products.sales_with_version(at.sales, at.silver[PRODUCTS]),
-    "bought-together": lambda at: baskets.bought_together(at.sales),
-    "bundles": lambda at: baskets.frequent_bundles(at.sales),
-    "delivery-performance": lambda at: orders.delivery_performance(at.star),
-    "order-backlog": lambda at: orders.open_backlog(at.sales),
-    "order-values": lambda at: orders.order_value_quantiles(at.sales),
+    "product_performance_report": lambda at: products.performance_report(at.star),
+    "sales_as_of_product_version": lambda at: products.sales_with_version(
+        at.sales, at.silver[PRODUCTS]
+    ),
+    "products_bought_together": lambda at: baskets.bought_together(at.sales),
+    "frequent_product_bundles": lambda at: baskets.frequent_bundles(at.sales),
+    "delivery_performance": lambda at: orders.delivery_performance(at.star),
+    "open_order_backlog": lambda at: orders.open_backlog(at.sales),
+    "approx_order_value_quantiles": lambda at: orders.order_value_quantiles(at.sales),
     # The state of the data
-    "source-profile": lambda at: profiling.column_profile(at.bronze),
-    "sales-repairs": lambda at: reconciliation.repair_trail(at.bronze[SALES]),
-    "dropped-customers": lambda at: discards.dropped_customer_records(at.bronze[CUSTOMERS]),
-    "unknown-codes": lambda at: discards.unknown_codes(at.bronze),
-    "fingerprints": lambda at: fingerprints(
+    "approx_source_profile": lambda at: profiling.column_profile(at.bronze),
+    "approx_dominant_sales_keys": lambda at: profiling.dominant_sales_keys(at.bronze[SALES]),
+    "sales_repair_audit": lambda at: reconciliation.repair_trail(at.bronze[SALES]),
+    "customer_dedup_audit": lambda at: discards.dropped_customer_records(at.bronze[CUSTOMERS]),
+    "check_unknown_codes": lambda at: discards.unknown_codes(at.bronze),
+    "table_fingerprints": lambda at: fingerprints(
         bronze=at.bronze, silver=at.silver, gold=at.star.tables()
     ),
-    "layer-totals": lambda at: reconciliation.monthly_layer_totals(
+    "layer_reconciliation": lambda at: reconciliation.monthly_layer_totals(
         at.bronze[SALES], at.sales, at.star
     ),
-    "price-outliers": lambda at: reconciliation.price_outliers(at.sales),
-    "gender-conflicts": lambda at: reconciliation.gender_conflicts(at.silver),
-    "source-coverage": lambda at: reconciliation.source_coverage(at.silver),
-    "unmatched-keys": lambda at: linkage.unmatched_keys(at.silver),
-    "category-coverage": lambda at: linkage.category_coverage(at.silver),
-    "inconsistent-orders": lambda at: linkage.inconsistent_orders(at.sales),
-    "dimension-fanout": lambda at: star_checks.dimension_fanout(at.silver),
-    "fact-grain": lambda at: star_checks.fact_grain(at.star),
+    "check_price_outliers": lambda at: reconciliation.price_outliers(at.sales),
+    "gender_source_conflicts": lambda at: reconciliation.gender_conflicts(at.silver),
+    "customer_source_coverage": lambda at: reconciliation.source_coverage(at.silver),
+    "check_unmatched_keys": lambda at: linkage.unmatched_keys(at.silver),
+    "check_category_coverage": lambda at: linkage.category_coverage(at.silver),
+    "check_order_consistency": lambda at: linkage.inconsistent_orders(at.sales),
+    "check_dimension_fanout": lambda at: star_checks.dimension_fanout(at.silver),
+    "check_fact_grain": lambda at: star_checks.fact_grain(at.star),
     # Models, which learn from what happened before the run date
-    "proposed-categories": lambda at: impute_categories(at.star.products),
-    "customer-segments": lambda at: segment_customers(at.sales, at.run_date),
-    "repeat-purchases": lambda at: repeat_purchase_probability(at.sales, at.run_date),
-    "late-shipments": lambda at: late_shipment_probability(at.star, at.run_date),
-    "demand-forecast": _demand_forecast,
-    "recommendations": lambda at: recommend_products(at.sales, at.run_date),
+    "product_category_imputation": lambda at: impute_categories(at.star.products),
+    "customer_segments": lambda at: segment_customers(at.sales, at.run_date),
+    "repeat_purchase_model": lambda at: repeat_purchase_probability(at.sales, at.run_date),
+    "late_shipment_model": lambda at: late_shipment_probability(at.star, at.run_date),
+    "category_demand_forecast": _demand_forecast,
+    "product_recommendations": lambda at: recommend_products(at.sales, at.run_date),
 }

@@ -39,11 +39,11 @@ def _start_late_customer_match(warehouse: Warehouse, folder: str) -> StreamingQu
 
 
 STREAMS: dict[str, Callable[[Warehouse, str], StreamingQuery]] = {
-    "landed-files": landing.start_folder_ingest,
-    "distinct-sales": partial(_start, sales.start_deduplication, SALES_DELIVERIES),
-    "sales-fact": partial(_start, sales.start_fact_load, SALES_DELIVERIES),
-    "monthly-sales": partial(_start, totals.start_monthly_totals, SALES_DELIVERIES),
-    "sales-faults": partial(_start, sales.start_quality_monitor, SALES_DELIVERIES),
-    "customers": partial(_start, customers.start_customer_upsert, CUSTOMER_DELIVERIES),
-    "late-customers": _start_late_customer_match,
+    "landing_files": landing.start_folder_ingest,
+    "sales_dedup": partial(_start, sales.start_deduplication, SALES_DELIVERIES),
+    "fact_sales": partial(_start, sales.start_fact_load, SALES_DELIVERIES),
+    "monthly_sales": partial(_start, totals.start_monthly_totals, SALES_DELIVERIES),
+    "sales_quality_monitor": partial(_start, sales.start_quality_monitor, SALES_DELIVERIES),
+    "customer_upsert": partial(_start, customers.start_customer_upsert, CUSTOMER_DELIVERIES),
+    "late_customer_match": _start_late_customer_match,
 }

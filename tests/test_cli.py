@@ -42,10 +42,10 @@ def write_extracts(folder: Path, delimiter: str = ",") -> str:
 @pytest.mark.parametrize("delimiter, options", [(",", []), (";", ["--detect"])])
 def test_from_extracts_to_answers(run, tmp_path, prefix, delimiter, options):
     extracts = write_extracts(tmp_path / "extracts", delimiter)
-    assert run("report", "monthly-sales", status=1) == ""
+    assert run("report", "monthly_sales", status=1) == ""
     run("load", "--extracts", extracts, "--layer", "bronze", *options)
     assert "|gold|fact_sales|3|" in run("load", "--layer", "silver", "--layer", "gold")
-    assert "|Camp|30|" in run("report", "revenue-by-category")
+    assert "|Camp|30|" in run("report", "revenue_by_category")
     assert "|37|" in run("sql", f"SELECT sum(sales_amount) FROM {prefix}gold.fact_sales")
     findings = run("check", "--layer", "bronze")
     assert "|check_sales_unknown_customers|crm_sales_details|1|false|" in findings
@@ -64,8 +64,8 @@ def test_merged_deliveries_reach_the_reports_with_the_next_gold_load(run, tmp_pa
     assert run("superseded") == ""
     run("merge", write_folder(tmp_path / "deliveries", deliveries))
     run("load", "--layer", "gold")
-    assert "|Camp|67|" in run("report", "revenue-by-category")
-    assert "|Germany|57|" in run("report", "sales-by-country")
+    assert "|Camp|67|" in run("report", "revenue_by_category")
+    assert "|Germany|57|" in run("report", "sales_by_country")
     assert "/gold/fact_sales/dwh_version=00000001\n" in run("superseded")
 
 
@@ -77,7 +77,7 @@ def test_admitted_customers_leave_the_issued_keys_alone(run, tmp_path, prefix):
         assert "|O3|NULL|3|" in run("admit", folder)
     keys = f"SELECT customer_key, customer_id FROM {prefix}gold.dim_customers ORDER BY 1"
     assert "|1|5|\n|2|9|\n|3|2|\n|4|1|\n" in run("sql", keys)
-    assert "|NULL|17|" in run("report", "sales-by-country")
+    assert "|NULL|17|" in run("report", "sales_by_country")
 
 
 def test_a_job_stores_its_tables_in_the_warehouse(run, tmp_path, prefix):
@@ -93,7 +93,7 @@ def test_a_stream_catches_up_with_its_folder_and_resumes_from_there(spark, run,
         line = ("O1", "P1", 5, 20240105, 0, 0, 10, 1, 10, datetime(2025, 1, day))
         files = inbox / schemas.SALES_DELIVERIES / str(day)
         frame(spark, [line], schemas.SALES_DELIVERIES).write.parquet(str(files))
-        run("stream", "sales-faults", str(inbox), "--once")
+        run("stream", "sales_quality_monitor", str(inbox), "--once")
     assert "|2|" in run("sql", f"SELECT sum(row_count) FROM {prefix}audit.daily_sales_faults")
 
 

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from smelthouse.operators.as_of import lookup_as_of
 from smelthouse.operators.components import connected_components
 from smelthouse.operators.frames import union_all
-from smelthouse.operators.itemsets import Baskets, frequent_sets
+from smelthouse.operators.item_pairs import Baskets
+from smelthouse.operators.itemsets import frequent_sets
 from smelthouse.operators.joins import lookup, not_in, with_match, without_match
 from smelthouse.operators.near_texts import one_edit_pairs
 from smelthouse.operators.quantiles import exact_percentile
