@@ -16,6 +16,7 @@ from smelthouse.landing.ingest import LEDGER, ingest_files
 from smelthouse.plans.layers import stored_layer
 from smelthouse.plans.loading import LoadError
 from smelthouse.plans.refresh import DATA_LAYERS, refresh
+from smelthouse.plans.star import StaleFact
 from smelthouse.quality.checks import Scope
 from smelthouse.quality.suites import run_gold_suite, run_layer_suite
 from smelthouse.reports import REPORTS, Stored
@@ -40,7 +41,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     spark = spark or build_session(options.master)
     try:
         options.run(Warehouse(spark, options.warehouse, options.namespace_prefix), options)
-    except (LoadError, PySparkException, TableNotFound, ValueError) as error:
+    except (LoadError, PySparkException, StaleFact, TableNotFound, ValueError) as error:
         log.error("stopped: %s", error)
         return 1
     return 0

@@ -12,8 +12,8 @@ from smelthouse.landing.validation import ACCEPTED, line_counts, rejected_lines,
 from smelthouse.operators.joins import without_match
 from smelthouse.plans.bronze import stamp_load_date
 from smelthouse.schemas import SOURCES
+from smelthouse.storage.appends import append_load
 from smelthouse.storage.scratch import materialize
-from smelthouse.storage.table import Table
 from smelthouse.storage.warehouse import Warehouse
 
 LEDGER = "landed_files"
@@ -37,9 +37,7 @@ def ingest_files(warehouse: Warehouse, lines: DataFrame, tables: Collection[str]
         number += loaded.agg(F.max(LOAD_NUMBER)).first()[0] or 0
         lines = without_match(lines, loaded, "file_path")
     validated = materialize(validate_lines(lines))
-
-    def append(table: Table, rows: DataFrame) -> None:
-        table.replace_partitions(rows.withColumn(LOAD_NUMBER, F.lit(number)), LOAD_NUMBER, [number])
+    append = partial(append_load, column=LOAD_NUMBER, number=number)
 
     def append_to_bronze(name: str) -> None:
         rows = typed_rows(validated.where(F.col("source_table") == name), SOURCES[name])

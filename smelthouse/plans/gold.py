@@ -7,6 +7,7 @@ that customer's order lines; the fan-out check reports where this happens.
 from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass
 from functools import partial
+from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -163,7 +164,7 @@ def load_dimensions(
 ) -> list[TableLoad]:
     """Replace dimensions, which reassigns all their surrogate keys."""
     builders = {dimension.table: partial(dimension.build, silver) for dimension in dimensions}
-    return replace_tables(warehouse, "gold", builders, run_id)
+    return replace_tables(warehouse, "gold", builders, run_id or uuid4().hex)
 
 
 def stored_dimensions(warehouse: Warehouse) -> list[DataFrame]:
@@ -172,7 +173,11 @@ def stored_dimensions(warehouse: Warehouse) -> list[DataFrame]:
 
 
 def load_gold(warehouse: Warehouse, silver: Silver, run_id: str | None = None) -> list[TableLoad]:
-    """Replace both dimensions, and then the fact with the keys that they were stored under."""
+    """Replace both dimensions, and then the fact with the keys that they were stored under.
+
+    All three carry the same run id, by which readers can tell that their keys belong together.
+    """
+    run_id = run_id or uuid4().hex
 
     def build_fact() -> DataFrame:
         rows = fact_rows(silver[schemas.SALES], *stored_dimensions(warehouse))

@@ -25,6 +25,10 @@ from smelthouse.storage.warehouse import Warehouse
 _COPIES = "_copies_in_dimension"
 
 
+class StaleFact(RuntimeError):
+    """The fact's surrogate keys refer to dimensions that have since been replaced."""
+
+
 class _Link(NamedTuple):
     """A table that the fact rows are joined to, and the column that they are joined on."""
 
@@ -113,7 +117,10 @@ class StoredStar(Star):
 
     @classmethod
     def of_warehouse(cls, warehouse: Warehouse) -> "StoredStar":
-        """The star that a warehouse holds at this moment."""
+        """The star that a warehouse holds at this moment, unless it is only half reloaded."""
+        runs = {name: warehouse.table("gold", name).run_id() for name in schemas.GOLD}
+        if runs[schemas.FACT_SALES] and len(set(runs.values()) - {None}) > 1:
+            raise StaleFact("the dimensions were renumbered after the fact; load gold again")
         return cls({name: warehouse.read("gold", name) for name in schemas.GOLD})
 
     def dimension(self, dimension: Dimension) -> DataFrame:

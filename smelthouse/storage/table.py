@@ -72,6 +72,11 @@ class Table:
         """The rows as of now. The result stays valid until the second write from here."""
         return self._rows_of(self._required_version())
 
+    def columns(self) -> list[str]:
+        """The names of the stored columns; none if the table doesn't exist."""
+        version = self._current_version(self._started_folders())
+        return version.schema.names if version else []
+
     def data_folders(self) -> list[str]:
         """The folders that hold the current rows."""
         return self._required_version().data_folders
@@ -89,15 +94,19 @@ class Table:
                 superseded.append(folder)
         return superseded
 
+    def run_id(self) -> str | None:
+        """The run that the last completed write was made for, if it named one."""
+        version = self._current_version(self._started_folders())
+        return version and version.run_id
+
     def resume(self, run_id: str) -> bool:
-        """Whether the last write was made for this run, so that a new attempt can skip it.
+        """Whether an earlier attempt of this run has made the last write, which can be skipped.
 
         That attempt may have ended before it told the catalog, which is made up for here.
         """
-        version = self._current_version(self._started_folders())
-        is_done = version is not None and version.run_id == run_id
+        is_done = self.run_id() == run_id
         if is_done:
-            self._define(version)
+            self.register()
         return is_done
 
     def replace(

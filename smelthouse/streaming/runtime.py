@@ -4,10 +4,10 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from smelthouse.schemas import DELIVERIES
+from smelthouse.storage.appends import append_load, compact_loads
 from smelthouse.storage.scratch import scratch_scope
 from smelthouse.storage.table import Table
 from smelthouse.storage.warehouse import Warehouse
@@ -15,6 +15,9 @@ from smelthouse.storage.warehouse import Warehouse
 # The audit column that holds the number of the micro-batch which brought a row.
 BATCH = "dwh_batch"
 
+# So many appended batches are rewritten as one, to keep the number of files and partitions down.
+COMPACT_EVERY = 100
+
 # State that grows with the data belongs on disk, and only its changes in each checkpoint.
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -51,8 +54,10 @@ def start_job(
 
 
 def append_batch(table: Table, rows: DataFrame, number: int) -> None:
-    """Add a batch as a partition of its own, so that a replay replaces it instead of adding."""
-    table.replace_partitions(rows.withColumn(BATCH, F.lit(number).cast("bigint")), BATCH, [number])
+    """Add a batch so that a replay replaces it, and now and then compact the batches before it."""
+    append_load(table, rows, BATCH, number)
+    if number > 0 and number % COMPACT_EVERY == 0:
+        compact_loads(table, BATCH, range(number - COMPACT_EVERY, number))
 
 
 @contextmanager

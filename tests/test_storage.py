@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from smelthouse.concurrency import run_together
+from smelthouse.storage.appends import append_load
 from smelthouse.storage.scratch import materialize, scratch_scope
 from smelthouse.storage.table import TableNotFound
 from smelthouse.storage.warehouse import Warehouse
@@ -74,6 +75,16 @@ def test_partitions_must_have_the_layout_of_their_table(spark, warehouse):
         table.replace_partitions(spark.range(1).withColumn("load", F.lit(1)), "load", [1])
 
 
+def test_loads_are_appended_once_also_to_a_table_of_a_full_load(spark, warehouse):
+    table = warehouse.table("bronze", "numbers")
+    table.replace(spark.range(1))
+    with pytest.raises(ValueError, match="columns that the load lacks"):
+        append_load(table, spark.range(1).toDF("other"), "load", 1)
+    for number in (1, 1, 2):
+        append_load(table, frame(spark, [(7, "x")], "id long, origin string"), "load", number)
+    assert_holds(table, [(0, None, 0), (7, "x", 1), (7, "x", 2)])
+
+
 def test_a_run_frees_its_own_superseded_writes_and_no_others(spark, tmp_path):
     Warehouse(spark, str(tmp_path), "expiry_").table("gold", "numbers").replace(spark.range(1))
     table = Warehouse(spark, str(tmp_path), "expiry_").table("gold", "numbers")

@@ -13,7 +13,8 @@ from pyspark.errors import StreamingQueryException
 from smelthouse import schemas
 from smelthouse.landing.ingest import LEDGER
 from smelthouse.operators.frames import without_audit_columns
-from smelthouse.streaming import customers, landing, sales, totals
+from smelthouse.operators.joins import fits_broadcast
+from smelthouse.streaming import customers, landing, runtime, sales, totals
 from smelthouse.streaming.runtime import watch_deliveries
 from tests.support import assert_same_rows, fail_writes, file_lines, frame
 
@@ -60,6 +61,29 @@ def feed(spark, warehouse, tmp_path, monkeypatch):
     return run
 
 
+def test_compaction_keeps_every_row_once_although_its_batch_is_replayed(
+    spark, warehouse, monkeypatch
+):
+    monkeypatch.setattr(runtime, "COMPACT_EVERY", 3)
+    table = warehouse.table("bronze", "numbers")
+    for number in (0, 1, 2, 3, 3, 4):
+        runtime.append_batch(table, spark.range(number, number + 1), number)
+    assert_same_rows(spark.table(table.name), [(0, 2), (1, 2), (2, 2), (3, 3), (4, 4)])
+    assert len(table.data_folders()) == 3
+
+
+def test_the_size_of_a_batch_is_known_to_its_joins(spark, warehouse, tmp_path):
+    table, is_small = schemas.SALES_DELIVERIES, []
+    frame(spark, [line("O1", MONDAY)], table).write.parquet(str(tmp_path / "monday"))
+    stream = watch_deliveries(spark, str(tmp_path), table)
+    query = runtime.start_job(
+        warehouse, "sizes", stream, lambda batch, _: is_small.append(fits_broadcast(batch))
+    )
+    query.processAllAvailable()
+    query.stop()
+    assert is_small == [True]
+
+
 def test_each_distinct_line_reaches_bronze_once(feed):
     nulls = (None,) * 9
     batches = [
