@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructType
 
 from smelthouse.functions.text import sql_text
+from smelthouse.functions.totals import sum_or_zero
 from smelthouse.schemas import AUDIT_PREFIX
 
 Label = str | tuple[str, ...]
@@ -18,34 +19,35 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda rows, more: rows.unionByName(more), parts)
 
 
+def side_by_side(parts: Iterable[DataFrame], keys: Sequence[str]) -> DataFrame:
+    """One row per key of any part, nulls included, with each other column's sum or else 0."""
+    rows = reduce(lambda some, more: some.unionByName(more, allowMissingColumns=True), parts)
+    sums = [sum_or_zero(name).alias(name) for name in rows.columns if name not in keys]
+    return rows.groupBy(*keys).agg(*sums)
+
+
 def labelled(rows: DataFrame, **labels: str) -> DataFrame:
     """Put constant columns in front, to tell rows apart after a union."""
     return rows.selectExpr(*(f"{sql_text(value)} AS {name}" for name, value in labels.items()), "*")
 
 
 def row_counts(labels: Sequence[str], **counted: Mapping[Label, DataFrame]) -> DataFrame:
-    """Count the rows of many tables with one shuffle; an empty table counts 0.
+    """Count the rows of many tables in one query.
 
     Each keyword names a column of counts and gives its tables by label. The result has one row per
     label, which is spread over the columns ``labels``.
     """
 
-    def entry(label: Label, column: str) -> str:
+    def count(rows: DataFrame, label: Label, column: str) -> DataFrame:
         parts = (label,) if isinstance(label, str) else label
-        fields = [f"{sql_text(part)} AS {name}" for part, name in zip(parts, labels, strict=True)]
-        return f"struct({', '.join(fields)}, {sql_text(column)} AS counted_in)"
-
-    tables = [
-        (entry(label, column), rows)
-        for column, by_label in counted.items()
-        for label, rows in by_label.items()
-    ]
-    every_label = ", ".join(entry(label, "") for each in counted.values() for label in each)
-    spark = tables[0][1].sparkSession
-    entries = [spark.sql(f"SELECT explode(array({every_label})) AS entry")]
-    entries += [rows.selectExpr(f"{own_entry} AS entry") for own_entry, rows in tables]
-    counts = [F.expr(f"count_if(counted_in = {sql_text(name)}) AS {name}") for name in counted]
-    return union_all(entries).selectExpr("entry.*").groupBy(*labels).agg(*counts)
+        return labelled(rows.selectExpr(f"count(*) AS {column}"), **dict(zip(labels, parts)))
+
+    counts = (
+        count(rows, label, column)
+        for column, tables in counted.items()
+        for label, rows in tables.items()
+    )
+    return side_by_side(counts, labels)
 
 
 def evaluated_once(costly: Column) -> Column:

@@ -11,7 +11,7 @@ the former where a broadcast is likely. The search for hot keys computes a side
 salting reads every column, so pass inputs that are cheap to compute and select their columns first.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import Literal
 
 from pyspark.sql import DataFrame
@@ -64,14 +64,25 @@ def without_match(rows: DataFrame, table: DataFrame, on: str | Sequence[str]) ->
     return _filter_by_keys(rows, table, _names(on), "left_anti")
 
 
-def unknown_keys(rows: DataFrame, table: DataFrame, column: str) -> DataFrame:
-    """The distinct non-null values of a column that ``table`` doesn't have, materialized.
+def flag_unmatched(rows: DataFrame, known: Mapping[str, DataFrame], name: str) -> DataFrame:
+    """Add a flag that is true if any of the columns in ``known`` is null or has an unknown value.
 
-    Only distinct keys are shuffled. Unknown keys are the exception, so their rows can mostly be
-    fetched by a broadcast even where ``table`` is far too large for one.
+    ``known`` gives the known values of each such column as a table of one column.
     """
-    used, known = (side.select(column).dropna().distinct() for side in (rows, table))
-    return materialize(used.join(known, column, "left_anti"))
+    flagged = rows.withColumn(name, F.lit(False))
+    for column, values in known.items():
+        values = values.toDF(column)
+        if fits_broadcast(values):
+            listed, is_unknown = values.distinct(), F.isnull("_listed")
+        else:
+            listed, is_unknown = _unknown_keys(rows, values, column), F.isnotnull("_listed")
+        marks = listed.withColumn("_listed", F.lit(True))
+        flagged = (
+            lookup(flagged, marks, column, keys_like=rows, hot_in="rows")
+            .withColumn(name, F.col(name) | F.isnull(column) | is_unknown)
+            .drop("_listed")
+        )
+    return flagged.select(*rows.columns, name)
 
 
 def not_in(rows: DataFrame, column: str, known: DataFrame) -> DataFrame:
@@ -86,9 +97,9 @@ def not_in(rows: DataFrame, column: str, known: DataFrame) -> DataFrame:
         return rows
     if non_null < size:
         return rows.where(F.lit(False))
-    if fits_broadcast(known):
+    if fits_broadcast(known) or fits_broadcast(rows):
         return without_match(rows.where(F.isnotnull(column)), known, column)
-    return with_match(rows, unknown_keys(rows, known, column), column)
+    return with_match(rows, _unknown_keys(rows, known, column), column)
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -107,6 +118,16 @@ def _filter_by_keys(rows: DataFrame, table: DataFrame, keys: list[str], how: str
     return kept.selectExpr(*(f"`{name}`" for name in rows.columns))
 
 
+def _unknown_keys(rows: DataFrame, table: DataFrame, column: str) -> DataFrame:
+    """The distinct non-null values of a column that ``table`` doesn't have, materialized.
+
+    Only distinct keys are shuffled. Unknown keys are the exception, so their rows can mostly be
+    found by a broadcast even where ``table`` is far too large for one.
+    """
+    used, known = (side.select(column).dropna().distinct() for side in (rows, table))
+    return materialize(used.join(known, column, "left_anti"))
+
+
 def _needed_part(table: DataFrame, rows: DataFrame, keys: list[str]) -> DataFrame:
     """Cut a large table down to the keys of a few rows, with one scan and no shuffle."""
     if fits_broadcast(table) or not fits_broadcast(rows):

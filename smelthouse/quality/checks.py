@@ -3,8 +3,9 @@
 Each takes a :class:`Scope` and returns its findings, led by the layer that they were made in.
 """
 
+from collections import ChainMap
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -14,7 +15,7 @@ from smelthouse.functions import rules
 from smelthouse.functions.dates import number_from_date
 from smelthouse.functions.text import is_padded
 from smelthouse.operators.frames import evaluated_once, labelled, union_all
-from smelthouse.operators.joins import not_in
+from smelthouse.operators.joins import flag_unmatched, not_in
 from smelthouse.operators.validity import with_validity_end
 from smelthouse.plans.silver import VERSION_TIE_BREAKERS
 from smelthouse.schemas import (
@@ -26,6 +27,7 @@ from smelthouse.schemas import (
     SALES,
     SALES_DATES,
 )
+from smelthouse.storage.scratch import materialize
 
 # The limits of plausible values.
 EARLIEST_ORDER_DATE, LATEST_ORDER_DATE = 19000101, 20500101
@@ -101,6 +103,31 @@ def has_inconsistent_amount() -> Column:
     return F.expr("(sls_sales = sls_quantity * sls_price) IS NOT TRUE")
 
 
+def narrowed_to_suspect_lines(scope: Scope) -> Scope:
+    """The scope without the order lines that are sound by every test above, and have known keys.
+
+    The lines are by far the largest table. This reads them once for all checks that report only
+    such faults.
+    """
+    known = {
+        "sls_prd_key": scope.silver[PRODUCTS].select("prd_key"),
+        "sls_cust_id": scope.silver[CUSTOMERS].select("cst_id"),
+    }
+    is_flawed = is_padded(F.col("sls_ord_num")) | is_out_of_sequence() | has_inconsistent_amount()
+
+    def suspects(layer: str) -> DataFrame:
+        lines = flag_unmatched(scope.layers[layer][SALES], known, "is_unmatched")
+        is_suspect = F.col("is_unmatched") | is_flawed | _has_bad_order_date()[layer]
+        return materialize(lines.where(is_suspect).drop("is_unmatched"))
+
+    layers = {name: ChainMap({SALES: suspects(name)}, scope.layers[name]) for name in scope.layers}
+    return replace(scope, layers=layers)
+
+
+def _has_bad_order_date() -> dict[str, Column]:
+    return {"bronze": has_implausible_order_date(), "silver": F.isnull("sls_order_dt")}
+
+
 def duplicate_ids(scope: Scope) -> DataFrame:
     """Customer and product ids that are null or occur more than once."""
     return (
@@ -141,7 +168,7 @@ def sales_unknown_customers(scope: Scope) -> DataFrame:
 def sales_order_dates(scope: Scope) -> DataFrame:
     """Raw order lines with an implausible order date, and cleaned ones left without any."""
     return (
-        scope.rows(SALES, bronze=has_implausible_order_date(), silver=F.isnull("sls_order_dt"))
+        scope.rows(SALES, **_has_bad_order_date())
         .select("layer", "sls_ord_num", "sls_prd_key", "sls_order_dt")
         .withColumn("sls_order_dt", F.nullifzero("sls_order_dt"))
     )
@@ -237,10 +264,14 @@ def category_list(scope: Scope) -> DataFrame:
 
 @dataclass(frozen=True)
 class Check:
-    """A query whose rows are issues, and the tables that it examines."""
+    """A query whose rows are issues, and the tables that it examines.
+
+    ``suspects_suffice`` if it reports no line that :func:`narrowed_to_suspect_lines` leaves out.
+    """
 
     find: Callable[[Scope], DataFrame]
     tables: tuple[str, ...]
+    suspects_suffice: bool = False
 
     @property
     def name(self) -> str:
@@ -250,14 +281,14 @@ class Check:
 
 CHECKS = (
     Check(duplicate_ids, tuple(ID_COLUMNS)),
-    Check(untrimmed_text, tuple(TEXT_COLUMNS)),
+    Check(untrimmed_text, tuple(TEXT_COLUMNS), suspects_suffice=True),
     Check(product_costs, (PRODUCTS,)),
     Check(product_date_ranges, (PRODUCTS,)),
-    Check(sales_unknown_products, (SALES,)),
-    Check(sales_unknown_customers, (SALES,)),
-    Check(sales_order_dates, (SALES,)),
-    Check(sales_date_sequence, (SALES,)),
-    Check(sales_amounts, (SALES,)),
+    Check(sales_unknown_products, (SALES,), suspects_suffice=True),
+    Check(sales_unknown_customers, (SALES,), suspects_suffice=True),
+    Check(sales_order_dates, (SALES,), suspects_suffice=True),
+    Check(sales_date_sequence, (SALES,), suspects_suffice=True),
+    Check(sales_amounts, (SALES,), suspects_suffice=True),
     Check(demographics_orphans, (DEMOGRAPHICS,)),
     Check(birth_dates, (DEMOGRAPHICS,)),
     Check(location_orphans, (LOCATIONS,)),

@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from smelthouse.concurrency import run_together
 from smelthouse.functions.rules import DEMOGRAPHICS_PREFIX
 from smelthouse.functions.text import as_code
-from smelthouse.functions.totals import sum_or_zero
-from smelthouse.operators.frames import labelled, union_all
+from smelthouse.operators.frames import labelled, side_by_side, union_all
 from smelthouse.operators.joins import lookup
 from smelthouse.plans.gold import Silver
 from smelthouse.schemas import CATEGORIES, CUSTOMERS, DEMOGRAPHICS, LOCATIONS, PRODUCTS, SALES
@@ -68,9 +67,7 @@ def category_coverage(silver: Silver) -> DataFrame:
         "1 AS product_versions",
         "int(prd_end_dt IS NULL) AS current_products",
     )
-    mentions = listed.unionByName(used, allowMissingColumns=True).dropna(subset=["category_id"])
-    counts = [sum_or_zero(name).alias(name) for name in mentions.columns if name != "category_id"]
-    return mentions.groupBy("category_id").agg(*counts)
+    return side_by_side([listed, used], ["category_id"]).where(F.isnotnull("category_id"))
 
 
 def inconsistent_orders(sales: DataFrame) -> DataFrame:

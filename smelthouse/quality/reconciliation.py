@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from smelthouse.functions import rules
 from smelthouse.functions.dates import date_from_number, month_of
-from smelthouse.functions.totals import sum_or_zero
-from smelthouse.operators.frames import union_all
+from smelthouse.operators.frames import side_by_side
 from smelthouse.operators.joins import lookup
 from smelthouse.operators.quantiles import exact_percentile
 from smelthouse.plans.gold import Silver
@@ -21,25 +20,26 @@ def monthly_layer_totals(bronze_sales: DataFrame, silver_sales: DataFrame, star:
     Silver differs from bronze by the repairs, gold from silver by dimension fan-out, and
     ``resolved_sales`` from gold by the lines that lack a customer or a product.
     """
-    facts = star.lines("order_date", "sales_amount", "has_customer", "has_product")
-    resolved = F.when(F.col("has_customer") & F.col("has_product"), F.col("sales_amount"))
-    bronze = bronze_sales.select(
-        date_from_number("sls_order_dt").alias("day"),
-        F.lit(1).alias("source_rows"),
-        F.col("sls_sales").alias("bronze_sales"),
-    )
-    silver = silver_sales.selectExpr("sls_order_dt AS day", "sls_sales AS silver_sales")
-    gold = facts.select(
-        F.col("order_date").alias("day"),
-        F.lit(1).alias("gold_rows"),
-        F.col("sales_amount").alias("gold_sales"),
-        resolved.alias("resolved_sales"),
+
+    def by_month(lines: DataFrame, day: Column | str, **figures: Column) -> DataFrame:
+        named = [figure.alias(name) for name, figure in figures.items()]
+        return lines.groupBy(month_of(day).alias("month")).agg(*named)
+
+    bronze = by_month(
+        bronze_sales,
+        date_from_number("sls_order_dt"),
+        source_rows=F.count("*"),
+        bronze_sales=F.sum("sls_sales"),
     )
-    layers = bronze.unionByName(silver, allowMissingColumns=True).unionByName(
-        gold, allowMissingColumns=True
+    silver = by_month(silver_sales, "sls_order_dt", silver_sales=F.sum("sls_sales"))
+    gold = by_month(
+        star.lines("order_date", "sales_amount", "has_customer", "has_product"),
+        "order_date",
+        gold_rows=F.count("*"),
+        gold_sales=F.sum("sales_amount"),
+        resolved_sales=F.expr("sum(sales_amount) FILTER (WHERE has_customer AND has_product)"),
     )
-    figures = [sum_or_zero(name).alias(name) for name in layers.columns if name != "day"]
-    return layers.groupBy(month_of("day").alias("month")).agg(*figures)
+    return side_by_side([bronze, silver, gold], ["month"])
 
 
 def repair_trail(raw_sales: DataFrame) -> DataFrame:
@@ -109,18 +109,10 @@ def gender_conflicts(silver: Silver) -> DataFrame:
 
 def source_coverage(silver: Silver) -> DataFrame:
     """Customer numbers that don't stand exactly once in the CRM and in both ERP tables."""
-    numbers = {
-        "crm_rows": silver[CUSTOMERS].select("cst_key"),
-        "demographic_rows": silver[DEMOGRAPHICS].select("cid"),
-        "location_rows": silver[LOCATIONS].select("cid"),
-    }
-    mentions = union_all(
-        rows.toDF("customer_number").withColumn("source", F.lit(name))
-        for name, rows in numbers.items()
-    )
-    return (
-        mentions.dropna(subset=["customer_number"])
-        .groupBy("customer_number")
-        .agg(*(F.count_if(F.col("source") == name).alias(name) for name in numbers))
-        .where(" OR ".join(f"{name} != 1" for name in numbers))
-    )
+    mentions = [
+        silver[CUSTOMERS].selectExpr("cst_key AS customer_number", "1 AS crm_rows"),
+        silver[DEMOGRAPHICS].selectExpr("cid AS customer_number", "1 AS demographic_rows"),
+        silver[LOCATIONS].selectExpr("cid AS customer_number", "1 AS location_rows"),
+    ]
+    counts = side_by_side(mentions, ["customer_number"]).where(F.isnotnull("customer_number"))
+    return counts.where("crm_rows != 1 OR demographic_rows != 1 OR location_rows != 1")
