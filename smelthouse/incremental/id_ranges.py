@@ -9,6 +9,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from smelthouse.operators.joins import fits_broadcast, without_match
 from smelthouse.storage.table import Table
 
 ID_RANGE = "dwh_id_range"
@@ -22,14 +23,25 @@ def store_by_id_range(table: Table, customers: DataFrame) -> None:
     table.replace(_by_range(customers), ID_RANGE)
 
 
-def rewrite_id_ranges(
-    table: Table, batch: DataFrame, upsert: Callable[[DataFrame, DataFrame], DataFrame]
+def upsert_by_id_range(
+    table: Table,
+    batch: DataFrame,
+    resolve: Callable[[DataFrame, DataFrame], DataFrame] | None = None,
 ) -> None:
-    """Replace the ranges that ``batch`` mentions by ``upsert`` of their stored rows and it."""
+    """Replace or add the customers that ``batch`` mentions; the others of their ranges are copied.
+
+    ``resolve`` makes their new rows from the stored ones and the batch. Without it, the batch wins.
+    """
     ranges = [number for (number,) in batch.select(_id_range()).dropna().distinct().collect()]
-    if ranges:
-        stored = table.read().where(F.col(ID_RANGE).isin(ranges)).drop(ID_RANGE)
-        table.replace_partitions(_by_range(upsert(stored, batch)), ID_RANGE, ranges)
+    if not ranges:
+        return
+    stored = table.read().where(F.col(ID_RANGE).isin(ranges))
+    changed = resolve(stored.drop(ID_RANGE), batch) if resolve else batch
+    ids = batch.select("cst_id")
+    kept = without_match(stored, ids, "cst_id")
+    # After a broadcast the kept rows still lie by range; a shuffle scatters them.
+    kept = kept if fits_broadcast(ids) else _by_range(kept)
+    table.replace_partitions(kept.unionByName(_by_range(changed)), ID_RANGE, ranges)
 
 
 def _by_range(customers: DataFrame) -> DataFrame:

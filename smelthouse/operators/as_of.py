@@ -18,13 +18,15 @@ def lookup_as_of(rows: DataFrame, versions: DataFrame, key: str, day: str, start
     """
     values = [name for name in versions.columns if name not in (key, start)]
     timeline = F.sort_array(F.collect_list(F.struct(start, *values)))
-    timelines = materialize(versions.groupBy(key).agg(timeline.alias("_timeline")))
-    longest = timelines.agg(F.max(F.size("_timeline"))).first()[0] or 0
+    timelines = materialize(
+        versions.groupBy(key).agg(timeline.alias("_timeline"), timeline[start].alias("_starts"))
+    )
+    longest = timelines.agg(F.max(F.size("_starts"))).first()[0] or 0
 
     found = lookup(rows, timelines, key, hot_in="rows").withColumn("_place", F.lit(-1))
     for bit in reversed(range(longest.bit_length())):
         further = F.col("_place") + 2**bit
-        has_started = F.get("_timeline", further)[start] <= F.col(day)
+        has_started = F.get("_starts", further) <= F.col(day)
         found = found.withColumn("_place", F.when(has_started, further).otherwise(F.col("_place")))
     version = F.get("_timeline", "_place")
     return found.select(*rows.columns, *(version[name].alias(name) for name in values))

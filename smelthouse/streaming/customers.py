@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from smelthouse.incremental.customers import RECENCY
-from smelthouse.incremental.id_ranges import rewrite_id_ranges, store_by_id_range
+from smelthouse.incremental.id_ranges import store_by_id_range, upsert_by_id_range
 from smelthouse.operators.joins import lookup, without_match
 from smelthouse.operators.latest import latest_per_key
 from smelthouse.plans.silver import stamp_create_date, standardise_customers
@@ -29,13 +29,10 @@ def start_customer_upsert(warehouse: Warehouse, deliveries: DataFrame) -> Stream
     """
     table = warehouse.table(*CURRENT_CUSTOMERS)
 
-    def upsert(stored: DataFrame, rows: DataFrame) -> DataFrame:
-        return without_match(stored, rows, "cst_id").unionByName(rows)
-
     def write_batch(touched: DataFrame, _: int) -> None:
         rows = stamp_create_date(standardise_customers(touched))
         if table.exists():
-            rewrite_id_ranges(table, materialize(rows), upsert)
+            upsert_by_id_range(table, materialize(rows))
         else:
             store_by_id_range(table, rows)
 
