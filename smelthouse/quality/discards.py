@@ -1,5 +1,7 @@
 """What cleaning throws away without leaving a trace in silver."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,7 +10,6 @@ from smelthouse.functions.text import as_code
 from smelthouse.operators.frames import labelled, union_all
 from smelthouse.operators.joins import lookup
 from smelthouse.operators.latest import latest_per_key
-from smelthouse.plans.layers import Layer
 from smelthouse.schemas import CATEGORIES, CUSTOMERS, DEMOGRAPHICS, PRODUCTS
 from smelthouse.storage.scratch import materialize
 
@@ -21,7 +22,7 @@ _KNOWN_CODES = {
 }
 
 
-def unknown_codes(bronze: Layer) -> DataFrame:
+def unknown_codes(bronze: Mapping[str, DataFrame]) -> DataFrame:
     """Raw codes that say something which no rule knows, and so end up like blank ones."""
 
     def unknown(table: str, column: str) -> DataFrame:
