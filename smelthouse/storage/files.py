@@ -29,11 +29,11 @@ class Location:
         """Create the folder and its parents, if they are missing."""
         self._files.mkdirs(self._path)
 
-    def create(self, text: str) -> None:
+    def create(self, content: str | bytes) -> None:
         """Write a new file; fails if it exists."""
         stream = self._files.create(self._path, False)
         try:
-            stream.write(text.encode())
+            stream.write(content.encode() if isinstance(content, str) else content)
         finally:
             stream.close()
 

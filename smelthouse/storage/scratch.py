@@ -2,7 +2,7 @@
 
 import tempfile
 import threading
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
@@ -17,16 +17,32 @@ _lock = threading.Lock()
 
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
+# Without this setting, shuffle files stay until the JVM happens to collect their query.
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once into a scratch table and read them from there.
 
     This cuts the lineage and gives the rows a measured size, on which broadcasts can be decided.
     """
-    spark = rows.sparkSession
-    path = new_scratch_path(spark, "step")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _stored(rows, new_scratch_path(rows.sparkSession, "step"))
+
+
+def materialize_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what ``compute`` returns, and free the scratch tables that it made on the way.
+
+    The shuffle files of each of its steps go as soon as that step is stored.
+    """
+    path = new_scratch_path(spark, "result")
+    before = spark.conf.get(_FREE_SHUFFLES, "false")
+    spark.conf.set(_FREE_SHUFFLES, "true")
+    try:
+        with scratch_scope(spark):
+            return _stored(compute(), path)
+    finally:
+        if before != "true":
+            spark.conf.set(_FREE_SHUFFLES, before)
 
 
 def new_scratch_path(spark: SparkSession, label: str) -> str:
@@ -37,6 +53,11 @@ def new_scratch_path(spark: SparkSession, label: str) -> str:
     return f"{_scope_folder.get() or _own_folder(spark)}/{label}-{uuid4().hex}"
 
 
+def lasting_scratch_path(spark: SparkSession, label: str) -> str:
+    """An unused path below ``spark.checkpoint.dir`` that lasts until the application ends."""
+    return f"{_own_folder(spark)}/{label}-{uuid4().hex}"
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Free the scratch tables made inside afterwards, so that a stream's don't pile up."""
@@ -49,6 +70,11 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         Location(spark, folder).remove()
 
 
+def _stored(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def _own_folder(spark: SparkSession) -> str:
     with _lock:
         shared = _shared_folder(spark)
