@@ -1,6 +1,7 @@
 """Finding hot keys, and dealing their rows to as many salts as their weight calls for."""
 
 import math
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -10,9 +11,6 @@ from pyspark.sql import functions as F
 HOT_KEY_ROWS_SETTING = "spark.smelthouse.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 50_000
 
-# A key that is not among this many heaviest holds at most a thousandth of the rows.
-_SALTED_KEYS = 1000
-
 # How often a key with the least rows to be hot turns up in the sample.
 _SAMPLE_HITS = 50
 
@@ -23,9 +21,9 @@ _SALTS_PER_PARTITION = 16
 def salt_counts(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """An expression for the number of salts that each key needs, or None if no key is hot.
 
-    A key is hot if it would fill half a shuffle partition alone; all keys with a null count as one.
-    Hot keys get salts by their share of the rows, so the number of all salts depends on the number
-    of partitions and not on the data. Other keys get one.
+    A key is hot if it would fill half a shuffle partition alone, so there are at most two per
+    partition; all keys with a null count as one. Each gets salts by its share of the rows, so the
+    number of all salts depends on the partitions and not on the data. Other keys get one.
 
     The keys are weighed on a sample, which only steers how rows are spread and never the result.
     """
@@ -35,27 +33,23 @@ def salt_counts(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     partitions = int(settings.get("spark.sql.shuffle.partitions"))
 
     is_complete = F.expr(" AND ".join(f"`{name}` IS NOT NULL" for name in keys))
-    key = F.when(is_complete, F.struct(*keys))
+    typed = (F.col(key.name).cast(key.dataType) for key in rows.select(*keys).schema)
+    key = F.when(is_complete, F.xxhash64(*typed)).otherwise(0)
     sample = rows.select(key.alias("key")).sample(least_hits / least_rows, seed=0)
     heaviest = (
         sample.rollup("key")
         .agg(F.count("*").alias("hits"), F.grouping("key").alias("is_total"))
         .where(F.col("hits") >= least_hits)
         .orderBy(F.desc("is_total"), F.desc("hits"))
-        .take(1 + _SALTED_KEYS)
+        .take(1 + 2 * partitions)
     )
-    filled = [(row.key, row.hits / heaviest[0].hits * partitions) for row in heaviest[1:]]
-    hot = [(value, math.ceil(n * _SALTS_PER_PARTITION)) for value, n in filled if n >= 0.5]
+    hot = defaultdict(list)
+    for row in heaviest[1:]:
+        if (filled := row.hits / heaviest[0].hits * partitions) >= 0.5:
+            hot[2 ** math.ceil(math.log2(filled * _SALTS_PER_PARTITION))].append(row.key)
     if not hot:
         return None
-
-    counts = F.when(~is_complete, next((salts for value, salts in hot if value is None), 1))
-    if complete := [(value, salts) for value, salts in hot if value is not None]:
-        key_type = sample.schema["key"].dataType
-        values = [F.struct(*map(F.lit, value)).cast(key_type) for value, _ in complete]
-        by_key = F.map_from_arrays(F.array(*values), F.lit([salts for _, salts in complete]))
-        counts = counts.when(key.isin(values), by_key[key])
-    return counts.otherwise(1)
+    return F.coalesce(*(F.when(key.isin(alike), salts) for salts, alike in hot.items()), F.lit(1))
 
 
 def own_salt(rows: DataFrame, salts: Column) -> Column:
