@@ -60,12 +60,6 @@ def spread(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return items, np.arange(len(items)) - offsets_of(sizes)[items]
 
 
-def gather(values: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> Flat:
-    """Copy out stretches of ``values``, which may overlap."""
-    offsets = offsets_of(sizes)
-    return values[np.repeat(starts - offsets[:-1], sizes) + np.arange(offsets[-1])], offsets
-
-
 def item_at(offsets: np.ndarray, positions: np.ndarray) -> np.ndarray:
     """The item that holds each position."""
     return np.searchsorted(offsets, positions, side="right") - 1

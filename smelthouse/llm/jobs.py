@@ -14,7 +14,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from smelthouse.llm import bpe, chat, mixing, token_counts, token_files
+from smelthouse.llm import (
+    bpe,
+    chat,
+    mixing,
+    near_duplicates,
+    neighbours,
+    quality,
+    repeats,
+    token_counts,
+    token_files,
+    toxicity,
+)
 from smelthouse.llm.arrays import flat_lists
 from smelthouse.llm.tasks import map_batches, map_rows
 from smelthouse.storage.scratch import new_scratch_path
@@ -39,6 +50,24 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of every document, where those that share 85% of their shingles are linked."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return near_duplicates.find_groups(docs, near_duplicates.Similarity(threshold=0.85))
+
+
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest among all embeddings, for each whose id is divisible by 100."""
+    vectors = read_corpus_table(spark, data_dir, "embeddings")
+    return neighbours.search(neighbours.build_index(vectors), vectors.where("vec_id % 100 = 0"))
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's measures and verdict, against references from the whole corpus."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return quality.judge(docs, quality.language_references(docs))
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that the training mix takes of every document, beside its source's target."""
     allotted = mixing.allot(read_corpus_table(spark, data_dir, "documents"), RECIPE)
@@ -60,6 +89,31 @@ def orc_token_files(spark: SparkSession, data_dir: str, folder: str | None = Non
     return map_batches(token_files.read_token_files(spark, folder), _checksum_ids, schema)
 
 
+def toxicity_model(spark: SparkSession, docs: DataFrame, data_dir: str) -> toxicity.ToxicityModel:
+    """The chain for a data folder's labels: first whether a text is ``junk``, then ``toxic``."""
+    labels = read_corpus_table(spark, data_dir, "labels")
+    labels = labels.selectExpr("doc_id", "1 - quality AS junk", "toxic")
+    return toxicity.train(docs, labels, categories=["junk", "toxic"])
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document is ``toxic``, and the probabilities behind that."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    scores = toxicity.score(docs, toxicity_model(spark, docs, data_dir))
+    return scores.selectExpr("doc_id", "p_toxic > 0.5 AS toxic", "p_toxic", "p_junk")
+
+
+def repeated_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What every document loses if each repeat of 100 bytes or more goes, and what it keeps."""
+    return repeats.find_repeats(read_corpus_table(spark, data_dir, "documents")).selectExpr(
+        "doc_id",
+        "n_bytes",
+        "n_bytes - length(kept) AS n_removed",
+        "CAST(size(spans) AS bigint) AS n_spans",
+        "sha2(kept, 256) AS kept_sha256",
+    )
+
+
 def chat_digests(turns: DataFrame) -> DataFrame:
     """Format conversations, and read back their turns and what lies under the loss mask.
 
