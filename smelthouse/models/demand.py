@@ -1,54 +1,79 @@
 """Monthly unit demand per category."""
 
 from datetime import date
+from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from smelthouse.functions.dates import month_index, month_of
 from smelthouse.functions.totals import sum_or_zero
 from smelthouse.plans.star import Star
+from smelthouse.storage.scratch import materialize
 
 
-def forecast_demand(star: Star, history_start: date, cutoff: date, months: int = 6) -> DataFrame:
+def forecast_demand(
+    star: Star, history_start: date | None, cutoff: date, months: int = 6
+) -> DataFrame:
     """Forecast each category's units for up to 12 ``months`` from ``cutoff``, beside those sold.
 
-    A least-squares line through the totals of the whole years before the cutoff gives the total of
-    the coming year. Each month gets the share of it that the same calendar month had in those
-    years. ``baseline_units``, the mean month of the last year, is there to measure the model by.
+    Every month of the history counts, whether or not the years are whole. Growth is the common
+    least-squares slope of the twelve calendar months over the years. Each calendar month's mean is
+    then scaled by how far the trend has risen since. ``baseline_units``, the mean month of the last
+    year, is there to measure the model by.
+
+    Without ``history_start``, history begins after the last year in which nothing was sold.
     """
+    monthly = star.sums("quantity", "category", "order_month")
+    monthly = materialize(monthly.dropna(subset=["category", "order_month"]))
+    history_start = history_start or _first_month_of_business(monthly, cutoff)
     history_months = (cutoff.year - history_start.year) * 12 + cutoff.month - history_start.month
-    years = history_months // 12
-    if years < 1 or not 1 <= months <= 12:
+    if history_months < 12 or not 1 <= months <= 12:
         raise ValueError("the forecast needs a year of history and reaches a year ahead at most")
 
-    # Months count from 0 at the cutoff, and so do the years; history is negative.
-    monthly = (
-        star.sums("quantity", "category", "order_month")
-        .withColumn("step", month_index("order_month") - month_index(F.lit(cutoff)))
-        .where(F.isnotnull("category") & F.col("step").between(-history_months, months - 1))
-        .selectExpr("category", "step", "coalesce(quantity, 0) AS units")
-    )
-    step = F.col("step")
-    learned = F.when(step.between(-12 * years, -1), F.greatest("units", F.lit(0)))
-    # What the fitted line's value at year 0 takes from the total of each year.
-    slope_part = 6 * (F.floor(step / 12) + (years + 1) / 2) / (years * max(years - 1, 1))
-    year_weight = 1 / years + slope_part
-    next_year = F.greatest(sum_or_zero(learned * year_weight), F.lit(0.0))
-    share = F.try_divide(
-        F.sum(F.when(F.pmod(step, F.lit(12)) == F.col("ahead"), learned)), F.sum(learned)
-    )
-    last_year = sum_or_zero(F.when(step.between(-12, -1), F.col("units")))
-    return (
-        monthly.withColumn("ahead", F.explode(F.sequence(F.lit(0), F.lit(months - 1))))
+    # Months count in steps from 0 at the cutoff, so history is negative. The calendar month that
+    # lies some steps ahead has occurred ``seen`` times, around the step ``middle``.
+    step, ahead = F.col("step"), F.col("ahead")
+    seen = F.floor((history_months + ahead) / 12)
+    middle = ahead - 6 * (seen + 1)
+    is_precedent = (step < 0) & (F.pmod(step, F.lit(12)) == ahead)
+    learned = F.when(is_precedent, F.greatest("quantity", F.lit(0)))
+    calendar_months = (
+        monthly.withColumn("step", month_index("order_month") - month_index(F.lit(cutoff)))
+        .where(step.between(-history_months, months - 1))
+        .withColumn("ahead", F.explode(F.sequence(F.lit(0), F.lit(11))))
         .groupBy("category", "ahead")
         .agg(
             F.bool_or(step < 0).alias("has_history"),
-            sum_or_zero(F.when(step == F.col("ahead"), F.col("units"))).alias("actual_units"),
-            (last_year / 12).alias("baseline_units"),
-            F.coalesce(next_year * share, F.lit(0.0)).alias("forecast_units"),
+            sum_or_zero(F.when(step == ahead, F.col("quantity"))).alias("actual_units"),
+            sum_or_zero(F.when(step.between(-12, -1), F.col("quantity"))).alias("last_year"),
+            sum_or_zero(learned).alias("units"),
+            sum_or_zero(learned * (step - middle)).alias("tilt"),
+        )
+    )
+
+    category = Window.partitionBy("category")
+    spread = F.sum(12 * seen * (seen * seen - 1)).over(category)
+    slope = F.coalesce(F.try_divide(F.sum("tilt").over(category), spread), F.lit(0.0))
+    mean = F.col("units") / seen
+    level = F.avg(mean).over(category) - slope * F.avg(middle).over(category)
+    then, now = level + slope * middle, level + slope * ahead
+    forecast = F.greatest(F.when(then > 0, mean * now / then).otherwise(now), F.lit(0.0))
+    return (
+        calendar_months.withColumn("forecast_units", forecast)
+        .where(F.col("has_history") & (ahead < months))
+        .select(
+            "category",
+            F.add_months(month_of(F.lit(cutoff)), "ahead").alias("month"),
+            "actual_units",
+            (F.col("last_year") / 12).alias("baseline_units"),
+            "forecast_units",
         )
-        .where("has_history")
-        .withColumn("month", F.add_months(month_of(F.lit(cutoff)), "ahead"))
-        .select("category", "month", "actual_units", "baseline_units", "forecast_units")
     )
+
+
+def _first_month_of_business(monthly: DataFrame, cutoff: date) -> date:
+    """Months before a gap of over a year stem from mistyped dates. The calendar bounds the list."""
+    sold = monthly.where(F.col("order_month") < cutoff).select("order_month").distinct().collect()
+    months = sorted({month for (month,) in sold} | {date(cutoff.year - 1, cutoff.month, 1)})
+    return max((b for a, b in pairwise(months) if (b - a).days > 366), default=months[0])

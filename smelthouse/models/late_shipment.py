@@ -4,17 +4,18 @@ from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from smelthouse.models.features import with_probability
 from smelthouse.plans.star import Star
 
 # What is known when a line is ordered: where it goes, what it is, the season and the time allowed.
-_TRAITS = ["country", "category", "order_month", "days_allowed"]
+_TRAITS = ["country", "category", "order_month", "allowance"]
 
-# Allowances outside these days come from mistyped dates.
-_SHORTEST_ALLOWANCE, _LONGEST_ALLOWANCE = 1, 60
+# The time allowed counts as days / (|days| + this), which always rises with the days but stays
+# between -1 and 1, so that a mistyped year is no outlier.
+_USUAL_DAYS_ALLOWED = 14
 
 
 def late_shipment_probability(star: Star, cutoff: date, months: int = 6) -> DataFrame:
@@ -26,25 +27,24 @@ def late_shipment_probability(star: Star, cutoff: date, months: int = 6) -> Data
     """
     shown = ["order_number", "product_key", "customer_key", "order_date", "due_date"]
     allowed = F.datediff("due_date", "order_date")
-    is_plausible = allowed.between(_SHORTEST_ALLOWANCE, _LONGEST_ALLOWANCE)
-    lines = (
-        star.lines(*shown, "shipping_date", "country", "category")
-        .dropna(subset=["order_date", "shipping_date", "due_date"])
-        .withColumns(
-            {
-                "is_late": F.col("shipping_date") > F.col("due_date"),
-                "order_month": F.when(is_plausible, F.month("order_date").cast("string")),
-                "days_allowed": F.when(is_plausible, allowed),
-            }
-        )
-    )
+    traits = {
+        "is_late": F.col("shipping_date") > F.col("due_date"),
+        "order_month": F.month("order_date").cast("string"),
+        "allowance": allowed / (F.abs(allowed) + _USUAL_DAYS_ALLOWED),
+    }
+
+    def lines(since: Column | None, before: Column, *columns: str) -> DataFrame:
+        found = star.lines(*columns, "shipping_date", "country", "category", ordered=(since, before))
+        return found.dropna(subset=["shipping_date", "due_date"]).withColumns(traits)
+
+    today = F.lit(cutoff)
+    upcoming = lines(today, F.add_months(today, months), *shown)
     examples = (
-        lines.where(F.greatest("order_date", "shipping_date") < cutoff)
+        lines(None, today, "order_date", "due_date")
+        .where(F.col("shipping_date") < cutoff)
         .groupBy(*_TRAITS, F.col("is_late").cast("int").alias("label"))
         .agg(F.count("*").alias("weight"))
     )
-    horizon = F.add_months(F.lit(cutoff), months)
-    upcoming = lines.where((F.col("order_date") >= cutoff) & (F.col("order_date") < horizon))
     hasher = FeatureHasher(inputCols=_TRAITS, outputCol="features", numFeatures=1 << 14)
     classifier = LogisticRegression(weightCol="weight", regParam=1e-3, maxIter=20)
     scored = with_probability(hasher.transform(upcoming), hasher.transform(examples), classifier)

@@ -25,6 +25,9 @@ TYPICAL_PURCHASES = 8
 # Votes are whole numbers of this fraction, so that sums don't depend on the order of adding.
 _UNIT = 1_000_000
 
+# What a customer owns of a shelf is looked at in blocks of this many places.
+BLOCK_PLACES = 1024
+
 
 def recommend_products(
     sales: DataFrame, cutoff: date, places: int = 5, shelves: int = 32
@@ -131,15 +134,28 @@ def _open_places(owned: DataFrame, shelves_by_leader: list[int], places: int) ->
 
     These are the first places that they lack on each shelf they have bought from. Products of the
     other shelves all score by their buyers, so the shelves with the best leaders are enough there.
+
+    A shelf's first gaps lie among the first gaps of each block that the customer has bought from,
+    and at the beginning of the first block that they haven't. So no task sees all their products.
     """
-    on_shelf = Window.partitionBy("customer_id", "shelf").orderBy("place")
-    gaps = ", ".join(f"{n} + count_if(lacked_before <= {n})" for n in range(places))
+
+    def first_missing(taken: str, first: str, count: int) -> str:
+        enough = f"sequence({first}, {first} + size({taken}) + {count - 1})"
+        return f"slice(array_except({enough}, {taken}), 1, {count})"
+
+    size = max(BLOCK_PLACES, places)
+    block_gaps = first_missing("collect_list(place)", f"block * {size}", places)
+    free_from = f"{first_missing('collect_list(block)', '0L', 1)}[0] * {size}"
+    gaps = f"flatten(collect_list(gaps)) || sequence({free_from}, {free_from} + {places - 1})"
     others = f"array_except(array({', '.join(map(str, shelves_by_leader))}), touched.shelf)"
     from_the_top = f"struct(shelf, 0L AS owned, sequence(0L, {places - 1}L) AS open)"
     return (
-        owned.withColumn("lacked_before", F.col("place") + 1 - F.row_number().over(on_shelf))
+        owned.withColumn("block", F.expr(f"place div {size}"))
+        .groupBy("customer_id", "shelf", "block")
+        .agg(F.count("*").alias("owned"), F.expr(f"{block_gaps} AS gaps"))
+        .withColumn("gaps", F.expr(f"filter(gaps, place -> place div {size} = block)"))
         .groupBy("customer_id", "shelf")
-        .agg(F.count("*").alias("owned"), F.expr(f"array({gaps}) AS open"))
+        .agg(F.sum("owned").alias("owned"), F.expr(f"slice(sort_array({gaps}), 1, {places}) AS open"))
         .groupBy("customer_id")
         .agg(F.collect_list(F.struct("shelf", "owned", "open")).alias("touched"))
         .selectExpr(

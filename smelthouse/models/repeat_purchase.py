@@ -9,9 +9,6 @@ from pyspark.sql import functions as F
 from smelthouse.models.features import as_vector, log_scaled, with_probability
 from smelthouse.storage.scratch import materialize
 
-# Older orders count as this many days old, so that a mistyped year is no outlier.
-_LONGEST_MEMORY = 5 * 365
-
 
 def repeat_purchase_probability(sales: DataFrame, cutoff: date, months: int = 6) -> DataFrame:
     """For each buyer before ``cutoff``, the probability of an order in the ``months`` from then.
@@ -24,7 +21,7 @@ def repeat_purchase_probability(sales: DataFrame, cutoff: date, months: int = 6)
         sales.selectExpr("sls_cust_id AS customer_id", "sls_order_dt AS day").dropna().distinct()
     )
     start = F.add_months(F.lit(cutoff), -months * F.col("periods_back"))
-    age = F.when(F.col("day") < start, F.least(F.datediff(start, "day"), F.lit(_LONGEST_MEMORY)))
+    age = F.when(F.col("day") < start, F.datediff(start, "day"))
     in_period = (F.col("day") >= start) & (F.col("day") < F.add_months(start, months))
     snapshots = materialize(
         order_days.withColumn("periods_back", F.explode(F.lit([0, 1, 2])))
@@ -42,9 +39,9 @@ def repeat_purchase_probability(sales: DataFrame, cutoff: date, months: int = 6)
         .where("order_days > 0")
     )
     counts = ("recency", "tenure", "order_days", "days_in_year", "days_in_half_year")
-    described = snapshots.withColumn(
-        "features", as_vector([F.col("recency") / 365, *map(log_scaled, counts)])
-    )
+    # This rises with recency but stays below 1, so that a mistyped year is no outlier.
+    staleness = F.expr("recency / (recency + 365)")
+    described = snapshots.withColumn("features", as_vector([staleness, *map(log_scaled, counts)]))
     examples = described.where("periods_back > 0").selectExpr(
         "features", "int(bought_again) AS label", "1 AS weight"
     )

@@ -11,8 +11,10 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from smelthouse import schemas
+from smelthouse.functions.dates import month_of
 from smelthouse.functions.rules import mastered_gender
 from smelthouse.operators.frames import conform
 from smelthouse.operators.joins import lookup
@@ -22,6 +24,19 @@ from smelthouse.storage.warehouse import Warehouse
 
 Silver = Mapping[str, DataFrame]
 
+# The audit column that marks dimension rows which silver no longer has.
+RETIRED = "dwh_retired"
+
+# Audit columns of the stored fact: the customer and product that its line names, the day on which
+# a later delivery brought that line, and whether the customer was unknown when the row was built.
+LINE_ORIGIN = {"sls_cust_id": "dwh_customer_id", "sls_prd_key": "dwh_product_number"}
+LOAD_DAY = "dwh_load_day"
+CAME_EARLY = "dwh_came_early"
+
+# The fact's partition: the order month. It is null for rows without a date and for those that came
+# early, so that late customers never touch the months.
+MONTH_FOLDER = "dwh_month_folder"
+
 
 def customer_rows(silver: Silver) -> DataFrame:
     """CRM customers with their birth date and country from the ERP."""
@@ -156,6 +171,23 @@ def fact_rows(
     return keyed.selectExpr(*FACT_COLUMNS, *keep)
 
 
+def stored_fact_rows(sales: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+    """:func:`fact_rows` as they are stored, with the audit columns that later merges go by."""
+    if LOAD_DAY not in sales.columns:
+        sales = sales.withColumn(LOAD_DAY, F.lit(None).cast("date"))
+    rows = fact_rows(sales, customers, products, keep=[*LINE_ORIGIN, LOAD_DAY])
+    rows = rows.withColumn(CAME_EARLY, F.isnull("customer_key") & F.isnotnull("sls_cust_id"))
+    rows = rows.withColumn(MONTH_FOLDER, F.when(~F.col(CAME_EARLY), month_of("order_date")))
+    rows = rows.withColumnsRenamed(LINE_ORIGIN)
+    audit = rows.schema.fields[len(FACT_COLUMNS) :]
+    return conform(rows, StructType([*schemas.GOLD[schemas.FACT_SALES], *audit]))
+
+
+def by_month(fact: DataFrame) -> DataFrame:
+    """Bring each month together for few, large files. Spark splits a month that is too large."""
+    return fact.hint("rebalance", MONTH_FOLDER)
+
+
 def load_dimensions(
     warehouse: Warehouse,
     silver: Silver,
@@ -167,9 +199,25 @@ def load_dimensions(
     return replace_tables(warehouse, "gold", builders, run_id or uuid4().hex)
 
 
+def with_retired_flag(stored: DataFrame) -> DataFrame:
+    """A stored dimension with the audit column that a full load has no need for."""
+    return stored if RETIRED in stored.columns else stored.withColumn(RETIRED, F.lit(False))
+
+
+def current_rows(warehouse: Warehouse, dimension: Dimension) -> DataFrame:
+    """The stored rows of a dimension in which order lines are looked up."""
+    return with_retired_flag(warehouse.read("gold", dimension.table)).where(~F.col(RETIRED))
+
+
 def stored_dimensions(warehouse: Warehouse) -> list[DataFrame]:
-    """The stored customer and product dimension."""
-    return [warehouse.read("gold", dimension.table) for dimension in DIMENSIONS]
+    """The :func:`current_rows` of the customer and the product dimension."""
+    return [current_rows(warehouse, dimension) for dimension in DIMENSIONS]
+
+
+def dimension_runs(warehouse: Warehouse) -> str | None:
+    """The runs that numbered the stored dimensions. A fact that refers to them has this run id."""
+    runs = {warehouse.table("gold", dimension.table).run_id() for dimension in DIMENSIONS}
+    return "+".join(sorted(runs - {None})) or None
 
 
 def load_gold(warehouse: Warehouse, silver: Silver, run_id: str | None = None) -> list[TableLoad]:
@@ -177,11 +225,20 @@ def load_gold(warehouse: Warehouse, silver: Silver, run_id: str | None = None) -
 
     All three carry the same run id, by which readers can tell that their keys belong together.
     """
-    run_id = run_id or uuid4().hex
+    return load_dimensions(warehouse, silver, run_id=run_id) + _load_fact(warehouse, silver)
+
+
+def load_missing(warehouse: Warehouse, silver: Silver, *tables: str) -> None:
+    """Load those of the given gold tables, or of all three, that aren't stored yet."""
+    missing = [name for name in tables or schemas.GOLD if not warehouse.table("gold", name).exists()]
+    load_dimensions(warehouse, silver, [each for each in DIMENSIONS if each.table in missing])
+    if schemas.FACT_SALES in missing:
+        _load_fact(warehouse, silver)
+
 
-    def build_fact() -> DataFrame:
-        rows = fact_rows(silver[schemas.SALES], *stored_dimensions(warehouse))
-        return conform(rows, schemas.GOLD[schemas.FACT_SALES])
+def _load_fact(warehouse: Warehouse, silver: Silver) -> list[TableLoad]:
+    def build() -> DataFrame:
+        return by_month(stored_fact_rows(silver[schemas.SALES], *stored_dimensions(warehouse)))
 
-    loads = load_dimensions(warehouse, silver, run_id=run_id)
-    return loads + replace_tables(warehouse, "gold", {schemas.FACT_SALES: build_fact}, run_id)
+    builders = {schemas.FACT_SALES: build}
+    return replace_tables(warehouse, "gold", builders, dimension_runs(warehouse), MONTH_FOLDER)

@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from smelthouse import schemas
-from smelthouse.operators.frames import row_counts
+from smelthouse.operators.frames import row_counts, without_audit_columns
 from smelthouse.plans import gold
 from smelthouse.plans.inventory import column_inventory
 from smelthouse.plans.layers import joinable_layer, raw_layer, stored_layer
@@ -113,7 +113,7 @@ def gold_fact_sales(
     """Store both dimensions and the sales fact that refers to them, and return the fact."""
     warehouse = warehouse or Warehouse.scratch(spark)
     gold.load_gold(warehouse, joinable_layer(spark, data_dir, run_date))
-    return warehouse.read("gold", schemas.FACT_SALES)
+    return without_audit_columns(warehouse.read("gold", schemas.FACT_SALES))
 
 
 def gold_layer_load(

@@ -13,6 +13,9 @@ from smelthouse.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+# Replaces a table by some rows, and returns them as stored.
+Store = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class TableLoad:
@@ -39,8 +42,21 @@ def replace_tables(
     layer: str,
     builders: Mapping[str, Callable[[], DataFrame]],
     run_id: str | None = None,
+    partition_by: str | None = None,
+) -> list[TableLoad]:
+    """Like :func:`write_tables`, for tables whose rows a function builds."""
+    writers = {name: lambda store, build=build: store(build()) for name, build in builders.items()}
+    return write_tables(warehouse, layer, writers, run_id, partition_by)
+
+
+def write_tables(
+    warehouse: Warehouse,
+    layer: str,
+    writers: Mapping[str, Callable[[Store], DataFrame]],
+    run_id: str | None = None,
+    partition_by: str | None = None,
 ) -> list[TableLoad]:
-    """Build and store independent tables side by side, stopping at the first failure.
+    """Let each writer store its table, side by side, stopping at the first failure.
 
     A table that an earlier attempt of the run ``run_id`` has completed is left as it is.
     """
@@ -52,7 +68,7 @@ def replace_tables(
             log.info("kept %s.%s from an earlier attempt", layer, name)
             return TableLoad(layer, name, table.read(), 0.0)
         try:
-            stored = table.replace(builders[name](), run_id=run_id)
+            stored = writers[name](partial(table.replace, partition_by=partition_by, run_id=run_id))
         except Exception as error:
             raise LoadError(layer, name, error) from error
         load = TableLoad(layer, name, stored, perf_counter() - started)
@@ -60,7 +76,7 @@ def replace_tables(
         return load
 
     try:
-        return run_together(warehouse.spark, [partial(replace, name) for name in builders])
+        return run_together(warehouse.spark, [partial(replace, name) for name in writers])
     except LoadError as error:
         log.error("%s", error)
         raise

@@ -6,7 +6,7 @@ from datetime import date
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smelthouse import schemas
@@ -24,11 +24,21 @@ from smelthouse.storage.warehouse import Warehouse
 # How many equal dimension rows one row of a link's table stands for.
 _COPIES = "_copies_in_dimension"
 
+# The first order date that counts and the first that no longer does; None leaves an end open.
+Period = tuple[Column | None, Column | None]
+
 
 class StaleFact(RuntimeError):
     """The fact's surrogate keys refer to dimensions that have since been replaced."""
 
 
+def require_matching_keys(warehouse: Warehouse) -> None:
+    """Fail if the stored dimensions have been numbered anew since the fact was built."""
+    fact_run = warehouse.table("gold", schemas.FACT_SALES).run_id()
+    if fact_run and gold.dimension_runs(warehouse) not in (None, fact_run):
+        raise StaleFact("the dimensions were renumbered after the fact; load gold again")
+
+
 class _Link(NamedTuple):
     """A table that the fact rows are joined to, and the column that they are joined on."""
 
@@ -58,14 +68,17 @@ class Star(ABC):
         dimensions = {dimension.table: self.dimension(dimension) for dimension in DIMENSIONS}
         return dimensions | {schemas.FACT_SALES: self.lines(*gold.FACT_COLUMNS)}
 
-    def lines(self, *columns: str) -> DataFrame:
+    def lines(self, *columns: str, ordered: Period = (None, None)) -> DataFrame:
         """One row per fact row, with the named columns of the fact and of both dimensions.
 
         A dimension's columns are null where the row doesn't resolve to it. ``has_customer`` and
         ``has_product`` are true where it does, and ``order_month`` may be named too.
+
+        ``ordered`` keeps only the rows of a period. Unlike a filter on the result, which Spark
+        can't move below a salted join, it applies before anything is shuffled.
         """
         links = self._links(columns, counted=False)
-        fact = self._narrow_fact(columns, links)
+        fact = self._narrow_fact(columns, links, ordered)
         lines = self._ready_to_filter(fact)
         for key, table in links:
             lines = lookup(lines, table, key, keys_like=fact)
@@ -94,15 +107,18 @@ class Star(ABC):
         return lines.groupBy(*by).agg(total)
 
     @abstractmethod
-    def _fact(self) -> DataFrame:
-        """The rows that the dimensions are joined to."""
+    def _fact(self, ordered: Period) -> DataFrame:
+        """The rows that the dimensions are joined to, or any part that holds those of a period."""
 
     @abstractmethod
     def _links(self, columns: Collection[str], counted: bool) -> list[_Link]:
         """The joins that ``columns`` take. If ``counted``, equal rows may be merged and counted."""
 
-    def _narrow_fact(self, columns: Collection[str], links: list[_Link]) -> DataFrame:
-        fact = self._fact().withColumn("order_month", month_of("order_date"))
+    def _narrow_fact(
+        self, columns: Collection[str], links: list[_Link], ordered: Period = (None, None)
+    ) -> DataFrame:
+        fact = self._fact(ordered).where(_is_within(F.col("order_date"), *ordered))
+        fact = fact.withColumn("order_month", month_of("order_date"))
         return fact.selectExpr(*_among(fact, [*columns, *(link.key for link in links)]))
 
     def _ready_to_filter(self, fact: DataFrame) -> DataFrame:
@@ -118,16 +134,19 @@ class StoredStar(Star):
     @classmethod
     def of_warehouse(cls, warehouse: Warehouse) -> "StoredStar":
         """The star that a warehouse holds at this moment, unless it is only half reloaded."""
-        runs = {name: warehouse.table("gold", name).run_id() for name in schemas.GOLD}
-        if runs[schemas.FACT_SALES] and len(set(runs.values()) - {None}) > 1:
-            raise StaleFact("the dimensions were renumbered after the fact; load gold again")
+        require_matching_keys(warehouse)
         return cls({name: warehouse.read("gold", name) for name in schemas.GOLD})
 
     def dimension(self, dimension: Dimension) -> DataFrame:
         return self._tables[dimension.table].selectExpr(*dimension.columns)
 
-    def _fact(self) -> DataFrame:
-        return self._tables[schemas.FACT_SALES]
+    def _fact(self, ordered: Period) -> DataFrame:
+        fact, folder = self._tables[schemas.FACT_SALES], F.col(gold.MONTH_FOLDER)
+        if gold.MONTH_FOLDER not in fact.columns:
+            return fact
+        since, before = ordered
+        first_month = None if since is None else month_of(since)
+        return fact.where(folder.isNull() | _is_within(folder, first_month, before))
 
     def _links(self, columns: Collection[str], counted: bool) -> list[_Link]:
         links = []
@@ -163,7 +182,7 @@ class LiveStar(Star):
             self._numbered[dimension] = dimension.build(self._silver)
         return self._numbered[dimension]
 
-    def _fact(self) -> DataFrame:
+    def _fact(self, ordered: Period) -> DataFrame:
         return gold.order_lines(self._silver[schemas.SALES])
 
     def _ready_to_filter(self, fact: DataFrame) -> DataFrame:
@@ -191,6 +210,11 @@ class LiveStar(Star):
         return _Link(key, table if is_numbered and not counted else materialize(table))
 
 
+def _is_within(day: Column, since: Column | None, before: Column | None) -> Column:
+    has_begun = F.lit(True) if since is None else day >= since
+    return has_begun if before is None else has_begun & (day < before)
+
+
 def _attributes(dimension: Dimension, wanted: Collection[str]) -> list[str]:
     return [name for name in (*dimension.columns, dimension.found_flag) if name in wanted]
 

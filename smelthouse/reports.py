@@ -20,9 +20,6 @@ from smelthouse.quality.fingerprints import fingerprints
 from smelthouse.schemas import CUSTOMERS, DEMOGRAPHICS, PRODUCTS, SALES
 from smelthouse.storage.warehouse import Warehouse
 
-# How many years before the run date the demand forecast learns from.
-_HISTORY_YEARS = 3
-
 
 @dataclass(frozen=True)
 class Stored:
@@ -52,11 +49,6 @@ class Stored:
         return StoredStar.of_warehouse(self.warehouse)
 
 
-def _demand_forecast(stored: Stored) -> DataFrame:
-    month = stored.run_date.replace(day=1)
-    return forecast_demand(stored.star, month.replace(year=month.year - _HISTORY_YEARS), month)
-
-
 REPORTS: dict[str, Callable[[Stored], DataFrame]] = {
     # Sales
     "sales_by_country": lambda at: sales.by_country(at.star),
@@ -108,6 +100,6 @@ REPORTS: dict[str, Callable[[Stored], DataFrame]] = {
     "customer_segments": lambda at: segment_customers(at.sales, at.run_date),
     "repeat_purchase_model": lambda at: repeat_purchase_probability(at.sales, at.run_date),
     "late_shipment_model": lambda at: late_shipment_probability(at.star, at.run_date),
-    "category_demand_forecast": _demand_forecast,
+    "category_demand_forecast": lambda at: forecast_demand(at.star, None, at.run_date),
     "product_recommendations": lambda at: recommend_products(at.sales, at.run_date),
 }

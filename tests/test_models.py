@@ -12,12 +12,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from smelthouse import plain_sql, schemas
-from smelthouse.models import jobs
+from smelthouse.models import jobs, recommendations
+from smelthouse.models.demand import forecast_demand
 from smelthouse.models.jobs import DEFAULT_CUTOFF
 from smelthouse.models.recommendations import TYPICAL_PURCHASES, best_offers, recommend_products
 from smelthouse.models.repeat_purchase import repeat_purchase_probability
 from smelthouse.models.segments import segment_customers
 from smelthouse.plans.layers import cleaned_layer
+from smelthouse.plans.star import LiveStar
+from tests.shop import SHOP
 from tests.support import assert_same_rows, frame, run_sql, sample_folder, write_folder
 
 CUTOFF, YEAR_END = pd.Timestamp("2024-07-01"), pd.Timestamp("2024-12-31")
@@ -147,6 +150,31 @@ def test_the_forecast_continues_season_and_growth_without_seeing_later_months(sp
     )
 
 
+def test_every_month_of_history_moves_the_forecast_but_no_mistyped_year(spark, tmp_path):
+    def forecast(history_start, extra):
+        sold = {year * 10000 + month * 100 + 1: 10 for year in years for month in range(1, 13)}
+        lines = [("O", "P1", 1, day, 0, 0, 1, units, 1) for day, units in (sold | extra).items()]
+        star = LiveStar.of_folder(spark, write_folder(tmp_path, SHOP | {schemas.SALES: lines}))
+        months = forecast_demand(star, history_start, DEFAULT_CUTOFF).collect()
+        return [month.forecast_units for month in months]
+
+    years = range(2021, 2025)
+    assert forecast(None, {18991231: 5000}) == pytest.approx([10] * 6)
+    assert max(forecast(date(2021, 1, 1), {20210301: 50})) < 9.9
+
+
+def test_a_longer_allowance_is_never_more_likely_to_be_missed(spark, tmp_path):
+    def line(ordered, days_allowed):
+        days = (ordered + timedelta(days) for days in (0, 10, days_allowed))
+        return ("O", "P1", 5, *(int(f"{day:%Y%m%d}") for day in days), 1, 1, 1)
+
+    past = [line(date(2023, 8, 1), days) for days in range(1, 30)] * 10
+    upcoming = [line(date(2024, 8, 1), days) for days in (-400, 0, 1, 60, 61, 9000)]
+    folder = write_folder(tmp_path, SHOP | {schemas.SALES: past + upcoming})
+    scored = jobs.late_shipment_model(spark, folder).orderBy("due_date").toPandas()
+    assert scored.probability.is_monotonic_decreasing and scored.probability.is_unique
+
+
 def test_recommendations_beat_the_best_sellers(spark, folder, sales):
     offers = jobs.product_recommendations(spark, folder).toPandas().groupby("customer_id")
     sales = sales.dropna(subset=["sls_prd_key"])
@@ -179,7 +207,11 @@ def test_customers_who_have_nearly_everything_are_offered_the_rest(spark):
     assert_same_rows(offers.drop("position"), expected)
 
 
-def test_offers_equal_scoring_every_product_for_every_customer(shuffling_spark):
+@pytest.mark.parametrize("block_places", [3, 1024])
+def test_offers_equal_scoring_every_product_for_every_customer(
+    shuffling_spark, monkeypatch, block_places
+):
+    monkeypatch.setattr(recommendations, "BLOCK_PLACES", block_places)
     random = Random(1)
     shelf_of = {f"P{n:02}": random.choice([0, 0, 0, *range(1, 9)]) for n in range(60)}
     sizes = [60, 58, 40, *random.choices([1, 2, 3, 9], k=40)]

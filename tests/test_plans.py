@@ -4,14 +4,16 @@ import re
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from smelthouse import schemas
 from smelthouse.analytics import cube, sales
 from smelthouse.operators.joins import lookup, not_in, without_match
 from smelthouse.plans import gold
 from smelthouse.plans.layers import cleaned_layer, raw_layer
-from smelthouse.plans.star import LiveStar
+from smelthouse.plans.star import LiveStar, StoredStar
 from smelthouse.quality import checks
+from smelthouse.storage.warehouse import Warehouse
 from tests.support import assert_same_rows, frame, sample_folder
 
 
@@ -113,3 +115,18 @@ def test_the_cube_is_not_expanded_before_a_shuffle(spark, folder, plan_of):
     assert "Expand" not in found
     after_the_expansion = found[len(found) - found[::-1].index("Generate") :]
     assert after_the_expansion.count("Exchange") == 1 and "Window" not in after_the_expansion
+
+
+def test_a_period_reaches_the_scan_below_salted_joins(shuffling_spark, folder, plan_of):
+    warehouse = Warehouse.scratch(shuffling_spark)
+    gold.load_gold(warehouse, cleaned_layer(shuffling_spark, folder))
+    period = F.lit(date(2024, 7, 15)), F.lit(date(2024, 9, 15))
+    live, stored = (
+        star.lines("order_date", "country", ordered=period)
+        for star in (LiveStar.of_folder(shuffling_spark, folder), StoredStar.of_warehouse(warehouse))
+    )
+    assert "_salt" in plan_of(live) and "_salt" in plan_of(stored)
+    assert plan_of(live).index(">= 2024-07-15") < plan_of(live).index("hashpartitioning")
+    assert re.search(r"PartitionFilters: .*dwh_month_folder#\d+ >= 2024-07-01", plan_of(stored))
+    assert "GreaterThanOrEqual(order_date,2024-07-15)" in plan_of(stored)
+    assert_same_rows(stored, live)
