@@ -22,7 +22,7 @@ from smelthouse.quality.suites import run_gold_suite, run_layer_suite
 from smelthouse.reports import REPORTS, Stored
 from smelthouse.schemas import CUSTOMER_DELIVERIES, SOURCES
 from smelthouse.session import build_session
-from smelthouse.sources.extracts import find_extracts, read_extracts
+from smelthouse.sources.extracts import find_extracts, open_extracts
 from smelthouse.sources.tables import read_table
 from smelthouse.sources.text_lines import read_landing_folder, read_lines
 from smelthouse.storage.files import Location
@@ -64,7 +64,7 @@ def _load(warehouse: Warehouse, options: argparse.Namespace) -> None:
             _show(load_detected(warehouse, read_lines(warehouse.spark, paths)), options)
             layers.remove("bronze")
         else:
-            sources = read_extracts(warehouse.spark, paths)
+            sources = open_extracts(warehouse.spark, paths)
     if layers:
         report = refresh(
             warehouse,

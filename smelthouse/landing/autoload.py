@@ -8,13 +8,25 @@ from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructField, StructType
+from pyspark.sql.types import DataType, StructField, StructType
 
 from smelthouse.concurrency import run_together
 from smelthouse.functions.csv_fields import BIGINT, ISO_DATE
-from smelthouse.landing.detection import NOTATIONS, detect_layouts, split_by_detected_dialect
+from smelthouse.landing.detection import (
+    DECIMAL,
+    NOTATIONS,
+    detect_layouts,
+    join_broken_values,
+    split_by_detected_dialect,
+)
 from smelthouse.landing.ingest import typed_rows
-from smelthouse.landing.lines import expected_positions, expected_types, field_at, source_table
+from smelthouse.landing.lines import (
+    expected_names,
+    expected_positions,
+    expected_types,
+    field_at,
+    source_table,
+)
 from smelthouse.landing.validation import (
     ACCEPTED,
     EMPTY,
@@ -24,7 +36,7 @@ from smelthouse.landing.validation import (
 )
 from smelthouse.operators.joins import lookup
 from smelthouse.plans.bronze import load_bronze
-from smelthouse.schemas import SOURCES
+from smelthouse.schemas import MONEY, SOURCES
 from smelthouse.storage.scratch import materialize
 from smelthouse.storage.warehouse import Warehouse
 
@@ -37,11 +49,12 @@ OTHER_FIELDS = "dwh_other_fields"
 def load_detected(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     """Replace the bronze tables by the lines of the given files, and report on each file.
 
-    No value of an accepted line is lost: a whole-number column becomes a double if a file has
-    fractions in it, and undeclared columns are kept, typed, in a variant. Lines that don't fit
-    their file's layout go to ``audit.detected_rejects``, the report to ``audit.detected_files``.
+    No value of an accepted line is lost or rounded. A money column becomes a decimal if a file has
+    fractions in it, while ids, quantities and dates stay whole numbers. Undeclared columns are kept,
+    typed, in a variant. Lines that don't fit their file's layout or those types go to
+    ``audit.detected_rejects``, and the report to ``audit.detected_files``.
     """
-    split = materialize(split_by_detected_dialect(lines))
+    split = materialize(split_by_detected_dialect(join_broken_values(lines)))
     layouts = materialize(_with_source_columns(detect_layouts(split)))
     validated = materialize(_validate(split.drop("delimiter", "quote"), layouts))
 
@@ -62,15 +75,15 @@ def load_detected(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
 def _with_source_columns(layouts: DataFrame) -> DataFrame:
     """For each column of the source table, add where a file has it and how to read it there."""
 
-    def reading(position: Column, declared: Column) -> Column:
-        detected = F.get("notations", position - 1)
-        as_number = F.when(detected.isin(_names_of("double")), detected).otherwise(BIGINT.name)
+    def reading(position: Column, place: Column) -> Column:
+        detected, declared = F.get("notations", position - 1), F.get(expected_types(), place)
+        has_cents = detected.isin(_names_of(DECIMAL)) & F.get(expected_names(), place).isin(*MONEY)
+        as_number = F.when(has_cents, detected).otherwise(BIGINT.name)
         as_date = F.when(detected.isin(_names_of("date")), detected).otherwise(ISO_DATE.name)
         return F.when(declared == "bigint", as_number).when(declared == "date", as_date)
 
-    return layouts.withColumn("positions", expected_positions()).withColumn(
-        "readings", F.zip_with("positions", expected_types(), reading)
-    )
+    placed = layouts.withColumn("positions", expected_positions())
+    return placed.withColumn("readings", F.transform("positions", reading))
 
 
 def _validate(split: DataFrame, layouts: DataFrame) -> DataFrame:
@@ -92,6 +105,7 @@ def _validate(split: DataFrame, layouts: DataFrame) -> DataFrame:
             "file_path",
             "line_no",
             "line_text",
+            "line_count",
             source_table().alias("source_table"),
             verdict.alias("verdict"),
             "values",
@@ -124,14 +138,15 @@ def _other_fields() -> Column:
 
 
 def _widened_schemas(layouts: DataFrame) -> dict[str, StructType]:
-    """The source schemas, with a double wherever some file has fractions."""
+    """The source schemas, with a decimal wherever some file has cents."""
     columns = layouts.select(source_table().alias("table"), F.posexplode("readings"))
-    with_fractions = columns.where(F.col("col").isin(_names_of("double"))).select("table", "pos")
+    with_fractions = columns.where(F.col("col").isin(_names_of(DECIMAL))).select("table", "pos")
     widened = set(map(tuple, with_fractions.distinct().collect()))
+    decimal = DataType.fromDDL(DECIMAL)
     return {
         table: StructType(
             [
-                StructField(column.name, DoubleType()) if (table, place) in widened else column
+                StructField(column.name, decimal) if (table, place) in widened else column
                 for place, column in enumerate(schema)
             ]
         )
@@ -143,7 +158,7 @@ def _report(validated: DataFrame, layouts: DataFrame) -> DataFrame:
     columns = F.expr("zip_with(names, types, (name, type) -> concat_ws(' ', name, type))")
     date_formats = F.array_intersect("notations", F.lit(_names_of("date")))
     return (
-        line_counts(validated)
+        line_counts(validated, F.sum(F.col("line_count") - 1).alias("continued_lines"))
         .join(layouts, "file_path", "left")
         .select(
             "file_path",
@@ -156,6 +171,7 @@ def _report(validated: DataFrame, layouts: DataFrame) -> DataFrame:
             "loaded_rows",
             "rejected_lines",
             "empty_lines",
+            "continued_lines",
         )
     )
 

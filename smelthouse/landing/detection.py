@@ -4,7 +4,10 @@ Every line of a file has a vote, and the votes are counted by aggregates, so nei
 nor a file's size gets in the way.
 """
 
-from pyspark.sql import Column, DataFrame
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from smelthouse.functions.csv_fields import BIGINT, BOOLEAN, ISO_DATE, Dialect, Notation
@@ -12,13 +15,16 @@ from smelthouse.landing.lines import expected_names, line_content, lower_cased
 from smelthouse.operators.joins import lookup
 from smelthouse.storage.scratch import materialize
 
+# The type of numbers with fractions, which holds every bigint too.
+DECIMAL = "decimal(38,18)"
+
 # The candidates. Where the evidence leaves a choice, the earlier one is taken.
 DIALECTS = tuple(Dialect(delimiter, quote) for delimiter in ",;\t|" for quote in "\"'")
 NOTATIONS = (
     BOOLEAN,
     BIGINT,
-    Notation("decimal point", "double", r"-?[0-9]{1,15}(\.[0-9]+)?"),
-    Notation("decimal comma", "double", "(-?[0-9]{1,15})(?:,([0-9]+))?", "$1.$2"),
+    Notation("decimal point", DECIMAL, r"-?[0-9]{1,19}(\.[0-9]{1,18})?"),
+    Notation("decimal comma", DECIMAL, "(-?[0-9]{1,19})(?:,([0-9]{1,18}))?", "$1.$2"),
     ISO_DATE,
     Notation("dd.mm.yyyy", "date", r"([0-9]{1,2})\.([0-9]{1,2})\.([0-9]{4})", "$3-$2-$1"),
     Notation("dd/mm/yyyy", "date", "([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})", "$3-$2-$1"),
@@ -29,6 +35,47 @@ NOTATIONS = (
 # A column has a type if at least this share of its values is written in one notation.
 TYPE_SHARE = 0.9
 
+# A quote that isn't closed within this many lines is damage, and its line is rejected.
+_VALUE_LINES = 1000
+
+
+def join_broken_values(lines: DataFrame) -> DataFrame:
+    """Join the lines of each record that has line breaks in double quotes, under the first number.
+
+    ``line_count`` says how many lines a row stands for. Only the lines that open or close such a
+    value are sorted, in overlapping stretches of their file.
+    """
+    dialects, content = [each for each in DIALECTS if each.quote == '"'], line_content()
+    ends = lines.where(F.col("line_text").contains('"')).select(
+        "file_path",
+        "line_no",
+        reduce(or_, (dialect.opens_value(content) for dialect in dialects)).alias("opens"),
+        reduce(or_, (dialect.closes_value(content) for dialect in dialects)).alias("closes"),
+    )
+    stretch = F.expr(f"line_no div {_VALUE_LINES} + shift")
+    in_order = Window.partitionBy("file_path", stretch).orderBy("line_no")
+    last_line = F.lead(F.when(F.col("closes"), F.col("line_no"))).over(in_order)
+    opened_at = F.lag(F.when(F.col("opens"), F.col("line_no"))).over(in_order)
+    spanned = materialize(
+        ends.where("opens OR closes")
+        .withColumn("shift", F.explode(F.lit([-1, 0, 1])))
+        .withColumns({"last_line": last_line, "opened_at": opened_at})
+        .where(f"shift = 0 AND opens AND last_line - line_no <= {_VALUE_LINES}")
+        .where(f"(closes AND line_no - opened_at <= {_VALUE_LINES}) IS NOT TRUE")
+        .selectExpr("file_path", "line_no AS first", "explode(sequence(line_no, last_line)) line_no")
+    )
+    single = lines.withColumn("line_count", F.lit(1).cast("bigint"))
+    if spanned.isEmpty():
+        return single
+    place = ["file_path", "line_no"]
+    texts = F.sort_array(F.collect_list(F.struct("line_no", "line_text")))["line_text"]
+    joined = (
+        lines.join(spanned, place)
+        .groupBy("file_path", F.col("first").alias("line_no"))
+        .agg(F.array_join(texts, "\n").alias("line_text"), F.count("*").alias("line_count"))
+    )
+    return single.join(spanned, place, "left_anti").unionByName(joined)
+
 
 def split_by_detected_dialect(lines: DataFrame) -> DataFrame:
     """Add each line's ``content``, and its ``fields`` under the dialect that suits its file best.
@@ -160,7 +207,7 @@ def _kind_of_field() -> Column:
 
 
 def _fits(notation: Notation) -> Column:
-    is_numeric = notation.data_type in ("bigint", "double")
+    is_numeric = notation.data_type in ("bigint", DECIMAL)
     return F.when(F.col("kind") == "whole number", is_numeric).when(
         F.col("kind") == "other value", notation.fits(F.col("field"))
     )

@@ -3,13 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from smelthouse.functions.csv_fields import BIGINT, BOOLEAN, DOUBLE, ISO_DATE, Dialect
+from smelthouse.functions.csv_fields import Dialect, narrowest_type
 from smelthouse.landing.lines import headers, line_content
 from smelthouse.operators.joins import lookup
 from smelthouse.storage.scratch import materialize
 
-_NARROWEST_FIRST = (BOOLEAN, BIGINT, DOUBLE, ISO_DATE)
-
 
 def column_types(lines: DataFrame) -> DataFrame:
     """For each file and header position, the narrowest type that fits every value.
@@ -27,12 +25,8 @@ def column_types(lines: DataFrame) -> DataFrame:
         .selectExpr("file_path", "posexplode(IF(size(fields) = width, fields, NULL))")
         .where("col != ''")
     )
-    fitting = [
-        F.when(F.bool_and(notation.fits(F.col("col"))), notation.data_type)
-        for notation in _NARROWEST_FIRST
-    ]
     evidence = cells.groupBy("file_path", "pos").agg(
-        F.coalesce(*fitting).alias("data_type"), F.count("*").alias("value_count")
+        narrowest_type(F.col("col")).alias("data_type"), F.count("*").alias("value_count")
     )
     return (
         names.selectExpr("file_path", "posexplode(names)")

@@ -65,13 +65,14 @@ def rejected_lines(validated: DataFrame) -> DataFrame:
     return rejected.selectExpr("file_path", "line_no", "verdict AS reason", "line_text")
 
 
-def line_counts(validated: DataFrame) -> DataFrame:
-    """One row per file, with what became of the lines after its header."""
+def line_counts(validated: DataFrame, *more: Column) -> DataFrame:
+    """One row per file, with what became of the lines after its header and ``more`` aggregates."""
     verdict = F.col("verdict")
     return validated.groupBy("file_path", "source_table").agg(
         F.count_if(verdict == ACCEPTED).alias("loaded_rows"),
         F.count_if(~verdict.isin(HEADER_LINE, EMPTY, ACCEPTED)).alias("rejected_lines"),
         F.count_if(verdict == EMPTY).alias("empty_lines"),
+        *more,
     )
 
 

@@ -5,7 +5,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType, StructType
+from pyspark.sql.types import FractionalType, LongType, StructType
 
 from smelthouse.functions.text import sql_text
 from smelthouse.functions.totals import sum_or_zero
@@ -64,9 +64,9 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
 
     Fractions in a whole-number column are rounded half to even, where a cast would cut them off.
     """
-    fractional = {column.name for column in rows.schema if column.dataType == DoubleType()}
+    fractional = {each.name for each in rows.schema if isinstance(each.dataType, FractionalType)}
     rounded = fractional & {column.name for column in schema if column.dataType == LongType()}
-    columns = [f"rint({name}) AS {name}" if name in rounded else name for name in schema.names]
+    columns = [f"bround({name}) AS {name}" if name in rounded else name for name in schema.names]
     return rows.selectExpr(*columns).to(schema)
 
 

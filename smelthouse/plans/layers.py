@@ -38,6 +38,13 @@ def stored_layer(warehouse: Warehouse, layer: str) -> Layer:
     return Layer(lambda name: without_audit_columns(warehouse.read(layer, name)))
 
 
+def not_yet_stored(
+    warehouse: Warehouse, layer: str, tables: Mapping[str, DataFrame], *names: str
+) -> dict[str, DataFrame]:
+    """Those of the named ``tables``, or of all, that a layer of the warehouse still lacks."""
+    return {n: tables[n] for n in names or tables if not warehouse.table(layer, n).exists()}
+
+
 def raw_layer(spark: SparkSession, data_dir: str) -> Layer:
     """The source tables of a data folder, which have the shape of bronze."""
     return Layer(partial(read_table, spark, data_dir))

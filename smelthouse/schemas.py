@@ -29,6 +29,7 @@ CUSTOMER_DELIVERIES = "crm_cust_delta"
 PRODUCT_DELIVERIES = "crm_prd_delta"
 SALES_DELIVERIES = "crm_sales_delta"
 LANDING_LINES = "landing_lines"
+ERASURE_REQUESTS = "erasure_requests"
 
 DIM_CUSTOMERS = "dim_customers"
 DIM_PRODUCTS = "dim_products"
@@ -88,12 +89,14 @@ SOURCES = {
 }
 
 SALES_DATES = ("sls_order_dt", "sls_ship_dt", "sls_due_dt")
+MONEY = ("prd_cost", "sls_sales", "sls_price")
 
 DELIVERIES = {
     CUSTOMER_DELIVERIES: _retyped(SOURCES[CUSTOMERS], dwh_load_date=TimestampNTZType()),
     PRODUCT_DELIVERIES: _retyped(SOURCES[PRODUCTS], dwh_load_date=TimestampNTZType()),
     SALES_DELIVERIES: _retyped(SOURCES[SALES], dwh_load_date=TimestampNTZType()),
     LANDING_LINES: _table(file_path=TEXT, line_no=BIGINT, line_text=TEXT),
+    ERASURE_REQUESTS: _table(request_id=BIGINT, cst_id=BIGINT, request_date=DATE),
 }
 
 SILVER = {

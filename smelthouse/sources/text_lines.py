@@ -24,12 +24,12 @@ def watch_landing_folder(spark: SparkSession, folder: str, batch_files: int = 10
     return _with_origin(text, _path_below(spark, folder))
 
 
-def read_lines(spark: SparkSession, paths: Mapping[str, str], line_end: str = "\n") -> DataFrame:
+def read_lines(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
     """The lines of each table's file or folder, under the paths ``<table>/<file address>``."""
 
     def lines_of(table: str) -> DataFrame:
         file_path = F.concat(F.lit(f"{table}/"), "_metadata.file_path")
-        return _with_origin(spark.read.text(paths[table], lineSep=line_end), file_path)
+        return _with_origin(spark.read.text(paths[table], lineSep="\n"), file_path)
 
     return number_lines(union_all(map(lines_of, paths)))
 

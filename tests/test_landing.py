@@ -4,6 +4,7 @@ import csv
 import io
 import json
 from datetime import date
+from decimal import Decimal
 from itertools import product
 
 import pytest
@@ -16,6 +17,7 @@ from smelthouse.landing.ingest import LEDGER, QUARANTINE, ingest_files
 from smelthouse.landing.jobs import landing_autodetect_load
 from smelthouse.landing.validation import line_counts, validate_lines
 from smelthouse.operators.frames import without_audit_columns
+from smelthouse.plans.silver import to_silver
 from smelthouse.sources.tables import read_table
 from tests.odd_rows import BYTE_ORDER_MARK
 from tests.support import assert_same_rows, fail_writes, file_lines, frame, sample_folder
@@ -146,9 +148,30 @@ def test_detection_keeps_fractions_and_undeclared_columns_and_rejects_damage(spa
     assert json.loads(others) == {"day": "2025-01-02", "units": 3}
 
 
+def test_detection_keeps_ids_and_money_exact_and_joins_quoted_line_breaks(spark, warehouse):
+    large = 9007199254740993
+    files = [
+        ["O1,12.5,1", "O2,7,2.50"],
+        [f"O3,{large},{large}", '"open,1,1', '"O', "", '4",4,4', '"O5', '",5,5'],
+    ]
+    lines = [
+        (f"{schemas.SALES}/{number}.csv", line_no, line)
+        for number, body in enumerate(files)
+        for line_no, line in enumerate(["sls_ord_num,sls_cust_id,sls_sales", *body], 1)
+    ]
+    load_detected(warehouse, frame(spark, lines, schemas.LANDING_LINES))
+    stored, shown = bronze(warehouse, schemas.SALES), ["sls_ord_num", "sls_cust_id", "sls_sales"]
+    whole = [("O3", large, large), ("O\n\n4", 4, 4), ("O5\n", 5, 5)]
+    assert dict(stored.dtypes)["sls_cust_id"] == "bigint"
+    assert_same_rows(stored.select(shown), [("O2", 7, Decimal("2.5")), *whole])
+    assert_same_rows(to_silver(schemas.SALES, stored, date.max).select(shown), [("O2", 7, 2), *whole])
+    rejects = warehouse.read("audit", "detected_rejects").select("line_text", "reason")
+    assert_same_rows(rejects, [("O1,12.5,1", "type"), ('"open,1,1', "quoting")])
+
+
 def test_detection_accounts_for_every_line_of_odd_files(shuffling_spark, odd_folder):
     report = landing_autodetect_load(shuffling_spark, odd_folder)
-    counted = "loaded_rows + rejected_lines + empty_lines + int(has_header)"
+    counted = "loaded_rows + rejected_lines + empty_lines + continued_lines + int(has_header)"
     lines = read_table(shuffling_spark, odd_folder, schemas.LANDING_LINES)
     assert_same_rows(report.selectExpr("file_path", counted), lines.groupBy("file_path").count())
 

@@ -1,14 +1,19 @@
 """Reading extracts and landed files. The awkward values and damaged files are made up."""
 
 import csv
+import io
 from datetime import date
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql.classic.dataframe import DataFrame
 
+from smelthouse.plans.bronze import load_bronze
 from smelthouse.schemas import CUSTOMERS, DEMOGRAPHICS, LOCATIONS, SOURCES
-from smelthouse.sources.extracts import extract_paths, find_extracts, read_extract, read_extracts
+from smelthouse.sources import extracts, records
+from smelthouse.sources.extracts import Extract, extract_paths, find_extracts, open_extracts
 from smelthouse.sources.text_lines import read_landing_folder
+from tests.odd_rows import BYTE_ORDER_MARK
 from tests.support import assert_same_rows
 
 SCHEMA = SOURCES[DEMOGRAPHICS]
@@ -25,42 +30,97 @@ def splitting_spark(spark):
     return session
 
 
+@pytest.fixture(params=["one task", "many tasks", "no preview"])
+def read(request, spark, splitting_spark, tmp_path, monkeypatch):
+    """Read a text as an extract. How it is split or previewed must make no difference."""
+    if request.param == "no preview":
+        monkeypatch.setattr(extracts, "PREVIEWED_LINES", 1)
+
+    def rows_of(text: str) -> list[tuple]:
+        (tmp_path / "extract.csv").write_bytes(text.encode())
+        session = spark if request.param == "one task" else splitting_spark
+        return Extract(session, str(tmp_path / "extract.csv"), SCHEMA).feed(DataFrame.collect)
+
+    return rows_of
+
+
 @pytest.mark.parametrize("line_end", ["\r\n", "\n"])
-@pytest.mark.parametrize(
-    "texts, small_file_bytes",
-    [(ALL_TEXTS, 10_000), (ALL_TEXTS, 0), (ONE_LINE_TEXTS, 0)],
-)
-def test_values_survive_an_extract(splitting_spark, tmp_path, line_end, texts, small_file_bytes):
+@pytest.mark.parametrize("texts", [ALL_TEXTS, ONE_LINE_TEXTS])
+def test_values_survive_an_extract(read, line_end, texts):
     rows = [(text, date(1000 + 50 * n, 1, 2), text) for n, text in enumerate(texts)]
-    path = tmp_path / "extract.csv"
-    with path.open("w", newline="", encoding="utf-8-sig") as file:
-        csv.writer(file, lineterminator=line_end).writerows([("CID", "BDATE", "GEN"), *rows])
-        file.write(f'"",,{line_end}')
-    extract = read_extract(splitting_spark, str(path), SCHEMA, small_file_bytes)
-    assert extract.schema.simpleString() == SCHEMA.simpleString()
-    assert_same_rows(extract, [*rows, (None, None, None)])
-    assert small_file_bytes or extract.rdd.getNumPartitions() > 1
+    text = io.StringIO()
+    csv.writer(text, lineterminator=line_end).writerows([("CID", "BDATE", "GEN"), *rows])
+    found = read(f'{BYTE_ORDER_MARK}{text.getvalue()}"",,{line_end}')
+    assert_same_rows(found, [*rows, (None, None, None)])
+
+
+@pytest.mark.parametrize("last", ["K", "K\n1"])
+def test_stray_quotes_are_text_and_blank_lines_are_skipped(read, last):
+    rims = 'Wheel 26" rim,,F\n' + "K,,F\n" * 40 + '  \t \n\nWheel 28" rim,,28"\n'
+    expected = [('Wheel 26" rim', None, "F"), ('Wheel 28" rim', None, '28"'), (last, None, None)]
+    assert_same_rows(read(f'cid,bdate,gen\n{rims}"{last}",,'), expected + [("K", None, "F")] * 40)
+
+
+def test_a_value_may_span_many_splits_and_look_like_records(read):
+    value = "K,,F\n" * 100
+    assert_same_rows(read(f'cid,bdate,gen\nK,,"{value}"\n'), [("K", None, value)])
 
 
-@pytest.mark.parametrize("small_file_bytes", [10_000, 0])
 @pytest.mark.parametrize(
-    "text",
+    "text, fault",
     [
-        'gen,bdate,cid\nF,2000-01-01,"K\n1"\n',
-        'cid,bdate,gen\n"K\n1",yesterday,F\n',
-        'cid,bdate,gen\n"K\n1",2000-01-01\n',
+        ("", "has no header"),
+        ("cid,gen\nK,F\n", "lacks bdate"),
+        ('cid,bdate,gen\nK,,"F\n' + "K,,F\n" * 40, "unclosed quote in record 2"),
+        ('cid,bdate,gen\n"K\n1",yesterday,F\n', "malformed date"),
+        ('cid,bdate,gen\n"K\n1",2000-01-01\n', "malformed record"),
+        ('cid,bdate,gen\n"K"1,,\n', "malformed record"),
     ],
 )
-def test_an_unreadable_extract_fails(spark, tmp_path, text, small_file_bytes):
-    path = tmp_path / "extract.csv"
-    path.write_text(text)
-    with pytest.raises(Exception, match="(?i)header|malformed"):
-        read_extract(spark, str(path), SCHEMA, small_file_bytes).collect()
+def test_an_unreadable_extract_fails(read, text, fault):
+    with pytest.raises(Exception, match=fault):
+        read(text)
+
+
+def test_lines_between_two_distant_quotes_are_never_gathered(read, monkeypatch):
+    monkeypatch.setattr(records, "MAX_RECORD_BYTES", 100)
+    with pytest.raises(ValueError, match="unclosed quote"):
+        read('cid,bdate,gen\nK,,"F\n' + "K,,F\n" * 40 + 'K,,F"\n')
+
+
+def test_columns_are_matched_by_name_and_added_ones_are_typed(spark, warehouse, tmp_path):
+    (tmp_path / "a.csv").write_text('Note,GEN,bdate,Cid,n.r,,ok\n"a\nb",F,,K,1,x,yes\n,,,,2.5,,\n')
+    (load,) = load_bronze(warehouse, {DEMOGRAPHICS: Extract(spark, str(tmp_path), SCHEMA)})
+    assert load.rows.columns[:-1] == [*SCHEMA.names, "note", "n.r", "column_6", "ok"]
+    expected = [("K", None, "F", "a\nb", 1.0, "x", True), (*[None] * 4, 2.5, None, None)]
+    assert_same_rows(load.rows.drop("dwh_load_date"), expected)
+
+
+@pytest.mark.parametrize("value", ["K", '"K\n1"'])
+def test_all_parts_need_the_same_header_and_a_row_may_equal_it(spark, tmp_path, value):
+    def read_parts(second_header):
+        (tmp_path / "1.csv").write_text(f"cid,cntry\ncid,cntry\n{value},DE\n")
+        (tmp_path / "2.csv").write_text(f"{second_header}\nK,US\n")
+        return Extract(spark, str(tmp_path), SOURCES[LOCATIONS]).feed(DataFrame.collect)
+
+    assert sorted(row.cntry for row in read_parts("CID,cntry")) == ["DE", "US", "cntry"]
+    with pytest.raises(Exception, match="header"):
+        read_parts("cntry,cid")
+
+
+def test_a_clean_extract_is_read_once_by_many_tasks(splitting_spark, tmp_path):
+    (tmp_path / "a.csv").write_text("cid,bdate,gen\n" + '"K,1",,F\n' * 100)
+    extract, context = Extract(splitting_spark, str(tmp_path), SCHEMA), splitting_spark.sparkContext
+    context.setLocalProperty("spark.jobGroup.id", "clean extract")
+    rows = extract.feed(DataFrame.collect)
+    context.setLocalProperty("spark.jobGroup.id", None)
+    assert len(rows) == 100 and len(context.statusTracker().getJobIdsForGroup("clean extract")) == 1
+    assert extract.feed(lambda rows: rows.rdd.getNumPartitions()) > 1
 
 
 def test_a_missing_extract_fails_when_it_is_opened(spark, tmp_path):
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
-        read_extracts(spark, extract_paths(str(tmp_path)))
+        open_extracts(spark, extract_paths(str(tmp_path)))
 
 
 def test_extracts_are_found_by_system_and_name_in_any_case(spark, tmp_path):
