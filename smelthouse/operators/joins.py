@@ -17,9 +17,13 @@ from typing import Literal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from smelthouse.functions.text import sql_text
 from smelthouse.operators.salting import every_salt, own_salt, salt_counts
 from smelthouse.storage.scratch import materialize
 
+# Up to this many keys of a batch are handed to the scan of a stored table as a filter.
+_PUSHED_KEYS = 10_000
+
 
 def lookup(
     rows: DataFrame,
@@ -59,6 +63,21 @@ def with_match(rows: DataFrame, table: DataFrame, on: str | Sequence[str]) -> Da
     return _filter_by_keys(rows, table, _names(on), "left_semi")
 
 
+def fetch_by_key(stored: DataFrame, batch: DataFrame, on: str | Sequence[str]) -> DataFrame:
+    """Like :func:`with_match`, for a large table whose files are sorted by the first key.
+
+    The values of that text or bigint key in a small batch reach the scan, which skips the files and
+    pages that can't hold them. For a larger batch the table is scanned whole.
+    """
+    first = _names(on)[0]
+    if not fits_broadcast(stored):
+        values = [value for (value,) in batch.select(first).dropna().distinct().take(_PUSHED_KEYS)]
+        if 0 < len(values) < _PUSHED_KEYS:
+            listed = (sql_text(value) if isinstance(value, str) else f"{value}L" for value in values)
+            stored = stored.where(f"{first} IN ({', '.join(listed)})")
+    return with_match(stored, batch, on)
+
+
 def without_match(rows: DataFrame, table: DataFrame, on: str | Sequence[str]) -> DataFrame:
     """The rows whose key is null or doesn't occur in ``table``."""
     return _filter_by_keys(rows, table, _names(on), "left_anti")

@@ -18,13 +18,18 @@ def append_load(table: Table, rows: DataFrame, column: str, number: int) -> None
         raise ValueError(f"{table.name} has columns that the load lacks: {sorted(extra)}")
     else:
         full_load = numbered(table.read(), column, 0)
-        table.replace(rows.unionByName(full_load, allowMissingColumns=True), column)
+        table.replace(rows.unionByName(full_load, allowMissingColumns=True), column, table.run_id())
 
 
-def compact_loads(table: Table, column: str, numbers: range) -> None:
-    """Rewrite the small files of consecutive loads as large ones, under the last of the numbers."""
-    rows = table.read().where(F.col(column).between(numbers[0], numbers[-1]))
-    table.replace_partitions(numbered(rows, column, numbers[-1]).hint("rebalance"), column, numbers)
+def compact_loads(table: Table, column: str, numbers: range, key: str | None = None) -> None:
+    """Rewrite the small files of consecutive loads as large ones, under the last of the numbers.
+
+    With a ``key`` they are sorted by it, so that a lookup skips nearly all files and pages.
+    """
+    rows = numbered(table.read().where(F.col(column).isin(*numbers)), column, numbers[-1])
+    if key:
+        rows = rows.repartitionByRange(key).sortWithinPartitions(column, key)
+    table.replace_partitions(rows if key else rows.hint("rebalance"), column, numbers)
 
 
 def numbered(rows: DataFrame, column: str, number: int) -> DataFrame:

@@ -1,6 +1,6 @@
 """Catalog entries through which SQL users reach the stored tables.
 
-All tables are external, so dropping an entry never touches their files.
+All entries are external tables or views, so dropping one never touches any files.
 """
 
 from collections.abc import Sequence
@@ -14,6 +14,13 @@ from smelthouse.functions.text import sql_text
 # How Spark spells null in the name of a partition's folder.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# Audit columns of a table that takes changes by key: the batch of a row, which is 0 for the base,
+# and whether the row only marks its key as replaced.
+CHANGE_NUMBER, REMOVED = "dwh_change_number", "dwh_removed"
+
+# The comment by which the warehouse knows its own views.
+_OWN_VIEW = "Each key as the newest batch of changes has left it"
+
 
 def partition_folder(column: str, value: object) -> str:
     """The folder name that Spark gives to a date or number partition."""
@@ -26,10 +33,11 @@ def create_namespace(spark: SparkSession, name: str, path: str) -> None:
 
 
 def is_listed(spark: SparkSession, name: str) -> bool:
-    """Whether a table has an entry. Fails on a view or managed table, which is someone else's."""
+    """Whether a table has an entry. Fails on a managed table or a view of someone else's."""
     if not spark.catalog.tableExists(name):
         return False
-    if spark.catalog.getTable(name).tableType != "EXTERNAL":
+    entry = spark.catalog.getTable(name)
+    if entry.tableType != "EXTERNAL" and entry.description != _OWN_VIEW:
         raise ValueError(f"{name} is not a table of this warehouse; choose a namespace prefix")
     return True
 
@@ -58,6 +66,30 @@ def define_table(
     spark.sql(f"ALTER TABLE {draft} RENAME TO {name}")
 
 
+def newest_rows_query(base: str, changes: str, key: str) -> str:
+    """SQL for the rows of ``base`` as the batches in ``changes`` have replaced them by ``key``."""
+    shown = f"* EXCEPT ({CHANGE_NUMBER}, {REMOVED})"
+    newest = f"SELECT {key} AS changed, max({CHANGE_NUMBER}) AS newest FROM {changes} GROUP BY 1"
+    return f"""
+        SELECT {shown} FROM {base} ANTI JOIN (SELECT {key} AS changed FROM {changes}) ON {key} = changed
+        UNION ALL
+        SELECT {shown} FROM {changes} SEMI JOIN ({newest}) ON {key} = changed AND {CHANGE_NUMBER} = newest
+        WHERE NOT {REMOVED}
+    """
+
+
+def define_newest_rows(spark: SparkSession, name: str, batches: str, key: str) -> None:
+    """Create or replace ``name`` as the view of the current rows among the table ``batches``."""
+    base, changes = (f"(SELECT * FROM {batches} WHERE {CHANGE_NUMBER} {is_} 0)" for is_ in "=>")
+    _drop_entry(spark, name)
+    spark.sql(f"CREATE VIEW {name} COMMENT '{_OWN_VIEW}' AS {newest_rows_query(base, changes, key)}")
+
+
+def drop_namespace(spark: SparkSession, name: str) -> None:
+    """Drop a namespace that this run made, with all its entries."""
+    spark.sql(f"DROP SCHEMA IF EXISTS {name} CASCADE")
+
+
 def move_table(spark: SparkSession, name: str, path: str) -> None:
     """Point an unpartitioned table at another folder, in one step."""
     spark.sql(f"ALTER TABLE {name} SET LOCATION {sql_text(path)}")
@@ -76,4 +108,5 @@ def add_partitions(spark: SparkSession, name: str, paths: Sequence[str]) -> None
 
 def _drop_entry(spark: SparkSession, name: str) -> None:
     if is_listed(spark, name):
-        spark.sql(f"DROP TABLE {name}")
+        kind = "VIEW" if spark.catalog.getTable(name).tableType == "VIEW" else "TABLE"
+        spark.sql(f"DROP {kind} {name}")

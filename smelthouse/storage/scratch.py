@@ -1,9 +1,10 @@
 """Intermediate results on shared storage, where they outlive any executor."""
 
+import atexit
 import tempfile
 import threading
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
 
@@ -16,6 +17,7 @@ _own_folders: dict[str, str] = {}
 _lock = threading.Lock()
 
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
+_scope_exit: ContextVar[ExitStack | None] = ContextVar("scope_exit", default=None)
 
 # Without this setting, shuffle files stay until the JVM happens to collect their query.
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -62,12 +64,19 @@ def lasting_scratch_path(spark: SparkSession, label: str) -> str:
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Free the scratch tables made inside afterwards, so that a stream's don't pile up."""
     folder = new_scratch_path(spark, "scope")
-    token = _scope_folder.set(folder)
-    try:
+    with ExitStack() as at_exit:
+        at_exit.callback(Location(spark, folder).remove)
+        at_exit.callback(_scope_folder.reset, _scope_folder.set(folder))
+        at_exit.callback(_scope_exit.reset, _scope_exit.set(at_exit))
         yield
-    finally:
-        _scope_folder.reset(token)
-        Location(spark, folder).remove()
+
+
+def when_scratch_ends(spark: SparkSession, tidy_up: Callable[[], object]) -> None:
+    """Call ``tidy_up`` just before the files under a :func:`new_scratch_path` of now are removed."""
+    if at_exit := _scope_exit.get():
+        at_exit.callback(tidy_up)
+    else:
+        atexit.register(lambda: spark.sparkContext._jsc and tidy_up())
 
 
 def _stored(rows: DataFrame, path: str) -> DataFrame:

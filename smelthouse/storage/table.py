@@ -44,6 +44,7 @@ class _Version:
     schema: StructType
     partition_by: str | None
     data_folders: list[str]
+    changes_by: str | None
 
     def has_layout(self, schema: StructType, partition_by: str | None) -> bool:
         same_columns = self.schema.simpleString() == schema.simpleString()
@@ -66,7 +67,7 @@ class Table:
 
     def exists(self) -> bool:
         """Whether any write has been completed."""
-        return self._newest_completed(self._started_folders()) is not None
+        return self._current_version(self._started_folders()) is not None
 
     def read(self) -> DataFrame:
         """The rows as of now. The result stays valid until the second write from here."""
@@ -77,6 +78,14 @@ class Table:
         version = self._current_version(self._started_folders())
         return version.schema.names if version else []
 
+    def partition_column(self) -> str | None:
+        """The column by which the rows lie in folders, if any."""
+        return self._required_version().partition_by
+
+    def base_and_changes(self) -> tuple[DataFrame, DataFrame]:
+        """All stored rows of a table that takes changes by key, the replaced ones included."""
+        return self._base_and_changes(self._required_version())
+
     def data_folders(self) -> list[str]:
         """The folders that hold the current rows."""
         return self._required_version().data_folders
@@ -95,7 +104,7 @@ class Table:
         return superseded
 
     def run_id(self) -> str | None:
-        """The run that the last completed write was made for, if it named one."""
+        """The run that last replaced the whole table, if it named one."""
         version = self._current_version(self._started_folders())
         return version and version.run_id
 
@@ -110,10 +119,30 @@ class Table:
         return is_done
 
     def replace(
-        self, rows: DataFrame, partition_by: str | None = None, run_id: str | None = None
+        self,
+        rows: DataFrame,
+        partition_by: str | None = None,
+        run_id: str | None = None,
+        changes_by: str | None = None,
     ) -> DataFrame:
-        """Replace the whole table by ``rows``, which may be computed from it, and read it back."""
-        return self._rows_of(self._write(rows, partition_by, run_id=run_id))
+        """Replace the whole table by ``rows``, which may be computed from it, and read it back.
+
+        ``changes_by`` is the key of a table that :mod:`smelthouse.storage.upserts` maintains.
+        """
+        return self._rows_of(self._write(rows, partition_by, run_id=run_id, changes_by=changes_by))
+
+    def stage(self, rows: DataFrame, partition_by: str | None, run_id: str) -> DataFrame:
+        """Like :meth:`replace`, but nobody else sees the rows until :meth:`release_path` exists."""
+        return self._rows_of(self._write(rows, partition_by, run_id=run_id, is_staged=True))
+
+    def release_path(self, run_id: str) -> str:
+        """The one file that releases everything that a run has staged in this layer."""
+        return f"{dirname(self.path)}/_releases/{run_id}"
+
+    def remove_own_leftovers(self) -> None:
+        """Delete at once what this run wrote and no new reader needs."""
+        self._expire(self.superseded_folders())
+        self._expire([])
 
     def replace_partitions(
         self, rows: DataFrame, partition_by: str, partitions: Iterable[PartitionValue]
@@ -131,6 +160,8 @@ class Table:
         partition_by: str | None,
         partitions: list[PartitionValue] | None = None,
         run_id: str | None = None,
+        changes_by: str | None = None,
+        is_staged: bool = False,
     ) -> _Version:
         is_listed = catalog.is_listed(self.spark, self.name)
         started = self._started_folders()
@@ -141,6 +172,7 @@ class Table:
             if not same_layout:
                 raise ValueError(f"{self.name} is stored with other columns or partitions")
             kept = before.folders_other_than(partitions)
+            run_id, changes_by = before.run_id, before.changes_by
 
         number = int(started[-1].rpartition("=")[2]) + 1 if started else 1
         folder = f"{self.path}/{_VERSION}{number:08d}"
@@ -148,6 +180,8 @@ class Table:
             "schema": rows.schema.jsonValue(),
             "partition_by": partition_by,
             "run_id": run_id,
+            "changes_by": changes_by,
+            "is_staged": is_staged,
             "kept": [partition.removeprefix(f"{self.path}/") for partition in kept],
         }
         Location(self.spark, f"{folder}/{_LAYOUT}").create(json.dumps(layout))
@@ -156,6 +190,8 @@ class Table:
         writer.parquet(folder, mode="append", partitionBy=partition_by)
 
         after = self._version(folder, layout)
+        if is_staged:
+            return after
         superseded = set(before.data_folders if before else ()) - set(after.data_folders)
         if is_listed and same_layout:
             self._repoint(after, superseded)
@@ -172,17 +208,22 @@ class Table:
             self._define(version)
         else:
             added = [path for path in version.data_folders if dirname(path) == version.folder]
-            catalog.add_partitions(self.spark, self.name, added)
+            catalog.add_partitions(self.spark, self._files_entry(version), added)
 
     def _define(self, version: _Version) -> None:
         catalog.define_table(
             self.spark,
-            self.name,
+            self._files_entry(version),
             version.schema,
             version.folder,
             version.partition_by,
             version.data_folders,
         )
+        if key := version.changes_by:
+            catalog.define_newest_rows(self.spark, self.name, self._files_entry(version), key)
+
+    def _files_entry(self, version: _Version) -> str:
+        return f"{self.name}__batches" if version.changes_by else self.name
 
     def _expire(self, superseded: Iterable[str]) -> None:
         """Free the space of this run's own writes, one write after they were superseded."""
@@ -193,11 +234,23 @@ class Table:
         ]
 
     def _rows_of(self, version: _Version) -> DataFrame:
+        if version.changes_by is None:
+            return self._rows_in(version, version.data_folders)
+        base, changes = self._base_and_changes(version)
+        query = catalog.newest_rows_query("{base}", "{changes}", version.changes_by)
+        return self.spark.sql(query, base=base, changes=changes)
+
+    def _base_and_changes(self, version: _Version) -> tuple[DataFrame, DataFrame]:
+        changes = version.folders_other_than([0])
+        base = [folder for folder in version.data_folders if folder not in changes]
+        return self._rows_in(version, base), self._rows_in(version, changes)
+
+    def _rows_in(self, version: _Version, folders: list[str]) -> DataFrame:
         reader = self.spark.read.schema(version.schema)
-        if version.partition_by is None or not version.data_folders:
-            return reader.parquet(version.folder)
-        rows = reader.option("basePath", self.path).parquet(*version.data_folders)
-        return rows.selectExpr(*version.schema.names)
+        if version.partition_by is None or not folders:
+            return reader.parquet(*folders)
+        rows = reader.option("basePath", self.path).parquet(*folders)
+        return rows.selectExpr(*(f"`{name}`" for name in version.schema.names))
 
     def _started_folders(self) -> list[str]:
         names = Location(self.spark, self.path).children(_VERSION)
@@ -206,10 +259,6 @@ class Table:
     def _partitions_in(self, folder: str, column: str) -> list[str]:
         return [f"{folder}/{name}" for name in Location(self.spark, folder).children(f"{column}=")]
 
-    def _newest_completed(self, started: list[str]) -> str | None:
-        completed = (f for f in reversed(started) if Location(self.spark, f"{f}/_SUCCESS").exists())
-        return next(completed, None)
-
     def _required_version(self) -> _Version:
         version = self._current_version(self._started_folders())
         if version is None:
@@ -217,10 +266,13 @@ class Table:
         return version
 
     def _current_version(self, started: list[str]) -> _Version | None:
-        folder = self._newest_completed(started)
-        if folder is None:
-            return None
-        return self._version(folder, json.loads(Location(self.spark, f"{folder}/{_LAYOUT}").text()))
+        for folder in reversed(started):
+            if Location(self.spark, f"{folder}/_SUCCESS").exists():
+                layout = json.loads(Location(self.spark, f"{folder}/{_LAYOUT}").text())
+                release = self.release_path(layout["run_id"])
+                if not layout.get("is_staged") or Location(self.spark, release).exists():
+                    return self._version(folder, layout)
+        return None
 
     def _version(self, folder: str, layout: dict) -> _Version:
         column, data_folders = layout["partition_by"], [folder]
@@ -229,4 +281,5 @@ class Table:
             latest = {basename(path): path for path in kept + self._partitions_in(folder, column)}
             data_folders = list(latest.values())
         schema = StructType.fromJson(layout["schema"])
-        return _Version(folder, layout["run_id"], schema, column, data_folders)
+        changes_by = layout.get("changes_by")
+        return _Version(folder, layout["run_id"], schema, column, data_folders, changes_by)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from smelthouse.storage import catalog
 from smelthouse.storage.files import Location
-from smelthouse.storage.scratch import new_scratch_path
+from smelthouse.storage.scratch import new_scratch_path, when_scratch_ends
 from smelthouse.storage.table import Table
 
 # The three data layers, and the place for findings, quarantined rows and load ledgers.
@@ -30,8 +30,10 @@ class Warehouse:
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
-        """An empty warehouse with namespaces of its own, which lasts as long as the application."""
-        return cls(spark, new_scratch_path(spark, "warehouse"), f"scratch_{uuid4().hex[:12]}_")
+        """An empty warehouse in scratch space, whose own namespaces go together with its files."""
+        warehouse = cls(spark, new_scratch_path(spark, "warehouse"), f"scratch_{uuid4().hex[:12]}_")
+        when_scratch_ends(spark, warehouse._drop_namespaces)
+        return warehouse
 
     def namespace(self, layer: str) -> str:
         """The catalog name of a layer."""
@@ -74,3 +76,7 @@ class Warehouse:
     def checkpoint_path(self, stream_name: str) -> str:
         """Where a stream keeps its progress: beside the tables that reflect that progress."""
         return f"{self.root}/checkpoints/{stream_name}"
+
+    def _drop_namespaces(self) -> None:
+        for layer in self._created_layers:
+            catalog.drop_namespace(self.spark, self.namespace(layer))

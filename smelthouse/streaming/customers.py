@@ -5,14 +5,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from smelthouse.incremental.customers import RECENCY
-from smelthouse.incremental.id_ranges import store_by_id_range, upsert_by_id_range
-from smelthouse.operators.joins import lookup, without_match
+from smelthouse.operators.joins import fetch_by_key, lookup, without_match
 from smelthouse.operators.latest import latest_per_key
 from smelthouse.plans.silver import stamp_create_date, standardise_customers
 from smelthouse.schemas import LOAD_DATE
 from smelthouse.storage.scratch import materialize
+from smelthouse.storage.upserts import upsert
 from smelthouse.storage.warehouse import Warehouse
-from smelthouse.streaming.runtime import BATCH, append_batch, start_job, state_on_disk
+from smelthouse.streaming.runtime import (
+    BATCH,
+    append_batch,
+    compact_when_due,
+    start_job,
+    state_on_disk,
+)
 
 CURRENT_CUSTOMERS = ("silver", "delivered_customers")
 ARRIVALS = ("audit", "customer_arrivals")
@@ -30,11 +36,7 @@ def start_customer_upsert(warehouse: Warehouse, deliveries: DataFrame) -> Stream
     table = warehouse.table(*CURRENT_CUSTOMERS)
 
     def write_batch(touched: DataFrame, _: int) -> None:
-        rows = stamp_create_date(standardise_customers(touched))
-        if table.exists():
-            upsert_by_id_range(table, materialize(rows))
-        else:
-            store_by_id_range(table, rows)
+        upsert(table, stamp_create_date(standardise_customers(touched)), "cst_id")
 
     identified = deliveries.where(F.isnotnull("cst_id"))
     winners = latest_per_key(identified, ["cst_id"], RECENCY, records_seen=F.count("*"))
@@ -49,14 +51,15 @@ def start_late_customer_match(
 
     Waiting lines lie in a table partition and not in the state of a stream join, where all lines of
     one missing catch-all account would pile up under a single key. Each batch moves the lines that
-    it can release into a partition of its own, in the same write that stores the rest.
+    it can release into a partition of its own, in the same write that stores the rest. It looks
+    up only the arrivals of the customers that lines are waiting for.
     """
     arrivals, held = warehouse.table(*ARRIVALS), warehouse.table(*HELD_LINES)
     known = known_customers.selectExpr("cst_id AS sls_cust_id")
 
     def write_batch(events: DataFrame, number: int) -> None:
         records = events.where("NOT is_line").withColumnRenamed(LOAD_DATE, "arrived_at")
-        append_batch(arrivals, _earliest(records), number)
+        append_batch(arrivals, _earliest(records), number, key="sls_cust_id")
         this_batch = F.lit(number).cast("bigint")
         lines = events.where("is_line").drop("is_line").withColumn(BATCH, this_batch)
         waiting = without_match(lines, known, "sls_cust_id")
@@ -65,9 +68,12 @@ def start_late_customer_match(
             was_waiting = f"{BATCH} < {number} AND coalesce({RELEASED_IN}, {number}) = {number}"
             waiting = held.read().where(was_waiting).drop(RELEASED_IN).unionByName(waiting)
         released_in = F.when(F.isnotnull("arrived_at"), this_batch).alias(RELEASED_IN)
-        matched = lookup(waiting, _earliest(arrivals.read()), "sls_cust_id", hot_in="rows")
+        waiting = materialize(waiting)
+        arrived = materialize(_earliest(fetch_by_key(arrivals.read(), waiting, "sls_cust_id")))
+        matched = lookup(waiting, arrived, "sls_cust_id", hot_in="rows")
         rows = matched.select(*lines.columns, released_in)
         held.replace_partitions(rows, RELEASED_IN, [number, None])
+        compact_when_due(held, RELEASED_IN, number)
 
     events = sales.withColumn("is_line", F.lit(True)).unionByName(
         customers.selectExpr("cst_id AS sls_cust_id", LOAD_DATE, "false AS is_line"),

@@ -53,11 +53,16 @@ def start_job(
     return writer.start(checkpointLocation=warehouse.checkpoint_path(name))
 
 
-def append_batch(table: Table, rows: DataFrame, number: int) -> None:
-    """Add a batch so that a replay replaces it, and now and then compact the batches before it."""
-    append_load(table, rows, BATCH, number)
+def append_batch(table: Table, rows: DataFrame, number: int, key: str | None = None) -> None:
+    """Add a batch so that a replay replaces it; sorted by ``key``, if later ones look that up."""
+    append_load(table, rows.sortWithinPartitions(key) if key else rows, BATCH, number)
+    compact_when_due(table, BATCH, number, key)
+
+
+def compact_when_due(table: Table, column: str, number: int, key: str | None = None) -> None:
+    """Now and then, compact the partitions of the batches before batch ``number``."""
     if number > 0 and number % COMPACT_EVERY == 0:
-        compact_loads(table, BATCH, range(number - COMPACT_EVERY, number))
+        compact_loads(table, column, range(number - COMPACT_EVERY, number), key)
 
 
 @contextmanager

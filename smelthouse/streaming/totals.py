@@ -2,7 +2,8 @@
 
 As in bookkeeping, nothing is rewritten. A line that beats all earlier deliveries of its order and
 product is appended to a journal, together with the entry that it reverses. The totals then move by
-what the batch has booked and reversed.
+what the batch has booked and reversed. The journal lies sorted by order, so a batch reads only the
+pages that can hold its own orders.
 """
 
 from pyspark.sql import DataFrame
@@ -11,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from smelthouse.incremental.batches import SOURCE_RECORD
 from smelthouse.incremental.sales import LINE_KEY, ORDER_MONTH, latest_lines
-from smelthouse.operators.joins import with_match
+from smelthouse.operators.joins import fetch_by_key
 from smelthouse.storage.warehouse import Warehouse
 from smelthouse.streaming.runtime import BATCH, append_batch, start_job
 
@@ -34,8 +35,8 @@ def start_monthly_totals(warehouse: Warehouse, deliveries: DataFrame) -> Streami
         offered = latest_lines(batch)
         earlier = offered.limit(0)
         if journal.exists():
-            earlier = with_match(journal.read().where(F.col(BATCH) < number), batch, LINE_KEY)
-        append_batch(journal, _entries(offered, earlier), number)
+            earlier = fetch_by_key(journal.read().where(F.col(BATCH) < number), batch, LINE_KEY)
+        append_batch(journal, _entries(offered, earlier), number, key=LINE_KEY[0])
 
         figures = _movements(journal.read().where(F.col(BATCH) == number))
         if totals.exists():
