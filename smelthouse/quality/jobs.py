@@ -1,5 +1,6 @@
 """The quality checks as jobs over a data folder, whose source tables serve as bronze.
 
+The suites never change a stored table; they only load those that the warehouse still lacks.
 The checks of keys follow SQL's ``NOT IN``: a null among the known keys silences them.
 """
 
@@ -7,8 +8,14 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from smelthouse.plans.gold import load_gold
-from smelthouse.plans.layers import cleaned_layer, joinable_layer, raw_layer, stored_layer
+from smelthouse.plans import gold
+from smelthouse.plans.layers import (
+    cleaned_layer,
+    joinable_layer,
+    not_yet_stored,
+    raw_layer,
+    stored_layer,
+)
 from smelthouse.plans.silver import load_silver
 from smelthouse.plans.star import LiveStar
 from smelthouse.quality import checks, discards, linkage, profiling, reconciliation, star_checks
@@ -29,7 +36,8 @@ def bronze_quality_suite(
     """Run all checks on the raw tables, store their findings and count the issues of each."""
     warehouse = warehouse or Warehouse.scratch(spark)
     bronze = raw_layer(spark, data_dir)
-    load_silver(warehouse, {name: bronze[name] for name in (CUSTOMERS, PRODUCTS)}, run_date)
+    missing = not_yet_stored(warehouse, "silver", bronze, CUSTOMERS, PRODUCTS)
+    load_silver(warehouse, missing, run_date)
     scope = Scope({"bronze": bronze}, stored_layer(warehouse, "silver"), run_date)
     return run_layer_suite(warehouse, scope)
 
@@ -40,9 +48,10 @@ def silver_quality_suite(
     warehouse: Warehouse | None = None,
     run_date: date = DEFAULT_RUN_DATE,
 ) -> DataFrame:
-    """Load silver, run all checks on it and count the issues that cleaning left behind."""
+    """Run all checks on stored silver and count the issues that cleaning left behind."""
     warehouse = warehouse or Warehouse.scratch(spark)
-    load_silver(warehouse, raw_layer(spark, data_dir), run_date)
+    missing = not_yet_stored(warehouse, "silver", raw_layer(spark, data_dir))
+    load_silver(warehouse, missing, run_date)
     silver = stored_layer(warehouse, "silver")
     return run_layer_suite(warehouse, Scope({"silver": silver}, silver, run_date))
 
@@ -50,9 +59,9 @@ def silver_quality_suite(
 def gold_quality_suite(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Load gold and check that its surrogate keys are unique and that its facts resolve."""
+    """Check that stored gold's surrogate keys are unique and that its facts resolve."""
     warehouse = warehouse or Warehouse.scratch(spark)
-    load_gold(warehouse, joinable_layer(spark, data_dir))
+    gold.load_missing(warehouse, joinable_layer(spark, data_dir))
     return run_gold_suite(warehouse)
 
 

@@ -103,6 +103,7 @@ def odd_tables(seed: int = 0) -> dict[str, list[tuple]]:
             *rows(16, *sound_line, [datetime(2025, 1, 9), datetime(2025, 1, 10)]),
         ],
         schemas.LANDING_LINES: _landing_lines(random),
+        schemas.ERASURE_REQUESTS: rows(8, [1, 2], [*CUSTOMER_IDS, 27, 555], DAYS),
     }
 
 

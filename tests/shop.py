@@ -3,6 +3,7 @@
 from datetime import date
 
 from smelthouse import schemas
+from smelthouse.storage.warehouse import Warehouse
 
 SHOP = {
     schemas.CUSTOMERS: [
@@ -19,3 +20,8 @@ SHOP = {
     schemas.LOCATIONS: [("K-5", "DE")],
     schemas.CATEGORIES: [("AB_CD", "Camp", "Tents", "Yes")],
 }
+
+
+def stored_folders(warehouse: Warehouse) -> dict[tuple[str, str], list[str]]:
+    """Where each table's rows lie, which changes with every write."""
+    return {name: table.data_folders() for name, table in warehouse.stored_tables().items()}

@@ -5,14 +5,13 @@ from datetime import date, datetime
 from pyspark.sql import functions as F
 
 from smelthouse import plain_sql, schemas
-from smelthouse.incremental import customers, jobs, late_customers, products, sales
+from smelthouse.incremental import customers, jobs, products, sales
 from smelthouse.incremental.date_gate import load_strictly
 from smelthouse.incremental.deliveries import merge_deliveries
-from smelthouse.incremental.id_ranges import IDS_PER_RANGE
 from smelthouse.operators.frames import without_audit_columns
-from smelthouse.plans.layers import cleaned_layer
 from smelthouse.sources.tables import read_table
 from tests.odd_rows import odd_tables
+from tests.shop import stored_folders
 from tests.support import assert_matches_sql, assert_same_rows, frame, run_sql
 
 
@@ -35,19 +34,19 @@ def test_customer_merges_ignore_batch_order_and_replays(spark, warehouse, odd_fo
     assert_matches_sql(merged, odd_folder, plain_sql.statement("merge_silver_customers"))
 
 
-def test_a_customer_merge_rewrites_only_the_id_ranges_of_its_batch(spark, warehouse):
+def test_a_customer_merge_writes_only_the_customers_of_its_batch(spark, warehouse):
     def record(customer, number, *loaded):
         return (customer, number, None, None, None, None, date(2024, 1, 1), *loaded)
 
     table = warehouse.table("silver", schemas.CUSTOMERS)
-    lowest, near, far = -(2**63), 1, 3 * IDS_PER_RANGE
+    lowest, near, far = -(2**63), 1, 30_000_000
     stored = [record(customer, "old") for customer in (lowest, near, far)]
     customers.store_customers(table, frame(spark, stored, schemas.CUSTOMERS))
     before = set(table.data_folders())
 
     batch = [record(customer, "new", datetime(2025, 1, 1)) for customer in (far, far + 1)]
     customers.merge_customers(table, frame(spark, batch, schemas.CUSTOMER_DELIVERIES))
-    assert len(before) == 3 and len(before & set(table.data_folders())) == 2
+    assert before < set(table.data_folders()) and table.base_and_changes()[1].count() == 2
     expected = [(lowest, "old"), (near, "old"), (far, "new"), (far + 1, "new")]
     assert_same_rows(table.read().select("cst_id", "cst_key"), expected)
 
@@ -64,13 +63,14 @@ def test_product_merges_ignore_batch_order_and_replays(spark, warehouse, odd_fol
 def test_a_version_that_leaves_its_key_reopens_the_one_before(spark, warehouse):
     may, june = date(2024, 5, 1), date(2024, 6, 1)
     stored = [(1, None, "a", 1, "M", may, None), (2, None, "a", 1, "M", june, None)]
-    stored.append((3, "", "b", 1, "M", may, None))
+    stored += [(3, "", "b", 1, "M", may, None), (4, "untouched", "c", 1, "M", may, None)]
     table = warehouse.table("silver", schemas.PRODUCTS)
     products.store_product_history(table, frame(spark, stored, schemas.PRODUCTS))
     moved = [(2, "", "b", 1, "M", june, None, datetime(2025, 1, 1))]
     products.merge_products(table, frame(spark, moved, schemas.PRODUCT_DELIVERIES))
     ends = table.read().select("prd_id", "prd_end_dt")
-    assert_same_rows(ends, [(1, None), (2, None), (3, date(2024, 5, 31))])
+    assert_same_rows(ends, [(1, None), (2, None), (3, date(2024, 5, 31)), (4, None)])
+    assert_same_rows(table.base_and_changes()[1].select("prd_id").dropna(), [(1,), (2,), (3,)])
 
 
 def test_sales_merges_ignore_batch_order_and_replays(spark, warehouse, odd_folder):
@@ -145,9 +145,15 @@ def test_repairing_the_fact_keeps_its_totals_and_a_second_run_writes_nothing(
     fact = warehouse.read("gold", schemas.FACT_SALES)
     assert_same_rows(fact.agg(F.count("*"), F.sum("sales_amount")), [expected.values()])
 
-    folders = {name: table.data_folders() for name, table in warehouse.stored_tables().items()}
-    deliveries = read_table(spark, odd_folder, schemas.CUSTOMER_DELIVERIES)
-    silver = cleaned_layer(spark, odd_folder)
-    late_customers.extend_customer_dimension(warehouse, silver, deliveries)
-    assert_same_rows(late_customers.repair_fact(warehouse), repaired)
-    assert {name: warehouse.table(*name).data_folders() for name in folders} == folders
+    folders = stored_folders(warehouse)
+    assert_same_rows(jobs.late_customer_fact_repair(spark, odd_folder, warehouse), repaired)
+    assert stored_folders(warehouse) == folders
+
+
+def test_a_second_backfill_rewrites_no_month_and_keyless_rows_are_kept(spark, warehouse, odd_folder):
+    jobs.sales_month_backfill(spark, odd_folder, warehouse)
+    folders = warehouse.table("silver", schemas.SALES).data_folders()
+    assert jobs.sales_month_backfill(spark, odd_folder, warehouse).where("rewritten").isEmpty()
+    assert warehouse.table("silver", schemas.SALES).data_folders() == folders
+    keyless = [row for row in odd_tables()[schemas.SALES_DELIVERIES] if None in row[:2]]
+    assert_same_rows(warehouse.read("audit", "sales_without_key").drop("dwh_load_month"), keyless)

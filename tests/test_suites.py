@@ -5,7 +5,9 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from smelthouse import schemas
+from smelthouse.incremental.jobs import merge_silver_customers
 from smelthouse.plans.layers import cleaned_layer, raw_layer
+from smelthouse.quality import jobs
 from smelthouse.quality.checks import CHECKS, Scope, narrowed_to_suspect_lines
 from smelthouse.quality.suites import run_layer_suite
 from smelthouse.sources.tables import DEFAULT_RUN_DATE
@@ -50,3 +52,21 @@ def test_stored_findings_equal_those_among_all_lines(spark, warehouse, tmp_path,
 
     with ThreadPoolExecutor() as pool:
         list(pool.map(compare, [check for check in CHECKS if check.suspects_suffice]))
+
+
+def test_suites_leave_merged_silver_as_it_is(spark, warehouse, odd_folder):
+    merge_silver_customers(spark, odd_folder, warehouse)
+    folders = warehouse.table("silver", schemas.CUSTOMERS).data_folders()
+    jobs.bronze_quality_suite(spark, odd_folder, warehouse)
+    jobs.silver_quality_suite(spark, odd_folder, warehouse)
+    assert warehouse.table("silver", schemas.CUSTOMERS).data_folders() == folders
+
+
+def test_the_gold_suite_finds_damage_to_the_stored_tables(spark, warehouse, tmp_path):
+    folder = write_folder(tmp_path, SHOP)
+    jobs.gold_quality_suite(spark, folder, warehouse)
+    products = warehouse.table("gold", schemas.DIM_PRODUCTS)
+    products.replace(products.read().union(products.read()))
+    issues = jobs.gold_quality_suite(spark, folder, warehouse).select("check_name", "issue_count")
+    expected = [("customer_key_unique", 0), ("product_key_unique", 1), ("fact_resolves", 1)]
+    assert_same_rows(issues, expected)
