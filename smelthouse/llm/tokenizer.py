@@ -7,7 +7,10 @@ distinct word only once and the ids are still exactly those of the whole text.
 
 import json
 import os
+import re
 import string
+from array import array
+from codecs import charmap_decode
 from functools import lru_cache
 from itertools import pairwise
 from pathlib import Path
@@ -23,8 +26,12 @@ DEFAULT_BPE_FILE = "byte_bpe_50k.json"
 # A process remembers the ids of this many words of up to this many bytes, then starts afresh.
 _REMEMBERED_WORDS, _REMEMBERED_BYTES = 690_000, 40
 
-# The library's records of this many words are held at a time.
-_WORDS_PER_CALL = 4096
+# Latin or Cyrillic letters after at most one space, which the pattern never splits.
+_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏА-я]+")
+
+# The vocabulary writes a visible Latin-1 byte as itself, and the others as U+0100 and up.
+_HIDDEN = [byte for byte in range(256) if byte == 0x20 or not chr(byte).isprintable()]
+_ALPHABET = "".join(chr(0x100 + _HIDDEN.index(b) if b in _HIDDEN else b) for b in range(256))
 
 # In UTF-8, every space beyond ASCII has one of these as its last byte but one.
 _WIDE_SPACE_BYTES = [0x80, 0x81, 0x9A, 0xA0, 0xC2]
@@ -67,7 +74,11 @@ class ByteBpe:
         self._library = Tokenizer.from_str(definition)
         self._library.no_truncation()
         self._library.no_padding()
+        self._merge = self._library.model.tokenize
         added = self._library.get_added_tokens_decoder()
+        self._has_plain_added_token = any(
+            _PLAIN_WORD.fullmatch(f"{token.content}x") for token in added.values()
+        )
         added = {token_id: token.content.encode() for token_id, token in added.items()}
         self._spellings = _spellings(self._library.get_vocab(), added)
         self._splits_between = _sure_splits(list(added.values())).ravel()
@@ -101,38 +112,30 @@ class ByteBpe:
         coded = words.dictionary_encode()
         distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
         packed = list(map(self._remembered.get, distinct))
-        missing = [place for place, ids in enumerate(packed) if ids is None]
-        for first in range(0, len(missing), _WORDS_PER_CALL):
-            places = missing[first : first + _WORDS_PER_CALL]
-            for place, ids in zip(places, self._learn([distinct[place] for place in places])):
-                packed[place] = ids
+        for place in [place for place, ids in enumerate(packed) if ids is None]:
+            packed[place] = self._learn(distinct[place])
         return pa.array(packed, pa.large_binary()).take(coded.indices)
 
-    def _learn(self, words: list[bytes]) -> list[bytes]:
-        texts = [word.decode() for word in words]
-        encodings = self._library.encode_batch_fast(texts, add_special_tokens=False)
-        lists = pa.array([encoding.ids for encoding in encodings], pa.list_(pa.int32()))
-        packed = as_binaries(lists.values.to_numpy(), lists.offsets.to_numpy())
-        packed = packed.to_numpy(zero_copy_only=False).tolist()
-        if len(self._remembered) + len(words) > _REMEMBERED_WORDS:
-            self._remembered.clear()
-        pairs = zip(words, packed)
-        self._remembered.update(pair for pair in pairs if len(pair[0]) <= _REMEMBERED_BYTES)
+    def _learn(self, word: bytes) -> bytes:
+        """Plain letters need no splitting, so they go straight to the library's merge model."""
+        text = word.decode()
+        if _PLAIN_WORD.fullmatch(text) and not self._has_plain_added_token:
+            ids = [token.id for token in self._merge(charmap_decode(word, None, _ALPHABET)[0])]
+        else:
+            ids = self._library.encode_batch_fast([text], add_special_tokens=False)[0].ids
+        packed = array("i", ids).tobytes()
+        if len(word) <= _REMEMBERED_BYTES:
+            if len(self._remembered) == _REMEMBERED_WORDS:
+                self._remembered.clear()
+            self._remembered[word] = packed
         return packed
 
 
 def _spellings(vocabulary: dict[str, int], added: dict[int, bytes]) -> pa.Array:
-    """The bytes of each id, and an empty entry at the end for unknown ids.
-
-    The vocabulary writes a visible Latin-1 byte as itself and the others as U+0100 and up.
-    """
-    visible = [byte for byte in range(256) if chr(byte).isprintable() and byte != 0x20]
-    hidden = [byte for byte in range(256) if byte not in visible]
-    byte_of = {chr(byte): byte for byte in visible}
-    byte_of |= {chr(0x100 + place): byte for place, byte in enumerate(hidden)}
+    """The bytes of each id, and an empty entry at the end for unknown ids."""
     spellings = [b""] * (max(vocabulary.values()) + 2)
     for token, token_id in vocabulary.items():
-        spellings[token_id] = added.get(token_id) or bytes(map(byte_of.__getitem__, token))
+        spellings[token_id] = added.get(token_id) or bytes(map(_ALPHABET.index, token))
     return pa.array(spellings, pa.large_binary())
 
 
