@@ -9,7 +9,9 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from smelthouse.incremental.deliveries import FEEDS, merge_deliveries
+from smelthouse.incremental.erasure import erase_customers
 from smelthouse.incremental.late_customers import admit_late_customers
+from smelthouse.incremental.monthly_refresh import refresh_from_deliveries
 from smelthouse.jobs import JOBS, run_job
 from smelthouse.landing.autoload import load_detected
 from smelthouse.landing.ingest import LEDGER, ingest_files
@@ -18,9 +20,10 @@ from smelthouse.plans.loading import LoadError
 from smelthouse.plans.refresh import DATA_LAYERS, refresh
 from smelthouse.plans.star import StaleFact
 from smelthouse.quality.checks import Scope
+from smelthouse.quality.publishing import publish_if_sound
 from smelthouse.quality.suites import run_gold_suite, run_layer_suite
 from smelthouse.reports import REPORTS, Stored
-from smelthouse.schemas import CUSTOMER_DELIVERIES, SOURCES
+from smelthouse.schemas import CUSTOMER_DELIVERIES, ERASURE_REQUESTS, SOURCES
 from smelthouse.session import build_session
 from smelthouse.sources.extracts import find_extracts, open_extracts
 from smelthouse.sources.tables import read_table
@@ -78,15 +81,35 @@ def _load(warehouse: Warehouse, options: argparse.Namespace) -> None:
         _show(report.to_frame().orderBy("layer", "table_name"), options)
 
 
+def _publish(warehouse: Warehouse, _: argparse.Namespace) -> None:
+    """rebuild gold from silver out of sight, and publish it unless the checks find it worse"""
+    if not publish_if_sound(warehouse, stored_layer(warehouse, "silver")):
+        raise ValueError("the new star was refused; audit.candidate_checks says why")
+
+
 def _merge(warehouse: Warehouse, options: argparse.Namespace) -> None:
-    """merge later CRM deliveries into silver; load gold afterwards to see them in reports"""
-    spark, folder = warehouse.spark, options.deliveries
+    """merge later CRM deliveries into silver alone"""
+    deliveries = _deliveries_in(warehouse.spark, options.deliveries)
+    merge_deliveries(warehouse, stored_layer(warehouse, "bronze"), deliveries)
+    log.info("merged %s", ", ".join(deliveries))
+
+
+def _update(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    """carry later CRM deliveries through bronze, silver and gold without changing any key"""
+    refresh_from_deliveries(warehouse, _deliveries_in(warehouse.spark, options.deliveries))
+
+
+def _deliveries_in(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     names = [name for name in FEEDS if Location(spark, f"{folder}/{name}.parquet").exists()]
     if not names:
         raise ValueError(f"{folder} holds none of {', '.join(FEEDS)}")
-    deliveries = {name: read_table(spark, folder, name) for name in names}
-    merge_deliveries(warehouse, stored_layer(warehouse, "bronze"), deliveries)
-    log.info("merged %s", ", ".join(names))
+    return {name: read_table(spark, folder, name) for name in names}
+
+
+def _erase(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    """remove the listed customers from every layer; then delete the superseded folders yourself"""
+    requests = read_table(warehouse.spark, options.requests, ERASURE_REQUESTS)
+    _show(erase_customers(warehouse, requests).orderBy("layer", "table_name"), options)
 
 
 def _admit(warehouse: Warehouse, options: argparse.Namespace) -> None:
@@ -187,8 +210,10 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--strict-dates", action="store_true", help="fail on impossible dates")
     load.add_argument("--run-id", help="resume the stopped run of this name")
     load.add_argument("--key-changes", action="store_true", help="store audit.key_changes")
-    for delivered in (command("merge", _merge), command("admit", _admit)):
-        delivered.add_argument("deliveries", help="folder with <table>.parquet")
+    command("publish", _publish)
+    for name, run in {"merge": _merge, "update": _update, "admit": _admit}.items():
+        command(name, run).add_argument("deliveries", help="folder with <table>.parquet")
+    command("erase", _erase).add_argument("requests", help="folder with erasure_requests.parquet")
     command("ingest", _ingest).add_argument("landing", help="folder with <table>/.../<file>.csv")
     stream = command("stream", _stream)
     stream.add_argument("name", choices=STREAMS)
