@@ -90,7 +90,8 @@ def _fit_link(
         logits = _logits(sparse, inputs, scaled * scale)
         loss = np.logaddexp(0, np.where(is_positive, -logits, logits)) @ used
         errors = (_logistic(logits) - is_positive) * used
-        by_feature = np.bincount(sparse.features, sparse.values * errors[sparse.rows], len(features))
+        pulls = sparse.values * errors[sparse.rows]
+        by_feature = np.bincount(sparse.features, pulls, len(features))
         slope = np.concatenate([by_feature, inputs @ errors]) * scale
         return loss + _RIDGE / 2 * scaled @ scaled, slope + _RIDGE * scaled
 
@@ -125,7 +126,9 @@ def _logistic(logits: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -logits))
 
 
-def _minimize(convex: Callable[[np.ndarray], tuple[float, np.ndarray]], at: np.ndarray) -> np.ndarray:
+def _minimize(
+    convex: Callable[[np.ndarray], tuple[float, np.ndarray]], at: np.ndarray
+) -> np.ndarray:
     """L-BFGS with a backtracking line search, for a function that also gives its gradient."""
     value, slope = convex(at)
     history: list[tuple[np.ndarray, np.ndarray]] = []

@@ -34,7 +34,8 @@ def packed_row(docs: DataFrame, replaced: Collection[str] = ()) -> Column:
 def one_row_per_id(docs: DataFrame) -> DataFrame:
     """Of rows that share an id, keep the one with the greatest text. Rows without an id all stay.
 
-    Only the ids are shuffled, and the rows of those that repeat.
+    Only the ids are shuffled, and the rows of those that repeat. If there are any, the result is
+    stored, so that a task that is run again finds its rows in the same order.
     """
     counts = docs.select(doc_id()).dropna().groupBy("doc_id").count()
     repeated = counts.where("count > 1").select("doc_id")
@@ -44,7 +45,7 @@ def one_row_per_id(docs: DataFrame) -> DataFrame:
     rows = docs.select(doc_id(), packed_row(docs))
     winner = F.max_by("row", F.struct("row.text", F.to_json("row"))).alias("row")
     chosen = with_match(rows, repeated, "doc_id").groupBy("doc_id").agg(winner)
-    return without_match(rows, repeated, "doc_id").unionByName(chosen).select("row.*")
+    return materialize(without_match(rows, repeated, "doc_id").unionByName(chosen).select("row.*"))
 
 
 def with_notes(rows: DataFrame, notes: DataFrame) -> DataFrame:

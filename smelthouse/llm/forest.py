@@ -21,7 +21,7 @@ class Forest:
 
     @classmethod
     def fit(cls, sample: np.ndarray, trees: int, depth: int, seed: int) -> "Forest":
-        """Split each node at the median along the line through two of its points, drawn at random."""
+        """Split each node at the median along the line through two random points of it."""
         random = np.random.default_rng(seed)
         normals = np.zeros((trees, 1 << depth, sample.shape[1]))
         levels = np.zeros((trees, 1 << depth))

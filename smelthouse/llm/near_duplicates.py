@@ -74,7 +74,7 @@ class Similarity:
             raise ValueError("a shingle needs a word, and a node room for four members")
 
     def trees(self) -> int:
-        """The number of trees that reaches ``recall``, however many tokens a pair happens to share."""
+        """The number of trees that reaches ``recall``, however many tokens a pair shares."""
         shared = np.arange(MINHASHES + 1)
         ways = np.array([math.comb(MINHASHES, count) for count in shared], float)
         chance = ways * self.threshold**shared * (1 - self.threshold) ** shared[::-1]
@@ -167,7 +167,9 @@ def _members_of_shared_nodes(branching: DataFrame, similarity: Similarity) -> Da
     schema = "node bigint, doc_id bigint, weight int"
     members = materialize(map_batches(branching, partial(_branch, similarity), schema))
     nodes = members.groupBy("node").agg(
-        F.count("*").alias("members"), F.sum("weight").alias("load"), F.min("doc_id").alias("anchor")
+        F.count("*").alias("members"),
+        F.sum("weight").alias("load"),
+        F.min("doc_id").alias("anchor"),
     )
     lightest_first = Window.partitionBy("anchor").orderBy("load", "node")
     before = F.sum("load").over(lightest_first) - F.col("load")

@@ -7,6 +7,7 @@ reranked by their exact distance.
 """
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
@@ -39,7 +40,11 @@ class VectorIndex:
 
 
 def build_index(
-    vectors: DataFrame, trees: int = 8, leaf_rows: int = 128, sample_rows: int = 16384, seed: int = 0
+    vectors: DataFrame,
+    trees: int = 8,
+    leaf_rows: int = 128,
+    sample_rows: int = 16384,
+    seed: int = 0,
 ) -> VectorIndex:
     """Index rows of ``vec_id`` and ``embedding``.
 
@@ -66,7 +71,11 @@ def build_index(
 
 
 def search(
-    index: VectorIndex, queries: DataFrame, k: int = 10, recall: float = 0.98, block_rows: int = 1024
+    index: VectorIndex,
+    queries: DataFrame,
+    k: int = 10,
+    recall: float = 0.98,
+    block_rows: int = 1024,
 ) -> DataFrame:
     """``query_id``, ``rank``, ``vec_id`` and ``score`` of each query's ``k`` nearest rows found.
 
@@ -104,7 +113,9 @@ def _matrix(embeddings: pa.Array, length: int) -> np.ndarray:
     return flat_lists(embeddings)[0].astype(np.float64).reshape(-1, length)
 
 
-def _with_leaves(vectors: DataFrame, length: int, find_leaves) -> DataFrame:
+def _with_leaves(
+    vectors: DataFrame, length: int, find_leaves: Callable[[np.ndarray], np.ndarray]
+) -> DataFrame:
     def route(rows: pa.RecordBatch) -> list:
         leaves = find_leaves(_matrix(rows["embedding"], length))
         return [*rows.columns, as_lists(*matrix_rows(leaves))]
@@ -154,7 +165,8 @@ def _nearest_in_tile(
     rough, error = scale - 2 * left @ right.T, scale * _ROUNDING
     last = min(len(candidates) - 1, k + len(candidates) - len(np.unique(ids[candidates])))
     reach = np.partition(rough + error, last, axis=1)[:, last, None]
-    query, candidate = np.nonzero(~(rough - error > reach) & (ids[queries, None] != ids[candidates]))
+    is_ruled_out = (rough - error > reach) | (ids[queries, None] == ids[candidates])
+    query, candidate = np.nonzero(~is_ruled_out)
     squares = np.zeros(len(query))
     for component in range(vectors.shape[1]):
         squares += np.square(left[query, component] - right[candidate, component])

@@ -1,7 +1,7 @@
 """Removing every stretch of text that has occurred before, exactly, by a bucketed suffix array.
 
-A *window* is the first ``min_bytes`` bytes of a suffix. Of equal windows the earliest stays, and the
-bytes of all others go. The suffix array is never built as a whole. Its top-level buckets are named
+A *window* is the first ``min_bytes`` bytes of a suffix. Of equal windows the earliest stays, and
+the bytes of all others go. The suffix array is never built as a whole. Its top-level buckets are named
 by a q-gram that each window selects from its own bytes, so equal windows meet in one bucket:
 
 1. Runs of windows are shuffled without their text, to find those whose bucket holds another run.
@@ -64,7 +64,7 @@ def find_repeats(docs: DataFrame, min_bytes: int = 100, bucket_runs: int = 4096)
 
 
 def remove_repeats(docs: DataFrame, min_bytes: int = 100, bucket_runs: int = 4096) -> DataFrame:
-    """The documents with all their columns, and the spans of :func:`find_repeats` cut from ``text``.
+    """The documents with all their columns, and the spans of :func:`find_repeats` cut out.
 
     A character that a span covers in part goes too. A null text stays null, and a document that
     loses everything stays with an empty text.

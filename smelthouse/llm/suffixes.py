@@ -16,8 +16,8 @@ _WINDOWS_AT_ONCE = 1 << 15
 def bucket_pointers(data: np.ndarray, offsets: np.ndarray, depth: int) -> np.ndarray:
     """For each suffix, where its bucket begins in the suffix array sorted to ``depth`` bytes.
 
-    Of the suffixes that have ``depth`` bytes left in their text, two get the same pointer exactly if
-    those bytes are equal, and the smaller bytes get the smaller pointer.
+    Of the suffixes that have ``depth`` bytes left in their text, two get the same pointer exactly
+    if those bytes are equal, and the smaller bytes get the smaller pointer.
 
     This is the bucket-pointer refinement of Schürmann and Stoye, "An Incomplex Algorithm for Fast
     Suffix Array Construction" (2007). Suffixes start in buckets by their first q bytes. Each bucket

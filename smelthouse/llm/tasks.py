@@ -2,7 +2,7 @@
 
 import io
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from functools import cache, partial
+from functools import partial
 from itertools import chain, islice, pairwise
 from pathlib import Path
 from zipfile import ZipFile
@@ -10,7 +10,6 @@ from zipfile import ZipFile
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -28,12 +27,15 @@ Step = Callable[[pa.RecordBatch], Sequence]
 # Rows that are made one by one go back to Spark this many at a time.
 _RESULT_ROWS = 64
 
+# The applications whose executors have been sent this library.
+_shipped_to: set[str] = set()
+
 
 def map_partitions(
     rows: DataFrame, work: Callable[[Batches], Iterable[Sequence]], schema: str | StructType
 ) -> DataFrame:
     """Run ``work`` on each partition's batches; it yields the columns of ``schema``, in parts."""
-    _ship_package(rows.sparkSession.sparkContext)
+    _ship_package(rows.sparkSession)
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     arrow_schema = to_arrow_schema(schema)
 
@@ -123,17 +125,16 @@ def _group_pieces(batches: Batches, key: str, size: int) -> Iterator[pa.RecordBa
         yield pa.concat_batches(held)
 
 
-@cache
-def _ship_package(context: SparkContext) -> None:
+def _ship_package(spark: SparkSession) -> None:
     """Let executors import this library although it isn't installed on them."""
-    package = Path(smelthouse.__file__).parent
-    if not package.is_dir():
+    context, package = spark.sparkContext, Path(smelthouse.__file__).parent
+    if context.applicationId in _shipped_to or not package.is_dir():
         return
     archive = io.BytesIO()
     with ZipFile(archive, "w") as files:
         for module in package.rglob("*.py"):
             files.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-    spark = SparkSession(context)
     path = f"{lasting_scratch_path(spark, 'smelthouse')}.zip"
     Location(spark, path).create(archive.getvalue())
     context.addPyFile(path)
+    _shipped_to.add(context.applicationId)

@@ -142,7 +142,7 @@ def _spellings(vocabulary: dict[str, int], added: dict[int, bytes]) -> pa.Array:
 def _sure_splits(added_tokens: list[bytes]) -> np.ndarray:
     """For each pair of bytes, whether the pattern splits between them wherever they stand.
 
-    It does where white space follows anything else, and where punctuation follows a letter or digit.
+    It does where white space follows anything else, and punctuation follows a letter or digit.
     The caller rules out that a first byte beyond ASCII ends a space.
     """
     spaces, marks = list(string.whitespace.encode()), list(string.punctuation.encode())

@@ -125,7 +125,8 @@ def term_features(texts: pa.Array) -> Examples:
     starts = np.concatenate([word_starts, mark_starts, stem_starts])
     sizes = np.concatenate([word_sizes, mark_sizes, np.full(len(stem_starts), _STEM_BYTES)])
     owners = item_at(offsets, starts)
-    terms = np.sort(owners * FEATURES + (span_hashes(data, starts, sizes) % FEATURES).view(np.int64))
+    hashed = span_hashes(data, starts, sizes) % FEATURES
+    terms = np.sort(owners * FEATURES + hashed.view(np.int64))
     distinct = run_offsets(terms)
     rows, features = np.divmod(terms[distinct[:-1]], FEATURES)
     lengths = np.bincount(owners, minlength=len(texts)) + _EXTRA_TERMS

@@ -22,7 +22,8 @@ def groups(rows: list[tuple], percent: int) -> list[tuple]:
         for shingle in sets[doc_id]:
             holders[shingle].append(doc_id)
     component = {doc_id: doc_id for doc_id in sets}
-    for a, b in {pair for ids in set(map(tuple, holders.values())) for pair in combinations(ids, 2)}:
+    companies = set(map(tuple, holders.values()))
+    for a, b in {pair for ids in companies for pair in combinations(ids, 2)}:
         low, high = sorted([component[a], component[b]])
         if low != high and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
             component = {key: low if value == high else value for key, value in component.items()}

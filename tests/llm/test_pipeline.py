@@ -16,7 +16,7 @@ def test_each_stage_on_the_sample(spark, library_ids):
     for _, stage in corpus_pipeline.STAGES:
         tables.append(materialize(stage(spark, tables[-1], folder)))
     assert all(table.dtypes == tables[0].dtypes for table in tables[:-1])
-    civil, distinct, cut, mixed = (table.select("doc_id", "text").collect() for table in tables[1:5])
+    civil, distinct, cut, mixed = (docs.select("doc_id", "text").collect() for docs in tables[1:5])
 
     labels = sample_rows("sf0.01", "labels", "doc_id", "toxic")
     misjudged = [doc_id for doc_id, is_toxic in labels if is_toxic == (doc_id in dict(civil))]

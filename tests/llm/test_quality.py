@@ -33,9 +33,9 @@ def distance(counts, other_counts) -> float:
 def test_measures_by_hand(spark):
     rows = [(1, "a b c d e f\n \nx #é|\n \na b c d e f\n", "en"), (None, "a a a a a a", None)]
     docs = documents(spark, [*rows, rows[0], (2, None, "en")], SCHEMA)
-    first = (1, 14, 16, 2, 1, 12, True, False, None, None)
-    others = [(None, 6, 6, 0, 0, 6, True, False, None, None), (2, *[0] * 5, True, False, None, None)]
-    assert_same_rows(judge(docs, language_references(docs)), [first, first, *others])
+    counts = [*[(1, 14, 16, 2, 1, 12)] * 2, (None, 6, 6, 0, 0, 6), (2, 0, 0, 0, 0, 0)]
+    expected = [(*row, True, False, None, None) for row in counts]
+    assert_same_rows(judge(docs, language_references(docs)), expected)
 
 
 def test_odd_and_long_texts_match_plain_sql(shuffling_spark):
@@ -72,10 +72,11 @@ def test_an_empty_table(spark):
 
 
 def test_the_job_runs_no_python_and_agrees_with_the_labels(spark):
-    judged = jobs.quality_verdicts(spark, sample_folder("sf0.01"))
+    folder = sample_folder("sf0.01")
+    judged = jobs.quality_verdicts(spark, folder)
     plan = judged._jdf.queryExecution().executedPlan().toString()
     assert not any(word in plan for word in ("Python", "Arrow", "Pandas"))
-    assert_base_measures(judged, jobs.read_corpus_table(spark, sample_folder("sf0.01"), "documents"))
+    assert_base_measures(judged, jobs.read_corpus_table(spark, folder, "documents"))
 
     verdicts = {row.doc_id: row for row in judged.collect()}
     labels = sample_rows("sf0.01", "labels", "doc_id", "quality")
