@@ -24,7 +24,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut all but the first occurrence of every passage of 100 bytes, and count ``n_chars`` anew."""
+    """Cut all but the first occurrence of every passage of 100 bytes, and update ``n_chars``."""
     return repeats.remove_repeats(docs).withColumn("n_chars", F.length("text").cast("bigint"))
 
 
