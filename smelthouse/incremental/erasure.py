@@ -33,7 +33,7 @@ Marker = Callable[[DataFrame], DataFrame]
 
 
 def erase_customers(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
-    """Erase every ``cst_id`` of ``requests`` from bronze, silver and gold, and report on each table.
+    """Erase every ``cst_id`` of ``requests`` from all three layers, and report on each table.
 
     Their records and dimension rows go, and so do the ERP rows and the records without an id under
     any number of theirs that no remaining customer holds. Their order lines lose the customer and
@@ -63,33 +63,35 @@ def erase_customers(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
 
 
 def _erase(warehouse: Warehouse, ids: DataFrame) -> None:
-    records, customers = (warehouse.read(layer, schemas.CUSTOMERS) for layer in ("bronze", "silver"))
+    records = warehouse.read("bronze", schemas.CUSTOMERS)
+    customers = warehouse.read("silver", schemas.CUSTOMERS)
     theirs = with_match(records.select("cst_id", "cst_key"), ids, "cst_id")
     theirs = theirs.union(with_match(customers.select("cst_id", "cst_key"), ids, "cst_id"))
     theirs = materialize(theirs.select("cst_key").dropna().distinct())
     numbers = materialize(without_match(theirs, without_match(customers, ids, "cst_id"), "cst_key"))
 
-    by_id = _listed(F.col("cst_id"), ids)
-    by_number = _listed(F.when(F.isnull("cst_id"), F.col("cst_key")), numbers)
-    line_customer = gold.LINE_ORIGIN["sls_cust_id"]
+    by_id, by_number = partial(_listed, ids), partial(_listed, numbers)
+    buyer = gold.LINE_ORIGIN["sls_cust_id"]
     changes = [
-        ("bronze", schemas.DEMOGRAPHICS, _listed(rules.demographics_customer_number("cid"), numbers)),
-        ("bronze", schemas.LOCATIONS, _listed(rules.location_customer_number("cid"), numbers)),
-        ("bronze", schemas.SALES, _listed(F.col("sls_cust_id"), ids), "sls_cust_id"),
-        ("silver", schemas.DEMOGRAPHICS, _listed(F.col("cid"), numbers)),
-        ("silver", schemas.LOCATIONS, _listed(F.col("cid"), numbers)),
-        ("silver", schemas.SALES, _listed(F.col("sls_cust_id"), ids), "sls_cust_id"),
-        ("gold", schemas.DIM_CUSTOMERS, _listed(F.col("customer_id"), ids)),
-        ("gold", schemas.FACT_SALES, _listed(F.col(line_customer), ids), "customer_key", line_customer),
+        ("bronze", schemas.DEMOGRAPHICS, by_number(rules.demographics_customer_number("cid"))),
+        ("bronze", schemas.LOCATIONS, by_number(rules.location_customer_number("cid"))),
+        ("bronze", schemas.SALES, by_id(F.col("sls_cust_id")), "sls_cust_id"),
+        ("silver", schemas.DEMOGRAPHICS, by_number(F.col("cid"))),
+        ("silver", schemas.LOCATIONS, by_number(F.col("cid"))),
+        ("silver", schemas.SALES, by_id(F.col("sls_cust_id")), "sls_cust_id"),
+        ("gold", schemas.DIM_CUSTOMERS, by_id(F.col("customer_id"))),
+        ("gold", schemas.FACT_SALES, by_id(F.col(buyer)), "customer_key", buyer),
     ]
     steps = [partial(_rewrite, warehouse.table(layer, name), *how) for layer, name, *how in changes]
     run_together(warehouse.spark, steps)
-    _rewrite(warehouse.table("silver", schemas.CUSTOMERS), by_id)
-    _rewrite(warehouse.table("bronze", schemas.CUSTOMERS), lambda rows: by_number(by_id(rows)))
 
+    own, unnamed = by_id(F.col("cst_id")), by_number(F.when(F.isnull("cst_id"), F.col("cst_key")))
+    _rewrite(warehouse.table("silver", schemas.CUSTOMERS), own)
+    _rewrite(warehouse.table("bronze", schemas.CUSTOMERS), lambda rows: unnamed(own(rows)))
 
-def _listed(value: Column, erased: DataFrame) -> Marker:
-    """Mark the rows whose ``value`` is among the distinct ``erased``, besides those marked before."""
+
+def _listed(erased: DataFrame, value: Column) -> Marker:
+    """Also mark the rows whose ``value`` is among the distinct values ``erased``."""
 
     def mark(rows: DataFrame) -> DataFrame:
         known = erased.toDF("_value").withColumn("_listed", F.lit(True))

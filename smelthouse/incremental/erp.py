@@ -10,7 +10,7 @@ from smelthouse.concurrency import run_together
 from smelthouse.landing.ingest import ORIGIN, typed_rows
 from smelthouse.landing.lines import source_table
 from smelthouse.landing.validation import ACCEPTED, header_drift, rejected_lines, validate_lines
-from smelthouse.operators.joins import fetch_by_key, lookup, without_match
+from smelthouse.operators.joins import fetch_by_key, lookup
 from smelthouse.plans.silver import clean_demographics, clean_locations, stamp_create_date
 from smelthouse.schemas import DEMOGRAPHICS, LOCATIONS, SOURCES
 from smelthouse.storage.scratch import materialize

@@ -50,8 +50,8 @@ def load_detected(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     """Replace the bronze tables by the lines of the given files, and report on each file.
 
     No value of an accepted line is lost or rounded. A money column becomes a decimal if a file has
-    fractions in it, while ids, quantities and dates stay whole numbers. Undeclared columns are kept,
-    typed, in a variant. Lines that don't fit their file's layout or those types go to
+    fractions in it, while ids, quantities and dates stay whole numbers. Undeclared columns are
+    kept, typed, in a variant. Lines that don't fit their file's layout or those types go to
     ``audit.detected_rejects``, and the report to ``audit.detected_files``.
     """
     split = materialize(split_by_detected_dialect(join_broken_values(lines)))

@@ -62,7 +62,8 @@ def join_broken_values(lines: DataFrame) -> DataFrame:
         .withColumns({"last_line": last_line, "opened_at": opened_at})
         .where(f"shift = 0 AND opens AND last_line - line_no <= {_VALUE_LINES}")
         .where(f"(closes AND line_no - opened_at <= {_VALUE_LINES}) IS NOT TRUE")
-        .selectExpr("file_path", "line_no AS first", "explode(sequence(line_no, last_line)) line_no")
+        .withColumnRenamed("line_no", "first")
+        .select("file_path", "first", F.explode(F.sequence("first", "last_line")).alias("line_no"))
     )
     single = lines.withColumn("line_count", F.lit(1).cast("bigint"))
     if spanned.isEmpty():

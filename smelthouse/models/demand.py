@@ -17,10 +17,10 @@ def forecast_demand(
 ) -> DataFrame:
     """Forecast each category's units for up to 12 ``months`` from ``cutoff``, beside those sold.
 
-    Every month of the history counts, whether or not the years are whole. Growth is the common
-    least-squares slope of the twelve calendar months over the years. Each calendar month's mean is
-    then scaled by how far the trend has risen since. ``baseline_units``, the mean month of the last
-    year, is there to measure the model by.
+    Every month of the history counts, whether or not the years are whole. Each calendar month gets
+    a least-squares line over the years, and the twelve lines add up to the category's trend. A
+    calendar month's mean is then scaled by how far that trend has risen since. ``baseline_units``,
+    the mean month of the last year, is there to measure the model by.
 
     Without ``history_start``, history begins after the last year in which nothing was sold.
     """
@@ -31,11 +31,11 @@ def forecast_demand(
     if history_months < 12 or not 1 <= months <= 12:
         raise ValueError("the forecast needs a year of history and reaches a year ahead at most")
 
-    # Months count in steps from 0 at the cutoff, so history is negative. The calendar month that
-    # lies some steps ahead has occurred ``seen`` times, around the step ``middle``.
+    # Months count in steps from 0 at the cutoff, and so do the years; history is negative. The
+    # calendar month some steps ahead has occurred ``seen`` times, around the year ``middle``.
     step, ahead = F.col("step"), F.col("ahead")
     seen = F.floor((history_months + ahead) / 12)
-    middle = ahead - 6 * (seen + 1)
+    middle = -(seen + 1) / 2
     is_precedent = (step < 0) & (F.pmod(step, F.lit(12)) == ahead)
     learned = F.when(is_precedent, F.greatest("quantity", F.lit(0)))
     calendar_months = (
@@ -48,17 +48,15 @@ def forecast_demand(
             sum_or_zero(F.when(step == ahead, F.col("quantity"))).alias("actual_units"),
             sum_or_zero(F.when(step.between(-12, -1), F.col("quantity"))).alias("last_year"),
             sum_or_zero(learned).alias("units"),
-            sum_or_zero(learned * (step - middle)).alias("tilt"),
+            sum_or_zero(learned * (F.floor(step / 12) - middle)).alias("tilt"),
         )
     )
 
     category = Window.partitionBy("category")
-    spread = F.sum(12 * seen * (seen * seen - 1)).over(category)
-    slope = F.coalesce(F.try_divide(F.sum("tilt").over(category), spread), F.lit(0.0))
-    mean = F.col("units") / seen
-    level = F.avg(mean).over(category) - slope * F.avg(middle).over(category)
-    then, now = level + slope * middle, level + slope * ahead
-    forecast = F.greatest(F.when(then > 0, mean * now / then).otherwise(now), F.lit(0.0))
+    mean, tilt, spread = F.col("units") / seen, F.col("tilt"), seen * (seen * seen - 1) / 12
+    now = F.sum(mean * spread - tilt * middle).over(category)
+    then = now + F.sum(tilt).over(category) * middle
+    forecast = F.greatest(F.when(then > 0, mean * now / then).otherwise(mean), F.lit(0.0))
     return (
         calendar_months.withColumn("forecast_units", forecast)
         .where(F.col("has_history") & (ahead < months))

@@ -4,11 +4,11 @@ from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from smelthouse.models.features import with_probability
-from smelthouse.plans.star import Star
+from smelthouse.plans.star import Period, Star
 
 # What is known when a line is ordered: where it goes, what it is, the season and the time allowed.
 _TRAITS = ["country", "category", "order_month", "allowance"]
@@ -33,14 +33,14 @@ def late_shipment_probability(star: Star, cutoff: date, months: int = 6) -> Data
         "allowance": allowed / (F.abs(allowed) + _USUAL_DAYS_ALLOWED),
     }
 
-    def lines(since: Column | None, before: Column, *columns: str) -> DataFrame:
-        found = star.lines(*columns, "shipping_date", "country", "category", ordered=(since, before))
+    def lines(period: Period, *columns: str) -> DataFrame:
+        found = star.lines(*columns, "shipping_date", "country", "category", ordered=period)
         return found.dropna(subset=["shipping_date", "due_date"]).withColumns(traits)
 
     today = F.lit(cutoff)
-    upcoming = lines(today, F.add_months(today, months), *shown)
+    upcoming = lines((today, F.add_months(today, months)), *shown)
     examples = (
-        lines(None, today, "order_date", "due_date")
+        lines((None, today), "order_date", "due_date")
         .where(F.col("shipping_date") < cutoff)
         .groupBy(*_TRAITS, F.col("is_late").cast("int").alias("label"))
         .agg(F.count("*").alias("weight"))

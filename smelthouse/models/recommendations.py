@@ -147,6 +147,7 @@ def _open_places(owned: DataFrame, shelves_by_leader: list[int], places: int) ->
     block_gaps = first_missing("collect_list(place)", f"block * {size}", places)
     free_from = f"{first_missing('collect_list(block)', '0L', 1)}[0] * {size}"
     gaps = f"flatten(collect_list(gaps)) || sequence({free_from}, {free_from} + {places - 1})"
+    first_gaps = f"slice(sort_array({gaps}), 1, {places})"
     others = f"array_except(array({', '.join(map(str, shelves_by_leader))}), touched.shelf)"
     from_the_top = f"struct(shelf, 0L AS owned, sequence(0L, {places - 1}L) AS open)"
     return (
@@ -155,7 +156,7 @@ def _open_places(owned: DataFrame, shelves_by_leader: list[int], places: int) ->
         .agg(F.count("*").alias("owned"), F.expr(f"{block_gaps} AS gaps"))
         .withColumn("gaps", F.expr(f"filter(gaps, place -> place div {size} = block)"))
         .groupBy("customer_id", "shelf")
-        .agg(F.sum("owned").alias("owned"), F.expr(f"slice(sort_array({gaps}), 1, {places}) AS open"))
+        .agg(F.sum("owned").alias("owned"), F.expr(f"{first_gaps} AS open"))
         .groupBy("customer_id")
         .agg(F.collect_list(F.struct("shelf", "owned", "open")).alias("touched"))
         .selectExpr(

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from smelthouse.operators.joins import lookup
-from smelthouse.storage.scratch import materialize
+from smelthouse.storage.scratch import materialize, materialize_result
 
 
 def connected_components(links: DataFrame, chunk_links: int = 1_000_000) -> DataFrame:
@@ -21,10 +21,14 @@ def connected_components(links: DataFrame, chunk_links: int = 1_000_000) -> Data
     """
     links = links.toDF("a", "b").where("a != b")
     directed = links.selectExpr("greatest(a, b) AS node", "least(a, b) AS parent")
-    edges = _shortcut(directed, chunk_links)
-    while not _are_stars(edges):
-        edges = _shortcut(_small_star(materialize(_large_star(edges))), chunk_links)
-    return edges
+
+    def contract() -> DataFrame:
+        edges = _shortcut(directed, chunk_links)
+        while not _are_stars(edges):
+            edges = _shortcut(_small_star(materialize(_large_star(edges))), chunk_links)
+        return edges
+
+    return materialize_result(links.sparkSession, contract)
 
 
 def _smallest_parents(edges: DataFrame) -> DataFrame:

@@ -73,7 +73,7 @@ def fetch_by_key(stored: DataFrame, batch: DataFrame, on: str | Sequence[str]) -
     if not fits_broadcast(stored):
         values = [value for (value,) in batch.select(first).dropna().distinct().take(_PUSHED_KEYS)]
         if 0 < len(values) < _PUSHED_KEYS:
-            listed = (sql_text(value) if isinstance(value, str) else f"{value}L" for value in values)
+            listed = (sql_text(key) if isinstance(key, str) else f"{key}L" for key in values)
             stored = stored.where(f"{first} IN ({', '.join(listed)})")
     return with_match(stored, batch, on)
 

@@ -230,7 +230,8 @@ def load_gold(warehouse: Warehouse, silver: Silver, run_id: str | None = None) -
 
 def load_missing(warehouse: Warehouse, silver: Silver, *tables: str) -> None:
     """Load those of the given gold tables, or of all three, that aren't stored yet."""
-    missing = [name for name in tables or schemas.GOLD if not warehouse.table("gold", name).exists()]
+    tables = tables or schemas.GOLD
+    missing = [name for name in tables if not warehouse.table("gold", name).exists()]
     load_dimensions(warehouse, silver, [each for each in DIMENSIONS if each.table in missing])
     if schemas.FACT_SALES in missing:
         _load_fact(warehouse, silver)

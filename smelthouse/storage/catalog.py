@@ -71,9 +71,11 @@ def newest_rows_query(base: str, changes: str, key: str) -> str:
     shown = f"* EXCEPT ({CHANGE_NUMBER}, {REMOVED})"
     newest = f"SELECT {key} AS changed, max({CHANGE_NUMBER}) AS newest FROM {changes} GROUP BY 1"
     return f"""
-        SELECT {shown} FROM {base} ANTI JOIN (SELECT {key} AS changed FROM {changes}) ON {key} = changed
+        SELECT {shown} FROM {base}
+        ANTI JOIN (SELECT {key} AS changed FROM {changes}) ON {key} = changed
         UNION ALL
-        SELECT {shown} FROM {changes} SEMI JOIN ({newest}) ON {key} = changed AND {CHANGE_NUMBER} = newest
+        SELECT {shown} FROM {changes}
+        SEMI JOIN ({newest}) ON {key} = changed AND {CHANGE_NUMBER} = newest
         WHERE NOT {REMOVED}
     """
 
@@ -81,8 +83,9 @@ def newest_rows_query(base: str, changes: str, key: str) -> str:
 def define_newest_rows(spark: SparkSession, name: str, batches: str, key: str) -> None:
     """Create or replace ``name`` as the view of the current rows among the table ``batches``."""
     base, changes = (f"(SELECT * FROM {batches} WHERE {CHANGE_NUMBER} {is_} 0)" for is_ in "=>")
+    query = newest_rows_query(base, changes, key)
     _drop_entry(spark, name)
-    spark.sql(f"CREATE VIEW {name} COMMENT '{_OWN_VIEW}' AS {newest_rows_query(base, changes, key)}")
+    spark.sql(f"CREATE VIEW {name} COMMENT '{_OWN_VIEW}' AS {query}")
 
 
 def drop_namespace(spark: SparkSession, name: str) -> None:

@@ -72,7 +72,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
 
 def when_scratch_ends(spark: SparkSession, tidy_up: Callable[[], object]) -> None:
-    """Call ``tidy_up`` just before the files under a :func:`new_scratch_path` of now are removed."""
+    """Call ``tidy_up`` just before the scratch files that are made now are removed."""
     if at_exit := _scope_exit.get():
         at_exit.callback(tidy_up)
     else:

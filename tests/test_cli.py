@@ -80,6 +80,19 @@ def test_admitted_customers_leave_the_issued_keys_alone(run, tmp_path, prefix):
     assert "|NULL|17|" in run("report", "sales_by_country")
 
 
+def test_gold_is_published_updated_and_erased_from(run, tmp_path, prefix):
+    record = (2, "K2", "Eva", "Berg", "S", "F", None, datetime(2025, 1, 2))
+    later = {schemas.CUSTOMER_DELIVERIES: [record], schemas.ERASURE_REQUESTS: [(1, 5, None)]}
+    extracts, folder = write_extracts(tmp_path / "extracts"), write_folder(tmp_path / "new", later)
+    run("load", "--extracts", extracts, "--layer", "bronze", "--layer", "silver")
+    run("publish")
+    run("update", folder)
+    assert "|gold|fact_sales|3|3|1|37|" in run("erase", folder)
+    keys = f"SELECT order_number, customer_key FROM {prefix}gold.fact_sales ORDER BY 1"
+    assert "|O1|NULL|\n|O2|2|\n|O3|3|\n" in run("sql", keys)
+    assert "/bronze/crm_cust_info/dwh_version=00000001\n" in run("superseded")
+
+
 def test_a_job_stores_its_tables_in_the_warehouse(run, tmp_path, prefix):
     data = write_folder(tmp_path / "data", SHOP)
     assert "|Camp|30|" in run("job", "revenue_by_category", data)
@@ -101,3 +114,10 @@ def test_a_missing_extract_stops_the_load_before_anything_is_stored(run, tmp_pat
     (tmp_path / "extracts").mkdir()
     run("load", "--extracts", str(tmp_path / "extracts"), status=1)
     assert not (tmp_path / "warehouse").exists()
+
+
+def test_an_extract_of_no_bytes_stops_the_load_before_anything_is_stored(run, tmp_path):
+    extracts = write_extracts(tmp_path / "extracts")
+    Path(extract_paths(extracts)[schemas.SALES]).write_bytes(b"")
+    run("load", "--extracts", extracts, status=1)
+    assert not (tmp_path / "warehouse").exists()

@@ -150,7 +150,7 @@ def test_repairing_the_fact_keeps_its_totals_and_a_second_run_writes_nothing(
     assert stored_folders(warehouse) == folders
 
 
-def test_a_second_backfill_rewrites_no_month_and_keyless_rows_are_kept(spark, warehouse, odd_folder):
+def test_a_second_backfill_rewrites_no_month_and_keeps_keyless_rows(spark, warehouse, odd_folder):
     jobs.sales_month_backfill(spark, odd_folder, warehouse)
     folders = warehouse.table("silver", schemas.SALES).data_folders()
     assert jobs.sales_month_backfill(spark, odd_folder, warehouse).where("rewritten").isEmpty()

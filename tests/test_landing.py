@@ -164,7 +164,8 @@ def test_detection_keeps_ids_and_money_exact_and_joins_quoted_line_breaks(spark,
     whole = [("O3", large, large), ("O\n\n4", 4, 4), ("O5\n", 5, 5)]
     assert dict(stored.dtypes)["sls_cust_id"] == "bigint"
     assert_same_rows(stored.select(shown), [("O2", 7, Decimal("2.5")), *whole])
-    assert_same_rows(to_silver(schemas.SALES, stored, date.max).select(shown), [("O2", 7, 2), *whole])
+    cleaned = to_silver(schemas.SALES, stored, date.max)
+    assert_same_rows(cleaned.select(shown), [("O2", 7, 2), *whole])
     rejects = warehouse.read("audit", "detected_rejects").select("line_text", "reason")
     assert_same_rows(rejects, [("O1,12.5,1", "type"), ('"open,1,1', "quoting")])
 

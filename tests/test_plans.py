@@ -121,10 +121,8 @@ def test_a_period_reaches_the_scan_below_salted_joins(shuffling_spark, folder, p
     warehouse = Warehouse.scratch(shuffling_spark)
     gold.load_gold(warehouse, cleaned_layer(shuffling_spark, folder))
     period = F.lit(date(2024, 7, 15)), F.lit(date(2024, 9, 15))
-    live, stored = (
-        star.lines("order_date", "country", ordered=period)
-        for star in (LiveStar.of_folder(shuffling_spark, folder), StoredStar.of_warehouse(warehouse))
-    )
+    stars = LiveStar.of_folder(shuffling_spark, folder), StoredStar.of_warehouse(warehouse)
+    live, stored = (star.lines("order_date", "country", ordered=period) for star in stars)
     assert "_salt" in plan_of(live) and "_salt" in plan_of(stored)
     assert plan_of(live).index(">= 2024-07-15") < plan_of(live).index("hashpartitioning")
     assert re.search(r"PartitionFilters: .*dwh_month_folder#\d+ >= 2024-07-01", plan_of(stored))
