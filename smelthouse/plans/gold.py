@@ -11,7 +11,6 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from smelthouse import schemas
 from smelthouse.functions.dates import month_of
@@ -27,14 +26,10 @@ Silver = Mapping[str, DataFrame]
 # The audit column that marks dimension rows which silver no longer has.
 RETIRED = "dwh_retired"
 
-# Audit columns of the stored fact: the customer and product that its line names, the day on which
-# a later delivery brought that line, and whether the customer was unknown when the row was built.
+# The audit columns of the stored fact, which ``schemas.STORED_GOLD`` describes.
 LINE_ORIGIN = {"sls_cust_id": "dwh_customer_id", "sls_prd_key": "dwh_product_number"}
 LOAD_DAY = "dwh_load_day"
 CAME_EARLY = "dwh_came_early"
-
-# The fact's partition: the order month. It is null for rows without a date and for those that came
-# early, so that late customers never touch the months.
 MONTH_FOLDER = "dwh_month_folder"
 
 
@@ -178,9 +173,7 @@ def stored_fact_rows(sales: DataFrame, customers: DataFrame, products: DataFrame
     rows = fact_rows(sales, customers, products, keep=[*LINE_ORIGIN, LOAD_DAY])
     rows = rows.withColumn(CAME_EARLY, F.isnull("customer_key") & F.isnotnull("sls_cust_id"))
     rows = rows.withColumn(MONTH_FOLDER, F.when(~F.col(CAME_EARLY), month_of("order_date")))
-    rows = rows.withColumnsRenamed(LINE_ORIGIN)
-    audit = rows.schema.fields[len(FACT_COLUMNS) :]
-    return conform(rows, StructType([*schemas.GOLD[schemas.FACT_SALES], *audit]))
+    return conform(rows.withColumnsRenamed(LINE_ORIGIN), schemas.STORED_GOLD[schemas.FACT_SALES])
 
 
 def by_month(fact: DataFrame) -> DataFrame:

@@ -156,3 +156,14 @@ GOLD = {
         price=(BIGINT, "Unit price; the amount sent per unit where no positive price came"),
     ),
 }
+
+# The stored fact also has what later merges go by. Rows that came early lie in the folder of no
+# month, so that late customers never touch the months.
+_FACT_AUDIT = _described(
+    dwh_customer_id=(BIGINT, "The customer that the order line names"),
+    dwh_product_number=(TEXT, "The product that the order line names"),
+    dwh_load_day=(DATE, "When a later delivery brought the line; null for the full extract"),
+    dwh_came_early=(FLAG, "Whether the line named an unknown customer when this row was built"),
+    dwh_month_folder=(DATE, "The order month; null without a date or if the row came early"),
+)
+STORED_GOLD = GOLD | {FACT_SALES: StructType([*GOLD[FACT_SALES], *_FACT_AUDIT])}

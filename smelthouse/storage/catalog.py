@@ -58,11 +58,11 @@ def define_table(
         spark.sql(f"CREATE TABLE {name} {definition}")
         return
     draft = f"{name}__draft"
-    _drop_entry(spark, draft)
+    drop_entry(spark, draft)
     spark.sql(f"CREATE TABLE {draft} {definition}")
     if partition_by:
         add_partitions(spark, draft, partition_paths)
-    _drop_entry(spark, name)
+    drop_entry(spark, name)
     spark.sql(f"ALTER TABLE {draft} RENAME TO {name}")
 
 
@@ -84,7 +84,7 @@ def define_newest_rows(spark: SparkSession, name: str, batches: str, key: str) -
     """Create or replace ``name`` as the view of the current rows among the table ``batches``."""
     base, changes = (f"(SELECT * FROM {batches} WHERE {CHANGE_NUMBER} {is_} 0)" for is_ in "=>")
     query = newest_rows_query(base, changes, key)
-    _drop_entry(spark, name)
+    drop_entry(spark, name)
     spark.sql(f"CREATE VIEW {name} COMMENT '{_OWN_VIEW}' AS {query}")
 
 
@@ -109,7 +109,8 @@ def add_partitions(spark: SparkSession, name: str, paths: Sequence[str]) -> None
         spark.sql(f"ALTER TABLE {name} ADD {' '.join(clauses)}")
 
 
-def _drop_entry(spark: SparkSession, name: str) -> None:
+def drop_entry(spark: SparkSession, name: str) -> None:
+    """Drop one of the warehouse's entries, if it is there."""
     if is_listed(spark, name):
         kind = "VIEW" if spark.catalog.getTable(name).tableType == "VIEW" else "TABLE"
         spark.sql(f"DROP {kind} {name}")

@@ -197,6 +197,8 @@ class Table:
             self._repoint(after, superseded)
         else:
             self._define(after)
+        if before is not None and before.changes_by and not changes_by:
+            catalog.drop_entry(self.spark, self._files_entry(before))
         self._expire(superseded)
         return after
 

@@ -14,7 +14,8 @@ from smelthouse.plans.layers import cleaned_layer, raw_layer
 from smelthouse.plans.star import LiveStar, StoredStar
 from smelthouse.quality import checks
 from smelthouse.storage.warehouse import Warehouse
-from tests.support import assert_same_rows, frame, sample_folder
+from tests.shop import SHOP
+from tests.support import assert_same_rows, frame, sample_folder, write_folder
 
 
 @pytest.fixture
@@ -117,7 +118,9 @@ def test_the_cube_is_not_expanded_before_a_shuffle(spark, folder, plan_of):
     assert after_the_expansion.count("Exchange") == 1 and "Window" not in after_the_expansion
 
 
-def test_a_period_reaches_the_scan_below_salted_joins(shuffling_spark, folder, plan_of):
+def test_a_period_reaches_the_scan_below_salted_joins(shuffling_spark, tmp_path, plan_of):
+    lines = [("O", "P1", 5, 20240015 + 100 * month, 0, 0, 1, 1, 1) for month in range(6, 10)] * 10
+    folder = write_folder(tmp_path, SHOP | {schemas.SALES: lines})
     warehouse = Warehouse.scratch(shuffling_spark)
     gold.load_gold(warehouse, cleaned_layer(shuffling_spark, folder))
     period = F.lit(date(2024, 7, 15)), F.lit(date(2024, 9, 15))
@@ -127,4 +130,5 @@ def test_a_period_reaches_the_scan_below_salted_joins(shuffling_spark, folder, p
     assert plan_of(live).index(">= 2024-07-15") < plan_of(live).index("hashpartitioning")
     assert re.search(r"PartitionFilters: .*dwh_month_folder#\d+ >= 2024-07-01", plan_of(stored))
     assert "GreaterThanOrEqual(order_date,2024-07-15)" in plan_of(stored)
-    assert_same_rows(stored, live)
+    for rows in (live, stored):
+        assert_same_rows(rows, [(date(2024, month, 15), "Germany") for month in (7, 8)] * 10)
