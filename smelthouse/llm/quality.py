@@ -8,21 +8,22 @@ stray by chance, so they are not judged below a minimum length and get an allowa
 Everything here is a Spark SQL expression. Texts are never shuffled, only counts of words.
 """
 
+import string
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from smelthouse.llm.documents import WORD, doc_id, whole_text
+from smelthouse.llm.documents import doc_id, whole_text
 from smelthouse.operators.frames import evaluated_once
 from smelthouse.operators.joins import lookup
-from smelthouse.storage.scratch import materialize_result
+from smelthouse.storage.scratch import materialize, materialize_result
 
-# Small or caseless letters with white space, capitals, digits, and the punctuation of prose. All
-# other characters form one more class.
+# The classes of characters: white space with small or caseless letters, capitals, digits, and the
+# punctuation of prose. All others form one more class.
 CHARACTER_CLASSES = (
-    r"[a-z\s\p{Ll}\p{Lo}\p{Lm}\p{M}\p{Z}]+",
+    r"[\p{Ll}\p{Lo}\p{Lm}\p{M}\p{Z}]+",
     r"[\p{Lu}\p{Lt}]+",
     r"\p{N}+",
     r"""[.,;:'"()\p{Pd}\p{Pi}\p{Pf}、。，]+""",
@@ -57,37 +58,31 @@ class Rules:
 def language_references(docs: DataFrame, common_words: int = 24) -> DataFrame:
     """One reference per ``lang``, from every word and character of ``docs``.
 
-    ``word_counts`` counts each of ``common_words`` in lower case, commonest first with ties by code
-    point, and then all other words. Documents without a language or a word add nothing.
+    ``class_shares`` are the median shares of the character classes in a document, so junk among
+    ``docs`` hardly moves them. ``word_counts`` counts each of ``common_words`` as written,
+    commonest first with ties by code point, and then all other words. Documents without a language
+    or a text add nothing.
     """
     texts = docs.select(F.col("lang").cast("string").alias("lang"), whole_text()).dropna()
 
     def references() -> DataFrame:
-        words = texts.select("lang", F.explode(_words(F.lower("text"))).alias("word"))
+        words = texts.select("lang", F.explode(_words(F.col("text"))).alias("word"))
+        counted = materialize(words.groupBy("lang", "word").count())
         commonest_first = Window.partitionBy("lang").orderBy(F.desc("count"), "word")
         common = (
-            words.groupBy("lang", "word")
-            .count()
-            .withColumn("rank", F.row_number().over(commonest_first))
+            counted.withColumn("rank", F.row_number().over(commonest_first))
             .where(F.col("rank") <= common_words)
             .groupBy("lang")
             .agg(F.sort_array(F.collect_list(F.struct("rank", "word", "count"))).alias("common"))
         )
-        sized = texts.select(
-            "lang",
-            F.regexp_count("text", F.lit(WORD)).alias("n_words"),
-            evaluated_once(_class_counts(F.col("text"))).alias("classes"),
-        )
-        classes = (F.sum(F.col("classes")[n]) for n in range(len(CHARACTER_CLASSES) + 1))
-        totals = sized.groupBy("lang").agg(
-            F.sum("n_words").alias("reference_words"), F.array(*classes).alias("class_counts")
-        )
+        totals = counted.groupBy("lang").agg(F.sum("count").alias("reference_words"))
         others = F.col("reference_words") - _total(F.col("common.count")).cast("bigint")
-        return totals.join(common, "lang").select(
+        by_words = totals.join(common, "lang").select(
             *totals.columns,
             F.col("common.word").alias("common_words"),
             F.array_append("common.count", others).alias("word_counts"),
         )
+        return by_words.join(_median_class_shares(texts), "lang")
 
     return materialize_result(docs.sparkSession, references)
 
@@ -96,9 +91,9 @@ def judge(docs: DataFrame, references: DataFrame, rules: Rules = Rules()) -> Dat
     """Measure every row against its language's entry in :func:`language_references`.
 
     Besides ``doc_id`` the result has ``n_words``; ``word_chars``, their code points; ``n_symbols``
-    of ``#*$%&|<>``; ``n_dup_lines``, lines with a word that equal an earlier one; ``n_repeat_words``
-    in windows of five that occur twice or more; ``base_failed``; the verdict ``kept``; and
-    ``char_distance`` and ``word_distance``, each null where it isn't judged.
+    of ``#*$%&|<>``; ``n_dup_lines``, lines with a word that equal an earlier one;
+    ``n_repeat_words`` in windows of five that occur twice or more; ``base_failed``; the verdict
+    ``kept``; and ``char_distance`` and ``word_distance``, each null where it isn't judged.
 
     A null text has no words and fails the base rules. A document whose language is null or has no
     reference is judged by these alone. Repeated rows and rows without an id each get their own row.
@@ -107,30 +102,35 @@ def judge(docs: DataFrame, references: DataFrame, rules: Rules = Rules()) -> Dat
     text, words = F.col("text"), F.col("words")
     texts = docs.select(doc_id(), F.col("lang").cast("string").alias("lang"), whole_text())
     trusted = references.where(F.col("reference_words") >= rules.min_reference_words)
-    rows = lookup(texts, trusted, "lang", hot_in="rows")
-    rows = rows.select("*", evaluated_once(_words(text)).alias("words"))
+    rows = (
+        lookup(texts, trusted, "lang", hot_in="rows")
+        .withColumns({"words": _words(text), "rest": _without_a_to_z(text)})
+        .withColumn("hashes", _window_hashes(words))
+        .withColumn("word_chars", F.length(F.concat_ws("", words)).cast("bigint"))
+    )
 
-    char_distance = js_distance(_class_counts(text), F.col("class_counts"))
-    word_distance = js_distance(_word_counts(words, F.col("common_words")), F.col("word_counts"))
+    word_chars = F.col("word_chars")
+    char_distance = js_distance(_class_counts(F.length(text), F.col("rest")), F.col("class_shares"))
+    own_words = _word_counts(words, F.col("common_words"))
+    word_distance = js_distance(own_words, F.col("word_counts"))
     measures = {
         "n_words": F.size(words).cast("bigint"),
-        "word_chars": F.length(F.concat_ws("", words)).cast("bigint"),
-        "n_symbols": F.length(F.regexp_replace(text, _NO_SYMBOL, "")).cast("bigint"),
+        "word_chars": word_chars,
+        "n_symbols": F.length(F.regexp_replace("rest", _NO_SYMBOL, "")).cast("bigint"),
         "n_dup_lines": _repeated_lines(text).cast("bigint"),
-        "n_repeat_words": _words_in_repeated_windows(words).cast("bigint"),
-        "n_chars": F.length(text),
-        "char_distance": F.when(F.length(text) >= rules.min_judged_chars, char_distance),
+        "n_repeat_words": _words_in_repeated_windows(words, F.col("hashes")).cast("bigint"),
+        "char_distance": F.when(word_chars >= rules.min_judged_chars, char_distance),
         "word_distance": F.when(F.size(words) >= rules.min_judged_words, word_distance),
         "word_bins": F.size("word_counts"),
     }
-    named = F.struct(*(measure.alias(name) for name, measure in measures.items()))
-    measured = rows.select("doc_id", F.inline(F.array(named)))
+    # The generator keeps Spark from computing a measure again in each filter that names it.
+    measured = rows.withColumns(measures).select("doc_id", F.inline(F.array(F.struct(*measures))))
 
     n_words, char_bins = F.col("n_words"), F.lit(len(CHARACTER_CLASSES) + 1)
     base_failed = (n_words < rules.min_words) | (
         100 * F.col("n_repeat_words") > rules.max_repeat_percent * n_words
     )
-    odd_chars = _strays("char_distance", rules.max_char_distance, char_bins, F.col("n_chars"))
+    odd_chars = _strays("char_distance", rules.max_char_distance, char_bins, F.col("word_chars"))
     odd_words = _strays("word_distance", rules.max_word_distance, F.col("word_bins"), n_words)
     return measured.select(
         *("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"),
@@ -143,13 +143,10 @@ def judge(docs: DataFrame, references: DataFrame, rules: Rules = Rules()) -> Dat
 def js_distance(counts: Column, other_counts: Column) -> Column:
     """The Jensen-Shannon distance of two histograms; null if either is null or all zero."""
 
-    def shares(histogram: Column) -> Column:
-        return _let(_total(histogram), lambda n: F.transform(histogram, lambda x: F.try_divide(x, n)))
-
     def gain(share: Column, other: Column) -> Column:
         return F.when(share == 0, 0.0).otherwise(share * F.log2(2 * share / (share + other)))
 
-    own, other = _let(counts, shares), _let(other_counts, shares)
+    own, other = _let(counts, _shares), _let(other_counts, _shares)
     return F.sqrt(F.abs(_total(F.zip_with(own, other, lambda p, q: gain(p, q) + gain(q, p))) / 2))
 
 
@@ -162,37 +159,66 @@ def _total(numbers: Column) -> Column:
     return F.aggregate(numbers, F.lit(0.0), lambda total, number: total + number)
 
 
+def _shares(counts: Column) -> Column:
+    return _let(_total(counts), lambda total: F.transform(counts, lambda n: F.try_divide(n, total)))
+
+
 def _words(text: Column) -> Column:
-    return F.regexp_extract_all(text, F.lit(WORD), 0)
+    """The runs between ASCII white space. Splitting at one character needs no pattern matching."""
+    for space in string.whitespace.replace(" ", ""):
+        text = F.replace(text, F.lit(space), F.lit(" "))
+    return F.array_remove(F.split(text, " "), "")
 
 
 def _strays(distance: str, maximum: float, bins: Column, items: Column) -> Column:
     return F.coalesce(F.col(distance) ** 2 > maximum**2 + F.try_divide(bins, items), F.lit(False))
 
 
-def _class_counts(text: Column, classes: tuple[str, ...] = CHARACTER_CLASSES) -> Column:
-    """The classes are stripped in turn, so only the first pattern reads the whole text."""
+def _without_a_to_z(text: Column) -> Column:
+    """One cheap pass strips these letters and white space, and leaves little for the others."""
+    return F.regexp_replace(text, f"[{string.ascii_lowercase}{string.whitespace}]+", "")
+
+
+def _class_counts(
+    size: Column, rest: Column, classes: tuple[str, ...] = CHARACTER_CLASSES
+) -> Column:
+    """Of ``size`` characters, all but ``rest`` are of the first class. Each is stripped in turn."""
     if not classes:
-        return F.array(F.length(text))
+        return F.array(size)
+
+    def counts(left: Column) -> Column:
+        later = _class_counts(F.length(left), left, classes[1:])
+        return F.concat(F.array(size - F.length(left)), later)
 
-    def counts(rest: Column) -> Column:
-        return F.concat(F.array(F.length(text) - F.length(rest)), _class_counts(rest, classes[1:]))
+    return _let(F.regexp_replace(rest, classes[0], ""), counts)
 
-    return _let(F.regexp_replace(text, classes[0], ""), counts)
+
+def _median_class_shares(texts: DataFrame) -> DataFrame:
+    """Shares are rounded, so that an exact median counts only a bounded number of values."""
+    counts = _class_counts(F.length("text"), _without_a_to_z(F.col("text")))
+    rows = texts.select("lang", evaluated_once(_let(counts, _shares)).alias("shares"))
+    medians = (F.median(F.round(F.col("shares")[n], 4)) for n in range(len(CHARACTER_CLASSES) + 1))
+    return rows.groupBy("lang").agg(F.array(*medians).alias("class_shares"))
 
 
 def _word_counts(words: Column, common: Column) -> Column:
-    """How often each common word occurs, and then all others. Longer words aren't looked up."""
+    """How often each common word occurs, and then all others.
 
-    def ranks(longest: Column) -> Column:
-        short = F.filter(words, lambda word: F.octet_length(word) <= longest)
-        return F.array_remove(F.transform(short, lambda w: F.array_position(common, F.lower(w))), 0)
+    One substring search rules out most words. The rest are counted in a short text of their own.
+    """
+
+    def likely(all_common: Column) -> Column:
+        return F.concat_ws("\n ", F.lit(""), F.filter(words, all_common.contains), F.lit(""))
 
     def counts(found: Column) -> Column:
-        each = F.transform(common, lambda _, n: F.size(found) - F.size(F.array_remove(found, n + 1)))
-        return F.array_append(each, F.size(words) - F.size(found))
+        def count(word: Column) -> Column:
+            without = F.replace(found, F.concat(F.lit(" "), word, F.lit("\n")))
+            return (F.octet_length(found) - F.octet_length(without)) / (F.octet_length(word) + 2)
+
+        each = F.transform(common, count)
+        return _let(each, lambda known: F.array_append(known, F.size(words) - _total(known)))
 
-    return _let(_let(F.array_max(F.transform(common, F.octet_length)), ranks), counts)
+    return _let(_let(F.concat_ws("", common), likely), counts)
 
 
 def _repeated_lines(text: Column) -> Column:
@@ -200,18 +226,26 @@ def _repeated_lines(text: Column) -> Column:
     return _let(lines, lambda found: F.size(found) - F.size(F.array_distinct(found)))
 
 
-def _words_in_repeated_windows(words: Column) -> Column:
-    """Windows are sorted only in a text where some are equal, which makes those neighbours."""
-    n_windows = F.size(words) - (_REPEAT_WORDS - 1)
+def _window_hashes(words: Column) -> Column:
+    """For each window, a hash of its first four words, which are two pairs."""
+    n_windows = F.greatest(F.size(words) - (_REPEAT_WORDS - 1), F.lit(0))
 
-    def window(start: Column) -> Column:
-        return F.concat_ws(" ", *(words[start + ahead] for ahead in range(_REPEAT_WORDS)))
+    def of_four(pairs: Column) -> Column:
+        first, second = F.slice(pairs, 1, n_windows), F.slice(pairs, 3, n_windows)
+        return F.zip_with(first, second, lambda a, b: F.shiftleft(a, 1).bitwiseXOR(b))
 
-    def equal_neighbours(ranked: Column) -> Column:
-        def has_twin(entry: Column, n: Column) -> Column:
-            return entry.window.isin(F.get(ranked, n - 1).window, F.get(ranked, n + 1).window)
+    following = F.slice(words, 2, F.size(words))
+    return _let(F.zip_with(words, following, lambda a, b: F.xxhash64(a, b)), of_four)
+
+
+def _words_in_repeated_windows(words: Column, hashes: Column) -> Column:
+    """Only windows that share their hash with another one are compared as text."""
 
-        return F.sort_array(F.filter(ranked, has_twin).start)
+    def window(packed: Column) -> Column:
+        start = packed.bitwiseAND(0xFFFFFFFF).cast("int")
+        text = F.concat_ws(" ", *(words[start + ahead] for ahead in range(_REPEAT_WORDS)))
+        # With the hash in front, the windows are already all but sorted.
+        return F.struct(F.shiftright(packed, 32), text.alias("text"), start.alias("start"))
 
     def covered(starts: Column) -> Column:
         def new_words(start: Column, n: Column) -> Column:
@@ -219,11 +253,21 @@ def _words_in_repeated_windows(words: Column) -> Column:
 
         return _total(F.transform(starts, new_words))
 
-    def repeated(windows: Column) -> Column:
-        placed = F.transform(windows, lambda w, n: F.struct(w.alias("window"), n.alias("start")))
-        all_differ = F.size(F.array_distinct(windows)) == n_windows
-        count = _let(_let(F.sort_array(placed), equal_neighbours), covered)
-        return F.when(all_differ, 0).otherwise(count)
+    packed = F.transform(hashes, lambda code, start: F.shiftleft(code, 32) + start)
+    suspects = _with_twins(packed, lambda entry: F.shiftright(entry, 32))
+    twins = _with_twins(F.transform(suspects, window), lambda entry: entry.text)
+    all_differ = F.size(F.array_distinct(hashes)) == F.size(hashes)
+    return F.when(all_differ, 0).otherwise(_let(F.sort_array(twins.start), covered))
+
+
+def _with_twins(entries: Column, key: Callable[[Column], Column]) -> Column:
+    """The entries that share their key with another one; entries must sort by their key first."""
+
+    def beside_twins(ranked: Column) -> Column:
+        def has_twin(entry: Column, n: Column) -> Column:
+            before, after = (key(F.get(ranked, place)) for place in (n - 1, n + 1))
+            return (key(entry) == before) | (key(entry) == after)
+
+        return F.filter(ranked, has_twin)
 
-    windows = F.transform(F.sequence(F.lit(0), n_windows - 1), window)
-    return F.when(n_windows > 1, _let(windows, repeated)).otherwise(0)
+    return _let(F.sort_array(entries), beside_twins)
