@@ -1,8 +1,8 @@
 """Removing every stretch of text that has occurred before, exactly, by a bucketed suffix array.
 
 A *window* is the first ``min_bytes`` bytes of a suffix. Of equal windows the earliest stays, and
-the bytes of all others go. The suffix array is never built as a whole. Its top-level buckets are named
-by a q-gram that each window selects from its own bytes, so equal windows meet in one bucket:
+the bytes of all others go. The suffix array is never built as a whole. Its top-level buckets are
+named by a q-gram that each window selects from its own bytes, so equal windows meet in one bucket:
 
 1. Runs of windows are shuffled without their text, to find those whose bucket holds another run.
    Most text ends here.
