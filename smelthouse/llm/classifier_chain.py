@@ -102,10 +102,9 @@ def _telling_features(
     examples: Examples, positives: np.ndarray, negatives: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
     """Features that are much more frequent among the positives, and the log of how much."""
-    hits, misses = (
-        np.bincount(examples.features[side[examples.rows]], minlength=FEATURES)
-        for side in (positives, negatives)
-    )
+    hits, misses = np.zeros((2, FEATURES), np.int32)
+    for counts, side in ((hits, positives), (misses, negatives)):
+        np.add.at(counts, examples.features[side[examples.rows]], np.int32(1))
     share = (hits.sum() + 1) / (hits.sum() + misses.sum() + 2)
     features = np.flatnonzero(hits > 1)
     hits, misses = hits[features], misses[features]

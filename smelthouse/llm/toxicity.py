@@ -21,7 +21,6 @@ from smelthouse.llm import classifier_chain
 from smelthouse.llm.arrays import (
     as_lists,
     flat_bytes,
-    flat_lists,
     item_at,
     marked_spans,
     matrix_rows,
@@ -76,22 +75,9 @@ def train(
     with scratch_scope(docs.sparkSession):
         drawn = F.broadcast(materialize(drawn.orderBy("draw").limit(max_examples)))
         sample = materialize(docs.select(doc_id(), whole_text()).join(drawn, "doc_id").distinct())
-        sample = _first_bytes(sample, max_example_bytes)
-        sample = sample.select("draw", F.xxhash64("text").alias("digest"), "truth", "text")
-        schema = """draw bigint, digest bigint, truth array<double>,
-            features array<int>, values array<float>"""
-        table = map_texts(sample, _describe_examples, schema).toArrow()
-
-    table = table.sort_by([("draw", "ascending"), ("digest", "ascending")])
-    (features, offsets), (values, _), (truth, _) = (
-        flat_lists(table[name].combine_chunks()) for name in ("features", "values", "truth")
-    )
-    rows = np.repeat(np.arange(len(table), dtype=np.int32), np.diff(offsets))
-    chain = classifier_chain.fit(
-        Examples(len(table), rows, features, values),
-        labels=truth.reshape(-1, len(categories)).T,
-        folds=table["digest"].to_numpy() % folds,
-    )
+        examples, truth, digests = _collect_examples(_first_bytes(sample, max_example_bytes))
+    by_category = truth.reshape(-1, len(categories)).T
+    chain = classifier_chain.fit(examples, labels=by_category, folds=digests % folds)
     return ToxicityModel(tuple(categories), chain)
 
 
@@ -142,11 +128,21 @@ def _first_bytes(sample: DataFrame, limit: int) -> DataFrame:
     return sample.where(F.col("draw") < int(beyond[0])) if len(beyond) else sample
 
 
+def _collect_examples(sample: DataFrame) -> tuple[Examples, np.ndarray, np.ndarray]:
+    """The features, labels and text digests of the sample, in an order that never changes."""
+    in_order = sample.withColumn("digest", F.xxhash64("text")).orderBy("draw", "digest")
+    schema = "digest bigint, truth array<double>, features array<int>, values array<float>"
+    table = map_texts(in_order, _describe_examples, schema).toArrow()
+    truth, features, values = (pc.list_flatten(lists).to_numpy() for lists in table.columns[1:])
+    rows = np.repeat(np.arange(len(table), dtype=np.int32), pc.list_value_length(table["values"]))
+    return Examples(len(table), rows, features, values), truth, table["digest"].to_numpy().copy()
+
+
 def _describe_examples(rows: pa.RecordBatch) -> list:
     examples = term_features(rows["text"])
     offsets = np.searchsorted(examples.rows, np.arange(len(rows) + 1))
     described = (as_lists(values, offsets) for values in (examples.features, examples.values))
-    return [rows["draw"], rows["digest"], rows["truth"], *described]
+    return [rows["digest"], rows["truth"], *described]
 
 
 def _scored(docs: DataFrame, carried: Column, model: ToxicityModel) -> DataFrame:
