@@ -26,6 +26,8 @@ from pyspark.sql import functions as F
 
 from smelthouse.llm.documents import whole_text
 from smelthouse.llm.tasks import map_rows
+from smelthouse.operators.joins import with_match, without_match
+from smelthouse.storage.scratch import materialize
 
 _BEGIN, _TRAINED_ROLE = "<s>", "assistant"
 _MARKERS = {
@@ -43,6 +45,8 @@ _ENTITY = re.compile("|".join(_ENTITIES.values()))
 _CHARACTERS = {entity: character for character, entity in _ENTITIES.items()}
 _ROLES = {markers: role for role, markers in _MARKERS.items()}
 
+_SECTION_TURNS = 256
+
 _SCHEMA = """conv_id bigint, section bigint, part int, n_turns int, n_escaped int, formatted string,
     loss_spans array<struct<start: int, end: int>>"""
 
@@ -59,7 +63,7 @@ class GrammarError(ValueError):
 
 
 def format_conversations(
-    turns: DataFrame, section_turns: int = 256, part_chars: int = 1 << 20
+    turns: DataFrame, section_turns: int = _SECTION_TURNS, part_chars: int = 1 << 20
 ) -> DataFrame:
     """Render rows of ``conv_id``, ``turn``, ``role`` and ``text`` as ``formatted`` text.
 
@@ -88,6 +92,22 @@ def format_conversations(
     return map_rows(in_order, partial(_format_sections, part_chars), _SCHEMA)
 
 
+def format_in_reading_order(turns: DataFrame) -> DataFrame:
+    """Like :func:`format_conversations`, with a conversation's rows in order in one partition.
+
+    Those of a single section are already, so only the others are shuffled a second time.
+    """
+    turns = turns.select("conv_id", "turn", "role", "text", F.struct("conv_id").alias("key"))
+    is_first_section = F.col("turn").between(0, _SECTION_TURNS - 1)
+    longer = materialize(turns.where(~is_first_section.eqNullSafe(True)).select("key").distinct())
+    gathered = (
+        format_conversations(with_match(turns, longer, "key"))
+        .repartition("conv_id")
+        .sortWithinPartitions("conv_id", F.asc_nulls_last("section"), "part")
+    )
+    return format_conversations(without_match(turns, longer, "key")).unionByName(gathered)
+
+
 def parse(formatted: str) -> list[Turn]:
     """The turns of a formatted text, in one pass from left to right."""
     parts = _CONTROL.split(formatted)

@@ -119,8 +119,7 @@ def chat_digests(turns: DataFrame) -> DataFrame:
 
     A digest is sequential, so a conversation's parts stream through one task, one at a time.
     """
-    parts = chat.format_conversations(turns).repartition("conv_id")
-    in_order = parts.sortWithinPartitions("conv_id", F.asc_nulls_last("section"), "part")
+    in_order = chat.format_in_reading_order(turns)
     schema = """conv_id bigint, n_turns bigint, turns_sha256 string, loss_chars bigint,
         loss_sha256 string, formatted_chars bigint"""
     return map_rows(in_order.select("conv_id", "formatted", "loss_spans"), _digest_chats, schema)
