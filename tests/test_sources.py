@@ -18,6 +18,7 @@ from tests.support import assert_same_rows
 
 SCHEMA = SOURCES[DEMOGRAPHICS]
 ONE_LINE_TEXTS = ["a,b", '"', '""', 'x"y', "\\", 'a\\"b', " a ", "\t", "#x", "null", "\\N", "é𠮷"]
+ONE_LINE_TEXTS += ["\0a\0", "\uffff"]
 BROKEN_TEXTS = ["a\nb", "a\r\nb", "a\rb", "\n", "\r\n\r\n", '"\r\n"', 'a\r\n,"x",\r\nb']
 ALL_TEXTS = ONE_LINE_TEXTS + BROKEN_TEXTS
 
