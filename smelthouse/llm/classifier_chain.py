@@ -137,6 +137,8 @@ def _minimize(
         step = -_inverse_curvature_times(slope, history)
         while (after := convex(at + step))[0] > value + 1e-4 * slope @ step:
             step /= 2
+        if after[0] >= value:
+            break
         history = [*history, (step, after[1] - slope)][-_REMEMBERED_STEPS:]
         at, (value, slope) = at + step, after
     return at

@@ -21,8 +21,9 @@ from smelthouse.llm.arrays import (
 
 MINHASHES = 128
 
-# Sets are compared by multiplying membership matrices of this many shingles at a time.
-_MATRIX_COLUMNS = 4096
+# Sets are compared by multiplying membership matrices of this many cells at a time, which also
+# keeps their sums exact in single precision.
+_MATRIX_CELLS = 1 << 22
 
 
 def shingle_sets(texts: pa.Array, shingle_words: int) -> Flat:
@@ -85,9 +86,9 @@ def _membership_matrices(hashes: np.ndarray, sizes: np.ndarray) -> Iterator[np.n
     counted = is_shared[codes]
     sets = np.repeat(np.arange(len(sizes)), sizes)[counted]
     columns = (np.cumsum(is_shared) - 1)[codes[counted]]
-    n_columns = int(is_shared.sum())
-    for first in range(0, n_columns, _MATRIX_COLUMNS):
-        members = np.zeros((len(sizes), min(_MATRIX_COLUMNS, n_columns - first)), np.float32)
-        here = (columns >= first) & (columns < first + _MATRIX_COLUMNS)
+    n_columns, width = int(is_shared.sum()), _MATRIX_CELLS // len(sizes)
+    for first in range(0, n_columns, width):
+        members = np.zeros((len(sizes), min(width, n_columns - first)), np.float32)
+        here = (columns >= first) & (columns < first + width)
         members[sets[here], columns[here] - first] = 1
         yield members

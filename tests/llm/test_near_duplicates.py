@@ -1,12 +1,14 @@
 """Groups of near duplicates equal those that comparing all pairs gives."""
 
+from fractions import Fraction
+
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from smelthouse.llm import jobs, near_duplicates
+from smelthouse.llm import jobs, near_duplicates, shingles
 from smelthouse.llm.near_duplicates import Similarity, find_groups, keep_one_per_group
-from smelthouse.llm.shingles import minwise_tokens, shingle_sets
+from smelthouse.llm.shingles import first_reachable, minwise_tokens, shingle_sets
 from tests.llm import brute_force
 from tests.llm.corpus import ODD_TEXTS, documents, edited, prose, sample_rows
 from tests.support import assert_same_rows, sample_folder
@@ -21,6 +23,14 @@ def test_tokens_agree_as_often_as_the_sets_do():
     assert abs(errors.mean()) < 0.01 and errors.std() < 0.045
 
 
+def test_sets_too_large_for_one_matrix_are_compared_in_parts(monkeypatch):
+    monkeypatch.setattr(shingles, "_MATRIX_CELLS", 100)
+    rows = list(enumerate(edited(prose(n % 3, 120), n, 1 + n % 2) for n in range(20)))
+    hashes, offsets = shingle_sets(pa.array(text for _, text in rows), 5)
+    found = first_reachable(hashes, np.diff(offsets), Fraction(4, 5))
+    assert found.tolist() == [row[2] for row in brute_force.groups(rows, 80)]
+
+
 def test_lower_thresholds_and_higher_recall_take_more_trees():
     assert Similarity(1.0).trees() == 1
     assert Similarity(0.85, recall=0.9).trees() < Similarity(0.85).trees() < Similarity(0.8).trees()
