@@ -22,13 +22,13 @@ def connected_components(links: DataFrame, chunk_links: int = 1_000_000) -> Data
     links = links.toDF("a", "b").where("a != b")
     directed = links.selectExpr("greatest(a, b) AS node", "least(a, b) AS parent")
 
-    def contract() -> DataFrame:
+    def form_stars() -> DataFrame:
         edges = _shortcut(directed, chunk_links)
         while not _are_stars(edges):
             edges = _shortcut(_small_star(materialize(_large_star(edges))), chunk_links)
         return edges
 
-    return materialize_result(links.sparkSession, contract)
+    return materialize_result(links.sparkSession, form_stars)
 
 
 def _smallest_parents(edges: DataFrame) -> DataFrame:
