@@ -4,12 +4,14 @@ Every stage takes the session, all documents that the stage before it kept, and
 All but the last return the columns of ``documents``.
 """
 
+import argparse
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smelthouse.llm import bpe, jobs, mixing, near_duplicates, repeats, toxicity
+from smelthouse.session import build_session
 from smelthouse.storage.scratch import materialize_result
 
 
@@ -57,3 +59,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         return STAGES[-1][1](spark, docs, sf_dir)
 
     return materialize_result(spark, all_stages)
+
+
+def main() -> None:
+    """Run the pipeline from the command line or under ``spark-submit``."""
+    parser = argparse.ArgumentParser(description=run.__doc__)
+    parser.add_argument("data", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new Parquet folder for the token ids")
+    parser.add_argument("--master", help="Spark master; leave it out under spark-submit")
+    options = parser.parse_args()
+    run(build_session(options.master), options.data).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
