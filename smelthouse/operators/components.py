@@ -6,6 +6,8 @@ never gathered: only their minimum is aggregated and joined back. Between passes
 shortcuts the links that it holds, which settles chains of neighbouring ids at once.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,9 +25,12 @@ def connected_components(links: DataFrame, chunk_links: int = 1_000_000) -> Data
     directed = links.selectExpr("greatest(a, b) AS node", "least(a, b) AS parent")
 
     def form_stars() -> DataFrame:
-        edges = _shortcut(directed, chunk_links)
+        edges = materialize(directed)
+        tasks = edges.count() // chunk_links + 1
+        shortcut = partial(_shortcut, tasks=tasks, chunk_links=chunk_links)
+        edges = shortcut(edges)
         while not _are_stars(edges):
-            edges = _shortcut(_small_star(materialize(_large_star(edges))), chunk_links)
+            edges = shortcut(_small_star(materialize(_large_star(edges))))
         return edges
 
     return materialize_result(links.sparkSession, form_stars)
@@ -57,9 +62,10 @@ def _are_stars(edges: DataFrame) -> bool:
     return degrees.where("child AND edges > 1").isEmpty()
 
 
-def _shortcut(edges: DataFrame, chunk_links: int) -> DataFrame:
+def _shortcut(edges: DataFrame, tasks: int, chunk_links: int) -> DataFrame:
     """Point each node at the smallest one that it reaches within its chunk, and cut the lineage.
 
+    Full chunks settle more than many small ones, so there are no more ``tasks`` than it takes.
     The functions are nested so that they reach the executors by value, without this package.
     """
 
@@ -90,6 +96,6 @@ def _shortcut(edges: DataFrame, chunk_links: int) -> DataFrame:
         if chunk:
             yield shortcut_chunk(chunk)
 
-    in_ranges = edges.distinct().repartitionByRange("node", "parent")
+    in_ranges = edges.distinct().repartitionByRange("node", "parent").coalesce(tasks)
     neighbouring = in_ranges.sortWithinPartitions("node")
     return materialize(neighbouring.mapInArrow(shortcut_partition, "node bigint, parent bigint"))
