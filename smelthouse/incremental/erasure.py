@@ -56,7 +56,10 @@ def erase_customers(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
 
     report = materialize_result(warehouse.spark, erase)
     for table in (warehouse.table(*name) for name in _TABLES):
-        table.remove_own_leftovers()
+        if table.superseded_folders():
+            # A stopped run may have written the table without telling the catalog.
+            table.register()
+            table.remove_own_leftovers()
         for folder in table.superseded_folders():
             log.warning("delete %s to complete the erasure", folder)
     return report

@@ -63,7 +63,7 @@ def test_stray_quotes_are_text_and_blank_lines_are_skipped(read, last):
 
 
 def test_a_value_may_span_many_splits_and_look_like_records(read):
-    value = "K,,F\n" * 100
+    value = "K,,F\n" * 50 + "K,no date,F\n" * 20
     assert_same_rows(read(f'cid,bdate,gen\nK,,"{value}"\n'), [("K", None, value)])
 
 
