@@ -5,20 +5,21 @@ words beside all others. A document's own two histograms are compared with these
 Jensen-Shannon distance, in bits, which is 0 for equal shares and 1 for disjoint ones. Short texts
 stray by chance, so they are not judged below a minimum length and get an allowance above it.
 
-Everything here is a Spark SQL expression. Texts are never shuffled, only counts of words.
+Everything here is a Spark SQL expression. Texts are never shuffled, only some counts per language.
 """
 
 import string
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from smelthouse.llm.common_words import commonest_words, split_words
 from smelthouse.llm.documents import doc_id, whole_text
 from smelthouse.operators.frames import evaluated_once
 from smelthouse.operators.joins import lookup
-from smelthouse.storage.scratch import materialize, materialize_result
+from smelthouse.storage.scratch import materialize_result
 
 # The classes of characters: white space with small or caseless letters, capitals, digits, and the
 # punctuation of prose. All others form one more class.
@@ -66,19 +67,10 @@ def language_references(docs: DataFrame, common_words: int = 24) -> DataFrame:
     texts = docs.select(F.col("lang").cast("string").alias("lang"), whole_text()).dropna()
 
     def references() -> DataFrame:
-        words = texts.select("lang", F.explode(_words(F.col("text"))).alias("word"))
-        counted = materialize(words.groupBy("lang", "word").count())
-        commonest_first = Window.partitionBy("lang").orderBy(F.desc("count"), "word")
-        common = (
-            counted.withColumn("rank", F.row_number().over(commonest_first))
-            .where(F.col("rank") <= common_words)
-            .groupBy("lang")
-            .agg(F.sort_array(F.collect_list(F.struct("rank", "word", "count"))).alias("common"))
-        )
-        totals = counted.groupBy("lang").agg(F.sum("count").alias("reference_words"))
-        others = F.col("reference_words") - _total(F.col("common.count")).cast("bigint")
-        by_words = totals.join(common, "lang").select(
-            *totals.columns,
+        others = F.col("n_words") - _total(F.col("common.count")).cast("bigint")
+        by_words = commonest_words(texts, common_words).select(
+            "lang",
+            F.col("n_words").alias("reference_words"),
             F.col("common.word").alias("common_words"),
             F.array_append("common.count", others).alias("word_counts"),
         )
@@ -104,7 +96,7 @@ def judge(docs: DataFrame, references: DataFrame, rules: Rules = Rules()) -> Dat
     trusted = references.where(F.col("reference_words") >= rules.min_reference_words)
     rows = (
         lookup(texts, trusted, "lang", hot_in="rows")
-        .withColumns({"words": _words(text), "rest": _without_a_to_z(text)})
+        .withColumns({"words": split_words(text), "rest": _without_a_to_z(text)})
         .withColumn("hashes", _window_hashes(words))
         .withColumn("word_chars", F.length(F.concat_ws("", words)).cast("bigint"))
     )
@@ -163,13 +155,6 @@ def _shares(counts: Column) -> Column:
     return _let(_total(counts), lambda total: F.transform(counts, lambda n: F.try_divide(n, total)))
 
 
-def _words(text: Column) -> Column:
-    """The runs between ASCII white space. Splitting at one character needs no pattern matching."""
-    for space in string.whitespace.replace(" ", ""):
-        text = F.replace(text, F.lit(space), F.lit(" "))
-    return F.array_remove(F.split(text, " "), "")
-
-
 def _strays(distance: str, maximum: float, bins: Column, items: Column) -> Column:
     return F.coalesce(F.col(distance) ** 2 > maximum**2 + F.try_divide(bins, items), F.lit(False))
 
