@@ -20,8 +20,9 @@ from pyspark.sql import functions as F
 from smelthouse.llm.arrays import as_lists, flat_lists, matrix_rows, run_heads, run_offsets, spread
 from smelthouse.llm.forest import Forest
 from smelthouse.llm.tasks import map_batches, map_groups
+from smelthouse.operators.frames import union_all
 from smelthouse.operators.joins import lookup
-from smelthouse.storage.scratch import materialize
+from smelthouse.storage.scratch import materialize, materialize_result
 
 # A leaf is fitted on at least this many sampled vectors, and recall is measured for this many.
 _SAMPLED_PER_LEAF, _TRIALS = 8, 200
@@ -76,6 +77,7 @@ def search(
     k: int = 10,
     recall: float = 0.98,
     block_rows: int = 1024,
+    trees_per_pass: int = 2,
 ) -> DataFrame:
     """``query_id``, ``rank``, ``vec_id`` and ``score`` of each query's ``k`` nearest rows found.
 
@@ -84,6 +86,9 @@ def search(
     exact distance in double precision; ranks count from 1 and ties go to the smaller id. ``recall``
     is the share of true neighbours to aim for. A task compares about ``block_rows`` queries with
     as many rows at a time, however full a leaf is.
+
+    Every tree needs its own shuffle of the vectors. Only those of ``trees_per_pass`` trees lie on
+    disk at a time, which never changes the result.
     """
     length = index.sample.shape[1]
     visits = index.forest.visits_for_recall(index.sample, k, recall, _TRIALS)
@@ -91,8 +96,19 @@ def search(
     queries = _with_leaves(queries, length, partial(index.forest.first_leaves, count=visits))
 
     tiles = _tiles(index.rows, queries, block_rows)
-    schema = "query_id bigint, vec_id bigint, score double"
-    found = map_groups(tiles, "tile", partial(_rerank, length, k), schema, piece_bytes=8 << 20)
+    trees, width = index.forest.levels.shape
+
+    def nearest_from(tree: int) -> DataFrame:
+        in_pass = F.col("leaf").between(tree * width, (tree + trees_per_pass) * width - 1)
+        dealt, rerank = tiles.where(in_pass).drop("leaf"), partial(_rerank, length, k)
+        schema = "query_id bigint, vec_id bigint, score double"
+        return _ranked(map_groups(dealt, "tile", rerank, schema, piece_bytes=8 << 20), k)
+
+    passes = (partial(nearest_from, tree) for tree in range(0, trees, trees_per_pass))
+    return _ranked(union_all(materialize_result(tiles.sparkSession, each) for each in passes), k)
+
+
+def _ranked(found: DataFrame, k: int) -> DataFrame:
     nearest_first = Window.partitionBy("query_id").orderBy("score", "vec_id")
     return (
         found.groupBy("query_id", "vec_id")
@@ -140,7 +156,7 @@ def _tiles(rows: DataFrame, queries: DataFrame, block_rows: int) -> DataFrame:
         "explode(sequence(0L, IF(is_query, row_blocks, query_blocks) - 1)) AS other",
     )
     tile = "IF(is_query, xxhash64(leaf, own, other), xxhash64(leaf, other, own)) AS tile"
-    return dealt.selectExpr(tile, "is_query", "vec_id", "embedding")
+    return dealt.selectExpr("leaf", tile, "is_query", "vec_id", "embedding")
 
 
 def _rerank(length: int, k: int, rows: pa.RecordBatch) -> list:

@@ -59,6 +59,15 @@ def test_a_vector_with_many_copies_is_split_into_blocks_and_ties_go_by_id(shuffl
     assert_same_rows(found, true_neighbours(rows, range(0, 200, 15)))
 
 
+def test_the_result_is_the_same_in_one_pass_and_in_several(spark):
+    rows = list(enumerate(np.random.default_rng(0).normal(size=(600, 12)).tolist()))
+    vectors = documents(spark, rows, SCHEMA)
+    index, queries = build_index(vectors, trees=5, leaf_rows=16), vectors.where("vec_id < 40")
+    at_once, in_passes = (search(index, queries, recall=0.5, trees_per_pass=n) for n in (5, 2))
+    assert at_once.count() == 400
+    assert_same_rows(in_passes, at_once)
+
+
 def test_odd_vectors_take_no_part_and_a_repeated_id_is_one_neighbour(spark):
     good = [(0, [1, 0]), (1, [0, 1]), (2, [4, 4])]
     odd = [None, [], [0, 0], [1, None], [1, math.nan], [1, -math.inf], [1, 2, 3]]
