@@ -2,12 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.ml import Estimator
+from pyspark.ml import Estimator, Model
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from smelthouse.storage.scratch import materialize
+from smelthouse.storage.scratch import materialize, new_scratch_path
 
 
 def log_scaled(measure: str) -> Column:
@@ -32,5 +32,15 @@ def with_probability(rows: DataFrame, examples: DataFrame, classifier: Estimator
     if len(weights) < 2:
         share = (weights.get(1, 0) + 1) / (sum(weights.values()) + 2)
         return rows.withColumn("probability", F.lit(share))
-    scored = classifier.fit(examples).transform(rows)
+    scored = _without_summary(rows.sparkSession, classifier.fit(examples)).transform(rows)
     return scored.select(*rows.columns, vector_to_array("probability")[1].alias("probability"))
+
+
+def _without_summary(spark: SparkSession, model: Model) -> Model:
+    """The model as saved and loaded again, which leaves its training summary behind.
+
+    The summary refers to the session, which can't be sent to a task once it has observed a query.
+    """
+    path = new_scratch_path(spark, "model")
+    model.write().session(spark).save(path)
+    return model.read().session(spark).load(path)

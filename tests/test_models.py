@@ -8,7 +8,7 @@ from random import Random
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from smelthouse import plain_sql, schemas
@@ -249,3 +249,20 @@ def test_offers_equal_scoring_every_product_for_every_customer(
 )
 def test_odd_rows_get_valid_predictions(spark, odd_folder, job, is_valid):
     assert_same_rows(job(spark, odd_folder).selectExpr(is_valid).distinct(), [(True,)])
+
+
+def test_repeat_purchases_are_scored_in_a_session_that_has_observed_a_query(spark):
+    session = session_with_observation(spark)
+    sales = session.range(200).selectExpr(
+        "id % 70 AS sls_cust_id", "date_add(DATE '2022-06-01', int(id) * 4) AS sls_order_dt"
+    )
+    scored = repeat_purchase_probability(sales, date(2024, 7, 1)).collect()
+    assert sorted(row.customer_id for row in scored) == list(range(70))
+    assert len({row.probability for row in scored}) > 1
+
+
+def session_with_observation(spark: SparkSession) -> SparkSession:
+    session, observation = spark.newSession(), Observation()
+    session.range(3).observe(observation, F.count("*").alias("rows")).collect()
+    assert observation.get == {"rows": 3}
+    return session
