@@ -266,3 +266,16 @@ def session_with_observation(spark: SparkSession) -> SparkSession:
     session.range(3).observe(observation, F.count("*").alias("rows")).collect()
     assert observation.get == {"rows": 3}
     return session
+
+
+def test_late_shipments_are_scored_in_a_session_that_has_observed_a_query(spark, tmp_path):
+    lines = [
+        ("late", "P1", 5, 20240105, 20240109, 20240106, 10, 1, 10),
+        ("in time", "P1", 5, 20240105, 20240109, 20240125, 10, 1, 10),
+        ("hurried", "P1", 5, 20240805, 20240809, 20240806, 10, 1, 10),
+        ("relaxed", "P1", 5, 20240805, 20240809, 20240825, 10, 1, 10),
+    ]
+    folder = write_folder(tmp_path, SHOP | {schemas.SALES: lines})
+    scored = jobs.late_shipment_model(session_with_observation(spark), folder)
+    probability = dict(scored.select("order_number", "probability").collect())
+    assert probability["hurried"] > 0.5 > probability["relaxed"]
