@@ -143,3 +143,20 @@ def test_lines_are_numbered_across_the_splits_of_a_file(splitting_spark, tmp_pat
         (tmp_path / name).write_text("\n".join(lines) + "\n", newline="")
     expected = [(name, n, line) for name in files for n, line in enumerate(files[name], 1)]
     assert_same_rows(read_landing_folder(splitting_spark, str(tmp_path)), expected)
+
+
+def test_records_are_put_together_by_the_task_that_reads_them(spark, tmp_path, monkeypatch):
+    session, stored, materialize = spark.newSession(), [], records.materialize
+    session.conf.set("spark.sql.files.maxPartitionBytes", "2000")
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+
+    def recording(rows):
+        stored.append(materialize(rows))
+        return stored[-1]
+
+    monkeypatch.setattr(records, "materialize", recording)
+    values = [f"K\n\n{number}" for number in range(500)]
+    (tmp_path / "a.csv").write_text("cid,bdate,gen\n" + "".join(f'"{v}",,F\n' for v in values))
+    found = Extract(session, str(tmp_path), SCHEMA).feed(DataFrame.collect)
+    assert_same_rows(found, [(value, None, "F") for value in values])
+    assert stored[0].count() < 520
