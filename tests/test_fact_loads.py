@@ -6,7 +6,8 @@ import pytest
 
 from smelthouse import schemas
 from smelthouse.operators.grouped_lookup import lookup_in_groups
-from smelthouse.plans.layers import cleaned_layer
+from smelthouse.plans.layers import cleaned_layer, raw_layer
+from smelthouse.plans.refresh import refresh
 from smelthouse.quality.publishing import publish_if_sound
 from smelthouse.storage.warehouse import Warehouse
 from tests.shop import SHOP
@@ -46,3 +47,9 @@ def test_a_lookup_in_groups_equals_a_plain_join(shuffling_spark, copies):
 def test_a_candidate_star_meets_its_customers_by_month(large, shop, shuffles):
     assert publish_if_sound(large, cleaned_layer(large.spark, shop))
     assert shuffles() == [2]
+
+
+def test_a_reload_meets_its_customers_by_month(large, shop, shuffles):
+    refresh(large, raw_layer(large.spark, shop))
+    refresh(large, layers=["gold"], track_keys=True)
+    assert shuffles() == [2, 2]
