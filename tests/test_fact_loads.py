@@ -7,11 +7,12 @@ import pytest
 from smelthouse import schemas
 from smelthouse.operators.grouped_lookup import lookup_in_groups
 from smelthouse.plans.layers import cleaned_layer, raw_layer
+from smelthouse.plans.loading import LoadError
 from smelthouse.plans.refresh import refresh
 from smelthouse.quality.publishing import publish_if_sound
 from smelthouse.storage.warehouse import Warehouse
 from tests.shop import SHOP
-from tests.support import assert_same_rows, frame, write_folder
+from tests.support import assert_same_rows, fail_writes, frame, write_folder
 from tests.write_plans import broadcasting_up_to, record_plans, shuffles_of
 
 
@@ -53,3 +54,11 @@ def test_a_reload_meets_its_customers_by_month(large, shop, shuffles):
     refresh(large, raw_layer(large.spark, shop))
     refresh(large, layers=["gold"], track_keys=True)
     assert shuffles() == [2, 2]
+
+
+def test_a_restarted_load_meets_its_customers_by_month(large, shop, shuffles, monkeypatch):
+    with monkeypatch.context() as outage, pytest.raises(LoadError):
+        fail_writes(outage, schemas.FACT_SALES)
+        refresh(large, raw_layer(large.spark, shop), run_id="1")
+    refresh(large, raw_layer(large.spark, shop), run_id="1")
+    assert shuffles() == [2]
