@@ -14,7 +14,7 @@ from smelthouse.functions.totals import sum_or_zero
 from smelthouse.incremental.batches import SOURCE_RECORD
 from smelthouse.incremental.sales import is_among
 from smelthouse.operators.frames import labelled, side_by_side, union_all
-from smelthouse.operators.joins import lookup, with_match, without_match
+from smelthouse.operators.joins import fits_broadcast, lookup, with_match, without_match
 from smelthouse.plans import gold
 from smelthouse.storage.catalog import CHANGE_NUMBER
 from smelthouse.storage.scratch import materialize, materialize_result
@@ -85,12 +85,13 @@ def _erase(warehouse: Warehouse, ids: DataFrame) -> None:
         ("gold", schemas.DIM_CUSTOMERS, by_id(F.col("customer_id"))),
         ("gold", schemas.FACT_SALES, by_id(F.col(buyer)), "customer_key", buyer),
     ]
-    steps = [partial(_rewrite, warehouse.table(layer, name), *how) for layer, name, *how in changes]
+    rewrite = partial(_rewrite, in_place=fits_broadcast(ids) and fits_broadcast(numbers))
+    steps = [partial(rewrite, warehouse.table(layer, name), *how) for layer, name, *how in changes]
     run_together(warehouse.spark, steps)
 
     own, unnamed = by_id(F.col("cst_id")), by_number(F.when(F.isnull("cst_id"), F.col("cst_key")))
-    _rewrite(warehouse.table("silver", schemas.CUSTOMERS), own)
-    _rewrite(warehouse.table("bronze", schemas.CUSTOMERS), lambda rows: unnamed(own(rows)))
+    rewrite(warehouse.table("silver", schemas.CUSTOMERS), own)
+    rewrite(warehouse.table("bronze", schemas.CUSTOMERS), lambda rows: unnamed(own(rows)))
 
 
 def _listed(erased: DataFrame, value: Column) -> Marker:
@@ -105,10 +106,11 @@ def _listed(erased: DataFrame, value: Column) -> Marker:
     return mark
 
 
-def _rewrite(table: Table, mark: Marker, *links: str) -> None:
+def _rewrite(table: Table, mark: Marker, *links: str, in_place: bool) -> None:
     """Set the ``links`` of the marked rows to null; without any, delete the rows.
 
     Only partitions with such a row are written. Rows that an upsert has replaced count too.
+    ``in_place`` says that marking takes no shuffle, so that the rows still lie by partition.
     """
     column = table.partition_column()
     stored = table.read() if column != CHANGE_NUMBER else union_all(table.base_and_changes())
@@ -120,7 +122,8 @@ def _rewrite(table: Table, mark: Marker, *links: str) -> None:
     rows = mark(stored.where(is_among(column, touched)) if column else stored)
     rows = (_unlinked(rows, links) if links else rows.where("NOT is_erased")).drop("is_erased")
     if column:
-        table.replace_partitions(rows.hint("rebalance", column), column, touched)
+        rows = rows if in_place else rows.hint("rebalance", column)
+        table.replace_partitions(rows, column, touched)
     else:
         table.replace(rows, run_id=table.run_id())
 
