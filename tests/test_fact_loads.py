@@ -62,3 +62,9 @@ def test_a_restarted_load_meets_its_customers_by_month(large, shop, shuffles, mo
         refresh(large, raw_layer(large.spark, shop), run_id="1")
     refresh(large, raw_layer(large.spark, shop), run_id="1")
     assert shuffles() == [2]
+
+
+def test_a_full_refresh_meets_its_customers_by_month(large, shop, shuffles):
+    report = refresh(large, raw_layer(large.spark, shop))
+    assert report.tables[-1].rows.count() == 3
+    assert shuffles() == [2]
