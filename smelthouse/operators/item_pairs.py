@@ -7,11 +7,14 @@ from pyspark.sql import functions as F
 
 from smelthouse.functions.totals import sum_or_zero
 from smelthouse.operators.joins import lookup, with_match, without_match
+from smelthouse.operators.sizing import sum_by_key, tasks_for
 from smelthouse.storage.scratch import materialize
 
 # Up to this many rows, a basket lists its own pairs. Larger ones are only asked about candidates.
 SMALL_BASKET = 256
 
+_PAIR = ("item_a", "item_b")
+
 
 @dataclass(frozen=True)
 class Contents:
@@ -62,6 +65,7 @@ class Baskets:
             sized = lookup(rows, self.large, "basket", "inner", keys_like=self.rows, hot_in="rows")
             in_large = materialize(sized.distinct())
             rows = without_match(rows, self.large, "basket")
+        rows = rows.repartition(tasks_for(rows.sparkSession, self.rows.count()), "basket")
         small = rows.groupBy("basket").agg(F.sort_array(F.collect_set("item")).alias("items"))
         return Contents(materialize(small), in_large, min_baskets)
 
@@ -71,21 +75,21 @@ def frequent_pairs(contents: Contents) -> DataFrame:
 
     ``baskets_a`` and ``baskets_b`` count all baskets that hold each of the two.
     """
-    pairs = _count_pairs(contents.small)
-    if contents.large is not None:
-        candidates = _candidates(pairs, contents.large, contents.min_baskets)
-        pairs = _added_up(candidates, _hits_in_large_baskets(candidates, contents.large))
+    listed = _listed_pairs(contents.small)
+    if contents.large is None:
+        pairs = sum_by_key(listed, _PAIR, "together")
+    else:
+        candidates = _candidates(listed, contents.large, contents.min_baskets)
+        hits = _hits_in_large_baskets(candidates, contents.large)
+        pairs = _added_up(candidates, hits, keys_like=candidates)
     frequent = materialize(pairs.where(F.col("together") >= contents.min_baskets))
     return _with_item_counts(frequent, contents.members())
 
 
-def _count_pairs(small: DataFrame) -> DataFrame:
-    return (
-        small.selectExpr("items", "posexplode(items) AS (place, item_b)")
-        .selectExpr("explode(slice(items, 1, place)) AS item_a", "item_b")
-        .groupBy("item_a", "item_b")
-        .agg(F.count("*").alias("together"))
-    )
+def _listed_pairs(small: DataFrame) -> DataFrame:
+    placed = small.selectExpr("items", "posexplode(items) AS (place, item_b)")
+    pairs = placed.selectExpr("explode(slice(items, 1, place)) AS item_a", "item_b")
+    return pairs.withColumn("together", F.lit(1))
 
 
 def _candidates(in_small: DataFrame, large: DataFrame, min_baskets: int) -> DataFrame:
@@ -122,9 +126,9 @@ def _hits_in_large_baskets(candidates: DataFrame, large: DataFrame) -> DataFrame
     return asked.join(large, ["basket", "item"], "left_semi").withColumn("together", F.lit(1))
 
 
-def _added_up(counts: DataFrame, more: DataFrame) -> DataFrame:
+def _added_up(counts: DataFrame, more: DataFrame, keys_like: DataFrame | None = None) -> DataFrame:
     both = counts.unionByName(more, allowMissingColumns=True)
-    return both.groupBy("item_a", "item_b").agg(F.sum("together").alias("together"))
+    return sum_by_key(both, _PAIR, "together", keys_like)
 
 
 def _with_item_counts(pairs: DataFrame, members: DataFrame) -> DataFrame:

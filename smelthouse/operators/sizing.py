@@ -1,8 +1,12 @@
 """Shuffles sized by the data, so that more rows make more tasks and not larger ones."""
 
 import math
+from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from smelthouse.operators.salting import salt_counts
 
 # How many rows a task should hold in memory; the session can say otherwise under this name.
 TASK_ROWS_SETTING = "spark.smelthouse.taskRows"
@@ -17,3 +21,25 @@ def task_rows(spark: SparkSession) -> int:
 def tasks_for(spark: SparkSession, rows: int) -> int:
     """Enough tasks to hold that many rows, and to keep every core busy."""
     return max(math.ceil(rows / task_rows(spark)), spark.sparkContext.defaultParallelism)
+
+
+def sum_by_key(
+    rows: DataFrame, keys: Sequence[str], measure: str, keys_like: DataFrame | None = None
+) -> DataFrame:
+    """The sum of ``measure`` for each key, where there may be nearly as many keys as rows.
+
+    Adding up before the shuffle makes a task hold every key that it meets. If there are more keys
+    than it should hold, that is only done for the hot ones, and the others are dealt out first.
+    ``keys_like`` is a cheaper source of all the keys of ``rows``.
+    """
+
+    def add_up(part: DataFrame) -> DataFrame:
+        return part.groupBy(*keys).agg(F.sum(measure).alias(measure))
+
+    spark, keys_like = rows.sparkSession, rows if keys_like is None else keys_like
+    (distinct,) = keys_like.agg(F.approx_count_distinct(F.xxhash64(*keys))).first()
+    if distinct <= task_rows(spark):
+        return add_up(rows)
+    if (salts := salt_counts(rows, keys)) is not None:
+        rows = rows.where(salts == 1).select(*keys, measure).union(add_up(rows.where(salts > 1)))
+    return add_up(rows.repartition(tasks_for(spark, distinct), *keys))
