@@ -6,6 +6,7 @@ import pytest
 
 from smelthouse import schemas
 from smelthouse.operators.grouped_lookup import lookup_in_groups
+from smelthouse.plans.jobs import gold_fact_sales
 from smelthouse.plans.layers import cleaned_layer, raw_layer
 from smelthouse.plans.loading import LoadError
 from smelthouse.plans.refresh import refresh
@@ -68,3 +69,10 @@ def test_a_full_refresh_meets_its_customers_by_month(large, shop, shuffles):
     report = refresh(large, raw_layer(large.spark, shop))
     assert report.tables[-1].rows.count() == 3
     assert shuffles() == [2]
+
+
+def test_the_fact_alone_meets_its_customers_by_month(large, shop, shuffles):
+    fact = gold_fact_sales(large.spark, shop, large)
+    keys = fact.select("order_number", "product_key", "customer_key")
+    assert_same_rows(keys, [("O1", 1, 1), ("O2", 1, 2), ("O3", None, None)])
+    assert shuffles() == [2]
