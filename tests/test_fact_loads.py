@@ -5,6 +5,7 @@ from random import Random
 import pytest
 
 from smelthouse import schemas
+from smelthouse.incremental.jobs import late_customer_fact_repair
 from smelthouse.operators.grouped_lookup import lookup_in_groups
 from smelthouse.plans.jobs import gold_fact_sales
 from smelthouse.plans.layers import cleaned_layer, raw_layer
@@ -76,3 +77,8 @@ def test_the_fact_alone_meets_its_customers_by_month(large, shop, shuffles):
     keys = fact.select("order_number", "product_key", "customer_key")
     assert_same_rows(keys, [("O1", 1, 1), ("O2", 1, 2), ("O3", None, None)])
     assert shuffles() == [2]
+
+
+def test_the_fact_that_a_repair_starts_from_meets_its_customers_by_month(large, shop, shuffles):
+    assert late_customer_fact_repair(large.spark, shop, large).isEmpty()
+    assert shuffles() == [2]
