@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from smelthouse.operators.joins import lookup
+from smelthouse.operators.packed_join import packed_join, worth_packing
 from smelthouse.operators.salting import every_salt, own_salt, salt_counts
 from smelthouse.operators.sizing import tasks_for
 
@@ -35,16 +36,27 @@ def lookup_in_groups(
     needs = keys_like.select(on, slot.alias("_slot"))
     salts = salt_counts(keys_like, [on])
     salts = F.lit(1) if salts is None else salts
+    counted = dict(needs.groupBy("_slot").count().collect())
+    sizes = [counted.get(number, 1) for number in range(_SLOTS)]
+    tasks = tasks_for(rows.sparkSession, sum(sizes))
+    task = _task_of_slots(sizes, tasks, F.xxhash64(on, "_salt"))
+    placed = rows.withColumns({"_slot": slot, "_salt": own_salt(rows, salts)})
+    keys, added = [on, "_slot", "_salt"], table.drop(on).columns
+
+    if worth_packing(rows.sparkSession, sum(counted.values())):
+        asking_tasks = tasks_for(rows.sparkSession, sum(sizes) + table.count())
+        offers = packed_join(needs, table, [on], "inner", asking_tasks, distinct_rows=True)
+        offers = offers.withColumn("_salt", every_salt(salts))
+        return packed_join(placed, offers, keys, "left", tasks, task).select(*rows.columns, *added)
+
     offers = (
-        table.select(on, F.struct(*table.drop(on).columns).alias("_match"))
+        table.select(on, F.struct(*added).alias("_match"))
         .join(needs.groupBy(on).agg(F.expr("bit_or(shiftleft(1L, _slot)) AS _slots")), on)
         .withColumn("_slot", F.explode(F.lit(list(range(_SLOTS)))))
         .where("bit_get(_slots, _slot) = 1")
         .select(on, "_match", "_slot", every_salt(salts).alias("_salt"))
     )
-    placed = rows.withColumns({"_slot": slot, "_salt": own_salt(rows, salts)})
-    tasks, task = _tasks_of_slots(needs, F.xxhash64(on, "_salt"))
-    matches = F.collect_list("_match").over(Window.partitionBy(on, "_slot", "_salt", "_task"))
+    matches = F.collect_list("_match").over(Window.partitionBy(*keys, "_task"))
     return (
         placed.unionByName(offers, allowMissingColumns=True)
         .withColumn("_task", task)
@@ -55,14 +67,11 @@ def lookup_in_groups(
     )
 
 
-def _tasks_of_slots(rows: DataFrame, spread_by: Column) -> tuple[int, Column]:
-    """Lay the slots end to end and cut them into equal tasks: how many, and which a row goes to."""
-    counted = dict(rows.groupBy("_slot").count().collect())
-    sizes = [counted.get(slot, 1) for slot in range(_SLOTS)]
-    tasks = tasks_for(rows.sparkSession, sum(sizes))
+def _task_of_slots(sizes: list[int], tasks: int, spread_by: Column) -> Column:
+    """Lay slots of these sizes end to end and cut them into equal tasks: which a row goes to."""
     start, size = (
         F.expr(f"array({', '.join(f'{number}L' for number in numbers)})[_slot]")
         for numbers in (accumulate(sizes, initial=0), sizes)
     )
     place = start + F.pmod(spread_by, size)
-    return tasks, F.floor(place / math.ceil(sum(sizes) / tasks)).cast("int")
+    return F.floor(place / math.ceil(sum(sizes) / tasks)).cast("int")

@@ -1,7 +1,11 @@
 """Looking at the plans by which tables are written."""
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 
+from smelthouse.operators.salting import HOT_KEY_ROWS_SETTING
+from smelthouse.operators.sizing import TASK_ROWS_SETTING
 from smelthouse.storage.table import Table
 
 
@@ -12,13 +16,27 @@ def broadcasting_up_to(spark: SparkSession, threshold: str) -> SparkSession:
     return session
 
 
+def packing_session(spark: SparkSession, task_rows: int, threshold: str = "-1") -> SparkSession:
+    """A new session in which a few rows fill several tasks and batches, and make a key hot."""
+    session = broadcasting_up_to(spark, threshold)
+    session.conf.set(TASK_ROWS_SETTING, task_rows)
+    session.conf.set(HOT_KEY_ROWS_SETTING, "4")
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "16")
+    return session
+
+
+def plan_text(rows: DataFrame) -> str:
+    """The physical plan as a tree."""
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def record_plans(monkeypatch, table_name: str) -> list[str]:
     """A list that receives the plan of every further write to a table."""
     write, plans = Table._write, []
 
     def recording(table: Table, rows: DataFrame, *arguments, **options):
         if table.name.endswith(f".{table_name}"):
-            plans.append(rows._jdf.queryExecution().executedPlan().toString())
+            plans.append(plan_text(rows))
         return write(table, rows, *arguments, **options)
 
     monkeypatch.setattr(Table, "_write", recording)
@@ -37,3 +55,9 @@ def shuffles_of(plan: str, column: str) -> int:
         elif "FileScan" in step and f"{column}#" in step:
             counts.append(len(above))
     return max(counts)
+
+
+def unpacked_shuffles_of(plan: str, column: str) -> int:
+    """Like :func:`shuffles_of`, for any scan and without the shuffles that move packed blocks."""
+    plan = re.sub(r"Exchange \S*\(task#", "Blocks (task#", plan)
+    return shuffles_of(re.sub(r"\w*Scan", "FileScan", plan), column)
