@@ -18,7 +18,9 @@ from smelthouse.functions.rules import mastered_gender
 from smelthouse.operators.frames import conform
 from smelthouse.operators.grouped_lookup import lookup_in_groups
 from smelthouse.operators.joins import fits_broadcast, lookup
+from smelthouse.operators.packed_join import worth_packing
 from smelthouse.operators.sequence import with_row_numbers
+from smelthouse.operators.sizing import tasks_for
 from smelthouse.plans.loading import TableLoad, replace_tables
 from smelthouse.storage.warehouse import Warehouse
 
@@ -172,10 +174,11 @@ def stored_fact_rows(sales: DataFrame, customers: DataFrame, products: DataFrame
 def fact_by_month(sales: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """:func:`stored_fact_rows` with each month brought together, ready to be written.
 
-    Customers who are too many to broadcast meet their lines in that same shuffle.
+    Customers who are too many to broadcast meet their lines in that same shuffle. So do few
+    customers with very many lines, which are packed on the way.
     """
     customer_keys, product_keys = map(_issued_keys, DIMENSIONS, (customers, products))
-    if fits_broadcast(customer_keys):
+    if fits_broadcast(customer_keys) and not _is_bulky(sales):
         return by_month(stored_fact_rows(sales, customers, products))
     lines = _narrow_lines(sales, [LOAD_DAY]).withColumn("month", month_index("order_date"))
 
@@ -195,6 +198,13 @@ def by_month(fact: DataFrame) -> DataFrame:
     return fact.hint("rebalance", MONTH_FOLDER)
 
 
+def _is_bulky(sales: DataFrame) -> bool:
+    """A plain shuffle is quicker, and small enough while the cores take all lines in one go."""
+    spark, lines = sales.sparkSession, sales.count()
+    cores = spark.sparkContext.defaultParallelism
+    return tasks_for(spark, lines) > cores and worth_packing(spark, lines)
+
+
 def _narrow_lines(sales: DataFrame, keep: Collection[str]) -> DataFrame:
     passed_on = {*FACT_COLUMNS, *keep, *(dimension.line_key for dimension in DIMENSIONS)}
     lines = order_lines(sales)
