@@ -12,13 +12,16 @@ salting reads every column, so pass inputs that are cheap to compute and select
 """
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smelthouse.functions.text import sql_text
+from smelthouse.operators.packed_join import packed_join, worth_packing
 from smelthouse.operators.salting import every_salt, own_salt, salt_counts
+from smelthouse.operators.sizing import tasks_for
 from smelthouse.storage.scratch import materialize
 
 # Up to this many keys of a batch are handed to the scan of a stored table as a filter.
@@ -32,12 +35,16 @@ def lookup(
     how: Literal["left", "inner"] = "left",
     keys_like: DataFrame | None = None,
     hot_in: Literal["rows", "both"] = "both",
+    packed: bool = False,
 ) -> DataFrame:
     """Pair each row with every row of ``table`` that has the same key.
 
     ``hot_in`` names the sides on which a key can be hot; a table that is unique or aggregated by
     the key needn't be searched. ``keys_like`` is a cheaper source of all the keys of ``rows``, such
     as the input of an earlier lookup.
+
+    ``packed`` shuffles large sides as compressed columns. Spark can't move filters or a choice of
+    columns below that, so it suits results that are used whole.
     """
     keys = _names(on)
     keys_like = rows if keys_like is None else keys_like
@@ -45,15 +52,19 @@ def lookup(
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), keys, how)
 
+    join, spark = type(rows).join, rows.sparkSession
+    if packed and worth_packing(spark, size := keys_like.count() + table.count()):
+        join = partial(packed_join, tasks=tasks_for(spark, size))
+
     table = table.dropna(subset=keys)
     left, right, salts = _spread_rows(rows, table, keys, keys_like)
     copies = salt_counts(table, keys) if hot_in == "both" else None
     if copies is None:
-        return left.join(right, [*keys, *salts], how).drop(*salts)
+        return join(left, right, [*keys, *salts], how).drop(*salts)
 
     left = left.withColumn("_copies", copies).withColumn("_copy", every_salt(F.col("_copies")))
     right = right.withColumns({"_copy": own_salt(table, copies), "_found": F.lit(True)})
-    joined = left.join(right, [*keys, *salts, "_copy"], how)
+    joined = join(left, right, [*keys, *salts, "_copy"], how)
     # A row is only copied for a key that the table has, so an unmatched copy is no outer row.
     return joined.where("_found OR _copies = 1").drop(*salts, "_copy", "_copies", "_found")
 

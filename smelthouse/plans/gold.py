@@ -36,13 +36,13 @@ CAME_EARLY = "dwh_came_early"
 MONTH_FOLDER = "dwh_month_folder"
 
 
-def customer_rows(silver: Silver) -> DataFrame:
+def customer_rows(silver: Silver, packed: bool = False) -> DataFrame:
     """CRM customers with their birth date and country from the ERP."""
     customers = silver[schemas.CUSTOMERS]
     demographics = silver[schemas.DEMOGRAPHICS].selectExpr("cid AS cst_key", "bdate", "gen")
     locations = silver[schemas.LOCATIONS].selectExpr("cid AS cst_key", "cntry")
-    described = lookup(customers, demographics, "cst_key")
-    located = lookup(described, locations, "cst_key", keys_like=customers)
+    described = lookup(customers, demographics, "cst_key", packed=packed)
+    located = lookup(described, locations, "cst_key", keys_like=customers, packed=packed)
     return located.withColumn("gender", mastered_gender("cst_gndr", "gen")).selectExpr(
         "cst_id AS customer_id",
         "cst_key AS customer_number",
@@ -56,13 +56,13 @@ def customer_rows(silver: Silver) -> DataFrame:
     )
 
 
-def product_rows(silver: Silver) -> DataFrame:
+def product_rows(silver: Silver, packed: bool = False) -> DataFrame:
     """The product versions that have no successor, with their ERP category."""
     current = silver[schemas.PRODUCTS].where(F.col("prd_end_dt").isNull())
     categories = silver[schemas.CATEGORIES].selectExpr(
         "id AS cat_id", "cat", "subcat", "maintenance"
     )
-    return lookup(current, categories, "cat_id").selectExpr(
+    return lookup(current, categories, "cat_id", packed=packed).selectExpr(
         "prd_id AS product_id",
         "prd_key AS product_number",
         "prd_nm AS product_name",
@@ -82,6 +82,7 @@ class Dimension:
 
     An order line names the ``business_key`` in its column ``line_key``. Queries can ask for
     ``found_flag``, which is true where a line resolves to the dimension and null elsewhere.
+    ``rows`` takes silver, and ``packed`` as :func:`lookup` does.
     """
 
     table: str
@@ -89,7 +90,7 @@ class Dimension:
     business_key: str
     line_key: str
     found_flag: str
-    rows: Callable[[Silver], DataFrame]
+    rows: Callable[..., DataFrame]
     numbered_by: tuple[str, ...]
 
     @property
@@ -99,7 +100,8 @@ class Dimension:
 
     def build(self, silver: Silver, first_key: int = 1) -> DataFrame:
         """The dimension's rows with consecutive surrogate keys."""
-        rows = with_row_numbers(self.rows(silver), self.numbered_by, self.surrogate_key, first_key)
+        rows = self.rows(silver, packed=True)
+        rows = with_row_numbers(rows, self.numbered_by, self.surrogate_key, first_key)
         return conform(rows, schemas.GOLD[self.table])
 
 

@@ -7,6 +7,7 @@ import pytest
 
 from smelthouse.operators import packed_join as packing
 from smelthouse.operators.grouped_lookup import lookup_in_groups
+from smelthouse.operators.joins import lookup
 from smelthouse.operators.packed_join import packed_join, worth_packing
 from tests.support import assert_same_rows, frame
 from tests.write_plans import packing_session, plan_text, unpacked_shuffles_of
@@ -60,3 +61,11 @@ def test_a_packed_lookup_in_groups_equals_a_plain_join(spark):
     found = lookup_in_groups(rows, table, "k", "g")
     assert unpacked_shuffles_of(plan_text(found), "k") == 0
     assert_same_rows(found, rows.join(table, "k", "left").select(*rows.columns, "r", "d"))
+
+
+@pytest.mark.parametrize("copies", [2, 200])
+def test_a_packed_lookup_equals_a_plain_join(spark, copies):
+    rows, table = sides(spark, copies)
+    found = lookup(rows, table, "k", packed=True)
+    assert unpacked_shuffles_of(plan_text(found), "k") == 0
+    assert_same_rows(found, rows.join(table, "k", "left"))

@@ -33,3 +33,19 @@ def test_many_lines_of_few_customers_are_packed(spark, busy_shop, copies):
     fact = gold.fact_by_month(silver[schemas.SALES], *dimensions)
     assert unpacked_shuffles_of(plan_text(fact), "sls_ord_num") == 0
     assert_same_rows(fact.select(KEYS), KEYED_LINES * copies)
+
+
+def test_customers_meet_the_erp_packed(spark, busy_shop, monkeypatch):
+    number, plans = gold.with_row_numbers, []
+
+    def recording(rows, *arguments):
+        plans.append(plan_text(rows))
+        return number(rows, *arguments)
+
+    monkeypatch.setattr(gold, "with_row_numbers", recording)
+    packed, plain = (
+        gold.CUSTOMER_DIMENSION.build(cleaned_layer(session, busy_shop))
+        for session in (packing_session(spark, task_rows=2), spark)
+    )
+    assert [unpacked_shuffles_of(plans[0], column) for column in ("bdate", "cntry")] == [0, 0]
+    assert_same_rows(packed, plain)
