@@ -188,7 +188,7 @@ def fact_by_month(sales: DataFrame, customers: DataFrame, products: DataFrame) -
         return lookup_in_groups(rows, customer_keys, CUSTOMER_DIMENSION.line_key, "month", lines)
 
     def with_product(rows: DataFrame) -> DataFrame:
-        return lookup(rows, product_keys, PRODUCT_DIMENSION.line_key, keys_like=lines)
+        return lookup(rows, product_keys, PRODUCT_DIMENSION.line_key, keys_like=lines, packed=True)
 
     if fits_broadcast(product_keys):
         return _as_stored(with_product(with_customer(lines)))

@@ -6,10 +6,11 @@ import pytest
 
 from smelthouse import schemas
 from smelthouse.plans import gold
+from smelthouse.plans.jobs import gold_fact_sales
 from smelthouse.plans.layers import cleaned_layer
 from tests.shop import SHOP
 from tests.support import assert_same_rows, write_folder
-from tests.write_plans import packing_session, plan_text, unpacked_shuffles_of
+from tests.write_plans import packing_session, plan_text, record_plans, unpacked_shuffles_of
 
 KEYS = ["order_number", "product_key", "customer_key"]
 KEYED_LINES = [("O1", 1, 1), ("O2", 1, 2), ("O3", None, None)]
@@ -49,3 +50,10 @@ def test_customers_meet_the_erp_packed(spark, busy_shop, monkeypatch):
     )
     assert [unpacked_shuffles_of(plans[0], column) for column in ("bdate", "cntry")] == [0, 0]
     assert_same_rows(packed, plain)
+
+
+def test_lines_meet_many_products_packed(spark, busy_shop, copies, monkeypatch):
+    plans = record_plans(monkeypatch, schemas.FACT_SALES)
+    fact = gold_fact_sales(packing_session(spark, task_rows=2), busy_shop)
+    assert [unpacked_shuffles_of(plan, "sls_ord_num") for plan in plans] == [0]
+    assert_same_rows(fact.select(KEYS), KEYED_LINES * copies)
