@@ -5,6 +5,7 @@ from datetime import date
 import pytest
 
 from smelthouse import schemas
+from smelthouse.incremental.jobs import late_customer_fact_repair
 from smelthouse.plans import gold
 from smelthouse.plans.jobs import gold_fact_sales
 from smelthouse.plans.layers import cleaned_layer
@@ -57,3 +58,10 @@ def test_lines_meet_many_products_packed(spark, busy_shop, copies, monkeypatch):
     fact = gold_fact_sales(packing_session(spark, task_rows=2), busy_shop)
     assert [unpacked_shuffles_of(plan, "sls_ord_num") for plan in plans] == [0]
     assert_same_rows(fact.select(KEYS), KEYED_LINES * copies)
+
+
+def test_waiting_lines_meet_their_late_customers_packed(spark, busy_shop, copies, monkeypatch):
+    plans = record_plans(monkeypatch, schemas.FACT_SALES)
+    repaired = late_customer_fact_repair(packing_session(spark, task_rows=2), busy_shop)
+    assert unpacked_shuffles_of(plans[-1], "order_number") == 0
+    assert_same_rows(repaired.select(KEYS), [("O3", None, 3)] * copies)
